@@ -141,10 +141,11 @@ def coin_bid(body: Column, label: Column) -> Column:
     return _if_fetched(body, let(let(html_to_text(body), find), _page_price))
 
 
-def common_fields(reading: Column) -> Column:
-    """A reading without the fields that only its own kind has."""
+def as_only_term(reading: Column) -> Column:
+    """A single reading in the shape that ``term_rates`` returns, without any extra fields."""
     names = ("price_lc", "source_ts", "error")
-    return let(reading, lambda it: F.struct(*(it[name].alias(name) for name in names)))
+    common = let(reading, lambda it: F.struct(*(it[name].alias(name) for name in names)))
+    return F.array(_term(F.lit(None), common))
 
 
 def _around(before: str, pattern: Column, after: str) -> Column:

@@ -1,5 +1,7 @@
 """Decoding and normalising text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,20 @@ def percent_decode(text: Column) -> Column:
     return F.url_decode(escaped)
 
 
+def upper_code(code: Column) -> Column:
+    """A short code in upper case.
+
+    The first ``upper`` in a JVM spends seconds on building Unicode tables, which ASCII codes skip.
+    """
+    is_ascii = F.octet_length(code) == F.length(code)
+    return F.when(is_ascii, F.translate(code, ascii_lowercase, ascii_uppercase)).otherwise(
+        F.upper(code)
+    )
+
+
 def currency_code(reported: Column) -> Column:
     """The first three characters in upper case, or null for an empty value."""
-    return F.nullif(F.upper(F.substring(reported, 1, 3)), F.lit(""))
+    return F.nullif(upper_code(F.substring(reported, 1, 3)), F.lit(""))
 
 
 def folded(text: Column | str) -> Column:
@@ -62,4 +75,5 @@ def html_to_text(html: Column) -> Column:
 def tag_names(html: Column) -> Column:
     """The sorted set of lower-cased names that follow a ``<`` anywhere in a page."""
     names = F.array_distinct(F.regexp_extract_all(html, F.lit("<([A-Za-z][A-Za-z0-9]*+)")))
-    return F.sort_array(F.array_distinct(F.transform(names, F.lower)))
+    lowered = F.transform(names, lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+    return F.sort_array(F.array_distinct(lowered))

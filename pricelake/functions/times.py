@@ -5,7 +5,7 @@ times that fall into a daylight-saving gap. The expressions here give the same r
 """
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,20 +24,13 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
-def date_array(days: Collection[date]) -> Column:
-    """A constant array of dates in ascending order."""
-    if not days:
-        return F.array().cast("array<date>")
-    return F.split(F.lit(",".join(map(str, sorted(days)))), ",").cast("array<date>")
-
-
-def on_days(moment: Column, days: Collection[date]) -> Column:
-    """Whether a time falls on one of ``days``, with outer bounds that Parquet can skip by."""
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a time column falls on one of ``days``, with outer bounds that Parquet can skip by."""
     if not days:
         return F.lit(False)
-    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-    in_range = moment.between(time_literal(first), time_literal(last))
-    return in_range & F.to_date(moment).isin(*days)
+    # As SQL text, hundreds of dates cross to the JVM in one call.
+    day, listed = f"CAST(`{column}` AS DATE)", [f"DATE '{it.isoformat()}'" for it in sorted(days)]
+    return F.expr(f"{day} >= {listed[0]} AND {day} <= {listed[-1]} AND {day} IN ({', '.join(listed)})")
 
 
 def floor_minutes(moment: Column | str, minutes: int = 1) -> Column:

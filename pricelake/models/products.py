@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.analytics.daily import plausible_returns
+from pricelake.functions.text import upper_code
 from pricelake.operators.joins import lookup
 from pricelake.operators.parameters import current_values
 from pricelake.schemas import Parameter
@@ -91,7 +92,7 @@ def _traits(tables: Tables) -> DataFrame:
     from_master = tables.master.select(
         "security_id",
         F.concat(
-            F.array(F.lit(_SHARED_TRAIT), trait("currency", F.upper(F.trim("currency")))),
+            F.array(F.lit(_SHARED_TRAIT), trait("currency", upper_code(F.trim("currency")))),
             F.transform(words, lambda word: trait("word", word)),
         ).alias("named"),
     )

@@ -52,7 +52,7 @@ def compact_prices(prices: DataFrame, days: Collection[date] | None = None) -> D
     """Thin the given days, or all of them, and leave the rows of other days as they are."""
     if days is None:
         return high_low_last(prices).select(*PRICE_COLUMNS)
-    chosen = on_days(F.col("value_date"), days)
+    chosen = on_days("value_date", days)
     others = prices.where(~chosen).select(*PRICE_COLUMNS)
     return compact_prices(prices.where(chosen)).unionByName(others)
 

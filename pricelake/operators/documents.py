@@ -4,6 +4,8 @@ Bodies are parsed where they are read. Responses delivered twice are dropped aft
 few extracted values are shuffled.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from pricelake.schemas import FeedKind
 
 DOCUMENT_PRECEDENCE = ["run_ts", "payload_id", "months"]
 
+_SELECTIVE_READERS = {
+    FeedKind.RATE_FEED: readings.feed_rate,
+    FeedKind.TERM_RATES: readings.term_rates,
+    FeedKind.FUND_PAGE: readings.fund_nav,
+    FeedKind.COIN_PAGE: readings.coin_bid,
+}
+
 
 def fetched_body() -> Column:
     """The body of a successful fetch; null if the fetch reported an error or returned nothing."""
@@ -56,9 +65,8 @@ def extract_coin_bids(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def extract_term_rates(payloads: DataFrame, feeds: DataFrame, terms: DataFrame) -> DataFrame:
     """The rate of each configured term in every saved product list."""
-    listed = readings.term_rates(fetched_body(), F.col("selector"))
     lists = responses(payloads, feeds, FeedKind.TERM_RATES)
-    return label_terms(_one_row_per_term(lists, listed), terms).select(
+    return label_terms(_one_row_per_term(lists, _read_as(FeedKind.TERM_RATES)), terms).select(
         "payload_id", "feed_id", "months", "name", "reading.price_lc", "reading.error"
     )
 
@@ -78,18 +86,7 @@ def document_candidates(
     payloads: DataFrame, feeds: DataFrame, terms: DataFrame, master: DataFrame
 ) -> DataFrame:
     """Identified and stamped prices, or reasons, from responses of all kinds in a single scan."""
-    kind = F.col("kind")
-    listed = F.when(
-        kind == FeedKind.TERM_RATES, readings.term_rates(fetched_body(), F.col("selector"))
-    )
-    for name, reading in _single_readings().items():
-        only = F.struct(
-            F.lit(None).cast("int").alias("months"),
-            readings.common_fields(reading).alias("reading"),
-        )
-        listed = listed.when(kind == name, F.array(only))
-
-    read = _one_row_per_term(responses(payloads, feeds, *FeedKind.ALL), listed)
+    read = _one_row_per_term(responses(payloads, feeds, *FeedKind.ALL), _terms_of_any_kind())
     targets = resolve_security_names(feeds, terms, master).select(
         "feed_id", "months", "security_id", F.col("error").alias("name_error")
     )
@@ -109,19 +106,26 @@ def document_candidates(
     )
 
 
-def _single_readings() -> dict[str, Column]:
-    """How to read each kind of response that holds one price."""
-    body, selector = fetched_body(), F.col("selector")
-    return {
-        FeedKind.RATE_FEED: readings.feed_rate(body, selector),
-        FeedKind.QUOTE: readings.quote(body),
-        FeedKind.FUND_PAGE: readings.fund_nav(body, selector),
-        FeedKind.COIN_PAGE: readings.coin_bid(body, selector),
-    }
+@cache
+def _read_as(kind: str) -> Column:
+    """The reading of a response of one kind. It is built once, as it takes many calls to the JVM."""
+    if kind == FeedKind.QUOTE:
+        return readings.quote(fetched_body())
+    return _SELECTIVE_READERS[kind](fetched_body(), F.col("selector"))
+
+
+@cache
+def _terms_of_any_kind() -> Column:
+    """An array of (months, reading) for a response; one without ``months`` if it has no terms."""
+    kind = F.col("kind")
+    terms = F.when(kind == FeedKind.TERM_RATES, _read_as(FeedKind.TERM_RATES))
+    for name in (FeedKind.RATE_FEED, FeedKind.QUOTE, *FeedKind.PAGES):
+        terms = terms.when(kind == name, readings.as_only_term(_read_as(name)))
+    return terms
 
 
 def _extract(payloads: DataFrame, feeds: DataFrame, kind: str, *fields: str) -> DataFrame:
-    read = responses(payloads, feeds, kind).withColumn("reading", _single_readings()[kind])
+    read = responses(payloads, feeds, kind).withColumn("reading", _read_as(kind))
     values = [f"reading.{name}" for name in (*fields, "error")]
     return read.select("payload_id", "feed_id", *values).distinct()
 

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row that is greatest by ``order``. Nulls lose."""
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
+    """For each key, the whole row that is greatest by ``order``. Nulls lose.
+
+    The remaining columns break ties, so a task that is run again picks the same row.
+    """
+    placed = {*keys, *(name for name in order if isinstance(name, str))}
+    others = [name for name in rows.columns if name not in placed]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
+    return winners.selectExpr(*(it if it in keys else f"winner.{it}" for it in rows.columns))
 
 
 def distinct_days(rows: DataFrame, time_column: str) -> list[date]:

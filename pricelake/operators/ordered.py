@@ -138,9 +138,8 @@ class GroupOrder:
 
         own, position = F.col("_slice"), F.struct(*self.order)
         upper, lower = F.get("_cuts", own), F.get("_cuts", own - 1)
-        near_lower = lower.isNotNull() & (lower["after"].isNull() | (position < lower["after"]))
         visited = F.sequence(
-            F.when(near_lower, own - 1).otherwise(own),
+            F.when(position < lower["after"], own - 1).otherwise(own),
             F.when(position >= upper["before"], own + 1).otherwise(own),
         )
         window = self._window("_visited")
@@ -185,7 +184,7 @@ def _cut_points(
         .repartition(*keys)
         .distinct()
         .select(*keys, cut.alias("cut"), F.row_number().over(window).alias("number"))
-        .where(F.pmod("number", F.lit(step)) == 0)
+        .where((F.pmod("number", F.lit(step)) == 0) & F.col("cut.after").isNotNull())
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )

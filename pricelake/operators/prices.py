@@ -40,7 +40,7 @@ def upsert_prices(
 
 def day_slice(prices: DataFrame, day: date) -> DataFrame:
     """The rows dated on ``day``."""
-    return prices.where(on_days(F.col("value_date"), [day]))
+    return prices.where(on_days("value_date", [day]))
 
 
 def trailing_prices(prices: DataFrame, as_of: datetime, days: int = EXPORTED_DAYS) -> DataFrame:

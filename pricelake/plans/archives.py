@@ -62,12 +62,11 @@ def bar_archive(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, bars.ARCHIVE_SCHEMA, "bar_ts", bars.ARCHIVE_KEY)
 
 
-def archive_bars(saved: DataFrame, archive: DayTable) -> None:
-    """Merge the bars of one or more runs into a new or existing archive."""
+def archive_bars(saved: DataFrame, archive: DayTable) -> int:
+    """Merge the bars of one or more runs into a new or existing archive; return the rows written."""
     entries = bars.archive_entries(saved)
     days = distinct_days(entries, "bar_ts")
-    row_count = archive.replace_days(days, bars.merge_entries(archive.read(days).unionByName(entries)))
-    logger.info("the %d updated days of the bar archive hold %d bars", len(days), row_count)
+    return archive.replace_days(days, bars.merge_entries(archive.read(days).unionByName(entries)))
 
 
 def restore_prices(exports: Mapping[date, str], store: DayTable, arrays: bool = True) -> DataFrame:

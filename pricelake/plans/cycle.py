@@ -3,8 +3,10 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pricelake.operators.candidates import DOCUMENTS, TICKERS
+from pricelake.operators.tickers import BAR_SOURCE
 from pricelake.plans import collect, export
 from pricelake.sources.day_table import DayTable
 from pricelake.sources.tables import Tables
@@ -22,15 +24,19 @@ class CycleReport:
 
 
 def run_collectors(
-    tables: Tables, store: DayTable, audit: str, as_of: datetime
+    tables: Tables, store: DayTable, audit: str, as_of: datetime, source: str = BAR_SOURCE
 ) -> dict[str, collect.RunReport]:
     """Run the ticker and then the document collector, so a document price wins a shared key.
 
     A collector that has already finished this run is skipped. A stopped cycle thus resumes where
     it was, and a repeated one cannot put a ticker price back over a document price.
     """
+    collectors = {
+        TICKERS: partial(collect.collect_tickers, source=source),
+        DOCUMENTS: collect.collect_documents,
+    }
     reports = {}
-    for name, collector in ((TICKERS, collect.collect_tickers), (DOCUMENTS, collect.collect_documents)):
+    for name, collector in collectors.items():
         finished = collect.run_record(tables, audit, name, as_of).report()
         if finished is None:
             reports[name] = collector(tables, store, audit, as_of)
@@ -41,10 +47,15 @@ def run_collectors(
 
 
 def collect_and_export(
-    tables: Tables, store: DayTable, audit: str, export_folder: str, as_of: datetime
+    tables: Tables,
+    store: DayTable,
+    audit: str,
+    export_folder: str,
+    as_of: datetime,
+    source: str = BAR_SOURCE,
 ) -> CycleReport:
     """Run both collectors and, once their writes have finished, export from the updated store."""
-    reports = run_collectors(tables, store, audit, as_of)
+    reports = run_collectors(tables, store, audit, as_of, source)
     updated = tables.replacing(security_prices=store.read())
     exported = export.export_snapshot(updated, export_folder, as_of)
     return CycleReport(reports[TICKERS], reports[DOCUMENTS], exported)

@@ -14,6 +14,7 @@ from pricelake.operators.replay import replay_runs
 from pricelake.schemas import PRICE_KEY
 from pricelake.sources.day_table import DayTable
 from pricelake.sources.outcomes import Outcomes
+from pricelake.sources.scratch import materialize
 from pricelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -91,14 +92,14 @@ def compact_store(store: DayTable, days: Collection[date] | None = None) -> int:
 
 def copy_compacted(history: DataFrame, store: DayTable) -> int:
     """Fill ``store`` with a thinned copy of ``history`` and return the number of rows left out."""
-    removed = history.count() - store.load(compaction.compact_prices(history))
+    removed = history.count() - store.load(materialize(compaction.compact_prices(history)))
     logger.info("compaction of the history removed %d rows", removed)
     return removed
 
 
 def rebuild_from_runs(observations: DataFrame, store: DayTable) -> int:
     """Replace the store's content by what run-by-run collection would have left in it."""
-    row_count = store.load(replay_runs(observations))
+    row_count = store.load(materialize(replay_runs(observations)))
     logger.info("replay rebuilt %d prices", row_count)
     return row_count
 

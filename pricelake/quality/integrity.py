@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.text import upper_code
 from pricelake.operators.joins import lookup
 from pricelake.sources.tables import Tables
 
@@ -62,21 +63,21 @@ def currency_mismatches(tables: Tables) -> DataFrame:
 
     Case and surrounding spaces are ignored, and a missing currency on either side is no mismatch.
     """
-    currency = F.nullif(F.upper(F.trim("currency")), F.lit(""))
+    currency = F.nullif(upper_code(F.trim("currency")), F.lit(""))
 
     def usage(table: _Checked) -> DataFrame:
-        day = F.to_date(table.dated_by)
-        return (
-            tables.read(table.name)
-            .groupBy(F.lit(table.name).alias("table_name"), "security_id", currency.alias("currency"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min(day).alias("first_day"),
-                F.max(day).alias("last_day"),
-            )
+        name, day = F.lit(table.name).alias("table_name"), F.to_date(table.dated_by).alias("day")
+        return tables.read(table.name).select(name, "security_id", currency.alias("currency"), day)
+
+    used = (
+        reduce(DataFrame.unionByName, (usage(it) for it in _CHECKED_TABLES if it.dated_by))
+        .groupBy("table_name", "security_id", "currency")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
-
-    used = reduce(DataFrame.unionByName, (usage(it) for it in _CHECKED_TABLES if it.dated_by))
+    )
     expected = tables.master.select("security_id", currency.alias("master_currency"))
     return (
         lookup(used, expected, "security_id", "inner")

@@ -12,3 +12,9 @@ def statement(name: str) -> str:
     """The statement for the query or shared step ``name``, with all inclusions expanded."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+
+
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    names = (entry.name for entry in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in names if name.endswith(".sql")}

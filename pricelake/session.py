@@ -17,17 +17,31 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Both slow down the start of every job: by building Unicode tables on each executor, and by
+    # recording the Python call site of each expression.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# One machine works on small files, for which a cluster's buffers and split sizes are too coarse.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "2m",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("pricelake")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("pricelake").config(map=chosen).getOrCreate()
+
+
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, for trying jobs out and for tests."""
+    return build_session({"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **(settings or {})})
 
 
 def task_slots(spark: SparkSession) -> int:

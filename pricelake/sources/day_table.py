@@ -13,6 +13,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class DayTable:
         self.spark = spark
         self.columns = StructType.fromDDL(schema).names
         self._schema = schema
-        self._time = F.col(time_column)
+        self._time = time_column
         self._sort_by = sort_by
         self._history = history
         self._data = Location(spark, path) / "data"
@@ -74,13 +75,15 @@ class DayTable:
             covered |= staged.rows_by_day.keys()
         if self._history is not None:
             parts.append(self._from_history(days, stored | covered))
-        rows = self._scan_days(stored - covered)
-        for part in parts:
-            rows = rows.unionByName(part)
-        return rows
+        if stored - covered:
+            parts.append(self._scan_days(stored - covered))
+        return reduce(DataFrame.unionByName, parts or [empty_table(self.spark, self._schema)])
 
     def load(self, rows: DataFrame) -> int:
-        """Replace all stored days by ``rows``, which must not be read from this table."""
+        """Replace all stored days by ``rows`` and return their number.
+
+        The rows are not staged. They are read more than once and must not come from this table.
+        """
         self._finish_stopped_write()
         rows_by_day = self._count_by_day(rows)
         self._write(rows, rows_by_day, "static")
@@ -160,20 +163,19 @@ class DayTable:
             return history.where(~on_days(self._time, written))
         return history.where(on_days(self._time, set(days) - written))
 
-    def _day_path(self, day: date) -> str:
+    def _day_path(self, day: date | str) -> str:
         return f"{self._data.path}/{_DAY_PREFIX}{day}"
 
     def _scan(self, folder: Location) -> DataFrame:
         return scan_table(self.spark, folder.path, self._schema)
 
     def _scan_days(self, days: Collection[date]) -> DataFrame:
-        if not days:
-            return empty_table(self.spark, self._schema)
         # Left alone, Spark starts one listing task for every day.
         slots = str(task_slots(self.spark))
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
+        any_of_them = "{" + ",".join(map(str, sorted(days))) + "}"
         with session_settings(self.spark, listing):
-            return self.spark.read.schema(self._schema).parquet(*map(self._day_path, sorted(days)))
+            return scan_table(self.spark, self._day_path(any_of_them), self._schema)
 
 
 def price_store(spark: SparkSession, path: str, history: DataFrame | None = None) -> DayTable:

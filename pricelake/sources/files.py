@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +13,17 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -29,7 +40,11 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
+        entries = self._system.listStatus(self._handle)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, a long listing comes back in one call.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake import schemas
@@ -18,8 +17,8 @@ def scan_table(
     spark: SparkSession, path: str, schema: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read the declared columns of a Parquet table, or only those named in ``columns``."""
-    declared = StructType.fromDDL(schema)
-    return spark.read.schema(declared).parquet(path).select(*(columns or declared.names))
+    table = spark.read.schema(schema).parquet(path)
+    return table.select(*columns) if columns else table
 
 
 def check_schema(found: StructType, schema: str, table: str) -> None:
@@ -36,42 +35,51 @@ def check_schema(found: StructType, schema: str, table: str) -> None:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(it.dataType).alias(it.name) for it in StructType.fromDDL(schema)]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) nothing) LIMIT 0")
 
 
 class Tables:
     """The inputs of the jobs.
 
     Each table is read from ``<folder>/<name>.parquet`` unless ``locations`` gives another path or a
-    DataFrame, such as one read over JDBC, for its name.
+    DataFrame, such as one read over JDBC, for its name. With ``strict``, every table is checked
+    before it is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str | DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        strict: bool = False,
+        **locations: str | DataFrame,
+    ):
         unknown = locations.keys() - schemas.TABLES.keys()
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = folder
+        self._strict = strict
         self._locations = locations
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
+        if self._strict:
+            self.check(name)
         location, schema = self._locate(name), schemas.TABLES[name]
         if isinstance(location, DataFrame):
             return location.select(*StructType.fromDDL(schema).names)
         return scan_table(self.spark, location, schema)
 
-    def check(self, *names: str) -> None:
-        """Refuse tables with missing or mistyped columns, which would otherwise read as nulls."""
-        for name in names:
-            location = self._locate(name)
-            stored = location if isinstance(location, DataFrame) else self.spark.read.parquet(location)
-            check_schema(stored.schema, schemas.TABLES[name], name)
+    def check(self, name: str) -> None:
+        """Refuse a table with missing or mistyped columns, which could otherwise read as nulls."""
+        stored = self._locate(name)
+        if not isinstance(stored, DataFrame):
+            stored = self.spark.read.parquet(stored)
+        check_schema(stored.schema, schemas.TABLES[name], name)
 
     def replacing(self, **locations: str | DataFrame) -> "Tables":
         """The same inputs with some tables taken from elsewhere."""
-        return Tables(self.spark, self._folder, **{**self._locations, **locations})
+        return Tables(self.spark, self._folder, self._strict, **{**self._locations, **locations})
 
     @property
     def master(self) -> DataFrame:

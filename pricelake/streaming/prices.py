@@ -67,7 +67,7 @@ class CollectPrices(StreamJob):
             return empty_table(self.spark, self._LEDGER_SCHEMA)
         paths = [f"{self._ledger.path}/{month}" for month in sorted(months)]
         listed = self.spark.read.schema(self._LEDGER_SCHEMA).parquet(*paths)
-        return listed.where(on_days(F.col("value_date"), days))
+        return listed.where(on_days("value_date", days))
 
 
 class LatestPrices(StreamJob):
