@@ -22,7 +22,7 @@ def distinct_payouts(distributions: DataFrame) -> DataFrame:
 
 
 def paid_amounts(distributions: DataFrame) -> DataFrame:
-    """The total ``amount`` and number of positive ``payouts`` per security, ex date and currency."""
+    """The ``amount`` and number of positive ``payouts`` per security, ex date and currency."""
     paid = distinct_payouts(distributions).where(F.col("amount") > 0)
     return (
         paid.dropna(subset=["ex_date", "currency"])

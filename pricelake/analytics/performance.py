@@ -68,13 +68,10 @@ def group_performance(prices: DataFrame, log: DataFrame, day: date) -> DataFrame
     Spark's ``median`` would hold all returns of a day in one task's memory. Here the returns are
     ranked by a sort that spills and is cut into slices, and the middle ones are averaged.
     """
-    flagged = (
-        current_values(
-            log, day, flag=Parameter.EXPORT_FLAG, product=Parameter.PRODUCT, subgroup=Parameter.SUBGROUP
-        )
-        .where(F.col("flag") == "1")
-        .fillna("unknown")
+    groups = current_values(
+        log, day, flag=Parameter.EXPORT_FLAG, product=Parameter.PRODUCT, subgroup=Parameter.SUBGROUP
     )
+    flagged = groups.where(F.col("flag") == "1").fillna("unknown")
     moves = materialize(
         returns(prices)
         .dropna(subset="daily_return")

@@ -26,7 +26,7 @@ def daily_term_rates(terms: DataFrame, master: DataFrame, prices: DataFrame) ->
 def term_rate_spreads(
     terms: DataFrame, master: DataFrame, prices: DataFrame, base: str = GOVERNMENT_YIELD
 ) -> DataFrame:
-    """Each term's daily rate, its spread over the latest ``base`` yield and its rank, lowest first."""
+    """Each term's daily rate, its spread over the latest ``base`` yield and its rank from below."""
     rates = materialize(daily_term_rates(terms, master, prices))
     base_ticks = prices.where(F.col("security_id") == id_of(master, base))
     yields = (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.daily import closes
 from pricelake.functions.times import further_apart
-from pricelake.operators.joins import as_of_join, lookup
+from pricelake.operators.joins import as_of_join, short_lookup
 from pricelake.schemas import PRICE_KEY, Parameter
+from pricelake.sources.scratch import materialize
 
 
 def convert_prices(
@@ -29,7 +30,7 @@ def convert_prices(
         .agg(F.max("security_id").alias("security_id"))
     )
     ticks = prices.where(F.col("price_lc") > 0).select(*PRICE_KEY, F.col("price_lc").alias("rate"))
-    rates = lookup(ticks, pairs, "security_id", "inner").drop("security_id")
+    rates = materialize(short_lookup(ticks, pairs, "security_id", "inner").drop("security_id"))
 
     priced = prices.select(*PRICE_KEY, "currency", "price_lc")
     is_home = F.col("currency") == currency

@@ -20,6 +20,7 @@ from pricelake.plans import archives, collect, cycle, database_sync, export, mai
 from pricelake.session import build_session, local_session
 from pricelake.sources.database import Database
 from pricelake.sources.day_table import DayTable, price_store
+from pricelake.sources.json_files import JsonFormat
 from pricelake.sources.scratch import materialize
 from pricelake.sources.tables import Tables
 from pricelake.streaming import alerts, collectors, prices
@@ -62,12 +63,15 @@ _OPTIONS = {
         "metavar": "DATE=PATH",
         "help": "an old price export and its date",
     },
-    "--lines": {"action": "store_true", "help": "the exports are JSON Lines and not JSON arrays"},
+    "--arrays": {"action": "store_true", "help": "JSON files hold one array each, not lines"},
+    "--database-names": {"action": "store_true", "help": "JSON fields are spelt like SecurityID"},
     "--url": {"required": True, "help": "JDBC URL; PRICELAKE_USER and PRICELAKE_PASSWORD log in"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
 }
 _INPUTS = ("--tables", "--table")
 _STORE = ("--store", "--history")
+_LAYOUT = ("--arrays", "--database-names")
+_COLLECT = (*_INPUTS, *_STORE, "--audit")
 
 
 class Context:
@@ -95,6 +99,11 @@ class Context:
         history = Tables(self.spark, strict=True, security_prices=path).prices if path else None
         return price_store(self.spark, self.options.store, history)
 
+    @property
+    def layout(self) -> JsonFormat:
+        """The layout of the JSON files to write or read."""
+        return JsonFormat(self.options.arrays, self.options.database_names)
+
     @property
     def database(self) -> Database:
         """The SQL database. Its login comes from the environment and never from an argument."""
@@ -134,15 +143,16 @@ def backfill_documents(run: Context) -> dict:
 def export_snapshot(run: Context) -> dict:
     """Publish the six JSON datasets."""
     tables = run.tables.replacing(security_prices=run.store.read())
-    return export.export_snapshot(tables, run.options.out, run.options.as_of)
+    return export.export_snapshot(tables, run.options.out, run.options.as_of, run.layout)
 
 
 def whole_cycle(run: Context) -> dict:
     """Run both collectors and then the export."""
     it = run.options
-    return asdict(
-        cycle.collect_and_export(run.tables, run.store, it.audit, it.out, it.as_of, it.source)
+    report = cycle.collect_and_export(
+        run.tables, run.store, it.audit, it.out, it.as_of, it.source, run.layout
     )
+    return asdict(report)
 
 
 def upsert(run: Context) -> dict:
@@ -169,7 +179,7 @@ def replay(run: Context) -> dict:
 def restore(run: Context) -> dict:
     """Rebuild the store from overlapping JSON exports."""
     exports = {date.fromisoformat(day): path for day, path in run.options.export}
-    return {"rows": archives.restore_prices(exports, run.store, not run.options.lines).count()}
+    return {"rows": archives.restore_prices(exports, run.store, run.layout).count()}
 
 
 def load_responses(run: Context) -> dict:
@@ -228,7 +238,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``pricelake.queries`` that take a session and a folder, by name."""
     found = {}
     for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+        for name, function in inspect.getmembers(
+            importlib.import_module(info.name), inspect.isfunction
+        ):
             if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
                 found[name] = function
     return found
@@ -236,17 +248,17 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 _COMMANDS = {
     "load": (load, *_INPUTS, *_STORE),
-    "collect-tickers": (collect_tickers, *_INPUTS, *_STORE, "--audit", "--as-of", "--source"),
-    "collect-documents": (collect_documents, *_INPUTS, *_STORE, "--audit", "--as-of", "--responses"),
-    "backfill-tickers": (backfill_tickers, *_INPUTS, *_STORE, "--audit", "--source"),
-    "backfill-documents": (backfill_documents, *_INPUTS, *_STORE, "--audit", "--responses"),
-    "export": (export_snapshot, *_INPUTS, *_STORE, "--out", "--as-of"),
-    "cycle": (whole_cycle, *_INPUTS, *_STORE, "--audit", "--out", "--as-of", "--source", "--responses"),
-    "upsert": (upsert, *_INPUTS, *_STORE, "--audit"),
+    "collect-tickers": (collect_tickers, *_COLLECT, "--as-of", "--source"),
+    "collect-documents": (collect_documents, *_COLLECT, "--as-of", "--responses"),
+    "backfill-tickers": (backfill_tickers, *_COLLECT, "--source"),
+    "backfill-documents": (backfill_documents, *_COLLECT, "--responses"),
+    "export": (export_snapshot, *_INPUTS, *_STORE, *_LAYOUT, "--out", "--as-of"),
+    "cycle": (whole_cycle, *_COLLECT, *_LAYOUT, "--out", "--as-of", "--source", "--responses"),
+    "upsert": (upsert, *_COLLECT),
     "quarantine": (quarantine, *_INPUTS, "--audit"),
     "compact": (compact, *_STORE, "--day"),
     "replay": (replay, *_INPUTS, *_STORE),
-    "restore": (restore, *_STORE, "--export", "--lines"),
+    "restore": (restore, *_STORE, *_LAYOUT, "--export"),
     "load-responses": (load_responses, "--landing", "--out", "--audit"),
     "archive-bars": (archive_bars, *_INPUTS, "--out"),
     "pull-database": (pull_database, "--url", "--out"),
@@ -267,7 +279,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     commands.choices["stream"].add_argument("job", choices=_STREAMS)
-    commands.choices["stream"].add_argument("--store", help="price store of prices, latest, tickers")
+    commands.choices["stream"].add_argument(
+        "--store", help="price store of prices, latest, tickers"
+    )
     commands.choices["query"].add_argument("name", choices=sorted(named_queries()), metavar="name")
     return parser
 

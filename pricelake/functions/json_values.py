@@ -18,7 +18,9 @@ def parse_strictly(text: Column, schema: str) -> Column:
     gaps. Of repeated keys the last counts.
     """
     seal = F.crc32(text.cast("binary"))
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(
+        F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
+    )
     parsed = F.from_json(envelope, f"value {schema}, seal BIGINT", {"allowSingleQuotes": "false"})
     return let(parsed, lambda opened: F.when(opened["seal"] == seal, opened["value"]))
 

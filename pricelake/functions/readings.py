@@ -27,7 +27,7 @@ _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _BLANK = r"\p{IsWhite_Space}"
 _GAP = rf"{_BLANK}*+"
 _LINE_BREAK = rf"[{_BLANK}&&[^\n]]*+\n{_GAP}"
-_WORD_START = r"(?<![\p{L}\p{N}_])"
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _CHANGE_LINE = rf"[0-9.,]%{_GAP}\([+-]?[0-9.,]++\)"
 
 
@@ -102,7 +102,11 @@ def fund_nav(body: Column, heading: Column) -> Column:
 
     It is dated by the labelled valuation date, or without one by the date after the change line.
     """
-    below_heading = _around(_WORD_START, regex_literal(heading), f"{_LINE_BREAK}({_AMOUNT})")
+    # Leading with the heading itself lets the engine skip to it before it looks behind.
+    word = regex_literal(heading)
+    below_heading = F.concat(
+        word, _around(f"(?<!{_WORD_CHARACTER}", word, f"){_LINE_BREAK}({_AMOUNT})")
+    )
 
     def find(text: Column) -> Column:
         labelled = first_match(text, f"{NAV_DATE_LABEL}{_GAP}({_DATE})")

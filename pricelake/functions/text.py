@@ -58,18 +58,14 @@ def html_to_text(html: Column) -> Column:
 
     Script and style blocks become a space, other tags a newline, ``&amp;`` an ampersand, and runs
     of spaces and tabs one space.
-
-    An opener that is never closed makes a regex engine rescan the rest of the page from every later
-    opener. Each pattern therefore has a second branch that copies the rest through in one step. The
-    blank which that appends lands behind an end mark and is cut off with it.
     """
     text = F.concat(html, F.lit(_END_MARK))
     for block in ("script", "style"):
-        text = F.regexp_replace(text, rf"(?isu)<{block}[^>]*+>.*?</{block}>|(<{block}.*)", "$1 ")
-    text = F.regexp_replace(text, r"<[^>]++>|(<[^>]++\z)", "$1\n")
+        text = _replace_closed(text, f"(?iu:{block})", f"[^>]*+>.*?</(?iu:{block})>", " ")
+    text = _replace_closed(text, "(?!>)", "[^>]++>", "\n")
     text = F.regexp_replace(text, rf"{_END_MARK}[ \n]*+\z", "")
     text = F.replace(text, F.lit("&amp;"), F.lit("&"))
-    return F.regexp_replace(text, r"[ \t]{2,}+|\t", " ")
+    return F.regexp_replace(text, r"[ \t]++", " ")
 
 
 def tag_names(html: Column) -> Column:
@@ -77,3 +73,14 @@ def tag_names(html: Column) -> Column:
     names = F.array_distinct(F.regexp_extract_all(html, F.lit("<([A-Za-z][A-Za-z0-9]*+)")))
     lowered = F.transform(names, lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     return F.sort_array(F.array_distinct(lowered))
+
+
+def _replace_closed(text: Column, opener: str, rest: str, blank: str) -> Column:
+    """Replace each match of ``<``, ``opener`` and ``rest`` by ``blank``, in linear time.
+
+    After an opener that is never closed, a regex engine would scan to the end of the page again
+    from every later one. A second branch therefore copies that tail through in one step. The blank
+    appended to it lands behind the end mark and is cut off with it.
+    """
+    pattern = f"(?s)<{opener}(?:{rest}|(?<=(<{opener}))(.*))"
+    return F.regexp_replace(text, pattern, f"$1$2{blank}")

@@ -25,12 +25,14 @@ def time_literal(moment: datetime) -> Column:
 
 
 def on_days(column: str, days: Collection[date]) -> Column:
-    """Whether a time column falls on one of ``days``, with outer bounds that Parquet can skip by."""
+    """Whether a time column falls on one of ``days``, with bounds that Parquet can skip by."""
     if not days:
         return F.lit(False)
     # As SQL text, hundreds of dates cross to the JVM in one call.
     day, listed = f"CAST(`{column}` AS DATE)", [f"DATE '{it.isoformat()}'" for it in sorted(days)]
-    return F.expr(f"{day} >= {listed[0]} AND {day} <= {listed[-1]} AND {day} IN ({', '.join(listed)})")
+    return F.expr(
+        f"{day} >= {listed[0]} AND {day} <= {listed[-1]} AND {day} IN ({', '.join(listed)})"
+    )
 
 
 def floor_minutes(moment: Column | str, minutes: int = 1) -> Column:

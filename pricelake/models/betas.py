@@ -9,14 +9,17 @@ from pricelake.operators.securities import id_of
 BENCHMARK = "IDX-BROAD"
 
 
-def fit_benchmark_betas(prices: DataFrame, master: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def fit_benchmark_betas(
+    prices: DataFrame, master: DataFrame, benchmark: str = BENCHMARK
+) -> DataFrame:
     """The least-squares line of each security's returns on the benchmark's.
 
     Two returns are paired only if they span the same two dates. All lines are fitted by one
     aggregate.
     """
     span = ["previous_day", "value_day"]
-    market = plausible_returns(prices.where(F.col("security_id") == id_of(master, benchmark))).select(
+    market_prices = prices.where(F.col("security_id") == id_of(master, benchmark))
+    market = plausible_returns(market_prices).select(
         *span, F.col("security_id").alias("market_id"), F.col("daily_return").alias("market_return")
     )
     own, base = F.col("daily_return"), F.col("market_return")

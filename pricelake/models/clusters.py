@@ -36,6 +36,7 @@ def cluster_securities(prices: DataFrame, clusters: int = 5, seed: int = 7) -> D
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(profiles)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     scaled = scaler.fit(assembled).transform(assembled)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(scaled)
+    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    model = learner.fit(scaled)
     logger.info("k-means ended with a squared distance of %.1f", model.summary.trainingCost)
     return model.transform(scaled).select(*profiles.columns, "cluster_id")

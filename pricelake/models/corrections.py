@@ -92,7 +92,7 @@ def _with_features(writes: DataFrame) -> DataFrame:
 
 
 def _with_labels(rows: DataFrame, writes: DataFrame) -> DataFrame:
-    """Add ``was_corrected``. Only the few keys written with several prices take part in the join."""
+    """Add ``was_corrected``. Only the keys written with several prices are joined."""
     finals = (
         writes.groupBy(*PRICE_KEY)
         .agg(

@@ -43,7 +43,9 @@ def correlate_tile(tile: pa.Table, min_days: int) -> pa.Table:
             "peer_id": np.maximum(first, second),
             "subgroup": pa.repeat(tile["subgroup"][0], len(rows)),
             "common_days": days[rows, columns].astype(np.int64),
-            "correlation": np.clip(products[rows, columns] / np.sqrt(spreads[rows, columns]), -1, 1),
+            "correlation": np.clip(
+                products[rows, columns] / np.sqrt(spreads[rows, columns]), -1, 1
+            ),
         }
     )
 
@@ -55,7 +57,9 @@ def hash_directions(
     for batch in batches:
         matrix, days = _dense(batch)
         # Seeding each coordinate by its date gives all tasks the same planes without sharing them.
-        planes = [np.random.default_rng(int(day) + 2**31).normal(size=tables * bits) for day in days]
+        planes = [
+            np.random.default_rng(int(day) + 2**31).normal(size=tables * bits) for day in days
+        ]
         sides = (matrix @ np.array(planes) > 0).reshape(len(matrix), tables, bits)
         buckets = sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
         listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), tables)

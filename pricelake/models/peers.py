@@ -31,5 +31,6 @@ def peer_correlations(
     )
     return tiles.groupBy("subgroup", "low_block", "high_block").applyInArrow(
         lambda tile: correlate_tile(tile, MIN_RETURNS),
-        "security_id BIGINT, peer_id BIGINT, subgroup STRING, common_days BIGINT, correlation DOUBLE",
+        "security_id BIGINT, peer_id BIGINT, subgroup STRING, common_days BIGINT, "
+        "correlation DOUBLE",
     )

@@ -46,22 +46,24 @@ def _leave_one_out(described: DataFrame) -> DataFrame:
     Only traits seen with a product are joined; unseen ones enter as one term per product. A trait
     that all instruments share supplies the prior and makes every product a candidate.
     """
-    traits = described.select(
-        "security_id", "known_product", F.size("traits").alias("size"), F.explode("traits").alias("trait")
-    )
+    traits = described.withColumns({"size": F.size("traits"), "trait": F.explode("traits")})
     counts = (
         traits.dropna(subset="known_product")
         .groupBy("trait", F.col("known_product").alias("product"))
         .agg(F.count("*").alias("seen"))
     )
-    totals = counts.groupBy("product").agg(F.sum("seen").alias("total"))
-    vocabulary = traits.groupBy("trait").count().where(F.col("count") > 1).agg(F.count("*")).scalar()
+    shared = traits.groupBy("trait").count().where(F.col("count") > 1)
+    totals = (
+        counts.groupBy("product")
+        .agg(F.sum("seen").alias("total"))
+        .withColumn("vocabulary", shared.agg(F.count("*")).scalar())
+    )
 
     own = F.col("known_product").eqNullSafe(F.col("product")).cast("int")
     seen, size = F.col("seen") - own, F.col("size")
     unseen = -F.log((F.col("total") - own * size) / _SMOOTHING + F.col("vocabulary"))
     scores = (
-        lookup(traits, counts.join(totals.withColumn("vocabulary", vocabulary), "product"), "trait", "inner")
+        lookup(traits, lookup(counts, totals, "product", "inner"), "trait", "inner")
         .where(seen > 0)
         .groupBy("security_id", "product")
         .agg(
@@ -73,7 +75,9 @@ def _leave_one_out(described: DataFrame) -> DataFrame:
     # Traits overlap, so taking them as independent overstates the evidence; this tempers it.
     score = (F.col("prior") + F.col("evidence")) / F.sqrt("size")
     return (
-        scores.withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy("security_id"))))
+        scores.withColumn(
+            "odds", F.exp(score - F.max(score).over(Window.partitionBy("security_id")))
+        )
         .groupBy("security_id")
         .agg(
             F.max(F.struct("odds", "product"))["product"].alias("predicted_product"),

@@ -15,7 +15,7 @@ from pricelake.sources.scratch import materialize
 def twin_series(
     prices: DataFrame, threshold: float = 0.9, miss_rate: float = 0.01, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each security, another whose returns have a cosine of at least ``threshold`` with its own.
+    """For each security, another whose returns have a cosine of at least ``threshold`` with it.
 
     Random hyperplanes (Charikar, 2002) put similar vectors into one bucket, in enough independent
     tables that a pair right at the threshold shares none with probability ``miss_rate``. Within

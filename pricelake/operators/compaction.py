@@ -22,7 +22,9 @@ def role_key(role: str, price: Column, time: Column) -> Column:
     if role == "high":
         return F.struct(price.alias("price"), time.alias("time"))
     if role == "low":
-        return F.struct(price.isNull().alias("missing"), (-price).alias("depth"), time.alias("time"))
+        return F.struct(
+            price.isNull().alias("missing"), (-price).alias("depth"), time.alias("time")
+        )
     return time
 
 
@@ -78,4 +80,6 @@ def rank_high_low_last(prices: DataFrame) -> DataFrame:
     ranked = by_price("missing", "depth", "age").running(ranked, rn_high=rank())
     ranked = by_price("price_lc", "age").running(ranked, rn_low=rank())
     ranks = [F.col(f"rn_{role}").cast("int") for role in ROLES]
-    return ranked.select(*PRICE_KEY, "price_lc", *ranks, (F.least(*ranks) > 1).alias("would_remove"))
+    return ranked.select(
+        *PRICE_KEY, "price_lc", *ranks, (F.least(*ranks) > 1).alias("would_remove")
+    )

@@ -50,5 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node that points down has no other edge, in either direction."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("all"))
+    degrees = ends.groupBy("node").agg(
+        F.max("points_down").alias("down"), F.count("*").alias("all")
+    )
     return degrees.where((F.col("down") > 0) & (F.col("all") > 1)).isEmpty()

@@ -108,7 +108,7 @@ def document_candidates(
 
 @cache
 def _read_as(kind: str) -> Column:
-    """The reading of a response of one kind. It is built once, as it takes many calls to the JVM."""
+    """The reading of one kind of response. It is built once, as that takes many JVM calls."""
     if kind == FeedKind.QUOTE:
         return readings.quote(fetched_body())
     return _SELECTIVE_READERS[kind](fetched_body(), F.col("selector"))

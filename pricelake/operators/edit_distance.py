@@ -10,6 +10,8 @@ instead: two edits leave one of three parts intact and move it by at most two pl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.session import shuffle_width
+
 MAX_EDITS = 2
 
 _LONG_TEXT = 96
@@ -17,8 +19,8 @@ _PARTS = MAX_EDITS + 1
 
 
 def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """From two tables of one text column, all (``wanted``, ``known``, ``distance``) within reach."""
-    wanted, known = wanted.toDF("text").distinct(), known.toDF("text").distinct()
+    """All (``wanted``, ``known``, ``distance``) within reach, from two tables of one text each."""
+    wanted, known = _distinct_texts(wanted), _distinct_texts(known)
     length = F.length("text")
     wanted_keys = _deletion_keys(wanted.where(length < _LONG_TEXT)).unionByName(
         _part_keys(wanted.where(length >= _LONG_TEXT), slack=0)
@@ -38,6 +40,11 @@ def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Spread over all partitions, however small: each text is about to become hundreds of keys."""
+    return texts.toDF("text").distinct().repartition(shuffle_width(texts.sparkSession), "text")
+
+
 def _deletion_keys(texts: DataFrame) -> DataFrame:
     """Each text without the characters at two places; a place past the end deletes nothing."""
 

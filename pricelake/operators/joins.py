@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.ordered import GroupOrder, running_max
 
+_MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_BYTES = 8 * 2**20
 _TIE_SALTS = 4096
 
 
@@ -18,9 +20,27 @@ def lookup(
     Nothing is forced into a broadcast. Spark broadcasts ``dimension`` if it is under the session's
     size threshold; beyond that both sides are shuffled and adaptive execution splits the busy
     partitions of ``facts``. It can do so only if the dimension arrives straight from a shuffle,
-    so the partitioning left by a preceding aggregate is discarded first.
+    which Spark would skip after an aggregate on the same key. Passing the key through a one-element
+    array hides that partitioning, and costs nothing when the dimension is broadcast.
     """
-    return facts.join(dimension.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    others = [name for name in dimension.columns if name not in keys]
+    return facts.join(dimension.select(F.inline(F.array(F.struct(*keys))), *others), on, how)
+
+
+def short_lookup(
+    facts: DataFrame, short_list: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, for a list that is usually short although it is drawn from a large table.
+
+    Spark would size it by that table and shuffle all of ``facts`` before it knew better. So the
+    list is measured first: it is broadcast if it is small, and joined as usual if it is not.
+    """
+    fetched = short_list.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > _MAX_BROADCAST_ROWS or fetched.nbytes > _MAX_BROADCAST_BYTES:
+        return lookup(facts, short_list, on, how)
+    whole = facts.sparkSession.createDataFrame(fetched, short_list.schema)
+    return facts.join(F.broadcast(whole), on, how)
 
 
 def as_of_join(

@@ -7,15 +7,17 @@ it. The sample decides only where the cuts fall; the results are exact wherever
 group is large, the plan is the plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.session import task_slots
+from pricelake.session import shuffle_width
+from pricelake.sources.scratch import cached
 
 MIN_SLICE_ROWS_SETTING = "spark.pricelake.minSliceRows"
 MAX_REACH = 5
@@ -81,21 +83,26 @@ class GroupOrder:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "GroupOrder":
-        """Count and sample ``rows`` to find the groups that need cutting.
+        """Sample ``rows``, in one pass, to find the groups that need cutting.
 
         Only the key and order columns are read and repeats among them are harmless, so it is
         cheapest to pass rows as scanned, before they are deduplicated or enriched.
         """
         spark = rows.sparkSession
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
-        slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
         least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-        row_count = rows.count()
-        slice_rows = max(math.ceil(row_count / slices), least_rows, MAX_REACH + 1)
-        if row_count <= slice_rows:
-            return cls(keys, order)
-        # All groups together have about ``slices`` cuts, whatever the size of the data.
-        cuts = _cut_points(rows, keys, order, slice_rows).toArrow()
+        least_rows = max(least_rows, MAX_REACH + 1)
+        step = min(_SAMPLES_PER_SLICE, least_rows)
+        slices = min(shuffle_width(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+
+        positions = rows.select(*keys, F.struct(*order).alias("at"))
+        with cached(positions.sample(fraction=step / least_rows, seed=0)) as sample:
+            sampled = sample.count()
+            if sampled <= step:
+                return cls(keys, order)
+            step = min(max(sampled // slices, step), _SAMPLES_PER_SLICE)
+            # All groups together get about ``slices`` cuts at most, whatever the size of the data.
+            thinned = sample.sample(fraction=min(1.0, step * slices / sampled), seed=slices)
+            cuts = _cut_points(thinned, keys, step).toArrow()
         if cuts.num_rows == 0:
             return cls(keys, order)
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
@@ -107,24 +114,13 @@ class GroupOrder:
             window = self._window()
             return rows.withColumns({name: it.within(window) for name, it in measures.items()})
 
-        sliced = self._with_slice(rows).drop("_cuts")
-        across = Window.partitionBy(*self.keys).orderBy("_slice")
-        carried = [
-            it.total(F.col(name)).over(across.rowsBetween(*it.slices)).alias(name)
-            for name, it in measures.items()
-        ]
-        per_slice = (
-            self._with_slice(rows, how="inner")
-            .groupBy(*self.keys, "_slice")
-            .agg(*(it.total(it.value).alias(name) for name, it in measures.items()))
-            .select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
-        )
         window = self._window("_slice")
         merged = {
             name: it.merge(F.col("_carried")[name], it.within(window))
             for name, it in measures.items()
         }
-        joined = _attach(sliced, per_slice, [*self.keys, "_slice"], "left")
+        sliced = rows if "_slice" in rows.columns else self._with_slice(rows).drop("_cuts")
+        joined = _attach(sliced, self._carried(sliced, measures), [*self.keys, "_slice"])
         return joined.withColumns(merged).drop("_slice", "_carried")
 
     def neighbours(self, rows: DataFrame, **columns: Callable[[WindowSpec], Column]) -> DataFrame:
@@ -132,6 +128,8 @@ class GroupOrder:
 
         Rows near a cut also visit the slice on its other side. "Near" is measured in sampled rows,
         so ``rows`` must still hold every key and order value that this order was made from.
+        If there are cuts, the result keeps a ``_slice`` column, with which a following ``running``
+        needs no second shuffle.
         """
         if self.cuts is None:
             return rows.withColumns({name: over(self._window()) for name, over in columns.items()})
@@ -150,16 +148,36 @@ class GroupOrder:
             .withColumn("_visited", F.explode_outer("_visited"))
             .withColumns({name: over(window) for name, over in columns.items()})
             .where(own.eqNullSafe(F.col("_visited")))
-            .drop("_slice", "_visited")
+            .drop("_slice")
+            .withColumnRenamed("_visited", "_slice")
         )
 
     def _window(self, *slice_column: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *slice_column).orderBy(*self.order)
 
-    def _with_slice(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For every slice, what each measure takes over from the other slices of its group."""
+        contributes = reduce(or_, (it.value.isNotNull() for it in measures.values()))
+        values = sliced.where(F.col("_slice").isNotNull() & contributes).select(
+            *self.keys, "_slice", *(it.value.alias(name) for name, it in measures.items())
+        )
+        numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice")
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = [
+            it.total(F.col(name)).over(across.rowsBetween(*it.slices)).alias(name)
+            for name, it in measures.items()
+        ]
+        return (
+            values.unionByName(self.cuts.select(*self.keys, numbers), allowMissingColumns=True)
+            .groupBy(*self.keys, "_slice")
+            .agg(*(it.total(F.col(name)).alias(name) for name, it in measures.items()))
+            .select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
+        )
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, found by binary search."""
         own, position = F.col("_slice"), F.struct(*self.order)
-        sliced = _attach(rows, self.cuts, self.keys, how)
+        sliced = _attach(rows, self.cuts, self.keys)
         sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = F.get("_cuts", own + (2**bit - 1))["at"] <= position
@@ -167,11 +185,8 @@ class GroupOrder:
         return sliced
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> DataFrame:
-    """For each large group, a cut about every ``slice_rows`` rows, with a margin on each side."""
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
+def _cut_points(sample: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
+    """A cut at every ``step``-th sampled position of a group, with a margin on each side."""
     window = Window.partitionBy(*keys).orderBy("at")
     cut = F.struct(
         "at",
@@ -179,9 +194,7 @@ def _cut_points(
         F.lead("at", MAX_REACH).over(window).alias("after"),
     )
     return (
-        rows.select(*keys, F.struct(*order).alias("at"))
-        .sample(fraction=step / slice_rows, seed=0)
-        .repartition(*keys)
+        sample.repartition(*keys)
         .distinct()
         .select(*keys, cut.alias("cut"), F.row_number().over(window).alias("number"))
         .where((F.pmod("number", F.lit(step)) == 0) & F.col("cut.after").isNotNull())
@@ -190,12 +203,12 @@ def _cut_points(
     )
 
 
-def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Broadcast a table with at most one entry per slice. Null keys match each other."""
     renamed = {key: f"_matched_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     small = F.broadcast(per_slice.withColumnsRenamed(renamed))
-    return rows.join(small, condition, how).drop(*renamed.values())
+    return rows.join(small, condition, "left").drop(*renamed.values())
 
 
 def _over(aggregate: Column, frame: tuple[int, int]) -> Callable[[WindowSpec], Column]:

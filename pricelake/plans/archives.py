@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from pricelake import schemas
 from pricelake.operators import bars
 from pricelake.operators.grouping import distinct_days
-from pricelake.sources import json_files
 from pricelake.sources.day_table import DayTable
+from pricelake.sources.json_files import JSON_ARRAYS, JsonFormat, read_json
 from pricelake.sources.landing import scan_payloads
 from pricelake.sources.outcomes import Outcomes
 from pricelake.sources.scratch import materialize
@@ -47,12 +47,15 @@ def load_responses(landing: str, archive: DayTable, audit: str) -> Outcomes:
 
 
 def as_payloads(responses: DataFrame) -> DataFrame:
-    """Archived response files as input for the document collector, identified by their path."""
+    """Archived response files as input for the document collector, identified by their path.
+
+    A byte order mark belongs to the file and not to the document, so it is dropped here.
+    """
     return responses.select(
         F.xxhash64("file_path").alias("payload_id"),
         "feed_id",
         "run_ts",
-        "body",
+        F.regexp_replace("body", r"\A\uFEFF", "").alias("body"),
         F.lit(None).cast("string").alias("fetch_error"),
     )
 
@@ -63,13 +66,15 @@ def bar_archive(spark: SparkSession, path: str) -> DayTable:
 
 
 def archive_bars(saved: DataFrame, archive: DayTable) -> int:
-    """Merge the bars of one or more runs into a new or existing archive; return the rows written."""
+    """Merge the bars of any runs into a new or existing archive, and count the rows written."""
     entries = bars.archive_entries(saved)
     days = distinct_days(entries, "bar_ts")
     return archive.replace_days(days, bars.merge_entries(archive.read(days).unionByName(entries)))
 
 
-def restore_prices(exports: Mapping[date, str], store: DayTable, arrays: bool = True) -> DataFrame:
+def restore_prices(
+    exports: Mapping[date, str], store: DayTable, layout: JsonFormat = JSON_ARRAYS
+) -> DataFrame:
     """Rebuild the price history from overlapping exports, given as ``{export date: path}``.
 
     The newest export that holds a key wins. The store receives the prices; the returned rows also
@@ -77,12 +82,12 @@ def restore_prices(exports: Mapping[date, str], store: DayTable, arrays: bool =
     """
     schema = StructType.fromDDL(schemas.SECURITY_PRICES)
     dated = [
-        json_files.read_json(store.spark, path, schema, arrays).withColumn("export_day", F.lit(day))
+        read_json(store.spark, path, schema, layout).withColumn("export_day", F.lit(day))
         for day, path in exports.items()
     ]
     newest = F.max_by(F.struct(*schemas.PRICE_VALUES, "export_day"), "export_day")
     restored = materialize(
-        json_files.decode_values(reduce(DataFrame.unionByName, dated), schema)
+        reduce(DataFrame.unionByName, dated)
         .groupBy(*schemas.PRICE_KEY)
         .agg(newest.alias("newest"), F.count("*").cast("int").alias("copies"))
         .select(*schemas.PRICE_KEY, "newest.*", "copies")

@@ -32,7 +32,7 @@ class RunReport:
 
 
 def run_record(tables: Tables, audit: str, collector: str, as_of: datetime | None) -> Outcomes:
-    """Where in ``audit`` a run, or a backfill if ``as_of`` is None, keeps its rejects and counts."""
+    """Where a run, or a backfill if ``as_of`` is None, keeps its rejects and counts."""
     run = "backfill" if as_of is None else f"{naive_utc(as_of):%Y%m%dT%H%M%S}"
     return Outcomes(tables.spark, audit, collector, run)
 

@@ -9,6 +9,7 @@ from pricelake.operators.candidates import DOCUMENTS, TICKERS
 from pricelake.operators.tickers import BAR_SOURCE
 from pricelake.plans import collect, export
 from pricelake.sources.day_table import DayTable
+from pricelake.sources.json_files import JSON_LINES, JsonFormat
 from pricelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -53,9 +54,10 @@ def collect_and_export(
     export_folder: str,
     as_of: datetime,
     source: str = BAR_SOURCE,
+    layout: JsonFormat = JSON_LINES,
 ) -> CycleReport:
     """Run both collectors and, once their writes have finished, export from the updated store."""
     reports = run_collectors(tables, store, audit, as_of, source)
     updated = tables.replacing(security_prices=store.read())
-    exported = export.export_snapshot(updated, export_folder, as_of)
+    exported = export.export_snapshot(updated, export_folder, as_of, layout)
     return CycleReport(reports[TICKERS], reports[DOCUMENTS], exported)

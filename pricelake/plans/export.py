@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -15,7 +15,13 @@ from pricelake.operators import prices
 from pricelake.operators.parameters import parameter_extract
 from pricelake.operators.securities import active_securities
 from pricelake.schemas import PRICE_KEY
-from pricelake.sources import json_files
+from pricelake.sources.json_files import (
+    JSON_LINES,
+    JsonFormat,
+    export_json,
+    read_json,
+    read_json_in_order,
+)
 from pricelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -28,22 +34,23 @@ class Dataset:
     name: str
     rows: DataFrame
     order_by: Sequence[Column | str] = ()
+    layout: JsonFormat = JSON_LINES
 
     def write(self, folder: str) -> int:
         """Replace this dataset in the export ``folder`` and return its number of rows."""
-        return json_files.export_json(self.rows, f"{folder}/{self.name}", self.order_by)
+        return export_json(self.rows, f"{folder}/{self.name}", self.order_by, self.layout)
 
     def read(self, folder: str) -> DataFrame:
         """The published rows with their original types."""
-        return json_files.decode_values(self._read(json_files.read_json, folder), self.rows.schema)
+        return self._read(read_json, folder)
 
     def read_in_order(self, folder: str) -> DataFrame:
         """The published rows as they were written, with their ``export_position``."""
-        return self._read(json_files.read_json_in_order, folder)
+        return self._read(read_json_in_order, folder)
 
     def describe(self, folder: str) -> DataFrame:
         """One row that counts the rows, securities and null fields in the published files."""
-        published = self._read(json_files.read_json, folder)
+        published = self.read(folder)
         nulls = sum(F.count_if(F.isnull(name)) for name in published.columns)
         return published.agg(
             F.lit(self.name).alias("dataset"),
@@ -53,7 +60,8 @@ class Dataset:
         )
 
     def _read(self, reader: Callable[..., DataFrame], folder: str) -> DataFrame:
-        return reader(self.rows.sparkSession, f"{folder}/{self.name}", self.rows.schema)
+        path = f"{folder}/{self.name}"
+        return reader(self.rows.sparkSession, path, self.rows.schema, self.layout)
 
 
 # Each order ends in columns that break ties, so that a common name or date spreads over many tasks.
@@ -90,9 +98,9 @@ def parameter_log(tables: Tables) -> Dataset:
     return Dataset("parameter_log", parameter_extract(tables.log))
 
 
-def snapshot(tables: Tables, as_of: datetime) -> list[Dataset]:
+def snapshot(tables: Tables, as_of: datetime, layout: JsonFormat = JSON_LINES) -> list[Dataset]:
     """The six datasets of a full export."""
-    return [
+    datasets = [
         securities(tables),
         trailing_prices(tables, as_of),
         latest_prices(tables),
@@ -100,22 +108,34 @@ def snapshot(tables: Tables, as_of: datetime) -> list[Dataset]:
         sorted_metric_values(tables),
         parameter_log(tables),
     ]
+    return [replace(dataset, layout=layout) for dataset in datasets]
 
 
-def export_snapshot(tables: Tables, folder: str, as_of: datetime) -> dict[str, int]:
+def export_snapshot(
+    tables: Tables, folder: str, as_of: datetime, layout: JsonFormat = JSON_LINES
+) -> dict[str, int]:
     """Write all six datasets, replacing earlier or half-written ones, and return their row counts.
 
     The writes are submitted together, so the small datasets fill slots that the prices leave idle.
     """
-    datasets = snapshot(tables, as_of)
-    write = inheritable_thread_target(tables.spark)(lambda dataset: dataset.write(folder))
-    with ThreadPoolExecutor(len(datasets)) as pool:
-        return dict(zip((it.name for it in datasets), pool.map(write, datasets)))
 
+    def write(dataset: Dataset) -> int:
+        return dataset.write(folder)
 
-def describe_snapshot(tables: Tables, folder: str, as_of: datetime) -> DataFrame:
+    with ThreadPoolExecutor() as pool:
+        writes = {
+            dataset.name: pool.submit(inheritable_thread_target(tables.spark)(write), dataset)
+            for dataset in snapshot(tables, as_of, layout)
+        }
+    return {name: finished.result() for name, finished in writes.items()}
+
+
+def describe_snapshot(
+    tables: Tables, folder: str, as_of: datetime, layout: JsonFormat = JSON_LINES
+) -> DataFrame:
     """One row for each dataset of a written export, computed from its files."""
-    return reduce(DataFrame.unionByName, (it.describe(folder) for it in snapshot(tables, as_of)))
+    described = (dataset.describe(folder) for dataset in snapshot(tables, as_of, layout))
+    return reduce(DataFrame.unionByName, described)
 
 
 def export_price_changes(

@@ -27,12 +27,18 @@ class KeyViolation(ValueError):
 def load_prices(tables: Tables, store: DayTable) -> DataFrame:
     """Copy the price series into the store, replacing its content, and summarise the copy by day.
 
-    Nothing is written unless the input has the declared columns and a sound key.
+    Nothing is written unless the input has the declared columns and a sound key, and the job fails
+    unless the written files hold as many rows as the input.
     """
     tables.check("security_prices")
     _check_key(tables.prices)
-    logger.info("loaded %d prices", store.load(tables.prices))
-    return day_summary(store.read())
+    row_count = store.load(tables.prices)
+    summary = materialize(day_summary(store.read()))
+    copied = summary.agg(F.sum("row_count")).first()[0] or 0
+    if copied != row_count:
+        raise RuntimeError(f"the store holds {copied} prices after loading {row_count}")
+    logger.info("loaded %d prices", row_count)
+    return summary
 
 
 def day_summary(stored: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def duplicate_security_groups(master: DataFrame, log: DataFrame, day: date) -> D
         .select("security_id", F.posexplode(F.array(*map(folded, fields))).alias("field", "value"))
         .where(F.col("value") != "")
     )
-    # Linking each holder of a value to the first one connects them all with a linear number of edges.
+    # Linking each holder of a value to the first one connects them all with one edge apiece.
     firsts = traits.groupBy("field", "value").agg(F.min("security_id").alias("first"))
     edges = lookup(traits, firsts, ["field", "value"], "inner").select("security_id", "first")
 

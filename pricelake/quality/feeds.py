@@ -22,7 +22,9 @@ def feed_outages(payloads: DataFrame) -> DataFrame:
     """
     run, succeeded = F.col("run_ts"), F.col("succeeded")
     runs = materialize(
-        payloads.groupBy("feed_id", run).agg(F.bool_or(fetched_body().isNotNull()).alias("succeeded"))
+        payloads.groupBy("feed_id", run).agg(
+            F.bool_or(fetched_body().isNotNull()).alias("succeeded")
+        )
     )
     order = GroupOrder.of(runs, ["feed_id"], ["run_ts"])
     return (
@@ -71,7 +73,9 @@ def source_disagreements(
     Each source's last write to a time counts, and the other price may be ``max_age`` older.
     """
     writes = observations.where(is_finite("price_lc"))
-    contested = writes.groupBy("security_id").agg((F.min("source") != F.max("source")).alias("many"))
+    contested = writes.groupBy("security_id").agg(
+        (F.min("source") != F.max("source")).alias("many")
+    )
     quotes = materialize(
         lookup(writes, contested.where("many"), "security_id", "left_semi")
         .groupBy(*PRICE_KEY, "source")
@@ -83,15 +87,14 @@ def source_disagreements(
     time = F.col("value_date")
     usable_on = F.sequence(F.to_date(time), F.to_date(time + F.lit(max_age)))
     present = offers.select("security_id", F.explode(usable_on).alias("day"), "other_source")
-    asks = lookup(
-        quotes.withColumn("day", F.to_date(time)), present.distinct(), ["security_id", "day"], "inner"
-    ).where(F.col("source") != F.col("other_source"))
+    dated = quotes.withColumn("day", F.to_date(time))
+    asks = lookup(dated, present.distinct(), ["security_id", "day"], "inner").where(
+        F.col("source") != F.col("other_source")
+    )
 
     matched = as_of_join(asks, offers, ["security_id", "other_source"], "value_date", "other")
     other_time, other_price = F.col("other.value_date"), F.col("other.other_price")
-    return matched.where(
-        ~further_apart(other_time, time, max_age)
-        & differs_by(F.col("price_lc"), other_price, tolerance)
-    ).select(
-        *PRICE_KEY, "source", "other_source", "price_lc", other_time.alias("other_time"), other_price
+    price, is_recent = F.col("price_lc"), ~further_apart(other_time, time, max_age)
+    return matched.where(is_recent & differs_by(price, other_price, tolerance)).select(
+        *PRICE_KEY, "source", "other_source", price, other_time.alias("other_time"), other_price
     )

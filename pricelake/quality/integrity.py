@@ -13,7 +13,7 @@ from pricelake.sources.tables import Tables
 
 @dataclass(frozen=True)
 class _Checked:
-    """A table's business key after ``security_id``, its value, and the date of rows with a currency."""
+    """A table's business key after ``security_id``, its value and, given a currency, its date."""
 
     name: str
     key: tuple[str, ...]

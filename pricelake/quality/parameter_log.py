@@ -24,7 +24,9 @@ def parameter_conflicts(log: DataFrame) -> DataFrame:
     spans = distinct.where(~is_inverted)
     pairs = F.col("pairs")
     findings = (
-        distinct.select(*_KEY, (F.col("copies") - 1).alias("repeats"), is_inverted.alias("inverted"))
+        distinct.select(
+            *_KEY, (F.col("copies") - 1).alias("repeats"), is_inverted.alias("inverted")
+        )
         .unionByName(_overlaps(spans, _KEY), allowMissingColumns=True)
         .unionByName(
             _overlaps(spans, [*_KEY, "parameter_value"]).withColumn("pairs", -pairs),

@@ -35,7 +35,7 @@ def max_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_performance(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Daily breadth and median return of the flagged securities by subgroup, product and overall."""
+    """Daily breadth and median return of flagged securities by subgroup, product and overall."""
     tables = Tables(spark, folder)
     return performance.group_performance(tables.prices, tables.log, as_of.date())
 

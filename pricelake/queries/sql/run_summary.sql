@@ -25,11 +25,13 @@ removed_by_documents AS (
         AND row_number() OVER (one ORDER BY price_lc ASC NULLS FIRST, value_date DESC) > 1
         AND row_number() OVER (one ORDER BY value_date DESC) > 1
 )
-SELECT collector, units, failed_units, accepted_prices,
+SELECT collector, coalesce(units, 0) AS units, coalesce(failed_units, 0) AS failed_units,
+       coalesce(accepted_prices, 0) AS accepted_prices,
        CASE collector
            WHEN 'tickers'
                THEN (SELECT count(*) FROM with_tickers) - (SELECT count(*) FROM after_tickers)
            ELSE (SELECT count(*) FROM removed_by_documents)
        END AS rows_removed
-FROM {{collector_run_summary}}
-WHERE run_ts = TIMESTAMP '2025-03-14 16:00:07'
+FROM (VALUES ('tickers'), ('documents')) collectors (collector)
+LEFT JOIN (SELECT * FROM {{collector_run_summary}} WHERE run_ts = TIMESTAMP '2025-03-14 16:00:07')
+    USING (collector)

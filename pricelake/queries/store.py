@@ -3,7 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricelake.functions.times import time_literal
 from pricelake.operators import bars, compaction, prices, write_history
 from pricelake.plans import archives, maintenance
 from pricelake.queries.workspace import AS_OF, Workspace
@@ -80,11 +82,13 @@ def prices_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return write_history.prices_as_known(Tables(spark, folder).observations)
 
 
-def merge_bar_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar archive after merging in the overlapping histories of all runs."""
+def merge_bar_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The bar archive, built from all other runs and then updated with the run ``as_of``."""
     work = Workspace(spark, folder)
     archive = archives.bar_archive(spark, work.path("bars"))
-    archives.archive_bars(work.tables.bars, archive)
+    is_current = F.col("run_ts") == time_literal(as_of)
+    for runs in (~is_current, is_current):
+        archives.archive_bars(work.tables.bars.where(runs), archive)
     return archive.read().drop("bar_id")
 
 

@@ -54,6 +54,14 @@ PRICE_KEY = ["security_id", "value_date"]
 PRICE_VALUES = ["price_lc", "currency", "source"]
 PRICE_COLUMNS = PRICE_KEY + PRICE_VALUES
 
+# Words that the SQL database's column names spell in capitals, as in SecurityID and PriceLC.
+_INITIALISMS = {"id", "lc"}
+
+
+def database_name(column: str) -> str:
+    """The SQL database's spelling of one of our column names."""
+    return "".join(it.upper() if it in _INITIALISMS else it.title() for it in column.split("_"))
+
 
 class Parameter:
     """Values of ``parameter_id`` in the parameter log and the metrics table."""

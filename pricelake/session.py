@@ -39,7 +39,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("pricelake").config(map=chosen).getOrCreate()
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session on this machine, for trying jobs out and for tests."""
     return build_session({"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **(settings or {})})
 
@@ -49,6 +51,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside a ``with`` block and put the earlier values back afterwards."""

@@ -25,9 +25,10 @@ from pricelake.session import session_settings, task_slots
 from pricelake.sources.files import Location, OwnFolder
 from pricelake.sources.tables import empty_table, scan_table
 
+DAY = "day"
 ROWS_PER_FILE = 5_000_000
 
-_DAY_PREFIX = "day="
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
@@ -40,6 +41,35 @@ class _Staged:
     rows_by_day: dict[date, int]
 
 
+class DayFolders:
+    """The partition folders ``day=<date>`` of a table, read without listing those not asked for."""
+
+    def __init__(self, folder: Location, schema: str):
+        self.path = folder.path
+        self._folder = folder
+        self._schema = schema
+
+    def days(self, among: Collection[date] | None = None) -> set[date]:
+        """The dates that have a folder, optionally only those ``among`` the given ones."""
+        pairs = (name.partition("=") for name in self._folder.names())
+        found = {date.fromisoformat(value) for column, _, value in pairs if column == DAY}
+        return found if among is None else found & set(among)
+
+    def path_of(self, day: date | str) -> str:
+        """The folder of one date."""
+        return f"{self.path}/{DAY}={day}"
+
+    def scan(self, days: Collection[date]) -> DataFrame:
+        """The rows in the folders of ``days``, all of which must exist."""
+        spark = self._folder.spark
+        if not days:
+            return empty_table(spark, self._schema)
+        any_of_them = "{" + ",".join(map(str, sorted(days))) + "}"
+        # Left alone, Spark starts one listing task for every day.
+        with session_settings(spark, {_LISTING_TASKS: str(task_slots(spark))}):
+            return scan_table(spark, self.path_of(any_of_them), self._schema)
+
+
 class DayTable:
     """A table whose rows are filed under the date of ``time_column`` and sorted by ``sort_by``.
 
@@ -62,13 +92,13 @@ class DayTable:
         self._time = time_column
         self._sort_by = sort_by
         self._history = history
-        self._data = Location(spark, path) / "data"
+        self._data = DayFolders(Location(spark, path) / "data", schema)
         self._staging = Location(spark, path) / "staged"
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or all rows. The folders of other days are not even listed."""
+        """The rows of the given days, or all rows."""
         wanted = F.lit(True) if days is None else on_days(self._time, days)
-        stored = self._stored_days() if days is None else self._stored_days() & set(days)
+        stored = self._data.days(among=days)
         parts, covered = [], set()
         for staged in self._unfinished():
             parts.append(self._scan(staged.folder).where(wanted))
@@ -76,7 +106,7 @@ class DayTable:
         if self._history is not None:
             parts.append(self._from_history(days, stored | covered))
         if stored - covered:
-            parts.append(self._scan_days(stored - covered))
+            parts.append(self._data.scan(stored - covered))
         return reduce(DataFrame.unionByName, parts or [empty_table(self.spark, self._schema)])
 
     def load(self, rows: DataFrame) -> int:
@@ -109,7 +139,9 @@ class DayTable:
         rows_by_day = dict.fromkeys(days, 0) | self._count_by_day(self._scan(folder))
         strays = rows_by_day.keys() - set(days)
         if strays:
-            raise ValueError(f"rows fall outside the days being replaced: {sorted(map(str, strays))}")
+            raise ValueError(
+                f"rows fall outside the days being replaced: {sorted(map(str, strays))}"
+            )
         (folder / _READY).create(json.dumps({str(day): n for day, n in rows_by_day.items()}))
         return _Staged(folder, rows_by_day)
 
@@ -119,20 +151,20 @@ class DayTable:
         for day, row_count in staged.rows_by_day.items():
             if row_count == 0:
                 nothing = empty_table(self.spark, self._schema)
-                nothing.write.mode("overwrite").parquet(self._day_path(day))
+                nothing.write.mode("overwrite").parquet(self._data.path_of(day))
 
     def _write(self, rows: DataFrame, rows_by_day: dict[date, int], overwrite_mode: str) -> None:
         """Write by ranges of the sort order: a heavy day is split, light days share a task."""
         for_size = math.ceil(sum(rows_by_day.values()) / ROWS_PER_FILE)
         tasks = max(for_size, min(len(rows_by_day), task_slots(self.spark)), 1)
-        order = ["day", *self._sort_by]
+        order = [DAY, *self._sort_by]
         (
-            rows.select(*self.columns, F.to_date(self._time).alias("day"))
+            rows.select(*self.columns, F.to_date(self._time).alias(DAY))
             .repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy("day")
+            .partitionBy(DAY)
             .parquet(self._data.path)
         )
 
@@ -153,30 +185,15 @@ class DayTable:
     def _count_by_day(self, rows: DataFrame) -> dict[date, int]:
         return dict(rows.groupBy(F.to_date(self._time)).count().collect())
 
-    def _stored_days(self) -> set[date]:
-        names = [name for name in self._data.names() if name.startswith(_DAY_PREFIX)]
-        return {date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names}
-
     def _from_history(self, days: Collection[date] | None, written: set[date]) -> DataFrame:
         history = self._history.select(*self.columns)
         if days is None:
             return history.where(~on_days(self._time, written))
         return history.where(on_days(self._time, set(days) - written))
 
-    def _day_path(self, day: date | str) -> str:
-        return f"{self._data.path}/{_DAY_PREFIX}{day}"
-
     def _scan(self, folder: Location) -> DataFrame:
         return scan_table(self.spark, folder.path, self._schema)
 
-    def _scan_days(self, days: Collection[date]) -> DataFrame:
-        # Left alone, Spark starts one listing task for every day.
-        slots = str(task_slots(self.spark))
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
-        any_of_them = "{" + ",".join(map(str, sorted(days))) + "}"
-        with session_settings(self.spark, listing):
-            return scan_table(self.spark, self._day_path(any_of_them), self._schema)
-
 
 def price_store(spark: SparkSession, path: str, history: DataFrame | None = None) -> DayTable:
     """The price series as a day table."""

@@ -2,12 +2,14 @@
 
 A dataset is a folder of part files whose names give their order. Values are encoded the same way
 everywhere: nulls are kept, non-ASCII text is not escaped, dates and times are ISO text, and
-decimals are strings, so that no consumer rounds them.
+decimals are strings, so that no consumer loses digits.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,70 +23,83 @@ from pyspark.sql.types import (
 )
 
 from pricelake.functions.times import iso_text
+from pricelake.schemas import database_name
+from pricelake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_WRITTEN_AS_TEXT = (TimestampNTZType, DateType, DecimalType)
 
+@dataclass(frozen=True)
+class JsonFormat:
+    """How the rows of a dataset are laid out in its files.
 
-def encode_values(rows: DataFrame) -> DataFrame:
-    """Turn the columns whose type JSON lacks into their published text."""
+    By default a file holds one object per line, which any number of tasks can read in parallel.
+    With ``arrays`` it holds one indented JSON array. With ``database_names`` the fields are spelt
+    as in the SQL database, ``SecurityID`` for ``security_id``.
+    """
 
-    def encoded(field: StructField) -> Column:
-        value = F.col(field.name)
-        if isinstance(field.dataType, TimestampNTZType):
-            return iso_text(value).alias(field.name)
-        return value.cast("string") if isinstance(field.dataType, _WRITTEN_AS_TEXT) else value
+    arrays: bool = False
+    database_names: bool = False
 
-    return rows.select(*map(encoded, rows.schema))
+    def field_name(self, column: str) -> str:
+        """The name under which a column is written."""
+        return database_name(column) if self.database_names else column
 
 
-def decode_values(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Turn published texts back into the types of ``schema``. Other columns stay."""
-    return rows.withColumns({it.name: F.col(it.name).cast(it.dataType) for it in schema})
+JSON_LINES = JsonFormat()
+JSON_ARRAYS = JsonFormat(arrays=True)
 
 
-def export_json(rows: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> int:
-    """Replace the dataset at ``path`` by ``rows`` as JSON Lines and return their number.
+def export_json(
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[Column | str] = (),
+    layout: JsonFormat = JSON_LINES,
+) -> int:
+    """Replace the dataset at ``path`` by ``rows`` and return their number.
 
     Rows that tie on all of ``order_by`` go to one task, so it should end in a column that spreads
     them.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
+    fields = [_encoded(field).alias(layout.field_name(field.name)) for field in rows.schema]
     written = Observation()
-    counted = encode_values(ordered).observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
+    counted = ordered.select(*fields).observe(written, F.count("*").alias("rows"))
+    if layout.arrays:
+        _as_arrays(counted).write.mode("overwrite").text(path)
+    else:
+        counted.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
     row_count = written.get["rows"]
+    if layout.arrays and row_count == 0:
+        # Without rows there may have been no task to write the brackets.
+        rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(path)
     logger.info("%s: %d rows", path, row_count)
     return row_count
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType, arrays: bool = False) -> DataFrame:
-    """The rows of a dataset exported from ``schema``, with values as they were written.
-
-    With ``arrays``, each file holds one JSON array, laid out in any way, instead of JSON Lines.
-    A damaged file fails the read rather than yielding rows of nulls.
-    """
-    written = StructType(
-        [
-            StructField(
-                it.name, StringType() if isinstance(it.dataType, _WRITTEN_AS_TEXT) else it.dataType
-            )
-            for it in schema
-        ]
-    )
-    return spark.read.schema(written).json(path, mode="FAILFAST", multiLine=arrays)
+def read_json(
+    spark: SparkSession, path: str, schema: StructType, layout: JsonFormat = JSON_LINES
+) -> DataFrame:
+    """The rows of a dataset, with the names and types of the ``schema`` it was exported from."""
+    written = _read_as_written(spark, path, schema, layout)
+    return written.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def read_json_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_json``, with each row's ``export_position`` across all files, counted from 1.
+def read_json_in_order(
+    spark: SparkSession, path: str, schema: StructType, layout: JsonFormat = JSON_LINES
+) -> DataFrame:
+    """The values as they were written, with each row's ``export_position`` counted from 1.
 
-    A first pass counts the lines of each file split. Their offsets, which are as many as the splits
-    that Spark itself plans, are joined back, so the rows are numbered without being sorted.
+    Rows are numbered within their file split as they are read. The splits' offsets, which are as
+    many as the splits that Spark itself plans, are then joined back, so nothing is sorted.
     """
     split = ["file_name", "file_block_start"]
-    located = read_json(spark, path, schema).select(
-        "*", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("line")
+    line = F.monotonically_increasing_id().alias("line")
+    # A second read might split the files differently, so the numbered rows are stored.
+    located = materialize(
+        _read_as_written(spark, path, schema, layout).select(
+            "*", *(f"_metadata.{name}" for name in split), line
+        )
     )
     splits = (
         located.groupBy(*split)
@@ -96,3 +111,40 @@ def read_json_in_order(spark: SparkSession, path: str, schema: StructType) -> Da
     offsets = spark.createDataFrame(splits.select(split).append_column("shift", shifts))
     position = (F.col("line") + F.col("shift")).alias("export_position")
     return located.join(offsets, split).select(*schema.names, position)
+
+
+def _is_written_as_text(field: StructField) -> bool:
+    return isinstance(field.dataType, TimestampNTZType | DateType | DecimalType)
+
+
+def _encoded(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, TimestampNTZType):
+        return iso_text(value)
+    return value.cast("string") if _is_written_as_text(field) else value
+
+
+def _as_arrays(rows: DataFrame) -> DataFrame:
+    """Lines of text that make each partition one JSON array, produced batch by batch."""
+
+    def bracket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_back, separator = "[", ""
+        for batch in batches:
+            yield pa.record_batch({"value": [held_back + separator]})
+            held_back, separator = ",\n".join(batch["value"].to_pylist()), ","
+        yield pa.record_batch({"value": [held_back, "]"]})
+
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})
+    return rows.select(text.alias("value")).mapInArrow(bracket, "value STRING")
+
+
+def _read_as_written(
+    spark: SparkSession, path: str, schema: StructType, layout: JsonFormat
+) -> DataFrame:
+    """Read with a declared schema. A damaged file fails the read and never yields rows of nulls."""
+    written = StructType()
+    for field in schema:
+        kind = StringType() if _is_written_as_text(field) else field.dataType
+        written.add(layout.field_name(field.name), kind)
+    rows = spark.read.schema(written).json(path, mode="FAILFAST", multiLine=layout.arrays)
+    return rows.toDF(*schema.names)

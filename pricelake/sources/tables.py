@@ -35,7 +35,9 @@ def check_schema(found: StructType, schema: str, table: str) -> None:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) nothing) LIMIT 0")
+    return spark.sql(
+        f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) nothing) LIMIT 0"
+    )
 
 
 class Tables:
@@ -147,7 +149,8 @@ class Tables:
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Repartition a scan only if it has too few splits to keep half of the cluster busy.
 
-    Pages compress so well that hours of parsing can hide in a few file splits.
+    Pages compress so well that a lot of parsing can hide in a few file splits.
     """
     slots = task_slots(scanned.sparkSession)
-    return scanned.repartition(slots, key) if 2 * scanned.rdd.getNumPartitions() < slots else scanned
+    is_narrow = 2 * scanned.rdd.getNumPartitions() < slots
+    return scanned.repartition(slots, key) if is_narrow else scanned

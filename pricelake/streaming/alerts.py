@@ -74,7 +74,9 @@ class SilenceAlerts(StreamJob):
 
     input_schema = schemas.OBSERVATIONS
 
-    def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(hours=3)):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(hours=3)
+    ):
         super().__init__(spark, folder)
         self._max_silence = max_silence
         self._heard = BatchState(

@@ -10,13 +10,14 @@ from pricelake.operators.bars import pricing_bars
 from pricelake.operators.candidates import split_rejects
 from pricelake.operators.documents import DOCUMENT_PRECEDENCE, document_candidates
 from pricelake.operators.grouping import distinct_days, greatest_row
-from pricelake.operators.joins import lookup
+from pricelake.operators.joins import short_lookup
 from pricelake.operators.prices import upsert_prices
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
+from pricelake.sources.scratch import cached
 from pricelake.sources.tables import Tables, spread
 from pricelake.streaming.job import StreamJob
-from pricelake.streaming.tables import BatchLog
+from pricelake.streaming.tables import Ledger
 
 
 class DocumentPrices(StreamJob):
@@ -33,20 +34,18 @@ class DocumentPrices(StreamJob):
         self._tables = tables
         schema = f"{schemas.SECURITY_PRICES}, run_ts TIMESTAMP_NTZ, payload_id BIGINT, months INT"
         self.store = DayTable(self.spark, f"{folder}/prices", schema, "value_date", PRICE_KEY)
-        self.rejects = BatchLog(self.spark, f"{folder}/rejects", f"{schema}, error STRING")
+        self.rejects = Ledger(self.spark, f"{folder}/rejects", f"{schema}, error STRING", "run_ts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         tables = self._tables
         payloads = spread(batch, "payload_id")
-        candidates = document_candidates(payloads, tables.feeds, tables.terms, tables.master).persist()
-        try:
+        extracted = document_candidates(payloads, tables.feeds, tables.terms, tables.master)
+        with cached(extracted) as candidates:
             accepted, rejected = split_rejects(candidates)
-            self.rejects.write_new(batch_id, rejected, "payload_id")
+            self.rejects.append_new(rejected)
             days = distinct_days(accepted, "value_date")
             both = self.store.read(days).unionByName(accepted)
             self.store.replace_days(days, greatest_row(both, PRICE_KEY, DOCUMENT_PRECEDENCE))
-        finally:
-            candidates.unpersist()
 
     def result(self) -> DataFrame:
         return self.store.read().select(*PRICE_COLUMNS, "payload_id")
@@ -62,12 +61,16 @@ class TickerPrices(StreamJob):
 
     input_schema = schemas.BARS
 
-    def __init__(self, tables: Tables, store: DayTable, folder: str, source: str = tickers.BAR_SOURCE):
+    def __init__(
+        self, tables: Tables, store: DayTable, folder: str, source: str = tickers.BAR_SOURCE
+    ):
         super().__init__(tables.spark, folder)
         self.store = store
         self._tables = tables
         self._source = source
-        self._bars = DayTable(self.spark, f"{folder}/bars", schemas.BARS, "run_ts", ["run_ts", "symbol"])
+        self._bars = DayTable(
+            self.spark, f"{folder}/bars", schemas.BARS, "run_ts", ["run_ts", "symbol"]
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         tables, days = self._tables, distinct_days(batch, "run_ts")
@@ -75,12 +78,16 @@ class TickerPrices(StreamJob):
 
         minute = floor_minutes("run_ts").alias("value_date")
         touched = batch.select(minute, F.lit(self._source).alias("source")).distinct()
-        bars = lookup(self._bars.read(days).select("*", minute), touched, "value_date", "left_semi")
+        bars = short_lookup(
+            self._bars.read(days).select("*", minute), touched, "value_date", "left_semi"
+        )
         candidates = tickers.ticker_candidates(
             tickers.saved_runs(bars), tables.log, tables.master, bars, tables.symbols, self._source
         )
         accepted, _ = split_rejects(candidates)
-        untouched = lookup(self.store.read(days), touched, ["value_date", "source"], "left_anti")
+        untouched = short_lookup(
+            self.store.read(days), touched, ["value_date", "source"], "left_anti"
+        )
         self.store.replace_days(days, upsert_prices(untouched, accepted, ["run_ts"]))
 
     def result(self) -> DataFrame:

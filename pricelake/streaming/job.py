@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.session import session_settings
+from pricelake.session import session_settings, task_slots
 
 
 class StreamJob(ABC):
@@ -64,11 +64,15 @@ def replay(job: StreamJob, table: DataFrame, position: Column, batches: int = 3)
     and resumed from its checkpoint for the next, so they are applied strictly in that order.
     """
     source = f"{job.folder}/arrivals"
+    # A stream cannot adapt the number of its partitions later, so it is fitted to the table.
+    width = max(table.rdd.getNumPartitions(), task_slots(job.spark))
     shares = [step / batches for step in range(1, batches)]
     cuts = table.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
     for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
         delivery = table if low is None else table.where(position >= low)
         delivery = delivery if high is None else delivery.where(position < high)
         delivery.write.mode("append").parquet(source)
-        job.start(source).awaitTermination()
+        with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(width)}):
+            running = job.start(source)
+        running.awaitTermination()
     return job.result()

@@ -1,23 +1,18 @@
 """Keeping price tables current from the stream of price writes."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions.numbers import is_finite
-from pricelake.functions.times import on_days
 from pricelake.operators.compaction import ROLES, compact_prices, role_key
 from pricelake.operators.grouping import distinct_days, greatest_row
 from pricelake.operators.prices import latest_prices, storable, unstorable
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
-from pricelake.sources.files import Location
-from pricelake.sources.tables import empty_table
+from pricelake.sources.scratch import cached
 from pricelake.streaming.job import StreamJob
-from pricelake.streaming.tables import BatchLog, BatchState
+from pricelake.streaming.tables import BatchLog, BatchState, Ledger
 
 
 class CollectPrices(StreamJob):
@@ -29,46 +24,36 @@ class CollectPrices(StreamJob):
     """
 
     input_schema = schemas.OBSERVATIONS
-    _LEDGER_SCHEMA = f"{schemas.SECURITY_PRICES}, seq BIGINT"
 
     def __init__(self, store: DayTable, folder: str):
         super().__init__(store.spark, folder)
         self.store = store
-        self.rejects = BatchLog(self.spark, f"{folder}/rejects", f"{self.input_schema}, error STRING")
-        self._ledger = Location(self.spark, folder) / "ledger"
+        self.rejects = Ledger(
+            self.spark, f"{folder}/rejects", f"{self.input_schema}, error STRING", "run_ts"
+        )
+        self._unthinned = Ledger(
+            self.spark, f"{folder}/ledger", f"{schemas.SECURITY_PRICES}, seq BIGINT", "value_date"
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rejects.write_new(batch_id, unstorable(batch), "seq")
+        self.rejects.append_new(unstorable(batch))
         writes = storable(batch).select(*PRICE_COLUMNS, "seq")
         days = distinct_days(writes, "value_date")
         if not days:
             return
-        # Stored rows enter the ledger before thinning can remove them, below every write.
-        unlisted = self.store.read(days).join(self._listed(days), PRICE_KEY, "left_anti")
-        self._append(_last_writes(writes.unionByName(unlisted, allowMissingColumns=True)))
-        self.store.replace_days(days, compact_prices(_last_writes(self._listed(days))))
+        listed = self._unthinned.read(days).withColumn("listed", F.lit(True))
+        # A stored row has no seq, so every write to its key beats it.
+        known = listed.unionByName(writes, allowMissingColumns=True).unionByName(
+            self.store.read(days), allowMissingColumns=True
+        )
+        with cached(greatest_row(known, PRICE_KEY, ["seq", "listed"])) as current:
+            # The ledger takes a row before thinning can remove it from the store.
+            self._unthinned.append(current.where(F.isnull("listed")))
+            self.store.replace_days(days, compact_prices(current))
 
     def result(self) -> DataFrame:
         return self.store.read()
 
-    def _append(self, rows: DataFrame) -> None:
-        """Add to the ledger. Rows appended twice are harmless, as only a key's last write counts."""
-        (
-            rows.withColumn("month", F.trunc(F.to_date("value_date"), "month"))
-            .sortWithinPartitions("month", "value_date")
-            .write.mode("append")
-            .partitionBy("month")
-            .parquet(self._ledger.path)
-        )
-
-    def _listed(self, days: Collection[date]) -> DataFrame:
-        months = {f"month={day.replace(day=1)}" for day in days} & set(self._ledger.names())
-        if not months:
-            return empty_table(self.spark, self._LEDGER_SCHEMA)
-        paths = [f"{self._ledger.path}/{month}" for month in sorted(months)]
-        listed = self.spark.read.schema(self._LEDGER_SCHEMA).parquet(*paths)
-        return listed.where(on_days("value_date", days))
-
 
 class LatestPrices(StreamJob):
     """Keep each security's newest price current, starting from the stored series ``prices``.
@@ -84,7 +69,8 @@ class LatestPrices(StreamJob):
         self._latest = BatchState(
             self.spark,
             f"{folder}/latest",
-            "security_id BIGINT, value_date TIMESTAMP_NTZ, price_lc DOUBLE, currency STRING, seq BIGINT",
+            "security_id BIGINT, value_date TIMESTAMP_NTZ, price_lc DOUBLE, currency STRING, "
+            "seq BIGINT",
             initial=latest_prices(prices).withColumn("seq", F.lit(None).cast("bigint")),
         )
 
@@ -112,7 +98,9 @@ class HighLowLast(StreamJob):
         super().__init__(spark, folder)
         self._lateness = lateness
         roles = ", ".join(f"{role}_price DOUBLE, {role}_time TIMESTAMP_NTZ" for role in ROLES)
-        self.changes = BatchLog(spark, f"{folder}/changes", f"security_id BIGINT, value_day DATE, {roles}")
+        self.changes = BatchLog(
+            spark, f"{folder}/changes", f"security_id BIGINT, value_day DATE, {roles}"
+        )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         price, time = F.col("price_lc"), F.col("value_date")
@@ -135,7 +123,3 @@ class HighLowLast(StreamJob):
 
     def result(self) -> DataFrame:
         return self.changes.latest(["security_id", "value_day"])
-
-
-def _last_writes(rows: DataFrame) -> DataFrame:
-    return greatest_row(rows, PRICE_KEY, ["seq"])

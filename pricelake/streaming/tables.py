@@ -1,12 +1,14 @@
 """Parquet tables that a batch can be written to twice with the same outcome."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.operators.grouping import greatest_row
+from pricelake.operators.grouping import distinct_days, greatest_row
+from pricelake.sources.day_table import DAY, DayFolders
 from pricelake.sources.files import Location
 from pricelake.sources.tables import empty_table, scan_table
 
@@ -26,11 +28,6 @@ class BatchLog:
         path = f"{self._folder.path}/batch={batch_id}"
         rows.select(*self._columns).write.mode("overwrite").parquet(path)
 
-    def write_new(self, batch_id: int, rows: DataFrame, key: str) -> None:
-        """Publish those rows whose ``key`` no earlier batch has published."""
-        earlier = self.read().where(F.col("batch") < batch_id)
-        self.write(batch_id, rows.join(earlier, key, "left_anti"))
-
     def read(self) -> DataFrame:
         """All published rows, with the ``batch`` that published them."""
         if not self._folder.exists():
@@ -42,6 +39,31 @@ class BatchLog:
         return greatest_row(self.read(), keys, ["batch"]).drop("batch")
 
 
+class Ledger:
+    """An append-only table filed under the date of ``time_column``, so that reads stay small."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        self._folders = DayFolders(Location(spark, path), schema)
+        self._columns = StructType.fromDDL(schema).names
+        self._time = time_column
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of the given days, or all rows."""
+        return self._folders.scan(self._folders.days(among=days))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        filed = rows.select(*self._columns, F.to_date(self._time).alias(DAY))
+        writer = filed.hint("rebalance", DAY).write.mode("append").partitionBy(DAY)
+        writer.parquet(self._folders.path)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the rows that are not yet here, so that a repeated row or batch is kept once."""
+        days = distinct_days(rows, self._time)
+        if days:
+            self.append(rows.select(*self._columns).subtract(self.read(days)))
+
+
 class BatchState:
     """A table that each batch derives from its previous version.
 
@@ -49,7 +71,9 @@ class BatchState:
     to be repeated, and readers always find a complete one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, initial: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, initial: DataFrame | None = None
+    ):
         self._spark = spark
         self._schema = schema
         self._initial = empty_table(spark, schema) if initial is None else initial
@@ -58,7 +82,9 @@ class BatchState:
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one written by a batch earlier than ``before``."""
         newest = self._newest(before)
-        return self._initial if newest is None else scan_table(self._spark, newest.path, self._schema)
+        return self._initial if newest is None else scan_table(
+            self._spark, newest.path, self._schema
+        )
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the version that results from a batch."""

@@ -44,7 +44,9 @@ def price_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def series(prices: Iterable[float | None], security: int = 1, days: int = 0) -> list[tuple]:
     """One security's prices at successive minutes of a day."""
-    return [(security, at(minute, days), price, "CHF", "desk") for minute, price in enumerate(prices)]
+    return [
+        (security, at(minute, days), price, "CHF", "desk") for minute, price in enumerate(prices)
+    ]
 
 
 def daily_series(prices: Iterable[float | None], security: int = 1, start: int = 0) -> list[tuple]:
@@ -52,14 +54,18 @@ def daily_series(prices: Iterable[float | None], security: int = 1, start: int =
     return [(security, at(0, start + n), price, "CHF", "desk") for n, price in enumerate(prices)]
 
 
-def write(seq: int, time: datetime, price: float | None, run: datetime | None = None, security: int = 1):
+def write(
+    seq: int, time: datetime, price: float | None, run: datetime | None = None, security: int = 1
+):
     """One row of the observations table, by default written at its own time."""
     return (seq, security, time, price, "CHF", "desk", run or time)
 
 
 def tables(spark: SparkSession, **rows: Iterable[tuple]) -> Tables:
     """Input tables with the given rows; all others are empty."""
-    built = {name: frame(spark, schema, rows.get(name, ())) for name, schema in schemas.TABLES.items()}
+    built = {
+        name: frame(spark, schema, rows.get(name, ())) for name, schema in schemas.TABLES.items()
+    }
     return Tables(spark, **built)
 
 

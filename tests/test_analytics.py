@@ -76,7 +76,9 @@ def test_the_median_of_a_large_group_is_exact(spark, tiny_slices, count):
         security_parameter_log=[(n, 59, "1") for n in range(count)],
     )
     moves = [close / 2 - 1 for close in closes]
-    figures = (count, sum(it > 0 for it in moves), sum(it < 0 for it in moves), statistics.median(moves))
+    figures = (
+        count, sum(it > 0 for it in moves), sum(it < 0 for it in moves), statistics.median(moves)
+    )
     assert rows_of(performance.group_performance(inputs.prices, inputs.log, TODAY)) == [
         (day(1), "all", "*", "*", *figures),
         (day(1), "product", "unknown", "*", *figures),
@@ -146,7 +148,9 @@ def test_an_exchange_rate_serves_for_exactly_a_week(spark):
     )
     converted = rows_of(valuation.convert_prices(inputs.prices, inputs.master))
     unknown, known = (None, None, None), (at(), 0.5, 5.0)
-    assert [row[3:] for row in converted] == [unknown, known, known, unknown, (None, 1, None), unknown]
+    assert [row[3:] for row in converted] == [
+        unknown, known, known, unknown, (None, 1, None), unknown
+    ]
 
 
 def test_each_metric_is_carried_forward_on_its_own(spark):
@@ -154,7 +158,9 @@ def test_each_metric_is_carried_forward_on_its_own(spark):
     inputs = tables(
         spark,
         security_prices=daily_series([6.0, 8.0, 10.0], start=-1),
-        security_values=[(1, day(n), code, Decimal(value), unit) for n, code, value, unit in metrics],
+        security_values=[
+            (1, day(n), code, Decimal(value), unit) for n, code, value, unit in metrics
+        ],
     )
     assert rows_of(valuation.valuation_ratios(inputs.prices, inputs.values)) == [
         (1, day(0), 8.0, 2, None, 4.0, None),

@@ -41,7 +41,9 @@ def test_a_landing_folder_is_loaded_once(spark, tmp_path):
         for (name, content), feed in zip(good.items(), [7, 8])
     }
     assert set(rows_of(record.rejected())) == {(it, None, None, 1, None, "bad_path") for it in bad}
-    assert archives.as_payloads(archive.read()).select("payload_id").distinct().count() == 2
+    payloads = archives.as_payloads(archive.read())
+    assert payloads.select("payload_id").distinct().count() == 2
+    assert [body[0] for (body,) in rows_of(payloads, "body")] == ["B", "{"]
 
 
 def test_runs_can_be_archived_in_any_order_and_twice(spark, tmp_path):
@@ -65,7 +67,9 @@ def write_export(path, rows):
 
 
 def test_the_newest_export_wins_a_restore(spark, tmp_path):
-    oldest, corrected = (1, at(0.005, -500), 0.1, "CHF", "Börse"), (1, at(0, -200), None, None, None)
+    oldest, corrected = (1, at(0.005, -500), 0.1, "CHF", "Börse"), (
+        1, at(0, -200), None, None, None
+    )
     exports = {
         day(0): write_export(tmp_path / "new.json", [corrected]),
         day(-150): write_export(tmp_path / "old.json", [oldest, (1, at(0, -200), 9.0, "CHF", "a")]),

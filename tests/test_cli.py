@@ -25,8 +25,12 @@ def test_a_cycle_on_an_existing_history(run, tmp_path):
     folder = data_folder("sf0.001")
     store = ["--store", tmp_path / "store", "--history", f"{folder}/security_prices.parquet"]
     outputs = ["--audit", tmp_path / "audit", "--out", tmp_path / "out"]
-    report = run("cycle", "--tables", folder, *store, *outputs, "--as-of", "2025-03-14T17:00:07+01:00")
-    expected = {row.pop("collector"): row for row in run_sql(folder, statement("run_summary")).to_pylist()}
+    report = run(
+        "cycle", "--tables", folder, *store, *outputs, "--as-of", "2025-03-14T17:00:07+01:00"
+    )
+    expected = {
+        row.pop("collector"): row for row in run_sql(folder, statement("run_summary")).to_pylist()
+    }
     assert len(report.pop("exported")) == 6
     assert report == expected
     assert run("compact", *store, "--day", "2025-03-14") == {"rows_removed": 0}
@@ -35,5 +39,6 @@ def test_a_cycle_on_an_existing_history(run, tmp_path):
 def test_any_query_can_be_written_out(spark, run, tmp_path):
     folder = data_folder("sf0.001")
     expected = run_sql(folder, statement("price_gaps"))
-    assert run("query", "price_gaps", "--tables", folder, "--out", tmp_path) == {"rows": len(expected)}
+    report = run("query", "price_gaps", "--tables", folder, "--out", tmp_path)
+    assert report == {"rows": len(expected)}
     assert_same_rows(spark.read.parquet(str(tmp_path / "price_gaps")), expected)

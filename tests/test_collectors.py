@@ -23,7 +23,9 @@ def inputs(spark):
         security_parameter_log=log,
         bars=[(1, RUN, "ONE", "1m", at(29), 6.0), (2, at(20), "ONE", "1m", at(19), 77.0)],
         symbols=[("ONE", "usd")],
-        feeds=[(1, "quote", None, "Index", "EUR", "a"), (2, "fund_page", "CHF", "Fund", "CHF", "b")],
+        feeds=[
+            (1, "quote", None, "Index", "EUR", "a"), (2, "fund_page", "CHF", "Fund", "CHF", "b")
+        ],
         payloads=[
             (1, 1, RUN, None, "timeout"),
             (2, 1, RUN, '{"last": 7}'),
@@ -38,7 +40,7 @@ def store(spark, inputs, tmp_path):
 
 
 def prices_of(store, security):
-    return [row[1] for row in rows_of(store.read().where(f"security_id = {security}"), "value_date", "price_lc")]
+    return [row[2] for row in rows_of(store.read()) if row[0] == security]
 
 
 def test_a_ticker_run_stores_thins_and_reports(inputs, store, tmp_path):

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from pricelake import schemas
 from pricelake.plans.database_sync import push_observations
-from pricelake.sources.database import Database, database_name
+from pricelake.sources.database import Database
 from tests.builders import NAN, at, frame, price_frame, rows_of, series, write
 
 STORED = series([3.0, 4.0, 5.0, 6.0], days=-30) + series([5.0, 9.0, 1.0, 4.0])
@@ -28,7 +28,7 @@ def database(spark, tmp_path):
 
 def test_column_names():
     names = ["SecurityID", "ValueDate", "PriceLC", "Currency", "Source"]
-    assert list(map(database_name, schemas.PRICE_COLUMNS)) == names
+    assert list(map(schemas.database_name, schemas.PRICE_COLUMNS)) == names
 
 
 def test_ranges_read_every_row_once(database):
@@ -39,7 +39,9 @@ def test_ranges_read_every_row_once(database):
 
 def test_only_the_net_effect_of_writes_and_cleanup_is_sent(spark, database):
     corrected = (1, at(0, -30), None, None, "Börse")
-    writes = [write(1, at(5), 2.0), write(2, at(6), 3.0), write(3, at(7), NAN), (4, *corrected, at(8))]
+    writes = [
+        write(1, at(5), 2.0), write(2, at(6), 3.0), write(3, at(7), NAN), (4, *corrected, at(8))
+    ]
     observations = frame(spark, schemas.OBSERVATIONS, writes)
     counts = push_observations(observations, database.read("security_prices"), database)
     assert counts == {"added": 1, "changed": 1, "removed": 2}

@@ -69,7 +69,9 @@ def test_quotes(spark):
         (None, '{"last": 0, "previousLast": null}', "no_price"),
         (None, None, "fetch_failed"),
     ]
-    not_numbers = ["true", '"n/a"', '"NaN"', '"1d"', '"0x1p3"', '"false"', "1e999", "[1]", '{"a": 1}']
+    not_numbers = [
+        "true", '"n/a"', '"NaN"', '"1d"', '"0x1p3"', '"false"', "1e999", "[1]", '{"a": 1}'
+    ]
     cases += [(None, f'{{"last": {value}}}', "bad_number") for value in not_numbers]
     not_objects = ["", "null", "5", '[{"last": 1}]', '{"last": 1', '{"last": 1} x', "{'last': 1}"]
     cases += [(None, body, "bad_payload") for body in [*not_objects, '{"last": 1}}']]
@@ -166,7 +168,9 @@ def test_candidates_are_identified_and_stamped(spark):
     listed = '[{"type": "F", "variants": [{"durationInMonths": 12, "rate": 1}, %s]}]'
     inputs = tables(
         spark,
-        security_master=[(1, None, "Index"), (2, None, "Index"), (3, None, "Fund"), (4, None, "1y")],
+        security_master=[
+            (1, None, "Index"), (2, None, "Index"), (3, None, "Fund"), (4, None, "1y")
+        ],
         feeds=[
             (1, "quote", None, "Index", "EUR", "a"),
             (2, "fund_page", "CHF", "Fund", "CHF", "b"),
@@ -186,7 +190,9 @@ def test_candidates_are_identified_and_stamped(spark):
             (8, 99, run, '{"last": 5}'),
         ],
     )
-    found = documents.document_candidates(inputs.payloads, inputs.feeds, inputs.terms, inputs.master)
+    found = documents.document_candidates(
+        inputs.payloads, inputs.feeds, inputs.terms, inputs.master
+    )
     assert rows_of(found.drop("run_ts")) == [
         (1, None, 2, at(0), 5.0, "EUR", "a", None),
         (2, None, 2, None, None, "EUR", "a", "fetch_failed"),

@@ -5,8 +5,10 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
-from pricelake.plans import export
+from pricelake.plans import archives, export
 from pricelake.session import session_settings
+from pricelake.sources.day_table import price_store
+from pricelake.sources.json_files import JsonFormat
 from tests.builders import TODAY, at, day, price_frame, rows_of, tables
 
 
@@ -24,7 +26,9 @@ def test_values_are_encoded_without_loss(spark, tmp_path):
         spark,
         security_master=[(1, "", "b ", True, None, comment), (2, None, None, True), (3, "x", "a")],
         security_prices=[(1, at(), 0.1 + 0.2), (1, at() + timedelta(milliseconds=500), 1e-7)],
-        security_distributions=[(1, 1, None, None, Decimal(0)), (2, 1, TODAY, None, Decimal("-.25"))],
+        security_distributions=[
+            (1, 1, None, None, Decimal(0)), (2, 1, TODAY, None, Decimal("-.25"))
+        ],
         security_values=[(1, day(-1), 30, Decimal("1234567890123456789012.000001"))] * 2,
     )
     counts = export.export_snapshot(inputs, str(tmp_path), at())
@@ -84,3 +88,22 @@ def test_changes_turn_the_old_export_into_the_new_one(spark, tmp_path):
         (3, at(), "changed", 3.0, "CHF", None, 3.0),
         (4, at(), "added", None, None, None, None),
     ]
+
+
+def test_array_files_with_database_names_can_be_restored(spark, tmp_path):
+    stored = [(1, at(minute), 1.5, None, "Börse") for minute in range(7)]
+    layout = JsonFormat(arrays=True, database_names=True)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        counts = export.export_snapshot(
+            tables(spark, security_prices=stored), str(tmp_path), at(), layout
+        )
+    assert (counts["prices"], counts["values"]) == (7, 0)
+    assert json.loads(text_of(tmp_path / "values")) == []
+    names = ["SecurityID", "ValueDate", "PriceLC", "Currency", "Source"]
+    assert json.loads(text_of(tmp_path / "prices")) == [
+        dict(zip(names, (1, time.isoformat(), *values))) for _, time, *values in stored
+    ]
+
+    store = price_store(spark, str(tmp_path / "store"))
+    archives.restore_prices({TODAY: str(tmp_path / "prices")}, store, layout)
+    assert rows_of(store.read()) == stored

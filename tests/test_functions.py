@@ -55,14 +55,18 @@ def test_percent_decoding_matches_the_standard_library(spark):
 
 
 def test_invalid_bytes_are_replaced_as_unicode_recommends(spark):
-    values = random_texts([bytes([byte]) for byte in b"A\x80\x9f\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"])
+    values = random_texts(
+        [bytes([byte]) for byte in b"A\x80\x9f\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"]
+    )
     expected = [value.decode(errors="replace") for value in values]
     assert evaluate(spark, text.decode_utf8, "BINARY", values) == expected
 
 
 def test_page_text_matches_a_plain_scan(spark):
     pieces = ["<script", "</SCRIPT>", "<Style ", "</style>", "<", ">", "<p>", "&amp;", "amp;"]
-    pages = random_texts([*pieces, " ", "\t", "\n", "\xa0", "x", "\x03", "$1", "\\"], longest=12)
+    pages = random_texts(
+        [*pieces, " ", "\t", "\n", "\xa0", "x", "\x03", "$1", "\\", "📈"], longest=12
+    )
     assert evaluate(spark, text.html_to_text, "STRING", pages) == list(map(scan_page, pages))
     assert evaluate(spark, text.html_to_text, "STRING", [None]) == [None]
 

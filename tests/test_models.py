@@ -137,7 +137,9 @@ def test_no_instrument_is_predicted_from_its_own_label(spark):
     others = [(2, 60, "bond"), (3, 60, "fund")]
     first = predictions(others)[0]
     assert predictions([(1, 60, "fund"), *others])[0] == (1, "bond", pytest.approx(first[2]))
-    assert predictions([(1, 60, "fund")]) == [(1, None, None), *((n, "fund", 1.0) for n in (2, 3, 4))]
+    assert predictions([(1, 60, "fund")]) == [
+        (1, None, None), *((n, "fund", 1.0) for n in (2, 3, 4))
+    ]
 
 
 def test_corrections_are_ranked_well_and_without_hindsight(spark, folder):
@@ -184,10 +186,14 @@ def test_move_forecasts_beat_both_baselines_without_hindsight(spark, folder, ret
         "previous_move": sizes.groupby("security_id").shift(),
         "overall_mean": sizes[is_past].mean(),
     }
-    assert errors == pytest.approx({name: ((it - held_out) ** 2).mean() for name, it in rivals.items()})
+    assert errors == pytest.approx(
+        {name: ((it - held_out) ** 2).mean() for name, it in rivals.items()}
+    )
     assert errors["model"] < min(errors["previous_move"], errors["overall_mean"])
 
     raised = F.when(F.to_date("value_date") >= day(-10), 1.2).otherwise(1) * F.col("price_lc")
     altered, _ = moves.forecast_price_moves(prices.withColumn("price_lc", raised), cutoff)
     altered = altered.where(F.col("value_day") <= day(-10)).toArrow().to_pandas().set_index(key)
-    np.testing.assert_allclose(altered.predicted_move, found.predicted_move[altered.index], atol=1e-9)
+    np.testing.assert_allclose(
+        altered.predicted_move, found.predicted_move[altered.index], atol=1e-9
+    )

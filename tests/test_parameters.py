@@ -19,7 +19,9 @@ def random_log(seed):
         start = chance.randrange(100)
         end = chance.choices([None, day(start + chance.randrange(-3, 25))], [1, 12])[0]
         start = chance.choices([None, day(start)], [1, 12])[0]
-        return (max(chance.randrange(-20, 40), 0), 20, chance.choice([None, "a", "B", "é"]), start, end)
+        return (
+            max(chance.randrange(-20, 40), 0), 20, chance.choice([None, "a", "B", "é"]), start, end
+        )
 
     log = [entry() for _ in range(400)]
     return log + log[::9]
@@ -32,7 +34,9 @@ def test_which_ticker_is_current(spark):
         2: [(*source, day(-1)), (21, "EXPIRED SOURCE")],
         3: [source, (21, "NOW", day(-1)), (21, "FUTURE", day(30))],
         4: [source, (21, "OLDER", day(-9)), (21, "EXPIRED", day(-5), day(-1))],
-        5: [source, source, (20, "manual", TODAY), (21, "A", day(-1)), (21, "B", day(-1)), (21, "Z")],
+        5: [
+            source, source, (20, "manual", TODAY), (21, "A", day(-1)), (21, "B", day(-1)), (21, "Z")
+        ],
         6: [source, (21, None, day(-1)), (21, "OLDER", day(-2))],
         7: [(20, "BAR_FEED"), (21, "MISSPELT")],
         8: [source],
@@ -43,7 +47,9 @@ def test_which_ticker_is_current(spark):
         security_master=[(n, None, f"Name {n}", False) for n in range(9)],
         security_parameter_log=[(n, *row) for n, rows in log.items() for row in rows],
     )
-    found = rows_of(tickers.resolve_tickers(inputs.log, inputs.master, TODAY), "security_id", "ticker")
+    found = rows_of(
+        tickers.resolve_tickers(inputs.log, inputs.master, TODAY), "security_id", "ticker"
+    )
     assert found == [(1, "TODAY"), (3, "FUTURE"), (4, "OLDER"), (5, "B"), (5, "B"), (6, None)]
 
 
@@ -127,18 +133,25 @@ def test_conflicts_match_a_comparison_of_all_pairs(spark):
     for security in sorted({row[0] for row in log}):
         own = [row for row in log if row[0] == security]
         spans = [(row[2], row[3] or date.min, row[4] or date.max) for row in set(own)]
+        pairs = combinations(spans, 2)
         counts = (
             len(own) - len(spans),
             sum(last < first for _, first, last in spans),
-            sum(a[0] != b[0] and max(a[1], b[1]) <= min(a[2], b[2]) for a, b in combinations(spans, 2)),
+            sum(a[0] != b[0] and max(a[1], b[1]) <= min(a[2], b[2]) for a, b in pairs),
         )
         expected += [(security, 20, *counts)] * any(counts)
-    assert rows_of(parameter_conflicts(frame(spark, schemas.SECURITY_PARAMETER_LOG, log))) == expected
+    assert rows_of(
+        parameter_conflicts(frame(spark, schemas.SECURITY_PARAMETER_LOG, log))
+    ) == expected
 
 
 def test_sources_are_covered_on_both_bounds_but_never_when_null(spark):
-    log = [(1, 20, "a", day(1), day(2))] * 2 + [(1, 20, "a", day(4), day(0)), (1, 20, None), (1, 20, "b")]
-    stored = [(1, at(0, n), None, None, "a") for n in range(5)] + [(1, at(1)), (1, at(2), 1, None, "b")]
+    log = [(1, 20, "a", day(1), day(2))] * 2 + [
+        (1, 20, "a", day(4), day(0)), (1, 20, None), (1, 20, "b")
+    ]
+    stored = [(1, at(0, n), None, None, "a") for n in range(5)] + [
+        (1, at(1)), (1, at(2), 1, None, "b")
+    ]
     found = unconfigured_sources(
         price_frame(spark, stored), frame(spark, schemas.SECURITY_PARAMETER_LOG, log)
     )

@@ -28,7 +28,9 @@ def run_one_by_one(observations):
     """Apply every run in turn to a dictionary of days."""
     usable = [row for row in observations if row[3] is None or abs(row[3]) < INF]
     days = {}
-    for run_ts, batch in groupby(sorted(usable, key=lambda row: (row[6], row[0])), lambda row: row[6]):
+    for run_ts, batch in groupby(
+        sorted(usable, key=lambda row: (row[6], row[0])), lambda row: row[6]
+    ):
         for row in batch:
             days.setdefault(row[2].date(), {}).setdefault(row[1], {})[row[2]] = row[1:6]
         today = days.get(run_ts.date(), {})

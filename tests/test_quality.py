@@ -9,7 +9,18 @@ from pricelake.operators.components import connected_components
 from pricelake.operators.edit_distance import near_matches
 from pricelake.quality import duplicates, feeds, names, series, traffic
 from pricelake.queries.securities import suggest_security_names
-from tests.builders import NAN, TODAY, at, daily_series, day, frame, price_frame, rows_of, tables, write
+from tests.builders import (
+    NAN,
+    TODAY,
+    at,
+    daily_series,
+    day,
+    frame,
+    price_frame,
+    rows_of,
+    tables,
+    write,
+)
 from tests.comparison import data_folder, run_sql
 
 
@@ -28,7 +39,9 @@ def test_near_matches_miss_nothing_at_any_length(spark):
     def edited(text):
         for _ in range(chance.randrange(4)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", "a", "é"]) + text[place + chance.randrange(2) :]
+            text = text[:place] + chance.choice(["", "a", "é"]) + text[
+                place + chance.randrange(2) :
+            ]
         return text
 
     lengths = [0, 1, 2, 3, 4, 9, 30, *range(93, 100), 140]
@@ -43,7 +56,9 @@ def test_the_nearest_name_wins_and_then_the_greatest_id(spark):
     inputs = tables(
         spark,
         security_master=[(1, None, "Fund A"), (2, None, "fund a "), (3, None, "Fund B"), (4,)],
-        feeds=[(n, "quote", None, name) for n, name in enumerate(["Fund A", " FUND A", None, "Bond"])],
+        feeds=[
+            (n, "quote", None, name) for n, name in enumerate(["Fund A", " FUND A", None, "Bond"])
+        ],
         terms=[(9, 12, "Fund C"), (9, 60, "Fund C")],
     )
     assert rows_of(names.suggest_security_names(inputs.feeds, inputs.terms, inputs.master)) == [
@@ -82,7 +97,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_duplicates_link_through_different_fields_but_not_across_them(spark):
     inputs = tables(
         spark,
-        security_master=[(1, "X1", "a"), (2, " x1", "b"), (3, "", "B "), (4, ""), (5, "b", " "), (6,)],
+        security_master=[
+            (1, "X1", "a"), (2, " x1", "b"), (3, "", "B "), (4, ""), (5, "b", " "), (6,)
+        ],
         security_parameter_log=[(3, 21, "%5ET"), (6, 21, "^t"), (4, 21, "^T", None, day(-1))],
     )
     groups = duplicates.duplicate_security_groups(inputs.master, inputs.log, TODAY)
@@ -90,8 +107,12 @@ def test_duplicates_link_through_different_fields_but_not_across_them(spark):
 
 
 def test_null_prices_break_no_frozen_stretch(spark):
-    stored = daily_series([2, 2, None, 2, 2, 2, 3, 2, 2, 2, 2]) + [(1, at(5), 2.0), (1, at(5, 7), 2.0)]
-    assert rows_of(series.frozen_prices(price_frame(spark, stored))) == [(1, at(), at(0, 5), 2, 6, 5)]
+    stored = daily_series([2, 2, None, 2, 2, 2, 3, 2, 2, 2, 2]) + [
+        (1, at(5), 2.0), (1, at(5, 7), 2.0)
+    ]
+    assert rows_of(series.frozen_prices(price_frame(spark, stored))) == [
+        (1, at(), at(0, 5), 2, 6, 5)
+    ]
 
 
 def test_a_spike_needs_four_neighbours_and_more_than_double(spark):
@@ -100,7 +121,9 @@ def test_a_spike_needs_four_neighbours_and_more_than_double(spark):
         + daily_series([10, 0, 4, 10, 12, 12], security=2)
         + daily_series([10, 99, 10, 10], security=3)
     )
-    assert rows_of(series.price_spikes(price_frame(spark, stored))) == [(2, at(0, 2), 4, 11, 4 / 11)]
+    assert rows_of(series.price_spikes(price_frame(spark, stored))) == [
+        (2, at(0, 2), 4, 11, 4 / 11)
+    ]
 
 
 def test_of_two_equally_frequent_units_the_lower_is_kept(spark):
@@ -111,7 +134,9 @@ def test_of_two_equally_frequent_units_the_lower_is_kept(spark):
 
 def test_a_good_retry_saves_a_run_from_an_outage(spark):
     bodies = [(0, None), (1, None), (2, None), (2, "ok"), (3, None)]
-    payloads = frame(spark, schemas.PAYLOADS, [(n, 1, at(m), body) for n, (m, body) in enumerate(bodies)])
+    payloads = frame(
+        spark, schemas.PAYLOADS, [(n, 1, at(m), body) for n, (m, body) in enumerate(bodies)]
+    )
     expected = [(1, at(0), at(1), 2, at(2)), (1, at(3), at(3), 1, None)]
     assert rows_of(feeds.feed_outages(payloads)) == expected
 
@@ -127,8 +152,12 @@ def test_layouts_ignore_case_order_and_repeats(spark):
 
 def test_sources_are_compared_across_midnight_for_five_minutes(spark):
     midnight = 14 * 60
-    quotes = [("a", -2, 50.0), ("a", -2, 100.0), ("b", 3, 102.0), ("b", 3.5, 102.0), ("b", 0, 101.0)]
-    writes = [(n, 1, at(midnight + m), price, None, it, at()) for n, (it, m, price) in enumerate(quotes)]
+    quotes = [
+        ("a", -2, 50.0), ("a", -2, 100.0), ("b", 3, 102.0), ("b", 3.5, 102.0), ("b", 0, 101.0)
+    ]
+    writes = [
+        (n, 1, at(midnight + m), price, None, it, at()) for n, (it, m, price) in enumerate(quotes)
+    ]
     assert rows_of(feeds.source_disagreements(frame(spark, schemas.OBSERVATIONS, writes))) == [
         (1, at(midnight + 3), "b", "a", 102.0, at(midnight - 2), 100.0)
     ]
@@ -151,7 +180,9 @@ def test_coverage_is_within_five_percent(spark):
         priced[offset].update(chance.sample(range(20_000), count))
     stored = [(security, at(0, n), 1.0) for n, ids in priced.items() for security in ids]
     found = rows_of(traffic.source_coverage(price_frame(spark, [*stored, (1, at(0, 50), None)])))
-    assert [row[:3] for row in found] == [("unknown", day(n), len(ids)) for n, ids in priced.items()]
+    assert [row[:3] for row in found] == [
+        ("unknown", day(n), len(ids)) for n, ids in priced.items()
+    ]
     for row, offset in zip(found, list(priced)):
         month = set().union(*(priced[n] for n in range(offset - 29, offset + 1)))
         for estimate, exact in zip(row[3:], (len(priced[offset]), len(month))):
@@ -161,7 +192,9 @@ def test_coverage_is_within_five_percent(spark):
 def test_busy_securities_stand_out_among_more_than_the_sketch_tracks(spark):
     counts = Counter({-1: 20_000, -2: 600, -3: 290, **dict.fromkeys(range(39_110), 1)})
     securities = random.Random(11).sample(list(counts.elements()), 60_000)
-    writes = frame(spark, schemas.OBSERVATIONS, [write(1, at(), None, security=it) for it in securities])
+    writes = frame(
+        spark, schemas.OBSERVATIONS, [write(1, at(), None, security=it) for it in securities]
+    )
     found = rows_of(traffic.busiest_securities(writes))
     assert [(row[0], row[1], row[3]) for row in found] == [(TODAY, -2, 60_000), (TODAY, -1, 60_000)]
     assert all(abs(estimate - counts[security]) <= 300 for _, security, estimate, _ in found)

@@ -38,7 +38,9 @@ def test_running_measures_are_exact_across_cuts(spark, tiny_slices):
 
 def test_ties_share_a_rank_across_cuts(spark, tiny_slices):
     counts = [1, 40, 2, 3, 1, 1, 25, 1, 1, 1, 7, 2, 1, 1, 9]
-    rows = frame(spark, "key INT, value INT", [(1, n) for n, c in enumerate(counts) for _ in range(c)])
+    rows = frame(
+        spark, "key INT, value INT", [(1, n) for n, c in enumerate(counts) for _ in range(c)]
+    )
     order = GroupOrder.of(rows, ["key"], ["value"])
     assert order.most_cuts > 0
     ranks = rows_of(order.running(rows, rank=ordered.rank()).distinct(), "rank")
@@ -47,7 +49,9 @@ def test_ties_share_a_rank_across_cuts(spark, tiny_slices):
 
 def test_neighbours_are_exact_across_cuts_and_no_window_is_large(spark, tiny_slices):
     rows = skewed(spark, 30_000)
-    reach = {"before": F.lag("value", ordered.MAX_REACH), "after": F.lead("value", ordered.MAX_REACH)}
+    reach = {
+        "before": F.lag("value", ordered.MAX_REACH), "after": F.lead("value", ordered.MAX_REACH)
+    }
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     sliced = GroupOrder.of(rows, ["key"], ["id"]).neighbours(
         rows,
@@ -56,7 +60,7 @@ def test_neighbours_are_exact_across_cuts_and_no_window_is_large(spark, tiny_sli
     )
     window = Window.partitionBy("key").orderBy("id")
     plain = rows.withColumns({name: value.over(window) for name, value in reach.items()})
-    assert_same_rows(sliced.drop("load"), plain.toArrow())
+    assert_same_rows(sliced.select(*plain.columns), plain.toArrow())
     assert sliced.agg(F.max("load")).first()[0] < 30_000 / 16
 
 
@@ -67,7 +71,9 @@ def test_small_groups_are_not_cut(spark):
 def test_as_of_join_matches_a_search(spark, tiny_slices):
     chance = random.Random(3)
     offers = {(chance.choice("aab"), chance.randrange(20, 200)): n for n in range(60)}
-    asks = [(n, chance.choice("aaabc"), chance.choice([77, chance.randrange(220)])) for n in range(900)]
+    asks = [
+        (n, chance.choice("aaabc"), chance.choice([77, chance.randrange(220)])) for n in range(900)
+    ]
     joined = as_of_join(
         frame(spark, "id INT, key STRING, time INT", asks),
         frame(spark, "key STRING, time INT, value INT", [(*at, n) for at, n in offers.items()]),

@@ -84,7 +84,9 @@ def test_a_written_day_hides_the_history_even_when_empty(spark, tmp_path):
 
 def test_loading_again_replaces_and_spares_neighbouring_files(spark, store, tmp_path):
     (tmp_path / "store" / "notes.txt").write_text("kept")
-    summary = maintenance.load_prices(Tables(spark, security_prices=price_frame(spark, THINNED)), store)
+    summary = maintenance.load_prices(
+        Tables(spark, security_prices=price_frame(spark, THINNED)), store
+    )
     assert rows_of(summary) == [(TODAY, 3, 1, 0, at(1), at(4), 1.0, 9.0)]
     assert (tmp_path / "store" / "notes.txt").exists()
 

@@ -81,7 +81,9 @@ def test_latest_prices_ignore_late_rows(spark, tmp_path):
 def test_high_low_last_publishes_only_changed_days(spark, tmp_path, lateness, old_days):
     job = HighLowLast(spark, str(tmp_path), lateness)
     deliver(job, [write(1, at(0), 9.0), write(3, at(2), 5.0), write(9, at(-599), 1.0, security=2)])
-    deliver(job, [write(2, at(2), 1.0), write(4, at(1), 9.0), write(5, at(0, -90), 2.0)], crash=True)
+    deliver(
+        job, [write(2, at(2), 1.0), write(4, at(1), 9.0), write(5, at(0, -90), 2.0)], crash=True
+    )
     assert rows_of(job.result().where(f"value_day = '{TODAY}'")) == [
         (1, TODAY, 9.0, at(1), 1.0, at(2), 5.0, at(2)),
         (2, TODAY, *(1.0, at(-599)) * 3),
