@@ -20,8 +20,8 @@ from pricelake.plans import archives, collect, cycle, database_sync, export, mai
 from pricelake.session import build_session, local_session
 from pricelake.sources.database import Database
 from pricelake.sources.day_table import DayTable, price_store
+from pricelake.sources.files import replacing_writer
 from pricelake.sources.json_files import JsonFormat
-from pricelake.sources.scratch import materialize
 from pricelake.sources.tables import Tables
 from pricelake.streaming import alerts, collectors, prices
 from pricelake.streaming.job import StreamJob
@@ -66,6 +66,7 @@ _OPTIONS = {
     "--arrays": {"action": "store_true", "help": "JSON files hold one array each, not lines"},
     "--database-names": {"action": "store_true", "help": "JSON fields are spelt like SecurityID"},
     "--url": {"required": True, "help": "JDBC URL; PRICELAKE_USER and PRICELAKE_PASSWORD log in"},
+    "--lateness": {"help": "close windows older than this, such as '7 days'; default: never"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
 }
 _INPUTS = ("--tables", "--table")
@@ -104,6 +105,11 @@ class Context:
         """The layout of the JSON files to write or read."""
         return JsonFormat(self.options.arrays, self.options.database_names)
 
+    @property
+    def lateness(self) -> str | None:
+        """How long a windowed stream waits for late rows."""
+        return self.options.lateness
+
     @property
     def database(self) -> Database:
         """The SQL database. Its login comes from the environment and never from an argument."""
@@ -202,19 +208,19 @@ def pull_database(run: Context) -> dict:
 
 def push_database(run: Context) -> dict:
     """Merge price writes and their cleanup into the SQL database."""
-    stored = materialize(run.database.read("security_prices"))
+    stored = run.database.read("security_prices")
     return database_sync.push_observations(run.tables.observations, stored, run.database)
 
 
 _STREAMS: dict[str, Callable[[Context, str], StreamJob]] = {
     "prices": lambda run, folder: prices.CollectPrices(run.store, folder),
     "latest": lambda run, folder: prices.LatestPrices(run.store.read(), folder),
-    "high-low-last": lambda run, folder: prices.HighLowLast(run.spark, folder),
+    "high-low-last": lambda run, folder: prices.HighLowLast(run.spark, folder, run.lateness),
     "documents": lambda run, folder: collectors.DocumentPrices(run.tables, folder),
     "tickers": lambda run, folder: collectors.TickerPrices(run.tables, run.store, folder),
     "jumps": lambda run, folder: alerts.JumpAlerts(run.spark, folder),
     "silences": lambda run, folder: alerts.SilenceAlerts(run.spark, folder),
-    "health": lambda run, folder: alerts.SourceHealth(run.tables.feeds, folder),
+    "health": lambda run, folder: alerts.SourceHealth(run.tables.feeds, folder, run.lateness),
 }
 
 
@@ -229,8 +235,10 @@ def stream(run: Context) -> dict:
 def query(run: Context) -> dict:
     """Run a query and write its result as Parquet to <out>/<name>."""
     it = run.options
-    path = f"{it.out}/{it.name}"
-    named_queries()[it.name](run.spark, it.tables).write.mode("overwrite").parquet(path)
+    function, path = named_queries()[it.name], f"{it.out}/{it.name}"
+    has_clock = "as_of" in inspect.signature(function).parameters
+    clock = {"as_of": it.as_of} if has_clock else {}
+    replacing_writer(function(run.spark, it.tables, **clock), path).save()
     return {"rows": run.spark.read.parquet(path).count()}
 
 
@@ -263,8 +271,8 @@ _COMMANDS = {
     "archive-bars": (archive_bars, *_INPUTS, "--out"),
     "pull-database": (pull_database, "--url", "--out"),
     "push-database": (push_database, *_INPUTS, "--url"),
-    "stream": (stream, *_INPUTS, "--history", "--landing", "--out", "--every"),
-    "query": (query, "--tables", "--out"),
+    "stream": (stream, *_INPUTS, "--history", "--landing", "--out", "--every", "--lateness"),
+    "query": (query, "--out"),
 }
 
 
@@ -278,11 +286,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    commands.choices["stream"].add_argument("job", choices=_STREAMS)
-    commands.choices["stream"].add_argument(
-        "--store", help="price store of prices, latest, tickers"
-    )
-    commands.choices["query"].add_argument("name", choices=sorted(named_queries()), metavar="name")
+
+    streams, reports = commands.choices["stream"], commands.choices["query"]
+    streams.add_argument("job", choices=_STREAMS)
+    streams.add_argument("--store", help="price store, for the jobs prices, latest and tickers")
+    reports.add_argument("name", choices=sorted(named_queries()), metavar="name")
+    reports.add_argument("--tables", required=True, **_OPTIONS["--tables"])
+    reports.add_argument("--as-of", type=_time, default="now", help="ISO time; default: now")
     return parser
 
 

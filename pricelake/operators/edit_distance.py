@@ -10,6 +10,7 @@ instead: two edits leave one of three parts intact and move it by at most two pl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import short_lookup
 from pricelake.session import shuffle_width
 
 MAX_EDITS = 2
@@ -28,14 +29,10 @@ def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
     known_keys = _deletion_keys(known.where(length < _LONG_TEXT + MAX_EDITS)).unionByName(
         _part_keys(known.where(length >= _LONG_TEXT - MAX_EDITS), slack=MAX_EDITS)
     )
-    # Spark sizes the keys like the few texts that they come from, and must not broadcast on that.
-    candidates = (
-        wanted_keys.toDF("wanted", "key")
-        .hint("shuffle_merge")
-        .join(known_keys.toDF("known", "key"), "key")
-        .select("wanted", "known")
-        .distinct()
+    sharing_a_key = short_lookup(
+        known_keys.toDF("known", "key"), wanted_keys.toDF("wanted", "key"), "key", "inner"
     )
+    candidates = sharing_a_key.select("wanted", "known").distinct()
     distance = F.levenshtein("wanted", "known", MAX_EDITS)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
 

@@ -31,14 +31,14 @@ def lookup(
 def short_lookup(
     facts: DataFrame, short_list: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:
-    """Like ``lookup``, for a list that is usually short although it is drawn from a large table.
+    """Like ``lookup``, for a usually short list whose size Spark cannot tell from its source.
 
-    Spark would size it by that table and shuffle all of ``facts`` before it knew better. So the
-    list is measured first: it is broadcast if it is small, and joined as usual if it is not.
+    Spark would go by the size of that source, and might shuffle all of ``facts`` before it knew
+    better. So the list is measured first: it is broadcast if it is small, and shuffled if not.
     """
     fetched = short_list.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
     if fetched.num_rows > _MAX_BROADCAST_ROWS or fetched.nbytes > _MAX_BROADCAST_BYTES:
-        return lookup(facts, short_list, on, how)
+        return lookup(facts, short_list.hint("shuffle_merge"), on, how)
     whole = facts.sparkSession.createDataFrame(fetched, short_list.schema)
     return facts.join(F.broadcast(whole), on, how)
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.session import shuffle_width
-from pricelake.sources.scratch import cached
 
 MIN_SLICE_ROWS_SETTING = "spark.pricelake.minSliceRows"
 MAX_REACH = 5
@@ -95,7 +94,8 @@ class GroupOrder:
         slices = min(shuffle_width(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
 
         positions = rows.select(*keys, F.struct(*order).alias("at"))
-        with cached(positions.sample(fraction=step / least_rows, seed=0)) as sample:
+        sample = positions.sample(fraction=step / least_rows, seed=0).persist()
+        try:
             sampled = sample.count()
             if sampled <= step:
                 return cls(keys, order)
@@ -103,6 +103,8 @@ class GroupOrder:
             # All groups together get about ``slices`` cuts at most, whatever the size of the data.
             thinned = sample.sample(fraction=min(1.0, step * slices / sampled), seed=slices)
             cuts = _cut_points(thinned, keys, step).toArrow()
+        finally:
+            sample.unpersist()
         if cuts.num_rows == 0:
             return cls(keys, order)
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()

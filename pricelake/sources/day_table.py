@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from pricelake import schemas
 from pricelake.functions.times import on_days
 from pricelake.session import session_settings, task_slots
-from pricelake.sources.files import Location, OwnFolder
+from pricelake.sources.files import Location, OwnFolder, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
 DAY = "day"
@@ -151,22 +151,17 @@ class DayTable:
         for day, row_count in staged.rows_by_day.items():
             if row_count == 0:
                 nothing = empty_table(self.spark, self._schema)
-                nothing.write.mode("overwrite").parquet(self._data.path_of(day))
+                replacing_writer(nothing, self._data.path_of(day)).save()
 
     def _write(self, rows: DataFrame, rows_by_day: dict[date, int], overwrite_mode: str) -> None:
         """Write by ranges of the sort order: a heavy day is split, light days share a task."""
         for_size = math.ceil(sum(rows_by_day.values()) / ROWS_PER_FILE)
         tasks = max(for_size, min(len(rows_by_day), task_slots(self.spark)), 1)
         order = [DAY, *self._sort_by]
-        (
-            rows.select(*self.columns, F.to_date(self._time).alias(DAY))
-            .repartitionByRange(tasks, *order)
-            .sortWithinPartitions(*order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(DAY)
-            .parquet(self._data.path)
-        )
+        filed = rows.select(*self.columns, F.to_date(self._time).alias(DAY))
+        arranged = filed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        writer = replacing_writer(arranged, self._data.path)
+        writer.partitionBy(DAY).save(partitionOverwriteMode=overwrite_mode)
 
     def _finish_stopped_write(self) -> None:
         # The staged rows stay in place, since the caller's DataFrame may already be reading them.

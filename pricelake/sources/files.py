@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_WRITTEN_BY_JOBS = re.compile(r"\.?(part-|_|spark-staging-)|(day|outcome)=")
 
 
 class Location:
@@ -67,7 +70,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new folder with a unique name. These are the only paths that the library ever deletes."""
+    """A new folder with a unique name, which the run that made it may delete again."""
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
@@ -82,3 +85,15 @@ class OwnFolder(Location):
         """Create the folder now and delete it when the application ends."""
         self._system.mkdirs(self._handle)
         self._system.deleteOnExit(self._handle)
+
+
+def replacing_writer(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer that replaces a job's earlier output at ``path``.
+
+    It refuses a path that holds anything else, so a mistyped folder costs nobody their files.
+    """
+    names = Location(rows.sparkSession, path).names()
+    foreign = [name for name in names if not _WRITTEN_BY_JOBS.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
+    return rows.write.format(file_format).mode("overwrite").option("path", path)

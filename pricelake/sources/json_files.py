@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 from pricelake.functions.times import iso_text
 from pricelake.schemas import database_name
+from pricelake.sources.files import replacing_writer
 from pricelake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -66,13 +67,13 @@ def export_json(
     written = Observation()
     counted = ordered.select(*fields).observe(written, F.count("*").alias("rows"))
     if layout.arrays:
-        _as_arrays(counted).write.mode("overwrite").text(path)
+        replacing_writer(_as_arrays(counted), path, "text").save()
     else:
-        counted.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
+        replacing_writer(counted, path, "json").save(encoding="UTF-8", ignoreNullFields=False)
     row_count = written.get["rows"]
     if layout.arrays and row_count == 0:
         # Without rows there may have been no task to write the brackets.
-        rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(path)
+        replacing_writer(rows.sparkSession.sql("SELECT '[]'"), path, "text").save()
     logger.info("%s: %d rows", path, row_count)
     return row_count
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.sources.files import Location
+from pricelake.sources.files import Location, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
 logger = logging.getLogger(__name__)
@@ -31,13 +31,8 @@ class Outcomes:
     def write(self, rows: DataFrame) -> None:
         """Split ``rows`` by whether their ``error`` is null, computing them only once."""
         outcome = F.when(F.isnull("error"), "accepted").otherwise("rejected")
-        (
-            rows.withColumn("outcome", outcome)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("outcome")
-            .parquet(self._folder.path)
-        )
+        writer = replacing_writer(rows.withColumn("outcome", outcome), self._folder.path)
+        writer.partitionBy("outcome").save(partitionOverwriteMode="static")
         columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         (self._folder / _SCHEMA).create(columns)
 

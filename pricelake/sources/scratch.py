@@ -40,16 +40,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint, and keeps column pruning and size statistics.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within a ``with`` block. Lost parts are computed again."""
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for a ``with`` block, as a stream needs."""
+    spark = rows.sparkSession
+    folder = OwnFolder(Location(spark, scratch_root(spark)), "table")
     try:
-        yield rows.persist()
+        yield _write_and_read(rows, folder.path)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

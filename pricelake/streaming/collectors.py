@@ -14,7 +14,7 @@ from pricelake.operators.joins import short_lookup
 from pricelake.operators.prices import upsert_prices
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
-from pricelake.sources.scratch import cached
+from pricelake.sources.scratch import materialized
 from pricelake.sources.tables import Tables, spread
 from pricelake.streaming.job import StreamJob
 from pricelake.streaming.tables import Ledger
@@ -40,7 +40,7 @@ class DocumentPrices(StreamJob):
         tables = self._tables
         payloads = spread(batch, "payload_id")
         extracted = document_candidates(payloads, tables.feeds, tables.terms, tables.master)
-        with cached(extracted) as candidates:
+        with materialized(extracted) as candidates:
             accepted, rejected = split_rejects(candidates)
             self.rejects.append_new(rejected)
             days = distinct_days(accepted, "value_date")

@@ -10,7 +10,7 @@ from pricelake.operators.grouping import distinct_days, greatest_row
 from pricelake.operators.prices import latest_prices, storable, unstorable
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
-from pricelake.sources.scratch import cached
+from pricelake.sources.scratch import materialized
 from pricelake.streaming.job import StreamJob
 from pricelake.streaming.tables import BatchLog, BatchState, Ledger
 
@@ -46,7 +46,7 @@ class CollectPrices(StreamJob):
         known = listed.unionByName(writes, allowMissingColumns=True).unionByName(
             self.store.read(days), allowMissingColumns=True
         )
-        with cached(greatest_row(known, PRICE_KEY, ["seq", "listed"])) as current:
+        with materialized(greatest_row(known, PRICE_KEY, ["seq", "listed"])) as current:
             # The ledger takes a row before thinning can remove it from the store.
             self._unthinned.append(current.where(F.isnull("listed")))
             self.store.replace_days(days, compact_prices(current))

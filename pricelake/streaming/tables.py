@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pricelake.operators.grouping import distinct_days, greatest_row
 from pricelake.sources.day_table import DAY, DayFolders
-from pricelake.sources.files import Location
+from pricelake.sources.files import Location, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
 _BATCH_MARK = "_BATCH"
@@ -26,7 +26,7 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Publish the rows of a batch, replacing any earlier attempt at it."""
         path = f"{self._folder.path}/batch={batch_id}"
-        rows.select(*self._columns).write.mode("overwrite").parquet(path)
+        replacing_writer(rows.select(*self._columns), path).save()
 
     def read(self) -> DataFrame:
         """All published rows, with the ``batch`` that published them."""
@@ -90,7 +90,7 @@ class BatchState:
         """Store the version that results from a batch."""
         starting_point = self._newest(batch_id)
         target = next(folder for folder in self._folders if folder is not starting_point)
-        rows.select(*self._initial.columns).write.mode("overwrite").parquet(target.path)
+        replacing_writer(rows.select(*self._initial.columns), target.path).save()
         (target / _BATCH_MARK).create(str(batch_id))
 
     def _newest(self, before: int | None) -> Location | None:

@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of a DuckDB statement."""
 
+import io
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,13 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with all its details, as finally run if the DataFrame was collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require equal names, types and rows in any order; doubles may differ in the last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -5,6 +5,8 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from pricelake.plans import archives, export
 from pricelake.session import session_settings
 from pricelake.sources.day_table import price_store
@@ -61,6 +63,14 @@ def test_an_export_replaces_a_half_written_one(spark, tmp_path):
     assert rows_of(dataset.read(str(tmp_path))) == [(1, at(), 2.0, None)]
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "latest_prices").mkdir()
+    (tmp_path / "latest_prices" / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export.latest_prices(tables(spark)).write(str(tmp_path))
+    assert (tmp_path / "latest_prices" / "notes.txt").exists()
+
+
 def test_order_and_positions_hold_across_files_and_splits(spark, tmp_path):
     stored = [(security, at(minute), 1.0) for security in range(20) for minute in range(200)]
     shuffled = random.Random(6).sample(stored, len(stored))

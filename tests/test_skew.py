@@ -3,15 +3,16 @@
 import random
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricelake.operators import ordered
+from pricelake.operators import joins, ordered
 from pricelake.operators.joins import as_of_join, lookup
 from pricelake.operators.ordered import GroupOrder
 from pricelake.session import session_settings
 from tests.builders import frame, rows_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 
 def skewed(spark, count):
@@ -99,4 +100,12 @@ def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark):
     with session_settings(spark, small_cluster):
         joined = lookup(facts, facts.groupBy("key").count(), "key")
         assert len(joined.collect()) == 60_000
-    assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])
+def test_a_short_list_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)
+    joined = joins.short_lookup(spark.range(1000), spark.range(50), "id", "inner")
+    assert len(joined.collect()) == 50
+    assert join in plan_of(joined)

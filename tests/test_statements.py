@@ -1,10 +1,12 @@
 """Every query that SQL can state returns exactly what its DuckDB statement returns."""
 
+import re
+
 import pytest
 
 from pricelake.cli import named_queries
 from pricelake.queries.sql import statement, statement_names
-from tests.comparison import assert_same_rows, data_folder, run_sql
+from tests.comparison import assert_same_rows, data_folder, plan_of, run_sql
 
 QUERIES = named_queries()
 SLICED = [
@@ -22,7 +24,9 @@ SLICED = [
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
 def test_query_matches_its_statement(spark, name):
     folder = data_folder("sf0.001")
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, statement(name)))
+    result = QUERIES[name](spark, folder)
+    assert_same_rows(result, run_sql(folder, statement(name)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", SLICED)
