@@ -70,15 +70,18 @@ def rank_high_low_last(prices: DataFrame) -> DataFrame:
         (-F.col("price_lc")).alias("depth"),
         latest_first(F.col("value_date")).alias("age"),
     )
+    orders = {"rn_high": ["missing", "depth", "age"], "rn_low": ["price_lc", "age"]}
     by_time = GroupOrder.of(rows, day, ["age"])
-
-    def by_price(*order: str) -> GroupOrder:
-        # With no day to cut, the three windows share one shuffle.
-        return GroupOrder(day, order) if by_time.cuts is None else GroupOrder.of(rows, day, order)
-
-    ranked = by_time.running(rows, rn_last=rank())
-    ranked = by_price("missing", "depth", "age").running(ranked, rn_high=rank())
-    ranked = by_price("price_lc", "age").running(ranked, rn_low=rank())
+    # The three windows of an ordinary day share one shuffle. A very busy day is cut anew for each.
+    ordinary, busy = by_time.split(rows)
+    ranked = GroupOrder(day, by_time.order).running(ordinary, rn_last=rank())
+    for name, order in orders.items():
+        ranked = GroupOrder(day, order).running(ranked, **{name: rank()})
+    if by_time.cuts is not None:
+        sliced = by_time.running(busy, rn_last=rank())
+        for name, order in orders.items():
+            sliced = GroupOrder.of(busy, day, order).running(sliced, **{name: rank()})
+        ranked = ranked.unionByName(sliced)
     ranks = [F.col(f"rn_{role}").cast("int") for role in ROLES]
     return ranked.select(
         *PRICE_KEY, "price_lc", *ranks, (F.least(*ranks) > 1).alias("would_remove")

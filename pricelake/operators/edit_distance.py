@@ -39,7 +39,7 @@ def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:
     """Spread over all partitions, however small: each text is about to become hundreds of keys."""
-    return texts.toDF("text").distinct().repartition(shuffle_width(texts.sparkSession), "text")
+    return texts.toDF("text").distinct().repartition(shuffle_width(texts.sparkSession))
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.session import shuffle_width
+from pricelake.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.pricelake.minSliceRows"
 MAX_REACH = 5
@@ -121,8 +122,9 @@ class GroupOrder:
             name: it.merge(F.col("_carried")[name], it.within(window))
             for name, it in measures.items()
         }
-        sliced = rows if "_slice" in rows.columns else self._with_slice(rows).drop("_cuts")
-        joined = _attach(sliced, self._carried(sliced, measures), [*self.keys, "_slice"])
+        # Stored, so that a later step which reads this result twice does not repeat the pass.
+        carried = materialize(self._carried(rows, measures))
+        joined = _attach(self._with_slice(rows).drop("_cuts"), carried, [*self.keys, "_slice"])
         return joined.withColumns(merged).drop("_slice", "_carried")
 
     def neighbours(self, rows: DataFrame, **columns: Callable[[WindowSpec], Column]) -> DataFrame:
@@ -154,13 +156,21 @@ class GroupOrder:
             .withColumnRenamed("_visited", "_slice")
         )
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups without cuts, and those of the groups with cuts."""
+        if self.cuts is None:
+            return rows, rows.where(F.lit(False))
+        large = self.cuts.select(*self.keys)
+        return _attach(rows, large, self.keys, "anti"), _attach(rows, large, self.keys, "semi")
+
     def _window(self, *slice_column: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *slice_column).orderBy(*self.order)
 
-    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For every slice, what each measure takes over from the other slices of its group."""
         contributes = reduce(or_, (it.value.isNotNull() for it in measures.values()))
-        values = sliced.where(F.col("_slice").isNotNull() & contributes).select(
+        _, large = self.split(rows.where(contributes))
+        values = self._with_slice(large).select(
             *self.keys, "_slice", *(it.value.alias(name) for name, it in measures.items())
         )
         numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice")
@@ -178,6 +188,8 @@ class GroupOrder:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, found by binary search."""
+        if "_slice" in rows.columns:
+            return rows
         own, position = F.col("_slice"), F.struct(*self.order)
         sliced = _attach(rows, self.cuts, self.keys)
         sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
@@ -205,12 +217,14 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     )
 
 
-def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _attach(
+    rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Broadcast a table with at most one entry per slice. Null keys match each other."""
     renamed = {key: f"_matched_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     small = F.broadcast(per_slice.withColumnsRenamed(renamed))
-    return rows.join(small, condition, "left").drop(*renamed.values())
+    return rows.join(small, condition, how).drop(*renamed.values())
 
 
 def _over(aggregate: Column, frame: tuple[int, int]) -> Callable[[WindowSpec], Column]:

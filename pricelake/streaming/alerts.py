@@ -10,7 +10,6 @@ from pricelake.functions.numbers import is_finite
 from pricelake.functions.times import EPOCH, further_apart, seconds_between, time_literal
 from pricelake.operators.documents import fetched_body
 from pricelake.operators.grouping import greatest_row
-from pricelake.operators.joins import lookup
 from pricelake.operators.ordered import GroupOrder, earlier_max
 from pricelake.streaming.job import StreamJob
 from pricelake.streaming.tables import BatchLog, BatchState
@@ -42,23 +41,20 @@ class JumpAlerts(StreamJob):
         price, tick = F.col("price_lc"), F.struct("value_date", "seq", "price_lc")
         newest = self._newest.read(before=batch_id)
         ticks = batch.where(is_finite(price) & (price > 0)).select(*newest.columns)
-        carried = newest.select("security_id", tick.alias("carried"))
-        unseen = lookup(ticks.distinct(), carried, "security_id").where(
-            F.isnull("carried") | (F.col("seq") > F.col("carried.seq"))
-        )
-        # The previous timely write is the earlier write with the greatest time and then seq.
-        order = GroupOrder.of(ticks, ["security_id"], ["seq"])
-        previous = F.greatest("carried", "earlier")
+        both = newest.unionByName(ticks.withColumn("turn", F.col("seq")), allowMissingColumns=True)
+        # The carried write has no turn and so comes first. A write is timely and new exactly if it
+        # exceeds all before it in time and then seq, and the greatest of those is the previous one.
+        order = GroupOrder.of(both, ["security_id"], ["turn"])
         jumps = (
-            order.running(unseen, earlier=earlier_max(tick))
-            .where(F.col("value_date") >= previous["value_date"])
-            .withColumn("previous_price", previous["price_lc"])
+            order.running(both.distinct(), previous=earlier_max(tick))
+            .where(tick > F.col("previous"))
+            .withColumn("previous_price", F.col("previous.price_lc"))
             .withColumn("ratio", price / F.col("previous_price"))
             .where(~F.col("ratio").between(*self._band))
         )
         self.alerts.write(batch_id, jumps)
-        both = newest.unionByName(ticks)
-        self._newest.write(batch_id, greatest_row(both, ["security_id"], ["value_date", "seq"]))
+        latest = greatest_row(both.drop("turn"), ["security_id"], ["value_date", "seq"])
+        self._newest.write(batch_id, latest)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")

@@ -55,6 +55,4 @@ def test_all_kinds_of_response_are_read_in_one_scan(inputs):
 
 def test_a_running_measure_reuses_the_slices_of_a_neighbour_window(inputs, tiny_slices):
     found = shuffles(frozen_prices(inputs.prices))
-    # One pass for the rows and one for the totals of each slice, which are then shuffled alone.
-    assert found.count("security_id, _visited") == 2
-    assert found.count("security_id, _slice") == 1
+    assert found == ["security_id, _visited", "security_id, first_time"]
