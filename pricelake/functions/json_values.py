@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.control import let
 from pricelake.functions.numbers import finite_or_null
 
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
 _DECIMAL_TEXT = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 _BLANK_TOKENS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -13,16 +14,20 @@ _BLANK_TOKENS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 def parse_strictly(text: Column, schema: str) -> Column:
     """Parse one JSON document of the shape ``schema``; null for anything else.
 
-    On its own, ``from_json`` ignores whatever follows the first value and takes an object for a
-    one-element array. Nesting the text in an envelope whose last field must be reached closes both
-    gaps. Of repeated keys the last counts.
+    On its own, ``from_json`` skips damaged fields, ignores whatever follows the first value and
+    takes an object for a one-element array. So the text is nested in an envelope that records any
+    flaw and whose last field must be reached. Of repeated keys the last counts.
     """
-    seal = F.crc32(text.cast("binary"))
-    envelope = F.concat(
-        F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
-    )
-    parsed = F.from_json(envelope, f"value {schema}, seal BIGINT", {"allowSingleQuotes": "false"})
-    return let(parsed, lambda opened: F.when(opened["seal"] == seal, opened["value"]))
+
+    def parse(document: Column) -> Column:
+        seal = F.crc32(document.cast("binary")).cast("string")
+        envelope = F.concat(F.lit('{"value":'), document, F.lit(',"seal":'), seal, F.lit("}"))
+        return let(
+            F.from_json(envelope, f"value {schema}, seal STRING, flaw STRING", _STRICT),
+            lambda it: F.when(it["flaw"].isNull() & (it["seal"] == seal), it["value"]),
+        )
+
+    return let(text, parse)
 
 
 def is_absent(value: Column) -> Column:

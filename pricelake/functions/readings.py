@@ -8,37 +8,47 @@ A reading has either a price or an error, so a malformed body is a row and never
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.functions import json_values as json
 from pricelake.functions.control import first_element, first_reason, let
+from pricelake.functions.json_values import (
+    as_number,
+    as_text,
+    is_absent,
+    is_blank,
+    is_string,
+    parse_strictly,
+)
 from pricelake.functions.numbers import finite_or_null, is_finite, parse_number
 from pricelake.functions.text import first_match, html_to_text, regex_literal
 from pricelake.functions.times import parse_day_first
 from pricelake.schemas import Reason
 
-# Labels and formats used by the scraped pages.
-NAV_DATE_LABEL = "NAV Datum"
-QUOTE_TIME_LABEL = "Verwendeter Kurs von:"
-NAV_TIME_OF_DAY = "18:00:00"
-_AMOUNT = r"[0-9']++[.,][0-9]++"
-_DATE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-
-# Quantifiers are possessive, which keeps matching linear on long runs of blanks or digits.
-_BLANK = r"\p{IsWhite_Space}"
-_GAP = rf"{_BLANK}*+"
-_LINE_BREAK = rf"[{_BLANK}&&[^\n]]*+\n{_GAP}"
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_CHANGE_LINE = rf"[0-9.,]%{_GAP}\([+-]?[0-9.,]++\)"
+# The tags, labels and formats in which the sources state a price and its time. SELECTOR stands for
+# what a feed is configured to look for. (?U) makes \s match all Unicode white space, and possessive
+# quantifiers keep matching linear on long runs of blanks or digits.
+_RSS_ITEM = r"(?s)<item>(?:(.*?)</item>|.*)"
+_RSS_NAME = r"(?U)<cb:rateName>\s*SELECTOR\s*+</cb:rateName>"
+_RSS_VALUE = r"(?U)<cb:value>\s*+([0-9,.-]++)\s*+</cb:value>"
+_PRODUCTS = "ARRAY<STRUCT<type: VARIANT, variants: STRING>>"
+_VARIANTS = "ARRAY<STRUCT<durationInMonths: VARIANT, rate: VARIANT>>"
+_QUOTE = "STRUCT<last: VARIANT, previousLast: VARIANT>"
+_NAV = r"(?U)SELECTOR(?<![\p{L}\p{N}_]SELECTOR)[^\S\n]*+\n\s*+([0-9']++[.,][0-9]++)"
+_NAV_DATE = r"(?U)NAV Datum\s*+([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
+_CHANGE_DATE = r"(?U)[0-9.,]%\s*+\([+-]?[0-9.,]++\)\s*+([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
+_NAV_TIME_OF_DAY = "18:00:00"
+_BID_AND_ASK = r"(?U)(?<![0-9'])([0-9']++[.,][0-9]++)[^\S\n]*+\n\s*+[0-9']++[.,][0-9]"
+_BID_TIME = (
+    r"(?U)Verwendeter Kurs von:\s*+([0-9]{2}\.[0-9]{2}\.[0-9]{4}\s++[0-9]{2}:[0-9]{2}:[0-9]{2})"
+)
 
 
 def feed_rate(body: Column, rate_name: Column) -> Column:
     """The value of the first RSS item named ``rate_name``. Later items are never tried."""
-    named = _around(f"<cb:rateName>{_GAP}", regex_literal(rate_name), f"{_GAP}</cb:rateName>")
-    # The second branch swallows an unclosed tail in one step and yields an empty item.
-    items = F.regexp_extract_all(body, F.lit(r"(?s)<item>(?:(.*?)</item>|.*)"))
+    named = _selecting(_RSS_NAME, regex_literal(rate_name))
+    # An unclosed item takes the rest of the body with it and comes out empty.
+    items = F.regexp_extract_all(body, F.lit(_RSS_ITEM))
 
     def read(item: Column) -> Column:
-        value = first_match(item, f"<cb:value>{_GAP}([0-9,.-]++){_GAP}</cb:value>")
+        value = first_match(item, _RSS_VALUE)
         rate = finite_or_null(parse_number(value))
         error = first_reason(
             (item.isNull(), Reason.NO_MATCH),
@@ -50,27 +60,6 @@ def feed_rate(body: Column, rate_name: Column) -> Column:
     return _if_fetched(body, let(first_element(items, lambda item: F.rlike(item, named)), read))
 
 
-def quote(body: Column) -> Column:
-    """``last`` of a JSON quote, or ``previousLast`` when ``last`` is blank.
-
-    The reading has one more field, ``used_previous``.
-    """
-
-    def read(fields: Column) -> Column:
-        falls_back = json.is_blank(fields["last"])
-        chosen = F.when(falls_back, fields["previousLast"]).otherwise(fields["last"])
-        error = first_reason(
-            (body.isNull(), Reason.FETCH_FAILED), (fields.isNull(), Reason.BAD_PAYLOAD)
-        )
-        reading = F.when(error.isNull(), _json_price(chosen)).otherwise(_reading(error))
-        return let(
-            reading,
-            lambda it: it.withField("used_previous", F.when(it["error"].isNull(), falls_back)),
-        )
-
-    return let(json.parse_strictly(body, "STRUCT<last: VARIANT, previousLast: VARIANT>"), read)
-
-
 def term_rates(body: Column, product_type: Column) -> Column:
     """The variants of the first product of ``product_type``, as an array of (months, reading).
 
@@ -78,23 +67,39 @@ def term_rates(body: Column, product_type: Column) -> Column:
     """
 
     def is_wanted(product: Column) -> Column:
-        return json.is_string(product["type"]) & (json.as_text(product["type"]) == product_type)
+        return is_string(product["type"]) & (as_text(product["type"]) == product_type)
 
-    def read_products(products: Column) -> Column:
+    def read(products: Column) -> Column:
         place = F.array_position(F.transform(products, is_wanted), True).cast("int") - 1
         # Read as text, a list looks the same as a string holding a list; this parse tells which.
         typed = F.get(F.from_json(body, "ARRAY<STRUCT<variants: ARRAY<STRING>>>"), place)
         listed = F.when(typed["variants"].isNotNull(), F.get(products, place)["variants"])
-        schema = "ARRAY<STRUCT<durationInMonths: VARIANT, rate: VARIANT>>"
         return (
             F.when(body.isNull(), _whole_failure(Reason.FETCH_FAILED))
             .when(_lacks_any(products), _whole_failure(Reason.BAD_PAYLOAD))
             .when(place < 0, _whole_failure(Reason.NO_MATCH))
-            .otherwise(let(json.parse_strictly(listed, schema), _read_variants))
+            .otherwise(let(parse_strictly(listed, _VARIANTS), _read_variants))
+        )
+
+    return let(parse_strictly(body, _PRODUCTS), read)
+
+
+def quote(body: Column) -> Column:
+    """``last`` of a JSON quote, or ``previousLast`` when ``last`` is blank.
+
+    The reading has one more field, ``used_previous``.
+    """
+
+    def read(fields: Column) -> Column:
+        falls_back = is_blank(fields["last"])
+        chosen = F.when(falls_back, fields["previousLast"]).otherwise(fields["last"])
+        price = F.when(fields.isNull(), _failure(Reason.BAD_PAYLOAD)).otherwise(_json_price(chosen))
+        return let(
+            _if_fetched(body, price),
+            lambda it: it.withField("used_previous", F.when(it["error"].isNull(), falls_back)),
         )
 
-    products = json.parse_strictly(body, "ARRAY<STRUCT<type: VARIANT, variants: STRING>>")
-    return let(products, read_products)
+    return let(parse_strictly(body, _QUOTE), read)
 
 
 def fund_nav(body: Column, heading: Column) -> Column:
@@ -102,20 +107,14 @@ def fund_nav(body: Column, heading: Column) -> Column:
 
     It is dated by the labelled valuation date, or without one by the date after the change line.
     """
-    # Leading with the heading itself lets the engine skip to it before it looks behind.
-    word = regex_literal(heading)
-    below_heading = F.concat(
-        word, _around(f"(?<!{_WORD_CHARACTER}", word, f"){_LINE_BREAK}({_AMOUNT})")
-    )
+    below_heading = _selecting(_NAV, regex_literal(heading))
 
     def find(text: Column) -> Column:
-        labelled = first_match(text, f"{NAV_DATE_LABEL}{_GAP}({_DATE})")
-        in_header = first_match(text, f"{_CHANGE_LINE}{_GAP}({_DATE})")
-        return F.struct(
-            first_match(text, below_heading).alias("amount"),
-            let(labelled, lambda day: F.when(day != "", day).otherwise(in_header)).alias("day"),
-            F.lit(NAV_TIME_OF_DAY).alias("clock"),
+        day = let(
+            first_match(text, _NAV_DATE),
+            lambda found: F.when(found != "", found).otherwise(first_match(text, _CHANGE_DATE)),
         )
+        return _page_fields(first_match(text, below_heading), day, F.lit(_NAV_TIME_OF_DAY))
 
     return _if_fetched(body, let(let(html_to_text(body), find), _page_price))
 
@@ -126,20 +125,14 @@ def coin_bid(body: Column, label: Column) -> Column:
     It is timed by the last quote time printed on the page. The label's last space stands for any
     white space or none.
     """
-    loose_label = F.regexp_replace(regex_literal(label), r" (?=[^ ]*+\z)", "\\" + _GAP)
-    bid_and_ask = f"(?<![0-9'])({_AMOUNT}){_LINE_BREAK}{_AMOUNT}"
-    quote_time = f"{QUOTE_TIME_LABEL}{_GAP}({_DATE}{_BLANK}++{_CLOCK})"
+    loose_label = F.regexp_replace(regex_literal(label), r" (?=[^ ]*+\z)", r"\\s*")
+    after_label = _selecting("(?sU)SELECTOR(.*)", loose_label)
 
     def find(text: Column) -> Column:
-        after_label = first_match(text, _around("(?s)", loose_label, "(.*)"))
-        last_time = F.try_element_at(F.regexp_extract_all(text, F.lit(quote_time)), F.lit(-1))
+        bid = first_match(first_match(text, after_label), _BID_AND_ASK)
         return let(
-            last_time,
-            lambda stamp: F.struct(
-                first_match(after_label, bid_and_ask).alias("amount"),
-                F.substring(stamp, 1, 10).alias("day"),
-                F.substring(stamp, -8, 8).alias("clock"),
-            ),
+            F.try_element_at(F.regexp_extract_all(text, F.lit(_BID_TIME)), F.lit(-1)),
+            lambda time: _page_fields(bid, F.substring(time, 1, 10), F.substring(time, -8, 8)),
         )
 
     return _if_fetched(body, let(let(html_to_text(body), find), _page_price))
@@ -152,33 +145,43 @@ def as_only_term(reading: Column) -> Column:
     return F.array(_term(F.lit(None), common))
 
 
-def _around(before: str, pattern: Column, after: str) -> Column:
-    return F.concat(F.lit(before), pattern, F.lit(after))
+def _selecting(template: str, selector: Column) -> Column:
+    """The pattern for one feed; null, which matches nothing, if it has no selector."""
+    return F.replace(F.lit(template), F.lit("SELECTOR"), selector)
 
 
-def _reading(error: Column, price: Column | None = None, time: Column | None = None) -> Column:
+def _reading(error: Column, price: Column, time: Column | None = None) -> Column:
     return let(
         error,
         lambda reason: F.struct(
-            F.when(reason.isNull(), price).cast("double").alias("price_lc"),
+            F.when(reason.isNull(), price).alias("price_lc"),
             F.when(reason.isNull(), time).cast("timestamp_ntz").alias("source_ts"),
             reason.alias("error"),
         ),
     )
 
 
+def _failure(reason: str) -> Column:
+    fields = "price_lc: DOUBLE, source_ts: TIMESTAMP_NTZ, error: STRING"
+    return F.expr(f"CAST((NULL, NULL, '{reason}') AS STRUCT<{fields}>)")
+
+
 def _if_fetched(body: Column, reading: Column) -> Column:
-    return F.when(body.isNull(), _reading(F.lit(Reason.FETCH_FAILED))).otherwise(reading)
+    return F.when(body.isNull(), _failure(Reason.FETCH_FAILED)).otherwise(reading)
 
 
 def _json_price(value: Column) -> Column:
     def read(price: Column) -> Column:
         error = first_reason(
-            (json.is_absent(value), Reason.NO_PRICE), (price.isNull(), Reason.BAD_NUMBER)
+            (is_absent(value), Reason.NO_PRICE), (price.isNull(), Reason.BAD_NUMBER)
         )
         return _reading(error, price)
 
-    return let(json.as_number(value), read)
+    return let(as_number(value), read)
+
+
+def _page_fields(amount: Column, day: Column, clock: Column) -> Column:
+    return F.struct(amount.alias("amount"), day.alias("day"), clock.alias("clock"))
 
 
 def _page_price(found: Column) -> Column:
@@ -204,11 +207,11 @@ def _term(months: Column, reading: Column) -> Column:
 
 
 def _whole_failure(reason: str) -> Column:
-    return F.array(_term(F.lit(None), _reading(F.lit(reason))))
+    return F.array(_term(F.lit(None), _failure(reason)))
 
 
 def _whole_months(duration: Column) -> Column:
-    number = F.when(~json.is_string(duration), json.as_text(duration).try_cast("double"))
+    number = F.when(~is_string(duration), as_text(duration).try_cast("double"))
     return let(number, lambda months: F.when(months.try_cast("int") == months, months))
 
 

@@ -27,7 +27,8 @@ RESPONSE_SCHEMA = (
 
 def response_archive(spark: SparkSession, path: str) -> DayTable:
     """The table of loaded response files, by the date of their run."""
-    return DayTable(spark, path, RESPONSE_SCHEMA, "run_ts", ["run_ts", "feed_id"])
+    order = ["run_ts", "feed_id"]
+    return DayTable(spark, path, RESPONSE_SCHEMA, "run_ts", order, rows_per_file=100_000)
 
 
 def load_responses(landing: str, archive: DayTable, audit: str) -> Outcomes:
@@ -69,7 +70,8 @@ def archive_bars(saved: DataFrame, archive: DayTable) -> int:
     """Merge the bars of any runs into a new or existing archive, and count the rows written."""
     entries = bars.archive_entries(saved)
     days = distinct_days(entries, "bar_ts")
-    return archive.replace_days(days, bars.merge_entries(archive.read(days).unionByName(entries)))
+    merged = bars.merge_entries(archive.read(days).unionByName(entries))
+    return sum(archive.replace_days(days, merged).values())
 
 
 def restore_prices(

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.times import on_days
 from pricelake.operators import compaction, prices
 from pricelake.operators.candidates import validate_observations
 from pricelake.operators.grouping import distinct_days
@@ -60,11 +61,9 @@ def write_prices(
     """Upsert ``writes`` and thin the days in ``thin`` in one rewrite. Return the rows removed."""
     days = {*distinct_days(writes, "value_date"), *thin}
     merged = prices.upsert_prices(store.read(days), writes, precedence)
-    if not thin:
-        store.replace_days(days, merged)
-        return 0
-    unthinned = merged.count()
-    return unthinned - store.replace_days(days, compaction.compact_prices(merged, thin))
+    unthinned = merged.where(on_days("value_date", thin)).count()
+    written = store.replace_days(days, compaction.compact_prices(merged, thin))
+    return unthinned - sum(written[day] for day in set(thin))
 
 
 def apply_observations(observations: DataFrame, store: DayTable, audit: str) -> dict[str, int]:
@@ -91,7 +90,7 @@ def compact_store(store: DayTable, days: Collection[date] | None = None) -> int:
         days = distinct_days(store.read(), "value_date")
     stored = store.read(days)
     unthinned = stored.count()
-    removed = unthinned - store.replace_days(days, compaction.compact_prices(stored))
+    removed = unthinned - sum(store.replace_days(days, compaction.compact_prices(stored)).values())
     logger.info("compaction of %d days removed %d rows", len(days), removed)
     return removed
 

@@ -26,7 +26,6 @@ from pricelake.sources.files import Location, OwnFolder, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
 DAY = "day"
-ROWS_PER_FILE = 5_000_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _READY = "_READY"
@@ -85,6 +84,7 @@ class DayTable:
         time_column: str,
         sort_by: Sequence[str],
         history: DataFrame | None = None,
+        rows_per_file: int = 5_000_000,
     ):
         self.spark = spark
         self.columns = StructType.fromDDL(schema).names
@@ -92,6 +92,7 @@ class DayTable:
         self._time = time_column
         self._sort_by = sort_by
         self._history = history
+        self._rows_per_file = rows_per_file
         self._data = DayFolders(Location(spark, path) / "data", schema)
         self._staging = Location(spark, path) / "staged"
 
@@ -119,11 +120,11 @@ class DayTable:
         self._write(rows, rows_by_day, "static")
         return sum(rows_by_day.values())
 
-    def replace_days(self, days: Collection[date], rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of ``days`` and return their number."""
+    def replace_days(self, days: Collection[date], rows: DataFrame) -> dict[date, int]:
+        """Make ``rows`` the whole content of ``days`` and return how many each day now has."""
         self._finish_stopped_write()
         if not days:
-            return 0
+            return {}
         folder = OwnFolder(self._staging, "write")
         try:
             staged = self._stage(folder, days, rows)
@@ -132,7 +133,7 @@ class DayTable:
             raise
         self._apply(staged)
         folder.remove(first=_READY)
-        return sum(staged.rows_by_day.values())
+        return staged.rows_by_day
 
     def _stage(self, folder: Location, days: Collection[date], rows: DataFrame) -> _Staged:
         rows.select(*self.columns).write.parquet(folder.path)
@@ -155,7 +156,7 @@ class DayTable:
 
     def _write(self, rows: DataFrame, rows_by_day: dict[date, int], overwrite_mode: str) -> None:
         """Write by ranges of the sort order: a heavy day is split, light days share a task."""
-        for_size = math.ceil(sum(rows_by_day.values()) / ROWS_PER_FILE)
+        for_size = math.ceil(sum(rows_by_day.values()) / self._rows_per_file)
         tasks = max(for_size, min(len(rows_by_day), task_slots(self.spark)), 1)
         order = [DAY, *self._sort_by]
         filed = rows.select(*self.columns, F.to_date(self._time).alias(DAY))

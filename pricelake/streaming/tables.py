@@ -82,9 +82,9 @@ class BatchState:
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one written by a batch earlier than ``before``."""
         newest = self._newest(before)
-        return self._initial if newest is None else scan_table(
-            self._spark, newest.path, self._schema
-        )
+        if newest is None:
+            return self._initial
+        return scan_table(self._spark, newest.path, self._schema)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the version that results from a batch."""

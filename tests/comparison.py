@@ -21,8 +21,9 @@ def data_folder(name: str) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a statement over the tables of ``folder``."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in schemas.TABLES:
+                connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 

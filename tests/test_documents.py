@@ -47,6 +47,7 @@ def test_feed_rates(spark):
         ("R10", item("R10", "1")[:-1], "no_match"),
         ("R.0", item("R10", "1") + item("R.0", "3"), (3.0,)),
         (r"a\E(b", item(r"a\E(b", "4"), (4.0,)),
+        (" R10", item("  R10", "5"), (5.0,)),
         (None, item("", "1"), "no_match"),
         ("R10", item("R10", "1,234.5"), "bad_number"),
         ("R10", item("R10", "9" * 400), "bad_number"),
