@@ -17,9 +17,11 @@ MIN_CURVE_TERMS = 3
 
 def daily_term_rates(terms: DataFrame, master: DataFrame, prices: DataFrame) -> DataFrame:
     """The last ``rate`` of each day for every configured term. Zero and negative rates count."""
-    known = resolve_security_ids(terms, master).select("security_id", "feed_id", "months").dropna()
-    ticks = lookup(prices, known.select("security_id").distinct(), "security_id", "left_semi")
-    rates = lookup(_daily_rates(ticks), known, "security_id", "inner")
+    resolved = resolve_security_ids(terms, master)
+    known = materialize(resolved.select("security_id", "feed_id", "months").dropna())
+    # Spark moves a semi-join below the aggregate whenever it can do so without a shuffle.
+    wanted = _daily_rates(prices).join(known, "security_id", "left_semi")
+    rates = lookup(wanted, known, "security_id", "inner")
     return rates.select("feed_id", "months", "value_day", "rate")
 
 

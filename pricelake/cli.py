@@ -56,6 +56,7 @@ _OPTIONS = {
     "--responses": {"help": "response archive to read in place of the payloads table"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "default: all days"},
     "--landing": {"required": True, "help": "folder in which new files arrive"},
+    "--since": {"type": _time, "help": "skip files last changed before this time"},
     "--export": {
         "required": True,
         "type": _pair,
@@ -192,7 +193,7 @@ def load_responses(run: Context) -> dict:
     """Load a landing folder of raw responses into the response archive."""
     it = run.options
     archive = archives.response_archive(run.spark, it.out)
-    return {"rejected": archives.load_responses(it.landing, archive, it.audit).report()}
+    return {"rejected": archives.load_responses(it.landing, archive, it.audit, it.since).report()}
 
 
 def archive_bars(run: Context) -> dict:
@@ -267,7 +268,7 @@ _COMMANDS = {
     "compact": (compact, *_STORE, "--day"),
     "replay": (replay, *_INPUTS, *_STORE),
     "restore": (restore, *_STORE, *_LAYOUT, "--export"),
-    "load-responses": (load_responses, "--landing", "--out", "--audit"),
+    "load-responses": (load_responses, "--landing", "--out", "--audit", "--since"),
     "archive-bars": (archive_bars, *_INPUTS, "--out"),
     "pull-database": (pull_database, "--url", "--out"),
     "push-database": (push_database, *_INPUTS, "--url"),

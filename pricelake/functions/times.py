@@ -47,6 +47,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)").cast("double")
 
 
+def period_number(moment: Column, length: timedelta) -> Column:
+    """How many whole periods of ``length`` the calendar has seen before a time."""
+    return F.call_function("div", moment - time_literal(datetime.min), F.lit(length))
+
+
 def further_apart(start: Column, end: Column, span: timedelta) -> Column:
     """Whether ``end`` is more than ``span`` after ``start``."""
     return end - start > F.lit(span)

@@ -74,10 +74,9 @@ def _leave_one_out(described: DataFrame) -> DataFrame:
     )
     # Traits overlap, so taking them as independent overstates the evidence; this tempers it.
     score = (F.col("prior") + F.col("evidence")) / F.sqrt("size")
+    best = F.max(score).over(Window.partitionBy("security_id"))
     return (
-        scores.withColumn(
-            "odds", F.exp(score - F.max(score).over(Window.partitionBy("security_id")))
-        )
+        scores.withColumn("odds", F.exp(score - best))
         .groupBy("security_id")
         .agg(
             F.max(F.struct("odds", "product"))["product"].alias("predicted_product"),

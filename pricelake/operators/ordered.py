@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.session import shuffle_width
-from pricelake.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.pricelake.minSliceRows"
 MAX_REACH = 5
@@ -72,6 +72,11 @@ def earlier_max(value: Column) -> Measure:
     return Measure(_over(F.max(value), _EARLIER), value, F.max, F.greatest)
 
 
+def previous(value: Column) -> Measure:
+    """A faster ``earlier_max`` for a value that ascends with the order: that of the row before."""
+    return Measure(F.lag(value).over, value, F.max, F.greatest)
+
+
 @dataclass(frozen=True)
 class GroupOrder:
     """Groups by ``keys``, each ascending by ``order``, with the cut points of the large ones."""
@@ -103,13 +108,12 @@ class GroupOrder:
             step = min(max(sampled // slices, step), _SAMPLES_PER_SLICE)
             # All groups together get about ``slices`` cuts at most, whatever the size of the data.
             thinned = sample.sample(fraction=min(1.0, step * slices / sampled), seed=slices)
-            cuts = _cut_points(thinned, keys, step).toArrow()
+            cuts, fetched = _fetch(_cut_points(thinned, keys, step))
         finally:
             sample.unpersist()
-        if cuts.num_rows == 0:
+        if fetched.num_rows == 0:
             return cls(keys, order)
-        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return cls(keys, order, spark.createDataFrame(cuts), most_cuts)
+        return cls(keys, order, cuts, pc.max(pc.list_value_length(fetched["_cuts"])).as_py())
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
@@ -122,8 +126,8 @@ class GroupOrder:
             name: it.merge(F.col("_carried")[name], it.within(window))
             for name, it in measures.items()
         }
-        # Stored, so that a later step which reads this result twice does not repeat the pass.
-        carried = materialize(self._carried(rows, measures))
+        # Fetched now, so that a later step which reads this result twice does not repeat the pass.
+        carried, _ = _fetch(self._carried(rows, measures))
         joined = _attach(self._with_slice(rows).drop("_cuts"), carried, [*self.keys, "_slice"])
         return joined.withColumns(merged).drop("_slice", "_carried")
 
@@ -217,6 +221,14 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     )
 
 
+def _fetch(per_slice: DataFrame) -> tuple[DataFrame, pa.Table]:
+    """Collect a table with at most one entry per slice, as a local DataFrame and in Arrow form."""
+    # The cast makes nested fields nullable, which Arrow requires of the fields of a null struct.
+    nullable = per_slice.select(*(F.col(name).cast(kind) for name, kind in per_slice.dtypes))
+    table = nullable.toArrow()
+    return per_slice.sparkSession.createDataFrame(table, nullable.schema), table
+
+
 def _attach(
     rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -5,24 +5,34 @@ is later corrected downwards, the runner-up is already gone. The outcome therefo
 order of the runs, but only within one security's day.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.control import let
 from pricelake.operators.compaction import ROLES, role_holders, role_key
 from pricelake.operators.grouping import greatest_row
+from pricelake.operators.joins import lookup
+from pricelake.operators.ordered import GroupOrder, rank
 from pricelake.operators.prices import storable, upsert_prices
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_VALUES
+from pricelake.sources.scratch import materialize
 
 _WRITE_ORDER = ["run_ts", "seq"]
 
 
-def replay_runs(observations: DataFrame) -> DataFrame:
-    """The final table after applying every run, in order, to an empty one."""
+def replay_runs(observations: DataFrame, runs_per_leg: int = 20_000) -> DataFrame:
+    """The final table after applying every run, in order, to an empty one.
+
+    A task holds three rows for each run of a security's day. A day with more than ``runs_per_leg``
+    runs is therefore replayed in several legs.
+    """
     writes = storable(observations)
-    first_runs = writes.groupBy(F.to_date("run_ts").alias("value_day")).agg(
-        F.min("run_ts").alias("first_run")
+    runs = materialize(
+        writes.select(F.to_date("run_ts"), "run_ts").toDF("value_day", "step").distinct()
     )
+    first_runs = runs.groupBy("value_day").agg(F.min("step").alias("first_run"))
     # One row per calendar date, so the broadcast cannot grow with the number of writes.
     dated = writes.withColumn("value_day", F.to_date("value_date")).join(
         F.broadcast(first_runs), "value_day", "left"
@@ -30,53 +40,81 @@ def replay_runs(observations: DataFrame) -> DataFrame:
     is_thinned = F.col("first_run").isNotNull() & (F.to_date("run_ts") <= F.col("value_day"))
     # A row written ahead of its date is first thinned by the first run of that date.
     thinned = dated.where(is_thinned).withColumn("step", F.greatest("run_ts", "first_run"))
-    return upsert_prices(_survivors(_contenders(thinned)), dated.where(~is_thinned), _WRITE_ORDER)
+    survivors = _fold_in_legs(_contenders(thinned), runs, runs_per_leg).select(
+        "security_id", F.inline(F.array_distinct(F.array(*ROLES)))
+    )
+    return upsert_prices(survivors, dated.where(~is_thinned), _WRITE_ORDER)
 
 
 def _contenders(writes: DataFrame) -> DataFrame:
-    """For each security and run, the at most three of its rows that can survive that run.
+    """For each security and run, its ``high``, ``low`` and ``last``: all that can survive the run.
 
     The run's other rows matter only because they overwrite earlier ones, which each contender
     records as ``replaced_at``.
     """
-    per_run = greatest_row(writes, [*PRICE_KEY, "step"], _WRITE_ORDER)
+    needed = writes.select(*PRICE_COLUMNS, *_WRITE_ORDER, "step")
+    per_run = greatest_row(needed, [*PRICE_KEY, "step"], _WRITE_ORDER)
     replaced_at = F.lead("step").over(Window.partitionBy(*PRICE_KEY).orderBy("step"))
     return (
         per_run.withColumn("replaced_at", replaced_at)
         .groupBy("security_id", "step")
         .agg(*role_holders(F.struct("value_date", *PRICE_VALUES, "replaced_at")))
-        .select("security_id", "step", F.array_distinct(F.array(*ROLES)).alias("rows"))
     )
 
 
-def _survivors(contenders: DataFrame) -> DataFrame:
-    """Fold each security's day over its runs.
+def _fold_in_legs(contenders: DataFrame, runs: DataFrame, runs_per_leg: int) -> DataFrame:
+    """Fold each day leg by leg. What one leg leaves standing enters the next as its first run."""
+    (most_runs,) = runs.groupBy("value_day").count().agg(F.max("count")).first()
+    legs = math.ceil((most_runs or 0) / runs_per_leg)
+    if legs <= 1:
+        return _fold(contenders)
+
+    numbered = GroupOrder.of(runs, ["value_day"], ["step"]).running(runs, number=rank())
+    schedule = numbered.select("step", F.floor((F.col("number") - 1) / runs_per_leg).alias("leg"))
+    waiting = materialize(lookup(contenders, schedule, "step"))
+    standing = waiting.drop("leg").where(F.lit(False))
+    for leg in range(legs):
+        entering = waiting.where(F.col("leg") == leg).drop("leg")
+        standing = materialize(_fold(standing.unionByName(entering)))
+    return standing
+
 
-    A group holds three rows per run of one day, so the collectors' schedule bounds its size
-    however many prices the security has.
+def _fold(contenders: DataFrame) -> DataFrame:
+    """Reduce the runs of each security's day to the rows that stand after the last of them.
+
+    If the overall high and low are never overwritten, nothing can have displaced them, and the runs
+    need not be gone through.
     """
 
-    def apply_run(stored: Column, run: Column) -> Column:
-        standing = F.filter(
-            stored, lambda row: row["replaced_at"].isNull() | (row["replaced_at"] > run["step"])
-        )
-        return let(F.concat(standing, run["rows"]), _thin)
+    def overall(role: str) -> Column:
+        key = role_key(role, F.col(f"{role}.price_lc"), F.col(f"{role}.value_date"))
+        return F.max_by(role, F.struct(key, "step")).alias(role)
 
-    runs = F.col("runs")
+    run = F.struct("step", F.array_distinct(F.array(*ROLES)).alias("rows"))
     days = contenders.groupBy("security_id", F.to_date("step")).agg(
-        F.sort_array(F.collect_list(F.struct("step", "rows"))).alias("runs")
+        F.max("step").alias("step"), F.collect_list(run).alias("runs"), *map(overall, ROLES)
+    )
+    holders = F.array(*ROLES)
+    is_settled = F.isnull("high.replaced_at") & F.isnull("low.replaced_at")
+    folded = F.aggregate(F.sort_array("runs"), F.slice(holders, 1, 0), _apply_run)
+    return days.withColumn("final", F.when(is_settled, holders).otherwise(folded)).select(
+        "security_id", "step", *(F.col("final")[n].alias(role) for n, role in enumerate(ROLES))
     )
-    nothing = F.array().cast(contenders.schema["rows"].dataType.simpleString())
-    final = days.select("security_id", F.inline(F.aggregate(runs, nothing, apply_run)))
-    return final.select(*PRICE_COLUMNS)
 
 
-def _thin(rows: Column) -> Column:
-    def holder(role: str) -> Column:
+def _apply_run(stored: Column, run: Column) -> Column:
+    """The holders of the three roles after a run has overwritten, added and thinned rows."""
+
+    def holder(rows: Column, role: str) -> Column:
         def keyed(row: Column) -> Column:
             key = role_key(role, row["price_lc"], row["value_date"])
             return F.struct(key.alias("key"), row.alias("row"))
 
         return F.array_max(F.transform(rows, keyed))["row"]
 
-    return F.array_distinct(F.array(*map(holder, ROLES)))
+    standing = F.filter(
+        stored, lambda row: row["replaced_at"].isNull() | (row["replaced_at"] > run["step"])
+    )
+    return let(
+        F.concat(standing, run["rows"]), lambda rows: F.array(*(holder(rows, it) for it in ROLES))
+    )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import is_finite
-from pricelake.operators.ordered import GroupOrder, earlier_max, running_sum
+from pricelake.functions.times import on_days
+from pricelake.operators.grouping import distinct_days
+from pricelake.operators.ordered import GroupOrder, previous, running_sum
 from pricelake.operators.prices import price_values, storable
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 
@@ -15,11 +17,12 @@ def price_change_log(prices: DataFrame, observations: DataFrame) -> DataFrame:
     The stored row enters its key's history with a null ``seq``, which sorts before every write.
     """
     writes = storable(observations).select("seq", *PRICE_COLUMNS)
+    stored = prices.where(on_days("value_date", distinct_days(writes, "value_date")))
     order = GroupOrder.of(writes, PRICE_KEY, ["seq"])
     is_write, old = F.col("seq").isNotNull(), F.col("previous.values")
     history = order.running(
-        writes.distinct().unionByName(prices, allowMissingColumns=True),
-        previous=earlier_max(F.struct("seq", price_values().alias("values"))),
+        writes.distinct().unionByName(stored, allowMissingColumns=True),
+        previous=previous(F.struct("seq", price_values().alias("values"))),
         write_number=running_sum(is_write.cast("int")),
     )
     kind = F.when(old.isNull(), "insert").when(old == price_values(), "unchanged")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,16 @@ def response_archive(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, RESPONSE_SCHEMA, "run_ts", order, rows_per_file=100_000)
 
 
-def load_responses(landing: str, archive: DayTable, audit: str) -> Outcomes:
+def load_responses(
+    landing: str, archive: DayTable, audit: str, since: datetime | None = None
+) -> Outcomes:
     """Load a landing folder into the response archive, and quarantine files with a bad path.
 
     A file replaces the row with its path, so loading a folder again adds nothing. The many small
     files are opened only once; all later steps read the Parquet record of this run.
     """
     record = Outcomes(archive.spark, audit, "landing")
-    record.write(scan_payloads(archive.spark, landing).hint("rebalance"))
+    record.write(scan_payloads(archive.spark, landing, since).hint("rebalance"))
     arrived = record.accepted().select(*archive.columns)
     days = distinct_days(arrived, "run_ts")
     kept = archive.read(days).join(arrived, "file_path", "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import differs_by, is_finite
 from pricelake.functions.text import tag_names
-from pricelake.functions.times import further_apart
+from pricelake.functions.times import further_apart, period_number
 from pricelake.operators.documents import fetched_body, responses
 from pricelake.operators.joins import as_of_join, lookup
 from pricelake.operators.ordered import GroupOrder, earlier_max
@@ -73,24 +73,21 @@ def source_disagreements(
     Each source's last write to a time counts, and the other price may be ``max_age`` older.
     """
     writes = observations.where(is_finite("price_lc"))
-    contested = writes.groupBy("security_id").agg(
-        (F.min("source") != F.max("source")).alias("many")
-    )
+    sources = writes.select("security_id", "source").distinct().groupBy("security_id").count()
     quotes = materialize(
-        lookup(writes, contested.where("many"), "security_id", "left_semi")
+        lookup(writes, sources.where(F.col("count") > 1), "security_id", "left_semi")
         .groupBy(*PRICE_KEY, "source")
         .agg(F.max_by("price_lc", "seq").alias("price_lc"))
     )
     offers = quotes.withColumnsRenamed({"source": "other_source", "price_lc": "other_price"})
 
-    # A price is compared only with the sources that have a usable price on its date.
+    # A price is compared only with the sources heard in its period of time or the one before.
     time = F.col("value_date")
-    usable_on = F.sequence(F.to_date(time), F.to_date(time + F.lit(max_age)))
-    present = offers.select("security_id", F.explode(usable_on).alias("day"), "other_source")
-    dated = quotes.withColumn("day", F.to_date(time))
-    asks = lookup(dated, present.distinct(), ["security_id", "day"], "inner").where(
-        F.col("source") != F.col("other_source")
-    )
+    period = period_number(time, max_age)
+    usable_in = F.explode(F.array(period, period + 1)).alias("period")
+    heard = offers.select("security_id", usable_in, "other_source").distinct()
+    nearby = lookup(quotes.withColumn("period", period), heard, ["security_id", "period"], "inner")
+    asks = materialize(nearby.where(F.col("source") != F.col("other_source")).drop("period"))
 
     matched = as_of_join(asks, offers, ["security_id", "other_source"], "value_date", "other")
     other_time, other_price = F.col("other.value_date"), F.col("other.other_price")

@@ -1,9 +1,11 @@
 """Each streaming job, fed with a stored table in several batches and resumed between them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import EPOCH, seconds_between, time_literal
+from pricelake.functions.times import period_number
 from pricelake.queries.workspace import Workspace
 from pricelake.streaming.alerts import JumpAlerts, SilenceAlerts, SourceHealth
 from pricelake.streaming.collectors import DocumentPrices, TickerPrices
@@ -54,7 +56,7 @@ def stream_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The periods of more than three hours in which a security delivered no price."""
     work = Workspace(spark, folder)
-    run_time = seconds_between(time_literal(EPOCH), F.col("run_ts"))
+    run_time = period_number(F.col("run_ts"), timedelta(seconds=1))
     return replay(SilenceAlerts(spark, work.path("stream")), work.tables.observations, run_time)
 
 

@@ -1,7 +1,7 @@
 """The Spark settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +70,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers opened in a ``with`` block list folders by one task per slot, not per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: str(task_slots(spark))})

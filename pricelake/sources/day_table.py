@@ -21,13 +21,12 @@ from pyspark.sql.types import StructType
 
 from pricelake import schemas
 from pricelake.functions.times import on_days
-from pricelake.session import session_settings, task_slots
+from pricelake.session import few_listing_tasks, task_slots
 from pricelake.sources.files import Location, OwnFolder, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
 DAY = "day"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
@@ -64,8 +63,7 @@ class DayFolders:
         if not days:
             return empty_table(spark, self._schema)
         any_of_them = "{" + ",".join(map(str, sorted(days))) + "}"
-        # Left alone, Spark starts one listing task for every day.
-        with session_settings(spark, {_LISTING_TASKS: str(task_slots(spark))}):
+        with few_listing_tasks(spark):
             return scan_table(spark, self.path_of(any_of_them), self._schema)
 
 

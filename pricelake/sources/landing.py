@@ -1,11 +1,14 @@
 """Reading the landing folder into which the fetchers drop raw responses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import decode_utf8
-from pricelake.functions.times import parse_time
+from pricelake.functions.times import naive_utc, parse_time
 from pricelake.schemas import Reason
+from pricelake.session import few_listing_tasks
 from pricelake.sources.files import Location
 
 _GOOD_PATH = (
@@ -15,21 +18,21 @@ _GOOD_PATH = (
 )
 
 
-def scan_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def scan_payloads(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """One row for each non-empty file below ``folder``, decoded leniently as UTF-8.
 
     The feed and run come from a path like ``feed_id=7/run_ts=20250314T154000/response.html``. Any
     other path, such as that of an unfinished download, gives an ``error`` and no body. As in every
-    Spark source, names that start with ``_`` or ``.`` are hidden.
+    Spark source, names that start with ``_`` or ``.`` are hidden. With ``since``, files last
+    changed before then are not opened.
     """
     prefix = Location(spark, folder).qualified() + "/"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(folder)
-        .where(F.col("length") > 0)
-        .withColumn("file_path", F.substr("path", F.lit(len(prefix) + 1)))
-    )
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if since:
+        reader = reader.options(modifiedAfter=f"{naive_utc(since):%FT%T}", timeZone="UTC")
+    with few_listing_tasks(spark):
+        files = reader.load(folder).where(F.col("length") > 0)
+    files = files.withColumn("file_path", F.substr("path", F.lit(len(prefix) + 1)))
     path = F.col("file_path")
     stamp = F.regexp_replace(path, _GOOD_PATH, "$2-$3-$4 $5:$6:$7")
     timed = files.withColumn("run_ts", F.when(path.rlike(_GOOD_PATH), parse_time(stamp)))

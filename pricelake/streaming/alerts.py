@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions.numbers import is_finite
-from pricelake.functions.times import EPOCH, further_apart, seconds_between, time_literal
+from pricelake.functions.times import further_apart, period_number, time_literal
 from pricelake.operators.documents import fetched_body
 from pricelake.operators.grouping import greatest_row
 from pricelake.operators.ordered import GroupOrder, earlier_max
@@ -115,10 +115,9 @@ class SilenceAlerts(StreamJob):
 
     def _spells(self, batch: DataFrame) -> DataFrame:
         """First and last delivery per security and period too short to hide a silence."""
-        elapsed = seconds_between(time_literal(EPOCH), F.col("run_ts"))
         return (
             batch.where(is_finite("price_lc"))
-            .groupBy("security_id", F.floor(elapsed / self._max_silence.total_seconds()))
+            .groupBy("security_id", period_number(F.col("run_ts"), self._max_silence))
             .agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
             .select("security_id", "first", "last")
         )

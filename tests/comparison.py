@@ -37,8 +37,8 @@ def plan_of(result: DataFrame) -> str:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require equal names, types and rows in any order; doubles may differ in the last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.schema.types == expected.schema.types, actual.schema
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     by_exactness = sorted(expected.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in by_exactness]

@@ -41,6 +41,9 @@ def test_a_landing_folder_is_loaded_once(spark, tmp_path):
         for (name, content), feed in zip(good.items(), [7, 8])
     }
     assert set(rows_of(record.rejected())) == {(it, None, None, 1, None, "bad_path") for it in bad}
+    archives.load_responses(str(landing), archive, str(tmp_path / "audit"), datetime(2999, 1, 1))
+    assert record.all().isEmpty()
+
     payloads = archives.as_payloads(archive.read())
     assert payloads.select("payload_id").distinct().count() == 2
     assert [body[0] for (body,) in rows_of(payloads, "body")] == ["B", "{"]

@@ -2,10 +2,13 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from pricelake import cli
+from pricelake import cli, schemas
 from pricelake.queries.sql import statement
+from pricelake.sources.day_table import price_store
+from tests.builders import TODAY, arrow_table, at, rows_of, write
 from tests.comparison import assert_same_rows, data_folder, run_sql
 
 
@@ -42,3 +45,31 @@ def test_any_query_can_be_written_out(spark, run, tmp_path):
     report = run("query", "price_gaps", "--tables", folder, "--out", tmp_path)
     assert report == {"rows": len(expected)}
     assert_same_rows(spark.read.parquet(str(tmp_path / "price_gaps")), expected)
+
+
+def test_a_dropped_response_file_becomes_a_price_and_survives_a_restore(spark, run, tmp_path):
+    dropped = tmp_path / "landing" / "feed_id=7" / "run_ts=20250314T100030" / "response.json"
+    dropped.parent.mkdir(parents=True)
+    dropped.write_text('{"last": 8.5}', encoding="utf-8-sig")
+    feed = (7, "quote", None, "Index", "EUR", "a")
+    rows = {"security_master": [(1, None, "Index")], "feeds": [feed]}
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, ())), tmp_path / f"{name}.parquet")
+    audit, archive = ["--audit", tmp_path / "audit"], tmp_path / "responses"
+    this_run = ["--tables", tmp_path, "--store", tmp_path / "store", "--as-of", at(0.5).isoformat()]
+
+    run("load-responses", "--landing", tmp_path / "landing", "--out", archive, *audit)
+    run("collect-documents", *this_run, *audit, "--responses", archive)
+    run("export", *this_run, "--out", tmp_path / "out")
+    exported = f"{TODAY}={tmp_path / 'out' / 'prices'}"
+    assert run("restore", "--store", tmp_path / "restored", "--export", exported) == {"rows": 1}
+    restored = price_store(spark, str(tmp_path / "restored"))
+    assert rows_of(restored.read()) == [(1, at(0), 8.5, "EUR", "a")]
+
+
+def test_a_stream_catches_up_and_then_has_nothing_to_do(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    writes = arrow_table(schemas.OBSERVATIONS, [write(1, at(), 1.0)])
+    pq.write_table(writes, tmp_path / "in" / "1.parquet")
+    command = ["stream", "jumps", "--landing", tmp_path / "in", "--out", tmp_path / "job"]
+    assert [run(*command), run(*command)] == [{"batches": 1}, {"batches": 0}]

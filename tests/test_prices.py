@@ -125,8 +125,8 @@ def test_a_corrected_high_does_not_bring_back_the_runner_up(spark):
     assert rows_of(final, "value_date", "price_lc") == [(at(2), 1.0), (at(3), 4.0)]
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_replay_matches_running_one_by_one(spark, seed):
+@pytest.mark.parametrize(("seed", "runs_per_leg"), [(0, 99), (1, 99), (2, 99), (0, 5), (3, 2)])
+def test_replay_matches_running_one_by_one(spark, seed, runs_per_leg):
     chance = random.Random(seed)
     writes = [
         write(
@@ -138,7 +138,8 @@ def test_replay_matches_running_one_by_one(spark, seed):
         )
         for seq in range(4000)
     ]
-    final = rows_of(replay_runs(frame(spark, schemas.OBSERVATIONS, writes + writes[::7])))
+    observations = frame(spark, schemas.OBSERVATIONS, writes + writes[::7])
+    final = rows_of(replay_runs(observations, runs_per_leg))
     assert len(final) == len(set(final))
     assert set(final) == run_one_by_one(writes)
 

@@ -1,6 +1,7 @@
 """Operators give exact results, and stay balanced, when one key holds most of the rows."""
 
 import random
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -65,6 +66,15 @@ def test_neighbours_are_exact_across_cuts_and_no_window_is_large(spark, tiny_sli
     assert sliced.agg(F.max("load")).first()[0] < 30_000 / 16
 
 
+def test_cuts_hold_within_a_daylight_saving_gap(spark, tiny_slices):
+    night = [datetime(2025, 3, 9, 1) + timedelta(minutes=n) for n in range(200)]
+    rows = frame(spark, "key INT, time TIMESTAMP_NTZ", [(1, time) for time in night])
+    order = GroupOrder.of(rows, ["key"], ["time"])
+    found = order.running(rows, rank=ordered.rank(), before=ordered.previous(F.col("time")))
+    expected = zip(night, range(1, 201), [None, *night])
+    assert rows_of(found, "time", "rank", "before") == list(expected)
+
+
 def test_small_groups_are_not_cut(spark):
     assert GroupOrder.of(skewed(spark, 1000), ["key"], ["id"]).cuts is None
 
