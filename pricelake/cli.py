@@ -66,6 +66,7 @@ _OPTIONS = {
     },
     "--arrays": {"action": "store_true", "help": "JSON files hold one array each, not lines"},
     "--database-names": {"action": "store_true", "help": "JSON fields are spelt like SecurityID"},
+    "--collector": {"required": True, "choices": collect.PRECEDENCE},
     "--url": {"required": True, "help": "JDBC URL; PRICELAKE_USER and PRICELAKE_PASSWORD log in"},
     "--lateness": {"help": "close windows older than this, such as '7 days'; default: never"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
@@ -207,7 +208,13 @@ def pull_database(run: Context) -> dict:
     return {"prices": database_sync.pull_tables(run.database, run.options.out).prices.count()}
 
 
-def push_database(run: Context) -> dict:
+def push_run(run: Context) -> dict:
+    """Merge what one finished collector run accepted, and its cleanup, into the SQL database."""
+    it = run.options
+    return database_sync.push_run(it.audit, it.collector, it.as_of, run.database)
+
+
+def push_backlog(run: Context) -> dict:
     """Merge price writes and their cleanup into the SQL database."""
     stored = run.database.read("security_prices")
     return database_sync.push_observations(run.tables.observations, stored, run.database)
@@ -271,7 +278,8 @@ _COMMANDS = {
     "load-responses": (load_responses, "--landing", "--out", "--audit", "--since"),
     "archive-bars": (archive_bars, *_INPUTS, "--out"),
     "pull-database": (pull_database, "--url", "--out"),
-    "push-database": (push_database, *_INPUTS, "--url"),
+    "push-run": (push_run, "--url", "--audit", "--collector", "--as-of"),
+    "push-backlog": (push_backlog, *_INPUTS, "--url"),
     "stream": (stream, *_INPUTS, "--history", "--landing", "--out", "--every", "--lateness"),
     "query": (query, "--out"),
 }

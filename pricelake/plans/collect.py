@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.functions.times import naive_utc, time_literal
 from pricelake.operators import candidates, documents, tickers
@@ -20,6 +20,9 @@ from pricelake.sources.day_table import DayTable
 from pricelake.sources.outcomes import Outcomes
 from pricelake.sources.tables import Tables
 
+# Which of a collector's prices for one security and time is written last.
+PRECEDENCE = {candidates.TICKERS: ["run_ts"], candidates.DOCUMENTS: documents.DOCUMENT_PRECEDENCE}
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -31,10 +34,10 @@ class RunReport:
     rows_removed: int
 
 
-def run_record(tables: Tables, audit: str, collector: str, as_of: datetime | None) -> Outcomes:
+def run_record(spark: SparkSession, audit: str, collector: str, as_of: datetime | None) -> Outcomes:
     """Where a run, or a backfill if ``as_of`` is None, keeps its rejects and counts."""
     run = "backfill" if as_of is None else f"{naive_utc(as_of):%Y%m%dT%H%M%S}"
-    return Outcomes(tables.spark, audit, collector, run)
+    return Outcomes(spark, audit, collector, run)
 
 
 def collect_tickers(
@@ -42,7 +45,7 @@ def collect_tickers(
 ) -> RunReport:
     """Price every configured security from the bars of the run ``as_of``, and thin that date."""
     runs = tables.spark.range(1).select(time_literal(as_of).alias("run_ts"))
-    record = run_record(tables, audit, candidates.TICKERS, as_of)
+    record = run_record(tables.spark, audit, candidates.TICKERS, as_of)
     days = [naive_utc(as_of).date()]
     return _price_tickers(tables, runs, of_run(tables.bars, as_of), source, store, record, days)
 
@@ -52,7 +55,7 @@ def backfill_tickers(
 ) -> RunReport:
     """Apply every saved ticker run at once, and thin each date that has a run."""
     bars = tables.bars
-    record = run_record(tables, audit, candidates.TICKERS, None)
+    record = run_record(tables.spark, audit, candidates.TICKERS, None)
     days = distinct_days(bars, "run_ts")
     return _price_tickers(tables, tickers.saved_runs(bars), bars, source, store, record, days)
 
@@ -62,14 +65,14 @@ def collect_documents(tables: Tables, store: DayTable, audit: str, as_of: dateti
 
     A page may date its price days earlier. Such a row is stored under its own date, unthinned.
     """
-    record = run_record(tables, audit, candidates.DOCUMENTS, as_of)
+    record = run_record(tables.spark, audit, candidates.DOCUMENTS, as_of)
     days = [naive_utc(as_of).date()]
     return _price_documents(tables, of_run(tables.payloads, as_of), store, record, days)
 
 
 def backfill_documents(tables: Tables, store: DayTable, audit: str) -> RunReport:
     """Reprocess the whole response archive, and thin each date that has a run."""
-    record = run_record(tables, audit, candidates.DOCUMENTS, None)
+    record = run_record(tables.spark, audit, candidates.DOCUMENTS, None)
     days = distinct_days(tables.read("payloads"), "run_ts")
     return _price_documents(tables, tables.payloads, store, record, days)
 
@@ -86,7 +89,8 @@ def _price_tickers(
     record.write(
         tickers.ticker_candidates(runs, tables.log, tables.master, bars, tables.symbols, source)
     )
-    return _store(record, candidates.ticker_units(record.all()), ["run_ts"], store, run_days)
+    units = candidates.ticker_units(record.all())
+    return _store(record, units, PRECEDENCE[candidates.TICKERS], store, run_days)
 
 
 def _price_documents(
@@ -99,7 +103,7 @@ def _price_documents(
     record.write(documents.document_candidates(payloads, tables.feeds, tables.terms, tables.master))
     tried = documents.responses(payloads, tables.feeds, *FeedKind.ALL)
     units = candidates.document_units(tried, record.all())
-    return _store(record, units, documents.DOCUMENT_PRECEDENCE, store, run_days)
+    return _store(record, units, PRECEDENCE[candidates.DOCUMENTS], store, run_days)
 
 
 def _store(

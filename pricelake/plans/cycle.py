@@ -38,7 +38,7 @@ def run_collectors(
     }
     reports = {}
     for name, collector in collectors.items():
-        finished = collect.run_record(tables, audit, name, as_of).report()
+        finished = collect.run_record(tables.spark, audit, name, as_of).report()
         if finished is None:
             reports[name] = collector(tables, store, audit, as_of)
         else:

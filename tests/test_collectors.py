@@ -49,7 +49,7 @@ def test_a_ticker_run_stores_thins_and_reports(inputs, store, tmp_path):
     assert collect.collect_tickers(inputs, store, audit, RUN) == RunReport(3, 1, 2, 0)
     assert prices_of(store, 1) == [9.0, 1.0, 6.0]
     assert (1, at(30), 6.0, "USD", "bar_feed") in rows_of(store.read())
-    rejected = collect.run_record(inputs, audit, "tickers", RUN).rejected()
+    rejected = collect.run_record(inputs.spark, audit, "tickers", RUN).rejected()
     assert rows_of(rejected, "run_ts", "symbol", "error") == [(RUN, "DEAD", "no_data")]
 
 

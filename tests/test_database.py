@@ -6,9 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from pricelake import schemas
-from pricelake.plans.database_sync import push_observations
+from pricelake.plans.collect import collect_documents
+from pricelake.plans.database_sync import push_observations, push_run
 from pricelake.sources.database import Database
-from tests.builders import NAN, at, frame, price_frame, rows_of, series, write
+from pricelake.sources.day_table import price_store
+from tests.builders import NAN, at, frame, price_frame, rows_of, series, tables, write
 
 STORED = series([3.0, 4.0, 5.0, 6.0], days=-30) + series([5.0, 9.0, 1.0, 4.0])
 
@@ -50,6 +52,23 @@ def test_only_the_net_effect_of_writes_and_cleanup_is_sent(spark, database):
     assert push_observations(observations, database.read("security_prices"), database) == {}
 
 
+def test_a_collector_run_leaves_the_database_like_the_store(spark, database, tmp_path):
+    inputs = tables(
+        spark,
+        security_master=[(1, None, "Index")],
+        feeds=[(1, "quote", None, "Index", "EUR", "a")],
+        payloads=[(1, 1, at(30), '{"last": 7}'), (2, 1, at(30), '{"last": 8}')],
+    )
+    audit = str(tmp_path / "audit")
+    with pytest.raises(ValueError, match="no finished documents run"):
+        push_run(audit, "documents", at(30), database)
+
+    store = price_store(spark, str(tmp_path / "store"), history=price_frame(spark, STORED))
+    collect_documents(inputs, store, audit, at(30))
+    assert push_run(audit, "documents", at(30), database) == {"added": 1, "removed": 2}
+    assert rows_of(database.read("security_prices")) == rows_of(store.read())
+
+
 def test_rows_staged_twice_are_merged_once(spark, database):
     added = (2, at(), 1.0, None, "desk")
     database.merge_prices(price_frame(spark, [added] * 2), price_frame(spark, STORED[:1] * 2))

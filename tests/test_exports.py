@@ -105,7 +105,7 @@ def test_array_files_with_database_names_can_be_restored(spark, tmp_path):
     layout = JsonFormat(arrays=True, database_names=True)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         counts = export.export_snapshot(
-            tables(spark, security_prices=stored), str(tmp_path), at(), layout
+            tables(spark, security_prices=stored[::-1]), str(tmp_path), at(), layout
         )
     assert (counts["prices"], counts["values"]) == (7, 0)
     assert json.loads(text_of(tmp_path / "values")) == []
