@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.daily import closes
 from pricelake.functions.times import further_apart
-from pricelake.operators.joins import as_of_join, short_lookup
+from pricelake.operators.joins import as_of_join, sized_lookup
 from pricelake.schemas import PRICE_KEY, Parameter
 from pricelake.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def convert_prices(
         .agg(F.max("security_id").alias("security_id"))
     )
     ticks = prices.where(F.col("price_lc") > 0).select(*PRICE_KEY, F.col("price_lc").alias("rate"))
-    rates = materialize(short_lookup(ticks, pairs, "security_id", "inner").drop("security_id"))
+    quoted = sized_lookup(ticks, pairs, "security_id", "inner", salt_by="value_date")
+    rates = materialize(quoted.drop("security_id"))
 
     priced = prices.select(*PRICE_KEY, "currency", "price_lc")
     is_home = F.col("currency") == currency

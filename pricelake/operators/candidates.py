@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.control import first_reason
 from pricelake.functions.numbers import is_finite
 from pricelake.functions.times import floor_minutes
-from pricelake.operators.joins import lookup, short_lookup
+from pricelake.operators.joins import sized_lookup
 from pricelake.schemas import FeedKind, Reason
 
 TICKERS = "tickers"
@@ -102,5 +102,6 @@ def validate_observations(
         (F.col("scraped") & (F.col("price_lc") <= 0), Reason.NON_POSITIVE),
         (F.isnull("known"), Reason.UNKNOWN_SECURITY),
     )
-    checked = short_lookup(lookup(observations.distinct(), known, "security_id"), scraped, "source")
+    checked = sized_lookup(observations.distinct(), known, "security_id", salt_by="seq")
+    checked = sized_lookup(checked, scraped, "source", salt_by="seq")
     return checked.select(*observations.columns, error.alias("error"))

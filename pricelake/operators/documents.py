@@ -1,7 +1,7 @@
 """Extracting prices from the archive of saved RSS, JSON and HTML responses.
 
-Bodies are parsed where they are read. Responses delivered twice are dropped afterwards, so only the
-few extracted values are shuffled.
+As long as the feeds fit a broadcast, bodies are parsed where they are read. Responses delivered
+twice are dropped afterwards, when only the few extracted values have to be shuffled.
 """
 
 from functools import cache
@@ -13,7 +13,7 @@ from pricelake.functions import readings
 from pricelake.functions.text import html_to_text
 from pricelake.operators.candidates import stamp_observations
 from pricelake.operators.grouping import greatest_row
-from pricelake.operators.joins import lookup
+from pricelake.operators.joins import sized_lookup
 from pricelake.operators.securities import resolve_security_names
 from pricelake.schemas import FeedKind
 
@@ -34,7 +34,8 @@ def fetched_body() -> Column:
 
 def responses(payloads: DataFrame, feeds: DataFrame, *kinds: str) -> DataFrame:
     """The payloads of feeds of the given kinds, with their feed's configuration."""
-    return lookup(payloads, feeds.where(F.col("kind").isin(*kinds)), "feed_id", "inner")
+    wanted = feeds.where(F.col("kind").isin(*kinds)).drop("name")
+    return sized_lookup(payloads, wanted, "feed_id", "inner", salt_by="payload_id")
 
 
 def page_texts(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def label_terms(rates: DataFrame, labels: DataFrame) -> DataFrame:
     """
     term = F.struct("feed_id", "months")
     keyed = labels.withColumns({"term": term, "wanted": F.lit(True)}).drop("feed_id", "months")
-    labelled = lookup(rates.withColumn("term", term), keyed, "term")
+    labelled = sized_lookup(rates.withColumn("term", term), keyed, "term", salt_by="payload_id")
     return labelled.where(F.isnull("months") | F.col("wanted")).drop("term", "wanted")
 
 

@@ -10,7 +10,7 @@ instead: two edits leave one of three parts intact and move it by at most two pl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.joins import short_lookup
+from pricelake.operators.joins import sized_lookup
 from pricelake.session import shuffle_width
 
 MAX_EDITS = 2
@@ -29,7 +29,7 @@ def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
     known_keys = _deletion_keys(known.where(length < _LONG_TEXT + MAX_EDITS)).unionByName(
         _part_keys(known.where(length >= _LONG_TEXT - MAX_EDITS), slack=MAX_EDITS)
     )
-    sharing_a_key = short_lookup(
+    sharing_a_key = sized_lookup(
         known_keys.toDF("known", "key"), wanted_keys.toDF("wanted", "key"), "key", "inner"
     )
     candidates = sharing_a_key.select("wanted", "known").distinct()

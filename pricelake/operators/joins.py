@@ -9,6 +9,7 @@ from pricelake.operators.ordered import GroupOrder, running_max
 
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_BYTES = 8 * 2**20
+_JOIN_SALTS = 32
 _TIE_SALTS = 4096
 
 
@@ -28,19 +29,29 @@ def lookup(
     return facts.join(dimension.select(F.inline(F.array(F.struct(*keys))), *others), on, how)
 
 
-def short_lookup(
-    facts: DataFrame, short_list: DataFrame, on: str | list[str], how: str = "left"
+def sized_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    salt_by: str | None = None,
 ) -> DataFrame:
-    """Like ``lookup``, for a usually short list whose size Spark cannot tell from its source.
+    """Like ``lookup``, but measure ``dimension`` first instead of trusting Spark's estimate.
 
-    Spark would go by the size of that source, and might shuffle all of ``facts`` before it knew
-    better. So the list is measured first: it is broadcast if it is small, and shuffled if not.
+    If it is small it is broadcast, and ``facts`` stay where they are. Otherwise both are shuffled,
+    and the rows of each key are spread by the column ``salt_by``, if one is given. That copies the
+    dimension for every salt, so it suits facts that far outweigh it.
     """
-    fetched = short_list.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > _MAX_BROADCAST_ROWS or fetched.nbytes > _MAX_BROADCAST_BYTES:
-        return lookup(facts, short_list.hint("shuffle_merge"), on, how)
-    whole = facts.sparkSession.createDataFrame(fetched, short_list.schema)
-    return facts.join(F.broadcast(whole), on, how)
+    fetched = dimension.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows <= _MAX_BROADCAST_ROWS and fetched.nbytes <= _MAX_BROADCAST_BYTES:
+        whole = facts.sparkSession.createDataFrame(fetched, dimension.schema)
+        return facts.join(F.broadcast(whole), on, how)
+    keys = [on] if isinstance(on, str) else on
+    if salt_by:
+        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_JOIN_SALTS)))
+        dimension = dimension.withColumn("_salt", F.explode(F.lit(list(range(_JOIN_SALTS)))))
+        keys = [*keys, "_salt"]
+    return lookup(facts, dimension.hint("shuffle_merge"), keys, how).drop("_salt")
 
 
 def as_of_join(

@@ -10,7 +10,7 @@ from pricelake.functions.numbers import is_finite
 from pricelake.functions.text import currency_code, percent_decode
 from pricelake.operators.bars import pricing_bars
 from pricelake.operators.candidates import stamp_observations
-from pricelake.operators.joins import lookup, short_lookup
+from pricelake.operators.joins import lookup, sized_lookup
 from pricelake.operators.parameters import current_values, is_live, live_parameters, winning_entry
 from pricelake.schemas import Parameter, Reason
 
@@ -51,7 +51,7 @@ def ticker_candidates(
     """
     scheduled = runs.select("run_ts", F.to_date("run_ts").alias("run_day"))
     configured = _symbols_by_day(scheduled, log, master, source)
-    wanted = short_lookup(configured, scheduled, "run_day", "inner")
+    wanted = sized_lookup(configured, scheduled, "run_day", "inner", salt_by="security_id")
     closes = pricing_bars(bars).select("run_ts", "symbol", "bar_id", "close")
     currencies = symbols.groupBy("symbol").agg(F.max("currency").alias("currency"))
     quoted = lookup(wanted, lookup(closes, currencies, "symbol"), ["run_ts", "symbol"])

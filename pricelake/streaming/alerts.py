@@ -10,12 +10,12 @@ from pricelake.functions.numbers import is_finite
 from pricelake.functions.times import further_apart, period_number, time_literal
 from pricelake.operators.documents import fetched_body
 from pricelake.operators.grouping import greatest_row
+from pricelake.operators.joins import sized_lookup
 from pricelake.operators.ordered import GroupOrder, earlier_max
 from pricelake.streaming.job import StreamJob
 from pricelake.streaming.tables import BatchLog, BatchState
 
 _TICK_SCHEMA = "seq BIGINT, security_id BIGINT, value_date TIMESTAMP_NTZ, price_lc DOUBLE"
-_FEED_SALTS = 32
 
 
 class JumpAlerts(StreamJob):
@@ -130,7 +130,8 @@ class SourceHealth(StreamJob):
     """Count each source's fetches and failures over an hour that slides by a quarter of an hour.
 
     By default no response is too late, and the ids seen are remembered for good. With a
-    ``lateness`` such as ``"2 days"``, older ids and windows are dropped from the state.
+    ``lateness`` such as ``"2 days"``, older ids and windows are dropped from the state. The feeds
+    are read when the job starts.
     """
 
     input_schema = schemas.PAYLOADS
@@ -156,14 +157,10 @@ class SourceHealth(StreamJob):
         )
         if self._lateness:
             fetches = fetches.withWatermark("run_ts", self._lateness)
-        # A stateful stream runs without adaptive execution, so a busy feed is salted by hand.
-        salts = F.explode(F.sequence(F.lit(0), F.lit(_FEED_SALTS - 1))).alias("salt")
-        sourced = (
-            fetches.dropDuplicates(["payload_id", "run_ts"])
-            .withColumn("salt", F.pmod(F.hash("payload_id"), F.lit(_FEED_SALTS)))
-            .join(self._feeds.select("feed_id", "source", salts), ["feed_id", "salt"], "left")
-            .fillna({"source": "unknown"})
-        )
+        distinct = fetches.dropDuplicates(["payload_id", "run_ts"])
+        sourced = sized_lookup(
+            distinct, self._feeds.select("feed_id", "source"), "feed_id", salt_by="payload_id"
+        ).fillna({"source": "unknown"})
         counts = sourced.groupBy("source", F.window("run_ts", "1 hour", "15 minutes")).agg(
             F.count("*").alias("fetches"), F.count_if("failed").alias("failures")
         )

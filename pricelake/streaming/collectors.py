@@ -10,7 +10,7 @@ from pricelake.operators.bars import pricing_bars
 from pricelake.operators.candidates import split_rejects
 from pricelake.operators.documents import DOCUMENT_PRECEDENCE, document_candidates
 from pricelake.operators.grouping import distinct_days, greatest_row
-from pricelake.operators.joins import short_lookup
+from pricelake.operators.joins import sized_lookup
 from pricelake.operators.prices import upsert_prices
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
@@ -78,14 +78,14 @@ class TickerPrices(StreamJob):
 
         minute = floor_minutes("run_ts").alias("value_date")
         touched = batch.select(minute, F.lit(self._source).alias("source")).distinct()
-        bars = short_lookup(
+        bars = sized_lookup(
             self._bars.read(days).select("*", minute), touched, "value_date", "left_semi"
         )
         candidates = tickers.ticker_candidates(
             tickers.saved_runs(bars), tables.log, tables.master, bars, tables.symbols, self._source
         )
         accepted, _ = split_rejects(candidates)
-        untouched = short_lookup(
+        untouched = sized_lookup(
             self.store.read(days), touched, ["value_date", "source"], "left_anti"
         )
         self.store.replace_days(days, upsert_prices(untouched, accepted, ["run_ts"]))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pricelake.operators import joins
 from pricelake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from pricelake.session import local_session, session_settings
 from pricelake.sources.scratch import CHECKPOINT_SETTING
@@ -26,3 +27,11 @@ def tiny_slices(spark):
     """Treat groups of a few rows as too large for one task."""
     with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Treat every dimension as too large to broadcast."""
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -114,8 +114,17 @@ def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])
-def test_a_short_list_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, join):
+def test_a_dimension_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, join):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)
-    joined = joins.short_lookup(spark.range(1000), spark.range(50), "id", "inner")
+    joined = joins.sized_lookup(spark.range(1000), spark.range(50), "id", "inner")
     assert len(joined.collect()) == 50
     assert join in plan_of(joined)
+
+
+def test_salting_spreads_a_busy_key_without_adaptive_execution(spark, no_broadcasts):
+    facts, keys = skewed(spark, 30_000), spark.range(501).toDF("key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.sized_lookup(facts, keys, "key", salt_by="id")
+        loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 30_000
+    assert max(loads) < 30_000 / 4

@@ -19,6 +19,13 @@ SLICED = [
     "source_disagreements",
     "stream_jump_alerts",
 ]
+SALTED = [
+    "collector_run_summary",
+    "prices_in_chf",
+    "quarantine_observations",
+    "stream_source_health",
+    "union_observations",
+]
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
@@ -33,3 +40,9 @@ def test_query_matches_its_statement(spark, name):
 def test_cutting_busy_groups_changes_nothing(spark, tiny_slices, name):
     folder = data_folder("sf0.01")
     assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, statement(name)))
+
+
+@pytest.mark.parametrize("name", SALTED)
+def test_salted_joins_change_nothing(spark, no_broadcasts, name):
+    folder = data_folder("sf0.001")
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, statement(name)))
