@@ -244,8 +244,9 @@ def query(run: Context) -> dict:
     """Run a query and write its result as Parquet to <out>/<name>."""
     it = run.options
     function, path = named_queries()[it.name], f"{it.out}/{it.name}"
-    has_clock = "as_of" in inspect.signature(function).parameters
-    clock = {"as_of": it.as_of} if has_clock else {}
+    given = {"as_of": it.as_of, "cutoff": it.cutoff}
+    accepted = inspect.signature(function).parameters
+    clock = {name: value for name, value in given.items() if value and name in accepted}
     replacing_writer(function(run.spark, it.tables, **clock), path).save()
     return {"rows": run.spark.read.parquet(path).count()}
 
@@ -254,9 +255,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``pricelake.queries`` that take a session and a folder, by name."""
     found = {}
     for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(
-            importlib.import_module(info.name), inspect.isfunction
-        ):
+        module = importlib.import_module(info.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
                 found[name] = function
     return found
@@ -302,6 +302,7 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("name", choices=sorted(named_queries()), metavar="name")
     reports.add_argument("--tables", required=True, **_OPTIONS["--tables"])
     reports.add_argument("--as-of", type=_time, default="now", help="ISO time; default: now")
+    reports.add_argument("--cutoff", type=date.fromisoformat, help="first day a model is tested on")
     return parser
 
 

@@ -47,9 +47,8 @@ def forecast_price_moves(prices: DataFrame, cutoff: date) -> tuple[DataFrame, di
         error(F.lit(overall).cast("double")).alias("overall_mean"),
     ).first()
     logger.info("held-out mean squared error: %s", errors.asDict())
-    return held_out.select(
-        "security_id", "value_day", "actual_move", "predicted_move"
-    ), errors.asDict()
+    forecasts = held_out.select("security_id", "value_day", "actual_move", "predicted_move")
+    return forecasts, errors.asDict()
 
 
 def _features(prices: DataFrame) -> DataFrame:

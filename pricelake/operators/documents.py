@@ -133,7 +133,8 @@ def _extract(payloads: DataFrame, feeds: DataFrame, kind: str, *fields: str) ->
 
 def _one_row_per_term(responses: DataFrame, listed: Column) -> DataFrame:
     """Unnest an array of (months, reading). Of a term listed twice, the later entry counts."""
-    kept = ["payload_id", "feed_id", "run_ts", "currency", "source"]
+    response = ["payload_id", "feed_id", "run_ts"]
+    kept = [*response, "currency", "source"]
     entries = responses.select(*kept, F.posexplode(listed).alias("place", "entry"))
     rows = entries.select(*kept, "place", "entry.*")
-    return greatest_row(rows, ["payload_id", "months"], ["place"]).drop("place")
+    return greatest_row(rows, [*response, "months"], ["place"]).drop("place")

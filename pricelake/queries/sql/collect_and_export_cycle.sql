@@ -7,4 +7,6 @@ FROM (
     UNION ALL BY NAME
     SELECT *, 2 AS turn FROM {{document_writes}} WHERE run_ts = TIMESTAMP '2025-03-14 16:00:07'
 )
-QUALIFY row_number() OVER (PARTITION BY security_id ORDER BY value_date DESC, turn DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY security_id ORDER BY value_date DESC, turn DESC, seq DESC
+) = 1

@@ -20,7 +20,8 @@ class CollectPrices(StreamJob):
 
     No row is too late. The outcome does not depend on batch boundaries or arrival order, because
     the job keeps a ledger of the unthinned rows of those days: when a high is corrected downwards,
-    the runner-up returns from there.
+    the runner-up returns from there. The ledger has the last word on a key that it holds, so other
+    jobs should not correct such keys in the store.
     """
 
     input_schema = schemas.OBSERVATIONS

@@ -140,9 +140,8 @@ def test_conflicts_match_a_comparison_of_all_pairs(spark):
             sum(a[0] != b[0] and max(a[1], b[1]) <= min(a[2], b[2]) for a, b in pairs),
         )
         expected += [(security, 20, *counts)] * any(counts)
-    assert rows_of(
-        parameter_conflicts(frame(spark, schemas.SECURITY_PARAMETER_LOG, log))
-    ) == expected
+    found = parameter_conflicts(frame(spark, schemas.SECURITY_PARAMETER_LOG, log))
+    assert rows_of(found) == expected
 
 
 def test_sources_are_covered_on_both_bounds_but_never_when_null(spark):
