@@ -1,15 +1,17 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.ordered import GroupOrder, running_max
+from pricelake.session import shuffle_width
 
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_BYTES = 8 * 2**20
-_JOIN_SALTS = 32
+_SALTS_PER_SHARE = 8
 _TIE_SALTS = 4096
 
 
@@ -38,20 +40,41 @@ def sized_lookup(
 ) -> DataFrame:
     """Like ``lookup``, but measure ``dimension`` first instead of trusting Spark's estimate.
 
-    If it is small it is broadcast, and ``facts`` stay where they are. Otherwise both are shuffled,
-    and the rows of each key are spread by the column ``salt_by``, if one is given. That copies the
-    dimension for every salt, so it suits facts that far outweigh it.
+    If it is small it is broadcast, and ``facts`` stay where they are. Otherwise both are shuffled
+    into a hash join, which sorts neither. If ``salt_by`` names a column, the facts of keys that are
+    measured to be hot are spread by it, and only the dimension rows of those keys are copied.
     """
-    fetched = dimension.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows <= _MAX_BROADCAST_ROWS and fetched.nbytes <= _MAX_BROADCAST_BYTES:
-        whole = facts.sparkSession.createDataFrame(fetched, dimension.schema)
-        return facts.join(F.broadcast(whole), on, how)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), on, how)
     keys = [on] if isinstance(on, str) else on
-    if salt_by:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_JOIN_SALTS)))
-        dimension = dimension.withColumn("_salt", F.explode(F.lit(list(range(_JOIN_SALTS)))))
+    hot_hashes, salts = _hot_keys(facts, keys) if salt_by else ([], 1)
+    if hot_hashes:
+        alike = (F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys)
+        spread_over = F.when(F.xxhash64(*alike).isin(hot_hashes), salts).otherwise(1)
+        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), spread_over))
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread_over - 1)))
         keys = [*keys, "_salt"]
-    return lookup(facts, dimension.hint("shuffle_merge"), keys, how).drop("_salt")
+    return lookup(facts, dimension.hint("shuffle_hash"), keys, how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small enough for every executor. Only its size reaches the caller."""
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    count, size = rows.limit(_MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= _MAX_BROADCAST_ROWS and (size or 0) <= _MAX_BROADCAST_BYTES
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the keys with more than one partition's share of the rows, and enough salts."""
+    width = shuffle_width(facts.sparkSession)
+    counts = facts.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    # The grand total comes first, and fewer than ``width`` keys can exceed their share of it.
+    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).limit(width).collect()
+    if not largest:
+        return [], 1
+    share = largest[0]["count"] / width
+    hot = {key: count for key, count in largest[1:] if count > share}
+    return list(hot), math.ceil(_SALTS_PER_SHARE * max(hot.values(), default=1) / share)
 
 
 def as_of_join(
