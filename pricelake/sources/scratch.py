@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.session import session_settings
 from pricelake.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written nothing reads the shuffles behind it, so they need not hold their disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -55,5 +59,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, new_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(new_folder)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(new_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
