@@ -38,7 +38,9 @@ _MEMO_BYTES = 48 * 2**20
 _LIBRARY_BATCH_BYTES = 2**16
 
 _ASCII_SPACES = b" \t\n\v\f\r"
-_WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()] + ["᠎"]
+_WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()]
+# White space in older Unicode versions, and what stands for a space in SentencePiece.
+_WIDE_SPACES += ["\N{MONGOLIAN VOWEL SEPARATOR}", "▁"]
 
 # Steps of a tokenizer definition that treat the two sides of a cut independently.
 _LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "ByteLevel", "Digits", "Punctuation"}
