@@ -96,13 +96,12 @@ def train_ngram_model(
         .groupBy("shard")
         .applyInArrow(
             lambda messages: tasks.build_shard(messages, f"{root}/tries"),
-            "shard long, name string, hot array<struct<place: int, successors: long>>",
+            "shard long, name string, hot array<struct<parent: long, child: long, n: long>>",
         )
     )
     with materialized(built) as shards:
         shards.select("shard", "name").write.parquet(f"{root}/shards")
-        hot = shards.select(F.inline("hot")).groupBy("place").sum("successors").toArrow()
-    layout = layout._replace(hot_successors=hot.sort_by("place")[1].to_numpy())
+        layout = layout._replace(hot_successors=_successors(shards.select(F.inline("hot"))))
     counts = np.array([order, settings.shards, tokens, words])
     write_arrays(f"{root}/layout.bin", [counts, np.array(smoothing, float).view(np.int64), *layout])
     return NgramModel.load(spark, root)
@@ -201,6 +200,13 @@ def _most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
     return fetched["key"].to_numpy(), fetched["n"].to_numpy()
 
 
+def _successors(links: DataFrame) -> np.ndarray:
+    """How many distinct words follow each hot context. A hot child lies in many shards."""
+    once_if_hot = F.when(F.col("child") >= 0, 1).otherwise(F.sum("n")).alias("n")
+    totals = links.groupBy("parent", "child").agg(once_if_hot).groupBy("parent").sum("n")
+    return totals.toArrow().sort_by("parent")[1].to_numpy()
+
+
 class _Tasks(NamedTuple):
     """The steps that run on the executors, each on one block or one shard at a time."""
 
@@ -224,19 +230,23 @@ class _Tasks(NamedTuple):
         del received, places
 
         nodes, crowned = prefix_starts(ngrams), self.layout.climb(ngrams)[0]
-        counts, hot = [np.add.reduceat(occurrences, starts) for starts in nodes], []
-        for depth in range(self.settings.order - 1):
-            in_crown = crowned[depth][nodes[depth]]
-            spread = np.flatnonzero(in_crown >= 0)
-            counts[depth][spread] = self.layout.hot_counts[in_crown[spread]]
-            bounds = np.append(nodes[depth], ngrams.shape[1])[[spread, spread + 1],]
-            first, end = np.searchsorted(nodes[depth + 1], bounds)
-            hot += zip(in_crown[spread].tolist(), (end - first).tolist())
+        counts, links = [], []
+        for depth, starts in enumerate(nodes):
+            own, count = crowned[depth][starts], np.add.reduceat(occurrences, starts)
+            count[own >= 0] = self.layout.hot_counts[own[own >= 0]]
+            counts.append(count)
+            if depth:
+                parents = crowned[depth - 1][starts].astype(np.int64)
+                links.append((parents << 32 | own + 1)[parents >= 0])
+        pairs, n = np.unique(np.concatenate(links), return_counts=True)
+        columns = [pairs >> 32, (pairs & 2**32 - 1) - 1, n]
+        entries = pa.StructArray.from_arrays(columns, ["parent", "child", "n"])
+
         shard = messages["shard"][0].as_py()
         name = f"{shard}-{uuid.uuid4().hex}.trie"
         Trie.build(ngrams, nodes, counts, self.settings.smoothing).write(f"{folder}/{name}")
-        entry = pa.struct({"place": pa.int32(), "successors": pa.int64()})
-        return pa.table({"shard": [shard], "name": [name], "hot": pa.array([hot], pa.list_(entry))})
+        listed = pa.ListArray.from_arrays([0, len(entries)], entries)
+        return pa.table({"shard": [shard], "name": [name], "hot": listed})
 
     def encode_blocks(
         self, batches: Iterator[pa.RecordBatch], block_bytes: int
