@@ -116,18 +116,25 @@ def _sample(rows: DataFrame, limits: dict[int, int]) -> pa.Table:
     rates = [limits[stratum] / counts.get(stratum, 1) for stratum in range(len(limits))]
     drawn = rows.withColumn("lot", F.xxhash64("doc_id", *VIEWS))
     chosen = drawn.where(uniform(F.col("lot")) < F.lit(rates)[F.col("stratum")]).distinct()
-    fetched = chosen.toArrow().sort_by([("lot", "ascending"), ("stratum", "ascending")])
-    return fetched.slice(0, sum(limits.values()))
+    fetched = chosen.toArrow().sort_by("lot")
+    strata = (fetched.filter(pc.field("stratum") == it)[:limit] for it, limit in limits.items())
+    return pa.concat_tables(strata)
 
 
 def _exchange(
     unlabelled: DataFrame, models: dict[str, Linear], confidence: float, by_class: list[int]
 ) -> dict[str, pa.Table]:
-    """For each view, a sample of the rows that the other view labels with confidence."""
+    """For each view, a sample of the rows that the other view labels with confidence.
+
+    Rows on which the views confidently disagree are withheld, or they would just swap opinions.
+    """
+    sure = np.log(confidence / (1 - confidence))
     opinions = F.array(*(models[teacher].of(F.col(teacher)) for teacher in reversed(VIEWS)))
     confident = (
-        unlabelled.select("doc_id", *VIEWS, F.posexplode(opinions).alias("pupil", "odds"))
-        .where(F.abs("odds") >= np.log(confidence / (1 - confidence)))
+        unlabelled.select("doc_id", *VIEWS, F.explode(F.array(opinions)).alias("opinions"))
+        .where((F.array_min("opinions") > -sure) | (F.array_max("opinions") < sure))
+        .select("doc_id", *VIEWS, F.posexplode("opinions").alias("pupil", "odds"))
+        .where(F.abs("odds") >= sure)
         .withColumn("label", (F.col("odds") > 0).cast("int"))
         .withColumn("stratum", 2 * F.col("pupil") + F.col("label"))
     )
