@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.fs
 import zstandard
 
-from pricelake.llm.batches import offsets_of
+from pricelake.llm.batches import by_weight, offsets_of
 
+_ROWS_AT_ONCE = 2**15
+_END_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 _ITEM_TYPES = [np.dtype(name) for name in ("<u1", "<i4", "<i8", "<u8")]
 
 
@@ -36,23 +38,31 @@ def map_arrays(uri: str) -> list[np.ndarray]:
     return arrays
 
 
-def pack_messages(columns: Iterable[np.ndarray], offsets: np.ndarray) -> list[bytes]:
-    """Each run of rows of a table of non-negative int64, as compressed variable-length integers."""
-    encoded = []
-    for column in columns:
-        data, starts = _to_varints(column)
-        encoded.append([data[start:end] for start, end in pairwise(starts[offsets].tolist())])
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(b"".join(parts)) for parts in zip(*encoded)]
+def pack_messages(columns: Sequence[np.ndarray], offsets: np.ndarray) -> list[bytes]:
+    """Each run of rows of a table of non-negative integers, as compressed variable-length ones."""
+    compressor, messages = zstandard.ZstdCompressor(level=1), []
+    for runs in by_weight(np.diff(offsets), _ROWS_AT_ONCE):
+        bounds, encoded = offsets[runs.start : runs.stop + 1], []
+        for column in columns:
+            data, starts = _to_varints(column[bounds[0] : bounds[-1]])
+            encoded.append([data[a:b] for a, b in pairwise(starts[bounds - bounds[0]].tolist())])
+        for parts in zip(*encoded):
+            frame = compressor.compressobj(sum(map(len, parts)))
+            # A block of its own gives each column an entropy code that suits it.
+            blocks = [frame.compress(it) + frame.flush(_END_BLOCK) for it in parts]
+            messages.append(b"".join([*blocks, frame.flush()]))
+    return messages
 
 
 def unpack_messages(messages: Iterable[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` columns of one or more non-empty messages in a row, and the offsets of those."""
+    """The ``width`` columns of one or more non-empty messages in a row, and their offsets."""
     parts = list(map(zstandard.ZstdDecompressor().decompress, messages))
-    values, starts = _from_varints(np.frombuffer(b"".join(parts), np.uint8))
-    bounds = np.searchsorted(starts, offsets_of(np.fromiter(map(len, parts), np.int64)))
-    tables = [values[start:end].reshape(width, -1) for start, end in pairwise(bounds.tolist())]
-    return np.hstack(tables), bounds // width
+    sizes, tables = np.fromiter(map(len, parts), np.int64), []
+    for runs in by_weight(sizes, width * _ROWS_AT_ONCE):
+        values, starts = _from_varints(np.frombuffer(b"".join(parts[runs]), np.uint8))
+        bounds = np.searchsorted(starts, offsets_of(sizes[runs])).tolist()
+        tables += [values[start:end].reshape(width, -1) for start, end in pairwise(bounds)]
+    return np.hstack(tables), offsets_of([table.shape[1] for table in tables])
 
 
 def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

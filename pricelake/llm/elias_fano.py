@@ -5,10 +5,13 @@ vector, where value i sets bit (high part + i). A small directory of set-bit cou
 or zero, so any value, and the successor of any number, is read without decoding the others.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+# Arrays of this length stay in the processor's cache from one step to the next.
+_CHUNK = 2**14
 _ONE = np.uint64(1)
 _LOW_BYTES = np.uint64(0x0101010101010101)
 _HIGH_BITS = np.uint64(0x8080808080808080)
@@ -26,36 +29,43 @@ class EliasFano(NamedTuple):
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
-        """Encode a non-empty, non-decreasing sequence of non-negative numbers."""
-        count, last = len(values), int(values[-1])
-        width = max((last // count).bit_length() - 1, 0)
-        places = np.arange(count)
-
-        low_parts = (values & (2**width - 1)).view(np.uint64)
-        word, shift = places * width >> 6, (places * width & 63).view(np.uint64)
+        """Encode a non-decreasing sequence of non-negative numbers."""
+        count, last = len(values), int(values.max(initial=0))
+        width = max((last // max(count, 1)).bit_length() - 1, 0)
         lows = np.zeros(count * width // 64 + 2, np.uint64)
-        np.add.at(lows, word, low_parts << shift)
-        np.add.at(lows, word + 1, low_parts >> _ONE >> (np.uint64(63) - shift))
-
         bits = np.zeros((((last >> width) + count) // 64 + 1) * 64, bool)
-        bits[(values >> width) + places] = True
+        for some, places in zip(_chunks(values), _chunks(np.arange(count))):
+            low_parts = (some & (2**width - 1)).view(np.uint64)
+            word, shift = places * width >> 6, (places * width & 63).view(np.uint64)
+            np.add.at(lows, word, low_parts << shift)
+            np.add.at(lows, word + 1, low_parts >> _ONE >> (np.uint64(63) - shift))
+            bits[(some >> width) + places] = True
         highs = np.packbits(bits, bitorder="little").view(np.uint64)
         ones = np.bitwise_count(highs)
         return cls(np.array([count, width, last]), lows, highs, ones.cumsum(dtype=np.int32) - ones)
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at the given places."""
-        high_parts = _select(self.highs, self.ones_before, places) - places
-        return high_parts << self.shape[1] | self._low_parts(places)
+
+        def read(some: np.ndarray) -> np.ndarray:
+            high_parts = _select(self.highs, self.ones_before, some) - some
+            return high_parts << self.shape[1] | self._low_parts(some)
+
+        return np.concatenate([read(some) for some in _chunks(places)])
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value at or above each target, and whether it equals the target."""
+        """The place of the first value at or above each target, and whether it is the target."""
+        zeros = ~self.highs, 64 * np.arange(len(self.highs)) - self.ones_before
+        places, found = zip(*(self._search(some, zeros) for some in _chunks(targets)))
+        return np.concatenate(places), np.concatenate(found)
+
+    def _search(self, targets: np.ndarray, zeros: tuple) -> tuple[np.ndarray, np.ndarray]:
         count, width, last = self.shape.tolist()
         high_parts, low_parts = np.minimum(targets, last) >> width, targets & (2**width - 1)
         # The values with high part h lie between the zeros number h - 1 and h.
-        zeros = ~self.highs, 64 * np.arange(len(self.highs)) - self.ones_before
         ends = _select(*zeros, high_parts) - high_parts
-        starts = (_select(*zeros, np.maximum(high_parts - 1, 0)) - high_parts + 1) * (high_parts > 0)
+        starts = _select(*zeros, np.maximum(high_parts - 1, 0)) - high_parts + 1
+        starts[high_parts == 0] = 0
 
         searching = np.flatnonzero(starts < ends)
         left, right, wanted = starts[searching], ends[searching], low_parts[searching]
@@ -77,9 +87,14 @@ class EliasFano(NamedTuple):
         return spanning.view(np.int64) & (2**width - 1)
 
 
+def _chunks(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    starts = range(0, max(len(numbers), 1), _CHUNK)
+    return (numbers[start : start + _CHUNK].astype(np.int64, copy=False) for start in starts)
+
+
 def _select(words: np.ndarray, set_before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The positions of the set bits number ``ranks``: first the word, then the byte, then the bit."""
-    word = np.searchsorted(set_before, ranks, side="right") - 1
+    word = np.searchsorted(set_before, ranks.astype(set_before.dtype), side="right") - 1
     bits, rest = words[word], (ranks - set_before[word]).view(np.uint64)
     # Byte j of this product counts the set bits of the bytes 0 to j.
     through = np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * _LOW_BYTES

@@ -15,10 +15,60 @@ from pricelake.llm.batches import hash_words, offsets_of, split_words
 
 # Ends every text, and is the context of the first word.
 END = 0
+MAX_SHORT_ID = 2**20
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Ngrams(NamedTuple):
+    """N-grams as columns of ``ranks`` among the sorted word ids of ``vocabulary``."""
+
+    vocabulary: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> "Ngrams":
+        """From columns of word ids. Short ids are ranked through a table; only the rest are sorted."""
+        slots = np.minimum(ids, MAX_SHORT_ID + 1, out=np.empty(ids.shape, np.int32))
+        seen = np.zeros(MAX_SHORT_ID + 2, bool)
+        seen[slots] = True
+        short, is_hashed = np.flatnonzero(seen[:-1]), slots > MAX_SHORT_ID
+        table = np.zeros(len(seen), np.int32)
+        table[short] = np.arange(len(short))
+        ranks = table[slots]
+        hashed, hashed_ranks = np.unique(ids[is_hashed], return_inverse=True)
+        ranks[is_hashed] = len(short) + hashed_ranks
+        return cls(np.append(short, hashed), ranks)
+
+    @classmethod
+    def windows(cls, tokens: np.ndarray, length: int) -> "Ngrams":
+        """The n-gram that starts at each token of a ring, filled up with ``END`` where a text ends."""
+        vocabulary, (ring,) = cls.of(tokens[None])
+        ranks = np.array([np.roll(ring, -ahead) for ahead in range(length)])
+        for ahead in range(2, length):
+            ranks[ahead][ranks[ahead - 1] == ring[0]] = ring[0]
+        return cls(vocabulary, ranks)
+
+    def take(self, columns: np.ndarray) -> "Ngrams":
+        """The n-grams at the given places."""
+        return self._replace(ranks=self.ranks.take(columns, axis=1))
+
+    def distinct(self) -> tuple["Ngrams", np.ndarray]:
+        """The distinct n-grams in lexicographic order, and each n-gram's place among them."""
+        keys = self.ranks[0].astype(np.int64)
+        for ranks in self.ranks[1:]:
+            if (int(keys.max()) + 1) * len(self.vocabulary) >= 2**63:
+                keys = np.unique(keys, return_inverse=True)[1]
+            keys *= len(self.vocabulary)
+            keys += ranks
+        order = np.argsort(keys)
+        keys = keys[order]
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        places = np.empty(len(keys), np.int32)
+        places[order] = is_new.astype(np.int32).cumsum(dtype=np.int32) - 1
+        return self.take(order[is_new]), places
+
+
 class Layout(NamedTuple):
     """Sorted word hashes with their short ids, and the sorted keys and counts of hot contexts."""
 
@@ -46,15 +96,14 @@ class Layout(NamedTuple):
         keys, counts = np.append(self.hot_contexts, keys), np.append(self.hot_counts, counts)
         return self._replace(hot_contexts=np.sort(keys), hot_counts=counts[np.argsort(keys)])
 
-    def climb(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow n-grams in columns through the crown.
-
-        Returns each prefix's place in the crown or -1, and the key of the prefix that leaves it.
-        """
-        crowned = np.full(ngrams.shape, -1, np.int32)
-        keys, inside = np.zeros(ngrams.shape[1], np.int64), np.arange(ngrams.shape[1])
-        for words, places in zip(ngrams, crowned):
-            keys[inside] = longer = extend_keys(keys[inside], words[inside])
+    def climb(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+        """Each prefix's place in the crown or -1, and the key of the prefix that leaves it."""
+        crowned = np.full(ngrams.ranks.shape, -1, np.int32)
+        word_keys = extend_keys(0, ngrams.vocabulary)
+        crowned[0] = _places(self.hot_contexts, word_keys).astype(np.int32)[ngrams.ranks[0]]
+        keys, inside = word_keys[ngrams.ranks[0]], np.flatnonzero(crowned[0] >= 0)
+        for ranks, places in zip(ngrams.ranks[1:], crowned[1:]):
+            keys[inside] = longer = extend_keys(keys[inside], ngrams.vocabulary[ranks[inside]])
             places[inside] = found = _places(self.hot_contexts, longer)
             inside = inside[found >= 0]
         return crowned, keys
@@ -67,14 +116,6 @@ def extend_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 29).view(np.int64)
 
 
-def windows(tokens: np.ndarray, length: int) -> np.ndarray:
-    """The n-gram that starts at each token, in columns, filled up with ``END`` where a text ends."""
-    ngrams = np.array([np.roll(tokens, -ahead) for ahead in range(length)])
-    for ahead in range(2, length):
-        ngrams[ahead][ngrams[ahead - 1] == END] = END
-    return ngrams
-
-
 def _places(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ascending):
         return np.full(len(values), -1)

@@ -24,16 +24,15 @@ from pricelake.llm.array_files import map_arrays, pack_messages, unpack_messages
 from pricelake.llm.batches import by_bytes, enumerate_runs, offsets_of, run_sums
 from pricelake.llm.corpus import document_id, whole_text
 from pricelake.llm.groups import numbered
-from pricelake.llm.ngram_layout import END, Layout, extend_keys, windows
-from pricelake.llm.ngram_trie import CODEBOOK, Smoothing, Trie, distinct_ngrams, prefix_starts
+from pricelake.llm.ngram_layout import END, MAX_SHORT_ID, Layout, Ngrams, extend_keys
+from pricelake.llm.ngram_trie import CODEBOOK, Smoothing, Trie, prefix_starts
 from pricelake.sources.files import Location
 from pricelake.sources.scratch import materialize, materialized, scratch_folder
 
 SHARD_TOKENS = 2**20
 BLOCK_BYTES = 6 * 2**20
 
-# These bound the broadcast layout. What does not fit is still counted and stored in full.
-_MAX_SHORT_IDS = 2**20
+# This bounds the broadcast crown. A context that does not fit is still stored in full.
 _MAX_HOT_CONTEXTS = 2**19
 
 
@@ -162,7 +161,7 @@ def _lay_out(texts: DataFrame, order: int, hot_count: int) -> tuple[Layout, int,
     """Count all words, and then the contexts of hot words. Also returns all and distinct tokens."""
     with materialized(_count_contexts(texts, Layout(), 1)) as counted:
         tokens, words = counted.agg(F.sum("n"), F.count("*")).first()
-        hashed, counts = _most_frequent(counted, _MAX_SHORT_IDS)
+        hashed, counts = _most_frequent(counted, MAX_SHORT_ID)
     short_ids = np.argsort(np.argsort(-counts, kind="stable")) + 1
     layout = Layout(hashed[hashed != END], short_ids[hashed != END])
     hot = counts > hot_count
@@ -182,9 +181,10 @@ def _count_contexts(texts: DataFrame, layout: Layout, length: int) -> DataFrame:
         known = Layout(*shared.value)
         for keys in _token_blocks(batches, known):
             if length > 1:
-                contexts = windows(keys, length)
-                contexts = contexts[:, known.climb(contexts[-1:])[0][0] >= 0]
-                crowned, keys = known.climb(contexts)
+                contexts = Ngrams.windows(keys, length)
+                is_hot = np.isin(extend_keys(0, contexts.vocabulary), known.hot_contexts)
+                of_hot_words = np.flatnonzero(is_hot[contexts.ranks].all(axis=0))
+                crowned, keys = known.climb(contexts.take(of_hot_words))
                 keys = keys[crowned[-2] >= 0]
             yield pa.record_batch([*np.unique(keys, return_counts=True)], ["key", "n"])
 
@@ -224,12 +224,12 @@ class _Tasks(NamedTuple):
 
     def build_shard(self, messages: pa.Table, folder: str) -> pa.Table:
         received, _ = _receive(messages, self.settings.order + 1)
-        ngrams, places = distinct_ngrams(received[:-1])
-        occurrences = np.zeros(ngrams.shape[1], np.int64)
+        ngrams, places = Ngrams.of(received[:-1]).distinct()
+        occurrences = np.zeros(ngrams.ranks.shape[1], np.int64)
         np.add.at(occurrences, places, received[-1])
         del received, places
 
-        nodes, crowned = prefix_starts(ngrams), self.layout.climb(ngrams)[0]
+        nodes, crowned = prefix_starts(ngrams.ranks), self.layout.climb(ngrams)[0]
         counts, links = [], []
         for depth, starts in enumerate(nodes):
             own, count = crowned[depth][starts], np.add.reduceat(occurrences, starts)
@@ -270,9 +270,9 @@ class _Tasks(NamedTuple):
         if not len(questions):
             return questions.select(["block", "shard", "message"])
         asked, offsets = _receive(questions, self.settings.order)
-        ngrams, places = distinct_ngrams(asked)
+        ngrams, places = Ngrams.of(asked).distinct()
         del asked
-        trie = Trie.open(files["file"][0].as_py()) if len(files) else Trie.empty(len(ngrams))
+        trie = Trie.open(files["file"][0].as_py()) if len(files) else Trie.empty(len(ngrams.ranks))
         counts, backoffs, directs = trie.look_up(ngrams)
 
         # A shard holds only its own part of a hot context, so the crown answers for those.
@@ -287,7 +287,7 @@ class _Tasks(NamedTuple):
                 directs[depth - 1][hot] = smoothing.direct(totals, above)
             else:
                 counts[hot] = totals
-        packed = pack_messages((it[places] for it in (counts, *backoffs, *directs)), offsets)
+        packed = pack_messages([it[places] for it in (counts, *backoffs, *directs)], offsets)
         return questions.select(["block", "shard"]).append_column("message", [packed])
 
     def add_up(self, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -315,23 +315,26 @@ class _Tasks(NamedTuple):
             }
         )
 
-    def _route(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _route(self, tokens: np.ndarray) -> tuple[Ngrams, np.ndarray, np.ndarray]:
         """A block's distinct n-grams sorted by shard, their shards, and each token's n-gram."""
-        ngrams, places = distinct_ngrams(windows(tokens, self.settings.order))
-        shards = self.layout.climb(ngrams)[1] % self.settings.shards
-        order = np.argsort(shards.astype(np.min_scalar_type(self.settings.shards)), kind="stable")
+        ngrams, places = Ngrams.windows(tokens, self.settings.order).distinct()
+        count = self.settings.shards
+        # NumPy sorts narrow integers by radix.
+        shards = (self.layout.climb(ngrams)[1] % count).astype(np.min_scalar_type(count))
+        order = np.argsort(shards, kind="stable")
         moved = np.empty_like(order)
         moved[order] = np.arange(len(order))
-        return ngrams.take(order, axis=1), shards[order], moved[places]
+        return ngrams.take(order), shards[order], moved[places]
 
 
-def _messages(ngrams: np.ndarray, shards: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+def _messages(ngrams: Ngrams, shards: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
     """One message per shard. Its n-grams are sorted, so first words are sent as differences."""
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    steps = np.diff(ngrams[0], prepend=0)
-    steps[starts] = ngrams[0][starts]
-    packed = pack_messages([steps, *ngrams[1:], *more], np.append(starts, len(shards)))
-    return pa.record_batch({"shard": shards[starts], "message": packed})
+    (starts,) = prefix_starts(shards[None])
+    first, *later = (ngrams.vocabulary[ranks] for ranks in ngrams.ranks)
+    steps = np.diff(first, prepend=0)
+    steps[starts] = first[starts]
+    packed = pack_messages([steps, *later, *more], np.append(starts, len(shards)))
+    return pa.record_batch({"shard": shards[starts].astype(np.int64), "message": packed})
 
 
 def _receive(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

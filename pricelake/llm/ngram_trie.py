@@ -9,11 +9,11 @@ Venturini, "Efficient Data Structures for Massive N-Gram Datasets" (2017).
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from pricelake.llm.array_files import map_arrays, write_arrays
 from pricelake.llm.batches import offsets_of
 from pricelake.llm.elias_fano import EliasFano
+from pricelake.llm.ngram_layout import MAX_SHORT_ID, Ngrams
 
 # The probability that each 8-bit code stands for. Steps are finest near 1, where most mass lies.
 CODEBOOK = np.append(2 ** (-48 * np.linspace(0, 1, 255) ** 2), 0.0)
@@ -50,19 +50,20 @@ class Level(NamedTuple):
 class Trie(NamedTuple):
     """Word ids, the first words among them with their summed counts, and the deeper levels."""
 
-    vocabulary: EliasFano
+    short_ids: EliasFano
+    hashed_ids: EliasFano
     first_words: EliasFano
     count_sums: EliasFano
     levels: list[Level]
 
     @classmethod
     def build(
-        cls, ngrams: np.ndarray, nodes: list[np.ndarray], counts: list[np.ndarray], by: Smoothing
+        cls, ngrams: Ngrams, nodes: list[np.ndarray], counts: list[np.ndarray], by: Smoothing
     ) -> "Trie":
-        """From sorted distinct n-grams in columns, their ``prefix_starts`` and those nodes' counts."""
-        vocabulary, words = dense_ranks(ngrams)
+        """From sorted distinct n-grams, their ``prefix_starts`` and those nodes' counts."""
+        vocabulary, words = ngrams
         levels = []
-        for depth in range(1, len(ngrams)):
+        for depth in range(1, len(words)):
             pointers = np.append(np.searchsorted(nodes[depth], nodes[depth - 1]), len(nodes[depth]))
             successors, totals = np.diff(pointers), counts[depth - 1]
             own = words[depth][nodes[depth]] + 1
@@ -75,19 +76,22 @@ class Trie(NamedTuple):
                     by.backoff(totals, successors),
                 )
             )
-        top = vocabulary, words[0][nodes[0]], offsets_of(counts[0])
+        is_short = vocabulary <= MAX_SHORT_ID
+        top = vocabulary[is_short], vocabulary[~is_short], words[0][nodes[0]], offsets_of(counts[0])
         return cls(*map(EliasFano.encode, top), levels)
 
     @classmethod
     def empty(cls, order: int) -> "Trie":
         """A trie in which nothing is found, because its only n-gram has an id that no word has."""
         nodes, counts = [np.zeros(1, np.int64)] * order, [np.ones(1, np.int64)] * order
-        return cls.build(np.full((order, 1), 2**61), nodes, counts, Smoothing())
+        return cls.build(Ngrams.of(np.full((order, 1), 2**61)), nodes, counts, Smoothing())
 
     def write(self, uri: str) -> None:
         """Store the trie in one file."""
-        deeper = [it for level in self.levels for it in (*level[0], *level[1], *level[2:])]
-        write_arrays(uri, [*self.vocabulary, *self.first_words, *self.count_sums, *deeper])
+        arrays = [*self.short_ids, *self.hashed_ids, *self.first_words, *self.count_sums]
+        for level in self.levels:
+            arrays += [*level.pointers, *level.words, level.probabilities, level.backoffs]
+        write_arrays(uri, arrays)
 
     @classmethod
     def open(cls, uri: str) -> "Trie":
@@ -97,21 +101,24 @@ class Trie(NamedTuple):
         def sequence() -> EliasFano:
             return EliasFano(*(arrays.pop(0) for _ in EliasFano._fields))
 
-        trie = cls(sequence(), sequence(), sequence(), [])
+        trie = cls(sequence(), sequence(), sequence(), sequence(), [])
         while arrays:
             trie.levels.append(Level(sequence(), sequence(), arrays.pop(0), arrays.pop(0)))
         return trie
 
-    def look_up(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walk down along n-grams in columns; sorted ones share the work on their prefixes.
+    def look_up(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Walk down along n-grams; sorted ones share the work on their prefixes.
 
         Returns the count of each first word and, in one row per context length, the codes of that
         context's backoff weight and of the next word's direct probability.
         """
-        distinct, ranks = dense_ranks(ngrams)
-        words = _find(self.vocabulary, distinct)[ranks]
+        vocabulary, ranks = ngrams
+        short = _find(self.short_ids, vocabulary[vocabulary <= MAX_SHORT_ID])
+        hashed = _find(self.hashed_ids, vocabulary[vocabulary > MAX_SHORT_ID])
+        hashed[hashed >= 0] += self.short_ids.shape[0]
+        words = np.append(short, hashed).astype(np.int32)[ranks]
         prefixes = prefix_starts(ranks)
-        widths = [np.diff(starts, append=ngrams.shape[1]) for starts in prefixes]
+        widths = [np.diff(starts, append=ranks.shape[1]) for starts in prefixes]
         nodes = _find(self.first_words, words[0][prefixes[0]])
         known = np.maximum(nodes, 0)
         counts = (self.count_sums.at(known + 1) - self.count_sums.at(known)) * (nodes >= 0)
@@ -119,34 +126,13 @@ class Trie(NamedTuple):
         for depth, level in enumerate(self.levels, 1):
             codes = np.where(nodes >= 0, level.backoffs[nodes], CERTAIN)
             backoffs.append(np.repeat(codes, widths[depth - 1]))
-            parents = np.searchsorted(prefixes[depth - 1], prefixes[depth], side="right") - 1
+            parents = np.repeat(np.arange(len(nodes)), widths[depth - 1])[prefixes[depth]]
             nodes = _descend(level, nodes, parents, words[depth][prefixes[depth]])
             codes = np.where(nodes >= 0, level.probabilities[nodes], IMPOSSIBLE)
             directs.append(np.repeat(codes, widths[depth]))
         return np.repeat(counts, widths[0]), np.array(backoffs), np.array(directs)
 
 
-def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values, and each value's place among them. Only the former are sorted."""
-    coded = pa.array(values.ravel()).dictionary_encode()
-    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, ranks[coded.indices.to_numpy()].reshape(values.shape)
-
-
-def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns in lexicographic order, and each column's place among them."""
-    vocabulary, ranks = dense_ranks(ngrams)
-    keys = ranks[0]
-    for words in ranks[1:]:
-        if (int(keys.max()) + 1) * len(vocabulary) >= 2**63:
-            keys = dense_ranks(keys)[1]
-        keys = keys * len(vocabulary) + words
-    distinct, places = np.unique(keys, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[places] = np.arange(len(places))
-    return ngrams.take(examples, axis=1), places
-
-
 def prefix_starts(ngrams: np.ndarray) -> list[np.ndarray]:
     """For each prefix length, the columns at which that prefix changes."""
     changed, starts = np.arange(ngrams.shape[1]) == 0, []
@@ -162,7 +148,7 @@ def _quantise(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _find(sequence: EliasFano, values: np.ndarray) -> np.ndarray:
-    """The place of each value, or -1, which is also never found."""
+    """The place of each value, or -1. A value of -1 is never found."""
     places, found = sequence.successor(np.maximum(values, 0))
     return np.where(found & (values >= 0), places, -1)
 
