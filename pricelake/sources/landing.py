@@ -1,15 +1,18 @@
 """Reading the landing folder into which the fetchers drop raw responses."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import decode_utf8
-from pricelake.functions.times import naive_utc, parse_time
+from pricelake.functions.times import EPOCH, naive_utc, parse_time
 from pricelake.schemas import Reason
-from pricelake.session import few_listing_tasks
+from pricelake.session import shuffle_width
 from pricelake.sources.files import Location
+from pricelake.sources.scratch import materialize
+from pricelake.sources.task_files import ENTRY_SCHEMA, list_folders, read_files
 
 _GOOD_PATH = (
     r"\Afeed_id=([0-9]{1,18})"
@@ -21,27 +24,48 @@ _GOOD_PATH = (
 def scan_payloads(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """One row for each non-empty file below ``folder``, decoded leniently as UTF-8.
 
-    The feed and run come from a path like ``feed_id=7/run_ts=20250314T154000/response.html``. Any
-    other path, such as that of an unfinished download, gives an ``error`` and no body. As in every
-    Spark source, names that start with ``_`` or ``.`` are hidden. With ``since``, files last
-    changed before then are not opened.
+    The feed and run come from a path like ``feed_id=7/run_ts=20250314T154000/response.html``. A
+    file with any other path, such as an unfinished download, gives an ``error`` and is not opened.
+    With ``since``, files last changed before then are left out.
     """
-    prefix = Location(spark, folder).qualified() + "/"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    root = Location(spark, folder).qualified()
+    files = _list_files(spark, root).where(F.col("byte_count") > 0)
     if since:
-        reader = reader.options(modifiedAfter=f"{naive_utc(since):%FT%T}", timeZone="UTC")
-    with few_listing_tasks(spark):
-        files = reader.load(folder).where(F.col("length") > 0)
-    files = files.withColumn("file_path", F.substr("path", F.lit(len(prefix) + 1)))
+        files = files.where(F.col("changed_ns") / 1e9 >= (naive_utc(since) - EPOCH).total_seconds())
     path = F.col("file_path")
     stamp = F.regexp_replace(path, _GOOD_PATH, "$2-$3-$4 $5:$6:$7")
     timed = files.withColumn("run_ts", F.when(path.rlike(_GOOD_PATH), parse_time(stamp)))
-    is_good = F.col("run_ts").isNotNull()
-    return timed.select(
-        "file_path",
-        F.when(is_good, F.regexp_extract(path, _GOOD_PATH, 1).try_cast("bigint")).alias("feed_id"),
-        "run_ts",
-        F.col("length").alias("byte_count"),
-        F.when(is_good, decode_utf8(F.col("content"))).alias("body"),
-        F.when(~is_good, Reason.BAD_PATH).alias("error"),
+    loaded = (
+        timed.where(F.isnotnull("run_ts"))
+        .select("file_path", "run_ts")
+        .repartition(shuffle_width(spark), "file_path")
+        .mapInArrow(
+            partial(read_files, root=root), "file_path STRING, run_ts TIMESTAMP_NTZ, content BINARY"
+        )
+        .where(F.length("content") > 0)
+        .select(
+            "file_path",
+            F.regexp_extract(path, _GOOD_PATH, 1).cast("bigint").alias("feed_id"),
+            "run_ts",
+            F.length("content").cast("bigint").alias("byte_count"),
+            decode_utf8(F.col("content")).alias("body"),
+        )
     )
+    refused = timed.where(F.isnull("run_ts")).select(
+        "file_path", "byte_count", F.lit(Reason.BAD_PATH).alias("error")
+    )
+    return loaded.unionByName(refused, allowMissingColumns=True)
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Have the executors list the tree level by level.
+
+    Spark's own file index hides names that start with ``_`` or ``.``, and fails on a colon.
+    """
+    levels, folders = [], spark.sql("SELECT '' AS file_path")
+    while not folders.isEmpty():
+        spread = folders.repartition(shuffle_width(spark), "file_path")
+        listed = materialize(spread.mapInArrow(partial(list_folders, root=root), ENTRY_SCHEMA))
+        levels.append(listed.where(~F.col("is_folder")))
+        folders = listed.where("is_folder").select("file_path")
+    return reduce(DataFrame.unionByName, levels)

@@ -27,6 +27,12 @@ def test_a_landing_folder_is_loaded_once(spark, tmp_path):
         "feed_id=7/run_ts=20250231T154000/response.xml",
         f"copy/feed_id=7/{RUN}/response.xml",
         "notes.txt",
+        f"feed_id=7/{RUN}/.response.html.tmp",
+        f"feed_id=7/{RUN}/.response.html.crc",
+        f"feed_id=7/{RUN}/_response.json",
+        f"feed_id=7/{RUN}/response.xml._COPYING_",
+        f"feed_id=7/{RUN}/response 15:40.html",
+        "_tmp/15:40/[response].xml",
     ]
     landing = tmp_path / "landing zone"
     for name, content in {**good, **dict.fromkeys(bad, b"x"), "feed_id=9/empty": b""}.items():
