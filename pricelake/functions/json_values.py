@@ -1,4 +1,11 @@
-"""Reading loosely typed JSON. Fields whose type varies are parsed as ``VARIANT``."""
+"""Reading loosely typed JSON.
+
+Fields whose type varies are read as text, in which ``0`` and ``"0"`` would look alike. So strings
+and nulls are tagged before parsing. Unlike ``VARIANT``, this accepts repeated keys at any depth
+whatever the session's settings.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,50 +13,59 @@ from pyspark.sql import functions as F
 from pricelake.functions.control import let
 from pricelake.functions.numbers import finite_or_null
 
+# Turns each string "x", keys included, into "_x", and each null field into "null_".
+_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|(:\s*+)(null)'
+_TAGGED = '$2"$3_$1"'
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
-_DECIMAL_TEXT = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
-_BLANK_TOKENS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+_DECIMAL_TEXT = r"(?U)\A_?\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_BLANK = r"\A(?:null_|false|_|\[\s*\]|\{\s*\})\z"
 
 
 def parse_strictly(text: Column, schema: str) -> Column:
     """Parse one JSON document of the shape ``schema``; null for anything else.
 
-    On its own, ``from_json`` skips damaged fields, ignores whatever follows the first value and
-    takes an object for a one-element array. So the text is nested in an envelope that records any
-    flaw and whose last field must be reached. Of repeated keys the last counts.
+    The leaves of ``schema`` are ``STRING``, to be read with the other functions of this module. Of
+    repeated keys the last counts.
     """
+    return parse_field(F.regexp_replace(text, _STRING_OR_NULL, _TAGGED), schema)
 
-    def parse(document: Column) -> Column:
-        seal = F.crc32(document.cast("binary")).cast("string")
-        envelope = F.concat(F.lit('{"value":'), document, F.lit(',"seal":'), seal, F.lit("}"))
-        return let(
-            F.from_json(envelope, f"value {schema}, seal STRING, flaw STRING", _STRICT),
-            lambda it: F.when(it["flaw"].isNull() & (it["seal"] == seal), it["value"]),
-        )
 
-    return let(text, parse)
+def parse_field(value: Column, schema: str) -> Column:
+    """Like ``parse_strictly``, for an array or object inside a parsed document.
+
+    On its own, ``from_json`` skips damaged fields, ignores whatever follows the first value and
+    takes an object for a one-element array. So the text is nested in an envelope that records any
+    flaw and whose last field must be reached. No tagged key can pass for one of the envelope's.
+    """
+    envelope = F.concat(F.lit('{"value":'), value, F.lit(',"seal":true}'))
+    tagged = re.sub(r"(\w+):", r"_\1:", schema)
+    return let(
+        F.from_json(envelope, f"value {tagged}, seal BOOLEAN, flaw STRING", _STRICT),
+        lambda it: F.when(it["flaw"].isNull() & it["seal"], it["value"].cast(schema)),
+    )
 
 
 def is_absent(value: Column) -> Column:
     """Whether a field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    return value.isNull() | (value == "null_")
 
 
 def is_blank(value: Column) -> Column:
     """Whether a field is missing, null, false, numeric zero or an empty string, array or object."""
-    return value.isNull() | F.to_json(value).isin(*_BLANK_TOKENS)
+    return value.isNull() | value.rlike(_BLANK) | as_plain_number(value).eqNullSafe(0)
 
 
-def is_string(value: Column) -> Column:
-    """Whether a field is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def is_string_of(value: Column, text: Column) -> Column:
+    """Whether a field is the JSON string with the content ``text``."""
+    return value == F.concat(F.lit("_"), text)
 
 
-def as_text(value: Column) -> Column:
-    """The content of a JSON string, or the JSON text of any other value."""
-    return F.try_variant_get(value, "$", "string")
+def as_plain_number(value: Column) -> Column:
+    """A JSON number as a double; null for anything else."""
+    return value.try_cast("double")
 
 
 def as_number(value: Column) -> Column:
     """A finite JSON number or numeric string as a double; null for anything else."""
-    return finite_or_null(F.regexp_extract(as_text(value), _DECIMAL_TEXT, 1).try_cast("double"))
+    return finite_or_null(F.regexp_extract(value, _DECIMAL_TEXT, 1).try_cast("double"))

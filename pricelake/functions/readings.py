@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pricelake.functions.control import first_element, first_reason, let
 from pricelake.functions.json_values import (
     as_number,
-    as_text,
+    as_plain_number,
     is_absent,
     is_blank,
-    is_string,
+    is_string_of,
+    parse_field,
     parse_strictly,
 )
 from pricelake.functions.numbers import finite_or_null, is_finite, parse_number
@@ -28,9 +29,9 @@ from pricelake.schemas import Reason
 _RSS_ITEM = r"(?s)<item>(?:(.*?)</item>|.*)"
 _RSS_NAME = r"(?U)<cb:rateName>\s*SELECTOR\s*+</cb:rateName>"
 _RSS_VALUE = r"(?U)<cb:value>\s*+([0-9,.-]++)\s*+</cb:value>"
-_PRODUCTS = "ARRAY<STRUCT<type: VARIANT, variants: STRING>>"
-_VARIANTS = "ARRAY<STRUCT<durationInMonths: VARIANT, rate: VARIANT>>"
-_QUOTE = "STRUCT<last: VARIANT, previousLast: VARIANT>"
+_PRODUCTS = "ARRAY<STRUCT<type: STRING, variants: STRING>>"
+_VARIANTS = "ARRAY<STRUCT<durationInMonths: STRING, rate: STRING>>"
+_QUOTE = "STRUCT<last: STRING, previousLast: STRING>"
 _NAV = r"(?U)SELECTOR(?<![\p{L}\p{N}_]SELECTOR)[^\S\n]*+\n\s*+([0-9']++[.,][0-9]++)"
 _NAV_DATE = r"(?U)NAV Datum\s*+([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
 _CHANGE_DATE = r"(?U)[0-9.,]%\s*+\([+-]?[0-9.,]++\)\s*+([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
@@ -67,18 +68,16 @@ def term_rates(body: Column, product_type: Column) -> Column:
     """
 
     def is_wanted(product: Column) -> Column:
-        return is_string(product["type"]) & (as_text(product["type"]) == product_type)
+        return is_string_of(product["type"], product_type)
 
     def read(products: Column) -> Column:
         place = F.array_position(F.transform(products, is_wanted), True).cast("int") - 1
-        # Read as text, a list looks the same as a string holding a list; this parse tells which.
-        typed = F.get(F.from_json(body, "ARRAY<STRUCT<variants: ARRAY<STRING>>>"), place)
-        listed = F.when(typed["variants"].isNotNull(), F.get(products, place)["variants"])
+        listed = F.get(products, place)["variants"]
         return (
             F.when(body.isNull(), _whole_failure(Reason.FETCH_FAILED))
             .when(_lacks_any(products), _whole_failure(Reason.BAD_PAYLOAD))
             .when(place < 0, _whole_failure(Reason.NO_MATCH))
-            .otherwise(let(parse_strictly(listed, _VARIANTS), _read_variants))
+            .otherwise(let(parse_field(listed, _VARIANTS), _read_variants))
         )
 
     return let(parse_strictly(body, _PRODUCTS), read)
@@ -211,7 +210,7 @@ def _whole_failure(reason: str) -> Column:
 
 
 def _whole_months(duration: Column) -> Column:
-    number = F.when(~is_string(duration), as_text(duration).try_cast("double"))
+    number = as_plain_number(duration)
     return let(number, lambda months: F.when(months.try_cast("int") == months, months))
 
 

@@ -16,6 +16,7 @@ from tests.test_documents import archive
 
 VALUES = ["12", "12.0", "60", "0", "-1.5e1", "1e999", "NaN", '"12"', '" .5"', '""', '"x"']
 VALUES += ["null", "true", "false", "[]", "[0]", "{}", '{"a": 1}', '"FIXED"', '"\\u0031"']
+VALUES += ['{"a":1,"a":2}', r'"[{\"durationInMonths\": 12, \"rate\": 9}]"', '": null"', '"_"', "[ ]"]
 
 FILLERS = [" ", "\n", "\xa0", "\t", "<td>", "<", "x", "é", "1", "'", ",5", ".25", "0.0", "-"]
 FRAGMENTS = {
@@ -82,6 +83,24 @@ def test_quotes_agree_with_the_standard_parser(spark):
         assert row[1:] == expected(body), body
 
 
+def test_repeated_keys_inside_a_value_harm_only_that_value(spark):
+    twice, rate = '{"a":1,"a":2}', '{"durationInMonths": 12, "rate": 1.5}'
+    quotes = [f'"last": 5, "previousLast": {twice}', f'"last": {twice}, "last": 5', f'"last": {twice}']
+    found = documents.extract_quotes(*archive(spark, "quote", [(None, f"{{{it}}}") for it in quotes]))
+    expected = [(0, 5.0, None), (1, 5.0, None), (2, None, "bad_number")]
+    assert rows_of(found, "payload_id", "price_lc", "error") == expected
+
+    lists = [
+        f'[{rate}, {{"durationInMonths": 60, "rate": {twice}}}]',
+        f'[{rate}], "variants": {json.dumps(f"[{rate}]")}',
+    ]
+    cases = [("FIXED", f'[{{"type": "FIXED", "variants": {it}}}]') for it in lists]
+    terms = frame(spark, schemas.TERMS, [(n, months, "A") for n in (0, 1) for months in (12, 60)])
+    found = documents.extract_term_rates(*archive(spark, "term_rates", cases), terms)
+    expected = [(0, 12, 1.5, None), (0, 60, None, "bad_number"), (1, None, None, "bad_payload")]
+    assert rows_of(found, "payload_id", "months", "price_lc", "error") == expected
+
+
 def test_term_rates_agree_with_the_standard_parser(spark):
     chance = random.Random(17)
 
