@@ -4,13 +4,14 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.plans.collect import collect_documents
 from pricelake.plans.database_sync import push_observations, push_run
 from pricelake.sources.database import Database
 from pricelake.sources.day_table import price_store
-from tests.builders import NAN, at, frame, price_frame, rows_of, series, tables, write
+from tests.builders import NAN, TODAY, at, frame, price_frame, rows_of, series, tables, write
 
 STORED = series([3.0, 4.0, 5.0, 6.0], days=-30) + series([5.0, 9.0, 1.0, 4.0])
 
@@ -79,3 +80,22 @@ def test_a_failed_merge_changes_nothing(spark, database):
     with pytest.raises(Py4JJavaError, match="check constraint"):
         database.merge_prices(price_frame(spark, [(2, at(), 5000.0)]), price_frame(spark, STORED))
     assert rows_of(database.read("security_prices")) == STORED
+
+
+def test_ranges_are_cut_where_the_wanted_rows_are(spark, database):
+    database.append("security_prices", price_frame(spark, series([1.0] * 56, security=2)))
+    for days, rows in ((None, 64), ([TODAY], 60)):
+        stored = database.read("security_prices", days)
+        loads = [count for _, count in stored.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(loads) == 3 and sum(loads) == rows and max(loads) <= rows / 2
+
+
+def test_a_correction_spares_other_columns_and_cuts_no_text(spark, database):
+    database.execute(
+        "ALTER TABLE security_prices ADD Note VARCHAR(10)",
+        "UPDATE security_prices SET Note = 'checked'",
+    )
+    corrected = (1, at(0), 2.0, "CHF", "long " * 2000)
+    database.merge_prices(price_frame(spark, [corrected]), price_frame(spark, []))
+    database.execute("DELETE FROM security_prices WHERE Note IS NULL")
+    assert rows_of(database.read("security_prices")) == [*STORED[:4], corrected, *STORED[5:]]
