@@ -1,5 +1,6 @@
 """The common factors behind the daily moves of all securities."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
@@ -8,52 +9,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import EPOCH
-from pricelake.models.kernels import partial_gram
+from pricelake.models.kernels import partial_products
 from pricelake.models.vectors import moving_vectors
 from pricelake.sources.scratch import materialize
 from pricelake.sources.tables import empty_table
 
-# 22 years of dates make a product matrix of 512 MB.
-MAX_DAYS = 8192
-
 _SCHEMA = "factor INT, value_day DATE, weight DOUBLE, explained_share DOUBLE"
+_SPARE_DIRECTIONS = 61
+_KEPT_BLOCKS = 4
+_TOLERANCE = 1e-7
 
 
 def return_factors(prices: DataFrame, factors: int = 3) -> DataFrame:
     """The leading right singular vectors of the securities-by-dates matrix of unit return vectors.
 
-    The matrix is tall and thin. Tasks add up its date-by-date product matrix in one pass, and only
-    that matrix, whose size depends on the calendar alone, is collected and decomposed.
+    They are found by block subspace iteration. Each pass multiplies one block of directions by the
+    matrix and its transpose, so memory grows with the number of dates and not with its square.
     """
     spark = prices.sparkSession
     vectors = materialize(moving_vectors(prices))
     days = np.sort([row[0] for row in vectors.select(F.explode("days")).distinct().collect()])
     if len(days) == 0:
         return empty_table(spark, _SCHEMA)
-    if len(days) > MAX_DAYS:
-        raise ValueError(f"returns on {len(days)} dates are too many; choose at most {MAX_DAYS}")
 
-    gram = _product_matrix(vectors, days)
-    strengths, directions = np.linalg.eigh(gram)
-    noise = strengths[-1] * len(days) * np.finfo(float).eps
+    strengths, directions = _leading(lambda it: _products(vectors, days, it), len(days), factors)
+    noise = strengths[0] * len(days) * np.finfo(float).eps
     dates = [EPOCH.date() + timedelta(days=int(day)) for day in days]
-    found = []
-    for factor in range(1, min(factors, np.sum(strengths > noise)) + 1):
-        weights = directions[:, -factor]
+    shares, found = strengths[strengths > noise] / vectors.count(), []
+    for factor, (share, weights) in enumerate(zip(shares, directions.T), 1):
         sign = np.sign(weights[np.abs(weights).argmax()])
-        # Every row has length 1, so the trace is the number of securities.
-        share = strengths[-factor] / np.trace(gram)
         columns = [[factor] * len(days), dates, sign * weights, [share] * len(days)]
         found.append(pa.table(columns, ["factor", "value_day", "weight", "explained_share"]))
     return spark.createDataFrame(pa.concat_tables(found), _SCHEMA)
 
 
-def _product_matrix(vectors: DataFrame, days: np.ndarray) -> np.ndarray:
-    def add_rows(shares: pa.Table) -> pa.Table:
+def _leading(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues and their vectors of a symmetric matrix known by its products.
+
+    The subspace keeps its best directions and grows by their residuals until those vanish.
+    """
+    width = min(count + _SPARE_DIRECTIONS, size)
+    basis = images = np.empty((size, 0))
+    residuals = np.random.default_rng(0).normal(size=(size, width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, turns = np.linalg.eigh(basis.T @ images)
+        values, turns = values[::-1], turns[:, ::-1][:, : _KEPT_BLOCKS * width]
+        basis, images = basis @ turns, images @ turns
+        residuals = images[:, :width] - basis[:, :width] * values[:width]
+        if np.linalg.norm(residuals[:, :count]) <= _TOLERANCE * values[0]:
+            return values[:count], basis[:, :count]
+
+
+def _products(vectors: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    def add_shares(shares: pa.Table) -> pa.Table:
         total = np.sum(shares["products"].to_numpy(), axis=0)
         return pa.table({"place": shares["place"][:1], "products": [total]})
 
     schema = "place BIGINT, products ARRAY<DOUBLE>"
-    shares = vectors.mapInArrow(lambda batches: partial_gram(batches, days), schema)
-    rows = shares.groupBy("place").applyInArrow(add_rows, schema).toArrow().sort_by("place")
-    return np.stack(rows["products"].to_numpy())
+    shares = vectors.mapInArrow(lambda batches: partial_products(batches, days, block), schema)
+    rows = shares.groupBy("place").applyInArrow(add_shares, schema).toArrow().sort_by("place")
+    return np.stack(rows["products"].to_numpy(), axis=1)

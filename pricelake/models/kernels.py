@@ -13,6 +13,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SIGNATURE_BITS = 512
+
+_DENSE_ROWS = 1024
+
 
 def correlate_tile(tile: pa.Table, min_days: int) -> pa.Table:
     """Pearson correlations over common dates between the two blocks of a tile."""
@@ -50,46 +54,72 @@ def correlate_tile(tile: pa.Table, min_days: int) -> pa.Table:
     )
 
 
-def hash_directions(
-    batches: Iterable[pa.RecordBatch], tables: int, bits: int
-) -> Iterator[pa.RecordBatch]:
-    """Add ``buckets``: for each table, on which side of ``bits`` random planes a vector lies."""
-    for batch in batches:
-        matrix, days = _dense(batch)
+def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's ``signature``: on which side of ``SIGNATURE_BITS`` random planes it lies."""
+    planes: dict[int, np.ndarray] = {}
+    for block in _blocks(batches):
+        matrix, days = _dense(block)
         # Seeding each coordinate by its date gives all tasks the same planes without sharing them.
-        planes = [
-            np.random.default_rng(int(day) + 2**31).normal(size=tables * bits) for day in days
-        ]
-        sides = (matrix @ np.array(planes) > 0).reshape(len(matrix), tables, bits)
-        buckets = sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-        listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), tables)
-        yield batch.append_column("buckets", listed.cast(pa.list_(pa.int64())))
-
-
-def best_twins(block: pa.Table, threshold: float) -> pa.Table:
-    """For each security that ``seeks``, the most similar one that ``hosts``, if similar enough."""
-    unit, ids = _unit_rows(_dense(block)[0]), block["security_id"].to_numpy()
+        for day in set(days.tolist()) - planes.keys():
+            planes[day] = np.random.default_rng(day + 2**31).normal(size=SIGNATURE_BITS)
+        sides = np.packbits(matrix @ np.array([planes[day] for day in days]) > 0, axis=1)
+        signatures = [row.tobytes() for row in sides]
+        yield pa.record_batch({"security_id": block["security_id"], "signature": signatures})
+
+
+def add_buckets(batches: Iterable[pa.RecordBatch], keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each signature once per row of ``keys``, with the ``bucket`` that those bits give it."""
+    tables, bits = keys.shape
+    for block in _blocks(batches):
+        buckets = _sides(block)[:, keys] @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        repeated = block.take(np.repeat(np.arange(len(block)), tables))
+        yield repeated.append_column("bucket", pa.array(buckets.ravel()))
+
+
+def close_signatures(block: pa.Table, least_agreement: float, nearest_only: bool) -> pa.Table:
+    """For each security that ``seeks``, those that ``hosts`` and agree with it in enough bits."""
+    signs, ids = 2 * _sides(block).astype(np.float32) - 1, block["security_id"].to_numpy()
     seeks, hosts = block["seeks"].to_numpy(), block["hosts"].to_numpy()
-    cosines = np.where(hosts & (ids[seeks, None] != ids), unit[seeks] @ unit.T, -np.inf)
-    best, similarity = cosines.argmax(axis=1), cosines.max(axis=1)
-    found = similarity >= threshold
-    return pa.table(
-        {
-            "security_id": ids[seeks][found],
-            "twin_id": ids[best][found],
-            "similarity": np.minimum(similarity[found], 1.0),
-        }
-    )
+    agreement = (SIGNATURE_BITS + signs[seeks] @ signs[hosts].T) / 2
+    agreement[ids[seeks, None] == ids[hosts]] = -np.inf
+    close = agreement >= least_agreement
+    if nearest_only:
+        close &= np.arange(hosts.sum()) == agreement.argmax(axis=1)[:, None]
+    rows, columns = np.nonzero(close)
+    pairs = {"security_id": ids[seeks][rows], "twin_id": ids[hosts][columns]}
+    return pa.table({**pairs, "agreement": agreement[close]})
+
+
+def cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``similarity`` of each row's own vector and that of its twin."""
+    for pairs in _blocks(batches):
+        twins = pairs.select(["twin_days", "twin_returns"]).rename_columns(["days", "returns"])
+        days = np.union1d(*(pc.list_flatten(side["days"]) for side in (pairs, twins)))
+        left, right = (_unit_rows(_dense(side, days=days)[0]) for side in (pairs, twins))
+        similarity = pa.array(np.minimum((left * right).sum(axis=1), 1.0))
+        yield pairs.select(["security_id", "twin_id"]).append_column("similarity", similarity)
+
+
+def partial_products(
+    batches: Iterable[pa.RecordBatch], days: np.ndarray, directions: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One task's share of the unit vectors' product matrix times each column of ``directions``."""
+    total = np.zeros(directions.shape[::-1])
+    for block in _blocks(batches):
+        unit = _unit_rows(_dense(block, days=days)[0])
+        total += (unit @ directions).T @ unit
+    rows = pa.FixedSizeListArray.from_arrays(total.ravel(), len(days)).cast(pa.list_(pa.float64()))
+    yield pa.record_batch({"place": np.arange(len(total)), "products": rows})
 
 
-def partial_gram(batches: Iterable[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of the day-by-day product matrix of the unit vectors, row by row."""
-    gram = np.zeros((len(days), len(days)))
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        unit = _unit_rows(_dense(batch, days=days)[0])
-        gram += unit.T @ unit
-    rows = pa.FixedSizeListArray.from_arrays(gram.ravel(), len(days)).cast(pa.list_(pa.float64()))
-    yield pa.record_batch({"place": np.arange(len(days)), "products": rows})
+        yield from (batch.slice(start, _DENSE_ROWS) for start in range(0, len(batch), _DENSE_ROWS))
+
+
+def _sides(signed: pa.Table | pa.RecordBatch) -> np.ndarray:
+    packed = np.frombuffer(b"".join(signed["signature"].to_pylist()), np.uint8)
+    return np.unpackbits(packed).reshape(-1, SIGNATURE_BITS)
 
 
 def _dense(

@@ -3,19 +3,19 @@
 import logging
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.analytics.daily import MIN_RETURNS, by_day, plausible_returns
-from pricelake.models.linear import linear_score, training_set
 from pricelake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _HORIZONS = {"last_move": 1, "week_move": 5, "month_move": 20}
 _FEATURES = [*_HORIZONS, "usual_move"]
-_MIN_TRAINING_ROWS = 100
+# The belief that a move will be the usual one weighs as much as this many examples.
+_PRIOR_ROWS = 10
 
 
 def forecast_price_moves(prices: DataFrame, cutoff: date) -> tuple[DataFrame, dict[str, float]]:
@@ -27,15 +27,8 @@ def forecast_price_moves(prices: DataFrame, cutoff: date) -> tuple[DataFrame, di
     """
     history = materialize(_features(prices))
     is_past, is_seasoned = F.col("value_day") < cutoff, F.col("earlier") >= MIN_RETURNS
-    overall, training_rows = (
-        history.where(is_past).agg(F.avg("actual_move"), F.count_if(is_seasoned)).first()
-    )
-    if training_rows >= _MIN_TRAINING_ROWS:
-        examples = training_set(history.where(is_past & is_seasoned), _FEATURES, "actual_move")
-        model = LinearRegression(solver="normal", regParam=1e-9).fit(examples)
-        predicted = F.greatest(linear_score(model, _FEATURES), F.lit(0.0))
-    else:
-        predicted = F.col("usual_move")
+    overall = history.where(is_past).agg(F.avg("actual_move")).first()[0]
+    predicted = F.greatest(_fit(history.where(is_past & is_seasoned)), F.lit(0.0))
     held_out = history.where(~is_past & is_seasoned).withColumn("predicted_move", predicted)
 
     def error(forecast: Column) -> Column:
@@ -51,6 +44,18 @@ def forecast_price_moves(prices: DataFrame, cutoff: date) -> tuple[DataFrame, di
     return forecasts, errors.asDict()
 
 
+def _fit(examples: DataFrame) -> Column:
+    """Ridge regression of a move's departure from the usual move, from one pass of sums."""
+    inputs = [F.lit(1.0), *map(F.col, _FEATURES)]
+    departure = F.col("actual_move") - F.col("usual_move")
+    products = (F.sum(one * other) for one in inputs for other in (*inputs, departure))
+    sums = np.nan_to_num(np.array(examples.agg(*products).first(), float)).reshape(len(inputs), -1)
+    gram, rows = sums[:, :-1], max(sums[0, 0], 1)
+    ridge = np.diag(np.diag(gram)) * _PRIOR_ROWS / rows
+    weights = np.linalg.lstsq(gram + ridge, sums[:, -1], rcond=None)[0]
+    return sum((it * weight for it, weight in zip(inputs, weights.tolist())), F.col("usual_move"))
+
+
 def _features(prices: DataFrame) -> DataFrame:
     """Each absolute return with means over earlier ones, all taken from one running total."""
     earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)

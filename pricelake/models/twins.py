@@ -1,54 +1,91 @@
-"""Searching all securities for one with nearly the same price moves."""
+"""Searching all securities for one with nearly the same price moves.
+
+Each return vector gets a signature of its sides of random hyperplanes (Charikar, 2002). The search
+shuffles only ids and signatures: they meet in buckets keyed by some of their bits, and the vectors
+are fetched just for pairs whose whole signatures are close.
+"""
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.models.kernels import best_twins, hash_directions
+from pricelake.models.kernels import SIGNATURE_BITS, add_buckets, close_signatures, cosines, sign
 from pricelake.models.vectors import BLOCK_SIZE, assign_blocks, moving_vectors
 from pricelake.operators.grouping import greatest_row
 from pricelake.operators.joins import lookup
 from pricelake.sources.scratch import materialize
 
+# How often the bits of two securities agree that share only the market's moves.
+_USUAL_AGREEMENT = 0.62
+_MAX_KEY_BITS = 44
+
 
 def twin_series(
-    prices: DataFrame, threshold: float = 0.9, miss_rate: float = 0.01, block_size: int = BLOCK_SIZE
+    prices: DataFrame, threshold: float = 0.9, miss_rate: float = 0.04, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each security, another whose returns have a cosine of at least ``threshold`` with it.
 
-    Random hyperplanes (Charikar, 2002) put similar vectors into one bucket, in enough independent
-    tables that a pair right at the threshold shares none with probability ``miss_rate``. Within
-    buckets the search is exact, and so is every reported similarity.
+    A pair right at the threshold is missed with a probability of about ``miss_rate``, and closer
+    ones far more rarely. Every reported similarity is exact, and no bucket is capped.
 
-    A crowded bucket is dealt into blocks. Its members look in their own block first, which settles
-    any large family of copies in linear time. Only those still alone then visit the other blocks.
+    A crowded bucket is dealt into blocks. Its members first try the nearest in their own block,
+    which settles any large family of copies in linear time. Only those still alone then try all
+    close signatures of all blocks.
     """
     vectors = materialize(moving_vectors(prices))
-    bits = max(0, math.ceil(math.log2(max(vectors.count(), 1) * 2 / block_size)))
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
+    members = bucket_members(vectors, threshold, miss_rate, block_size)
+    at_home = members.withColumns({"seeks": F.lit(True), "hosts": F.lit(True), "party": F.lit(0)})
+    nearest = _candidates(at_home, threshold, nearest_only=True)
+    tried = materialize(_measured(greatest_row(nearest, ["security_id"], ["agreement"]), vectors))
+    is_twin = F.col("similarity") >= threshold
+
+    # Whoever had no candidate at home need not look there again.
+    first_step = F.isnull("similarity").cast("int")
+    alone = (
+        members.join(tried, "security_id", "left")
+        .where(~is_twin.eqNullSafe(True) & (first_step < F.col("blocks")))
+        .select(*members.columns, first_step.alias("step"))
+    )
+    others = _candidates(_visits(alone, members, block_size), threshold, nearest_only=False)
+    found = tried.unionByName(_measured(others.distinct(), vectors)).where(is_twin)
+    return greatest_row(found, ["security_id"], ["similarity", "twin_id"])
+
+
+def bucket_members(
+    vectors: DataFrame, threshold: float, miss_rate: float, block_size: int
+) -> DataFrame:
+    """Each security's ``signature`` with its ``bucket`` and ``block`` in every hash table.
+
+    Keys grow with the number of securities, so that a usual bucket stays at a quarter of a block.
+    """
+    crowding = max(4 * vectors.count() / block_size, 1)
+    bits = min(math.ceil(math.log(crowding, 1 / _USUAL_AGREEMENT)), _MAX_KEY_BITS)
+    collision = _agreement(threshold) ** bits
     tables = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
-    hashed = vectors.mapInArrow(
-        lambda batches: hash_directions(batches, tables, bits),
-        "security_id BIGINT, days ARRAY<INT>, returns ARRAY<DOUBLE>, buckets ARRAY<BIGINT>",
+    chance = np.random.default_rng(0)
+    keys = np.array([chance.choice(SIGNATURE_BITS, bits, replace=False) for _ in range(tables)])
+    schema = "security_id BIGINT, signature BINARY"
+    bucketed = materialize(vectors.mapInArrow(sign, schema)).mapInArrow(
+        lambda batches: add_buckets(batches, keys), f"{schema}, bucket BIGINT"
     )
-    bucketed = materialize(hashed).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    members = assign_blocks(bucketed, bucketed.groupBy("bucket").count(), "bucket", block_size)
+    shared = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
+    return assign_blocks(bucketed, shared, "bucket", block_size)
 
-    at_home = members.withColumns({"seeks": F.lit(True), "hosts": F.lit(True), "party": F.lit(0)})
-    found = materialize(_search(at_home, threshold))
-    crowded = members.where(F.col("blocks") > 1)
-    alone = crowded.join(found, "security_id", "left_anti")
-    return found.unionByName(_search(_visits(alone, crowded, block_size), threshold))
+
+def _agreement(cosine: float) -> float:
+    """The probability that two vectors lie on the same side of a random hyperplane."""
+    return 1 - math.acos(cosine) / math.pi
 
 
 def _visits(seekers: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
-    """Bring each seeker to the other blocks of its bucket, in parties of about ``block_size``."""
+    """Bring each seeker to the blocks from ``step`` on, in parties of about ``block_size``."""
     parties = seekers.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("parties"))
     guests = (
         lookup(seekers, parties, "bucket", "inner")
         .withColumn("party", F.pmod(F.hash("security_id"), F.col("parties")))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
+        .withColumn("step", F.explode(F.sequence("step", F.col("blocks") - 1)))
         .withColumn("block", F.pmod(F.col("block") + F.col("step"), F.col("blocks")))
         .withColumns({"seeks": F.lit(True), "hosts": F.lit(False)})
         .drop("step")
@@ -61,9 +98,18 @@ def _visits(seekers: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
     return guests.unionByName(visited)
 
 
-def _search(blocks: DataFrame, threshold: float) -> DataFrame:
-    matches = blocks.groupBy("bucket", "block", "party").applyInArrow(
-        lambda block: best_twins(block, threshold),
-        "security_id BIGINT, twin_id BIGINT, similarity DOUBLE",
+def _candidates(blocks: DataFrame, threshold: float, nearest_only: bool) -> DataFrame:
+    """Pairs that agree in no fewer bits than three standard deviations below a threshold pair."""
+    share = _agreement(threshold)
+    least = SIGNATURE_BITS * share - 3 * math.sqrt(SIGNATURE_BITS * share * (1 - share))
+    return blocks.groupBy("bucket", "block", "party").applyInArrow(
+        lambda block: close_signatures(block, least, nearest_only),
+        "security_id BIGINT, twin_id BIGINT, agreement FLOAT",
+    )
+
+
+def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    with_twins = lookup(pairs, vectors.toDF("twin_id", "twin_days", "twin_returns"), "twin_id")
+    return lookup(with_twins, vectors, "security_id").mapInArrow(
+        cosines, "security_id BIGINT, twin_id BIGINT, similarity DOUBLE"
     )
-    return greatest_row(matches, ["security_id"], ["similarity", "twin_id"])

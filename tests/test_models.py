@@ -98,6 +98,17 @@ def test_factors_beyond_the_rank_are_left_out(spark):
     assert rows_of(found.groupBy("factor").count()) == [(1, 30), (2, 30)]
 
 
+def test_factors_of_a_very_long_history(spark):
+    chance = np.random.default_rng(19)
+    common = chance.normal(size=(70, 3)) * [3, 2, 1] @ chance.normal(0, 0.001, (3, 8300))
+    matrix = common + chance.normal(0, 0.002, common.shape)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    found = rows_of(factors.return_factors(prices_with(spark, matrix)))
+    weights = np.array([row[2] for row in found]).reshape(3, -1)
+    directions = np.linalg.svd(unit, full_matrices=False)[2][:3]
+    np.testing.assert_allclose(np.abs(weights @ directions.T), np.eye(3), atol=1e-4)
+
+
 def test_clusters_are_tight_and_settled(spark, folder, returns):
     found = models.cluster_securities(spark, folder).toArrow().to_pandas()
     found = found.set_index("security_id").sort_index()
@@ -197,3 +208,11 @@ def test_move_forecasts_beat_both_baselines_without_hindsight(spark, folder, ret
     np.testing.assert_allclose(
         altered.predicted_move, found.predicted_move[altered.index], atol=1e-9
     )
+
+
+@pytest.mark.parametrize("training_rows", [40, 99, 100])
+def test_moves_are_learned_from_however_few_rows(spark, training_rows):
+    alternating = np.resize([0.02, -0.002], (1, 20 + training_rows + 10))
+    cutoff = day(21 + training_rows)
+    _, errors = moves.forecast_price_moves(prices_with(spark, alternating), cutoff)
+    assert errors["model"] < errors["overall_mean"] / 4
