@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.ordered import GroupOrder, running_max
@@ -47,12 +47,9 @@ def sized_lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
     keys = [on] if isinstance(on, str) else on
-    hot_hashes, salts = _hot_keys(facts, keys) if salt_by else ([], 1)
-    if hot_hashes:
-        alike = (F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys)
-        spread_over = F.when(F.xxhash64(*alike).isin(hot_hashes), salts).otherwise(1)
-        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), spread_over))
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread_over - 1)))
+    if salt_by and (salts := _salts(facts, keys)) is not None:
+        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
     return lookup(facts, dimension.hint("shuffle_hash"), keys, how).drop("_salt")
 
@@ -64,17 +61,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return count <= _MAX_BROADCAST_ROWS and (size or 0) <= _MAX_BROADCAST_BYTES
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the keys with more than one partition's share of the rows, and enough salts."""
+def _salts(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts a row's key needs, if any key has more than one partition's share of rows.
+
+    A stream cannot be measured in advance, so all of its keys get a few.
+    """
+    if facts.isStreaming:
+        return F.lit(_SALTS_PER_SHARE)
     width = shuffle_width(facts.sparkSession)
     counts = facts.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     # The grand total comes first, and fewer than ``width`` keys can exceed their share of it.
     largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).limit(width).collect()
-    if not largest:
-        return [], 1
-    share = largest[0]["count"] / width
-    hot = {key: count for key, count in largest[1:] if count > share}
-    return list(hot), math.ceil(_SALTS_PER_SHARE * max(hot.values(), default=1) / share)
+    shares = {key: count * width / largest[0]["count"] for key, count in largest[1:]}
+    if not (hot := [key for key, share in shares.items() if share > 1]):
+        return None
+    # Equal values of different types would hash differently on the two sides of the join.
+    hashed = F.xxhash64(*(F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys))
+    return F.when(hashed.isin(hot), math.ceil(_SALTS_PER_SHARE * shares[hot[0]])).otherwise(1)
 
 
 def as_of_join(

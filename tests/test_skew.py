@@ -113,7 +113,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(50, "BroadcastHashJoin"), (49, "ShuffledHashJoin")])
 def test_a_dimension_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, join):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)
     joined = joins.sized_lookup(spark.range(1000), spark.range(50), "id", "inner")
@@ -128,3 +128,20 @@ def test_salting_spreads_a_busy_key_without_adaptive_execution(spark, no_broadca
         loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 30_000
     assert max(loads) < 30_000 / 4
+
+
+def test_without_a_hot_key_nothing_is_copied_or_sorted(spark, no_broadcasts):
+    facts = spark.range(5000).selectExpr("id % 500 AS key", "id")
+    joined = joins.sized_lookup(facts, spark.range(500).toDF("key"), "key", "inner", salt_by="id")
+    assert len(joined.collect()) == 5000
+    assert "_salt" not in plan_of(joined) and "Sort" not in plan_of(joined)
+
+
+def test_only_hot_keys_get_salts(spark):
+    salts = joins._salts(skewed(spark, 3000), ["key"])
+    keys = spark.range(501).selectExpr("int(id) AS key")
+    assert rows_of(keys.where(salts > 1)) == [(0,)]
+
+
+def test_a_few_wide_rows_are_too_much_for_a_broadcast(spark):
+    assert not joins.fits_broadcast(spark.range(9).select(F.repeat(F.lit("x"), 2**20)))
