@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.daily import days_in_force, last_of_day
 from pricelake.operators.joins import lookup
-from pricelake.operators.ordered import GroupOrder, rank
+from pricelake.operators.ordered import GroupOrder, running_sum
 from pricelake.operators.securities import id_of, resolve_security_ids
 from pricelake.sources.scratch import materialize
 
@@ -37,9 +37,13 @@ def term_rate_spreads(
         .withColumn("days", days_in_force(F.col("value_day"), F.col("last_day")))
         .select(F.explode("days").alias("value_day"), F.col("rate").alias("gov_yield"))
     )
+    # Many lenders can share one rate, so it is the distinct rates that are ordered.
+    level = ["months", "value_day", "rate"]
     order = GroupOrder.of(rates, ["months", "value_day"], ["rate"])
+    counted = order.running(rates.groupBy(*level).count(), so_far=running_sum(F.col("count")))
+    places = counted.select(*level, (F.col("so_far") - F.col("count") + 1).alias("place"))
     # The yields are one row per calendar date.
-    compared = order.running(rates, place=rank()).join(F.broadcast(yields), "value_day", "left")
+    compared = lookup(rates, places, level).join(F.broadcast(yields), "value_day", "left")
     return compared.select(
         *rates.columns,
         "gov_yield",
