@@ -45,7 +45,10 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|abcdefgh|01234567",  # made-up values and alphabets
 )
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[A-Za-z0-9+/_.=-]++"""
+_PART_STEP = 256
+_ASSIGNMENT = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[A-Za-z0-9+/_.=-]++"""
+)
 _LONG_VALUE = r"""^[^:=]++[:=] *+["']?+.{12}"""
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}+"
 _HEX_RUN = r"[0-9a-f]{16,}+"
@@ -115,10 +118,13 @@ def _state(counts: Column, total: Column, least: Column) -> Column:
 
 def _random_runs(text: Column, of: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    # Every window lies within one of these parts, so a huge run is never unpacked at once.
+    overlapping_parts = f"(?=(.{{{of.window},{_PART_STEP + of.window - 1}}})).{{1,{_PART_STEP}}}"
 
     def looks_random(run: Column) -> Column:
-        entropy = peak_entropy(run, of.alphabet, of.window)
-        return F.when(run.rlike(allowed), False).otherwise(entropy >= of.min_entropy)
+        parts = F.regexp_extract_all(run, F.lit(overlapping_parts), 1)
+        hit = F.exists(parts, lambda it: peak_entropy(it, of.alphabet, of.window) >= of.min_entropy)
+        return F.when(run.rlike(allowed), False).otherwise(hit)
 
     member = _character_set(of.alphabet)
     return _spans(text, f"(?<!{member}){member}{{{of.window},}}+", looks_random)

@@ -83,6 +83,12 @@ def test_entropy_adds_what_the_patterns_miss(spark):
     ]
 
 
+def test_a_random_stretch_is_found_wherever_it_lies_in_a_long_run(spark):
+    texts = ["x" * lead + RANDOM_LOOKING[:20] for lead in range(230, 270)]
+    texts.append(RANDOM_LOOKING * 200_000)
+    assert spans_of(spark, texts) == [[("entropy_base64", 0, len(text))] for text in texts]
+
+
 def test_the_allow_list_suppresses_only_entropy_spans(spark):
     harmless = [
         "quickBrownFoxJumpsOverLazyDog" * 2000,
