@@ -4,21 +4,20 @@ from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.fs
 import zstandard
 
 from pricelake.llm.batches import by_weight, offsets_of
+from pricelake.sources.task_files import file_system
 
 _ROWS_AT_ONCE = 2**15
 _END_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-_ITEM_TYPES = [np.dtype(name) for name in ("<u1", "<i4", "<i8", "<u8")]
+_ITEM_TYPES = [np.dtype(name) for name in ("<u1", "<i4", "<i8", "<u8", "<f8")]
 
 
 def write_arrays(uri: str, arrays: Sequence[np.ndarray]) -> None:
     """Write a header with each array's type and length, then the arrays at multiples of 8 bytes."""
     header = [len(arrays), *(it for a in arrays for it in (_ITEM_TYPES.index(a.dtype), len(a)))]
-    system, path = _resolve(uri)
+    system, path = file_system(uri)
     system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(path, compression=None) as stream:
         for array in [np.array(header, "<i8"), *arrays]:
@@ -27,7 +26,7 @@ def write_arrays(uri: str, arrays: Sequence[np.ndarray]) -> None:
 
 def map_arrays(uri: str) -> list[np.ndarray]:
     """Read-only views of a file's arrays. A mounted file is memory-mapped, any other is fetched."""
-    system, path = _resolve(uri)
+    system, path = file_system(uri)
     with system.open_input_file(path) as file:
         content = file.read_buffer()
     count = int(np.frombuffer(content, "<i8", 1)[0])
@@ -65,12 +64,6 @@ def unpack_messages(messages: Iterable[bytes], width: int) -> tuple[np.ndarray,
     return np.hstack(tables), offsets_of([table.shape[1] for table in tables])
 
 
-def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if uri.startswith(("file:", "/")):
-        return pyarrow.fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _to_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
     """Seven bits to a byte, lowest first, with the top bit set on all bytes but a value's last."""
     sizes = np.ones(len(values), np.uint8)

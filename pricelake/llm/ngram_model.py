@@ -7,25 +7,23 @@ frequent a phrase or a document is, it therefore costs its shard one entry per b
 """
 
 import math
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.array_files import map_arrays, pack_messages, unpack_messages, write_arrays
-from pricelake.llm.batches import by_bytes, enumerate_runs, offsets_of, run_sums
+from pricelake.llm.array_files import map_arrays, write_arrays
+from pricelake.llm.batches import by_bytes
 from pricelake.llm.corpus import document_id, whole_text
 from pricelake.llm.groups import numbered
 from pricelake.llm.ngram_layout import END, MAX_SHORT_ID, Layout, Ngrams, extend_keys
-from pricelake.llm.ngram_trie import CODEBOOK, Smoothing, Trie, prefix_starts
+from pricelake.llm.ngram_tasks import Settings, Tasks, block_tokens, encode_block
+from pricelake.llm.ngram_trie import Smoothing
 from pricelake.sources.files import Location
 from pricelake.sources.scratch import materialize, materialized, scratch_folder
 
@@ -34,16 +32,7 @@ BLOCK_BYTES = 6 * 2**20
 
 # This bounds the broadcast crown. A context that does not fit is still stored in full.
 _MAX_HOT_CONTEXTS = 2**19
-
-
-class Settings(NamedTuple):
-    """The numbers that describe a trained model. ``tokens`` and ``words`` count the ends too."""
-
-    order: int
-    shards: int
-    smoothing: Smoothing
-    tokens: int
-    words: int
+_QUESTIONS_PER_TOKEN = 1.5
 
 
 @dataclass(frozen=True)
@@ -60,70 +49,89 @@ class NgramModel:
         root = Location(spark, folder).qualified()
         counts, smoothing, *layout = map(np.array, map_arrays(f"{root}/layout.bin"))
         order, shards, tokens, words = counts.tolist()
-        settings = Settings(order, shards, Smoothing(*smoothing.view(float).tolist()), tokens, words)
+        settings = Settings(order, shards, Smoothing(*smoothing.tolist()), tokens, words)
         names = spark.read.schema("shard long, name string").parquet(f"{root}/shards")
         files = names.select("shard", F.concat(F.lit(f"{root}/tries/"), "name").alias("file"))
         return cls(settings, Layout(*layout), files)
 
 
-def train_ngram_model(
-    docs: DataFrame,
-    folder: str | None = None,
-    order: int = 3,
-    smoothing: Smoothing = Smoothing(),
-    shard_tokens: int = SHARD_TOKENS,
-) -> NgramModel:
-    """Learn from every ``text``, and store the model in a new ``folder`` or in scratch space.
+@dataclass(frozen=True)
+class Training:
+    """How to train: into a new ``folder`` or scratch space, with about ``shard_tokens`` a shard."""
+
+    folder: str | None = None
+    order: int = 3
+    smoothing: Smoothing = Smoothing()
+    shard_tokens: int = SHARD_TOKENS
+
+    def __post_init__(self):
+        if self.order < 2 or not 0 < self.smoothing.discount < 1 or self.smoothing.strength < 0:
+            raise ValueError("need an order from 2, a discount below 1 and no negative strength")
+
+
+def train_ngram_model(docs: DataFrame, training: Training = Training()) -> NgramModel:
+    """Learn from every ``text``.
 
     Tokens are the words between ASCII white space, with A-Z lowered, and one end per text. Repeated
     rows count again, and a null text is an end alone. A task writes its shard under a new name, and
     only the names from successful tasks are listed, so lost executors leave no damage.
     """
-    if order < 2 or not 0 < smoothing.discount < 1 or smoothing.strength < 0:
-        raise ValueError("need an order of 2 or more, a discount below 1 and no negative strength")
-    spark = docs.sparkSession
-    target = Location(spark, folder or scratch_folder(spark, "ngrams"))
+    return _train(docs, F.lit(True), training)[0]
+
+
+def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+
+    ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of its
+    lowest order: add-one unigrams, with one share kept for all unknown words. A model that was
+    trained on nothing gives both as zero.
+    """
+    return _score(_encode(docs, F.lit(False), model.layout), model)
+
+
+def train_and_score(
+    docs: DataFrame, learn_from: Column, training: Training = Training()
+) -> tuple[NgramModel, DataFrame]:
+    """Train on the rows for which ``learn_from`` holds and score all rows, encoding them once."""
+    model, blocks = _train(docs, learn_from, training)
+    return model, _score(blocks, model)
+
+
+def _train(docs: DataFrame, learn_from: Column, training: Training) -> tuple[NgramModel, DataFrame]:
+    spark, hot_count = docs.sparkSession, training.shard_tokens // 4
+    target = Location(spark, training.folder or scratch_folder(spark, "ngrams"))
     if target.names():
         raise FileExistsError(f"{target.path} is not empty")
-    root, texts = target.qualified(), docs.select(whole_text().alias("text"))
-    layout, tokens, words = _lay_out(texts, order, hot_count=shard_tokens // 4)
-    settings = Settings(order, max(math.ceil(tokens / shard_tokens), 1), smoothing, tokens, words)
-
-    tasks = _Tasks(settings, _shared(spark, layout))
+    layout, tokens, words = _count_words(docs.where(learn_from), hot_count)
+    blocks = _encode(docs, learn_from, layout)
+    learned = blocks.where("learn").select("tokens")
+    for length in range(2, training.order if len(layout.hot_contexts) else 0):
+        layout = _with_hot_contexts(learned, layout, length, hot_count)
+
+    root, shards = target.qualified(), max(math.ceil(tokens / training.shard_tokens), 1)
+    settings = Settings(training.order, shards, training.smoothing, tokens, words)
+    tasks = Tasks(settings, _shared(spark, layout))
     built = (
-        texts.mapInArrow(tasks.send_counts, "shard long, message binary")
+        learned.mapInArrow(tasks.send_counts, "shard long, message binary")
         .groupBy("shard")
         .applyInArrow(
             lambda messages: tasks.build_shard(messages, f"{root}/tries"),
             "shard long, name string, hot array<struct<parent: long, child: long, n: long>>",
         )
     )
-    with materialized(built) as shards:
-        shards.select("shard", "name").write.parquet(f"{root}/shards")
-        layout = layout._replace(hot_successors=_successors(shards.select(F.inline("hot"))))
-    counts = np.array([order, settings.shards, tokens, words])
-    write_arrays(f"{root}/layout.bin", [counts, np.array(smoothing, float).view(np.int64), *layout])
-    return NgramModel.load(spark, root)
+    with materialized(built) as listed:
+        listed.select("shard", "name").write.parquet(f"{root}/shards")
+        layout = layout._replace(hot_successors=_successors(listed.select(F.inline("hot"))))
+    counts = np.array([training.order, shards, tokens, words])
+    write_arrays(f"{root}/layout.bin", [counts, np.array(training.smoothing, float), *layout])
+    return NgramModel.load(spark, root), blocks
 
 
-def score_documents(
-    docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
-
-    ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of its
-    lowest order: add-one unigrams, with one share kept for all unknown words. A model that was
-    trained on nothing gives both as zero.
-    """
-    tasks = _Tasks(model.settings, _shared(docs.sparkSession, model.layout))
-    encoded = docs.select(document_id(), whole_text().alias("text")).mapInArrow(
-        partial(tasks.encode_blocks, block_bytes=block_bytes),
-        "doc_ids array<long>, size long, tokens binary",
-    )
-    blocks = numbered(encoded).withColumnRenamed("row", "block")
+def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
+    tasks = Tasks(model.settings, _shared(blocks.sparkSession, model.layout))
     # Where far more is scored than was learned from, several tasks share each shard's questions.
     size = blocks.agg(F.sum("size")).first()[0] or 1
-    lanes = math.ceil(size / (1.5 * SHARD_TOKENS * model.settings.shards))
+    lanes = math.ceil(size / max(SHARD_TOKENS, model.settings.tokens) / _QUESTIONS_PER_TOKEN)
     questions = blocks.select("block", "tokens").mapInArrow(
         tasks.send_questions, "shard long, message binary, block long"
     )
@@ -151,44 +159,61 @@ def _shared(spark: SparkSession, layout: Layout) -> Broadcast:
     return spark.sparkContext.broadcast(tuple(layout))
 
 
-def _token_blocks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for rows in by_bytes(batch["text"], BLOCK_BYTES):
-            yield layout.tokens(batch["text"][rows])[0]
+def _count_words(docs: DataFrame, hot_count: int) -> tuple[Layout, int, int]:
+    """A layout with short ids and hot words, and the numbers of all and of distinct tokens."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in by_bytes(batch["text"], BLOCK_BYTES):
+                tokens, _ = Layout().tokens(batch["text"][rows])
+                yield pa.record_batch([*np.unique(tokens, return_counts=True)], ["key", "n"])
 
-def _lay_out(texts: DataFrame, order: int, hot_count: int) -> tuple[Layout, int, int]:
-    """Count all words, and then the contexts of hot words. Also returns all and distinct tokens."""
-    with materialized(_count_contexts(texts, Layout(), 1)) as counted:
+    with materialized(_totals(docs.select(whole_text().alias("text")), count)) as counted:
         tokens, words = counted.agg(F.sum("n"), F.count("*")).first()
         hashed, counts = _most_frequent(counted, MAX_SHORT_ID)
     short_ids = np.argsort(np.argsort(-counts, kind="stable")) + 1
-    layout = Layout(hashed[hashed != END], short_ids[hashed != END])
-    hot = counts > hot_count
-    layout = layout.with_hot(extend_keys(0, layout.word_ids(hashed[hot])), counts[hot])
-    for length in range(2, order if hot.any() else 0):
-        longer = _count_contexts(texts, layout, length).where(F.col("n") > hot_count)
-        with materialized(longer) as counted:
-            layout = layout.with_hot(*_most_frequent(counted, _MAX_HOT_CONTEXTS))
-    return layout, tokens or 0, words
+    layout, hot = Layout(hashed[hashed != END], short_ids[hashed != END]), counts > hot_count
+    crowned = layout.with_hot(extend_keys(0, layout.word_ids(hashed[hot])), counts[hot])
+    return crowned, tokens or 0, words
+
+
+def _encode(docs: DataFrame, learn_from: Column, layout: Layout) -> DataFrame:
+    """A scratch table of numbered blocks of word ids, each wholly to ``learn`` from or not."""
+    shared = _shared(docs.sparkSession, layout)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for alike in (batch.filter(batch["learn"]), batch.filter(pc.invert(batch["learn"]))):
+                for rows in by_bytes(alike["text"], BLOCK_BYTES):
+                    yield encode_block(alike[rows], Layout(*shared.value))
+
+    texts = docs.select(
+        document_id(), whole_text().alias("text"), learn_from.eqNullSafe(True).alias("learn")
+    )
+    blocks = texts.mapInArrow(encode, "doc_ids array<long>, learn boolean, size long, tokens binary")
+    return numbered(blocks).withColumnRenamed("row", "block")
 
 
-def _count_contexts(texts: DataFrame, layout: Layout, length: int) -> DataFrame:
-    """``key`` and ``n`` of all words, or of the longer contexts that add a hot word to a hot one."""
-    shared = _shared(texts.sparkSession, layout)
+def _with_hot_contexts(blocks: DataFrame, layout: Layout, length: int, hot_count: int) -> Layout:
+    """Add the hot contexts of one length. Only a hot context followed by a hot word can be one."""
+    shared = _shared(blocks.sparkSession, layout)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Layout(*shared.value)
-        for keys in _token_blocks(batches, known):
-            if length > 1:
-                contexts = Ngrams.windows(keys, length)
-                is_hot = np.isin(extend_keys(0, contexts.vocabulary), known.hot_contexts)
-                of_hot_words = np.flatnonzero(is_hot[contexts.ranks].all(axis=0))
-                crowned, keys = known.climb(contexts.take(of_hot_words))
-                keys = keys[crowned[-2] >= 0]
-            yield pa.record_batch([*np.unique(keys, return_counts=True)], ["key", "n"])
+        for block in (it for batch in batches for it in batch["tokens"]):
+            contexts = Ngrams.windows(block_tokens(block), length)
+            is_hot = np.isin(extend_keys(0, contexts.vocabulary), known.hot_contexts)
+            of_hot_words = np.flatnonzero(is_hot[contexts.ranks].all(axis=0))
+            crowned, keys = known.climb(contexts.take(of_hot_words))
+            counted = np.unique(keys[crowned[-2] >= 0], return_counts=True)
+            yield pa.record_batch([*counted], ["key", "n"])
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    with materialized(_totals(blocks, count).where(F.col("n") > hot_count)) as hot:
+        return layout.with_hot(*_most_frequent(hot, _MAX_HOT_CONTEXTS))
+
+
+def _totals(rows: DataFrame, count: Callable) -> DataFrame:
+    return rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,141 +230,3 @@ def _successors(links: DataFrame) -> np.ndarray:
     once_if_hot = F.when(F.col("child") >= 0, 1).otherwise(F.sum("n")).alias("n")
     totals = links.groupBy("parent", "child").agg(once_if_hot).groupBy("parent").sum("n")
     return totals.toArrow().sort_by("parent")[1].to_numpy()
-
-
-class _Tasks(NamedTuple):
-    """The steps that run on the executors, each on one block or one shard at a time."""
-
-    settings: Settings
-    shared_layout: Broadcast
-
-    @property
-    def layout(self) -> Layout:
-        return Layout(*self.shared_layout.value)
-
-    def send_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_blocks(batches, self.layout):
-            ngrams, shards, places = self._route(tokens)
-            yield _messages(ngrams, shards, np.bincount(places))
-
-    def build_shard(self, messages: pa.Table, folder: str) -> pa.Table:
-        received, _ = _receive(messages, self.settings.order + 1)
-        ngrams, places = Ngrams.of(received[:-1]).distinct()
-        occurrences = np.zeros(ngrams.ranks.shape[1], np.int64)
-        np.add.at(occurrences, places, received[-1])
-        del received, places
-
-        nodes, crowned = prefix_starts(ngrams.ranks), self.layout.climb(ngrams)[0]
-        counts, links = [], []
-        for depth, starts in enumerate(nodes):
-            own, count = crowned[depth][starts], np.add.reduceat(occurrences, starts)
-            count[own >= 0] = self.layout.hot_counts[own[own >= 0]]
-            counts.append(count)
-            if depth:
-                parents = crowned[depth - 1][starts].astype(np.int64)
-                links.append((parents << 32 | own + 1)[parents >= 0])
-        pairs, n = np.unique(np.concatenate(links), return_counts=True)
-        columns = [pairs >> 32, (pairs & 2**32 - 1) - 1, n]
-        entries = pa.StructArray.from_arrays(columns, ["parent", "child", "n"])
-
-        shard = messages["shard"][0].as_py()
-        name = f"{shard}-{uuid.uuid4().hex}.trie"
-        Trie.build(ngrams, nodes, counts, self.settings.smoothing).write(f"{folder}/{name}")
-        listed = pa.ListArray.from_arrays([0, len(entries)], entries)
-        return pa.table({"shard": [shard], "name": [name], "hot": listed})
-
-    def encode_blocks(
-        self, batches: Iterator[pa.RecordBatch], block_bytes: int
-    ) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in by_bytes(batch["text"], block_bytes):
-                tokens, lengths = self.layout.tokens(batch["text"][rows])
-                doc_ids = pa.ListArray.from_arrays([0, len(lengths)], batch["doc_id"][rows])
-                packed = pack_messages([tokens], np.array([0, len(tokens)]))
-                yield pa.record_batch({"doc_ids": doc_ids, "size": [len(tokens)], "tokens": packed})
-
-    def send_questions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, packed in zip(batch["block"], batch["tokens"]):
-                ngrams, shards, _ = self._route(unpack_messages([packed.as_py()], 1)[0][0])
-                messages = _messages(ngrams, shards)
-                yield messages.append_column("block", pa.repeat(block, len(messages)))
-
-    def answer(self, questions: pa.Table, files: pa.Table) -> pa.Table:
-        """For each n-gram asked: its first word's count, then the backoff and direct codes."""
-        if not len(questions):
-            return questions.select(["block", "shard", "message"])
-        asked, offsets = _receive(questions, self.settings.order)
-        ngrams, places = Ngrams.of(asked).distinct()
-        del asked
-        trie = Trie.open(files["file"][0].as_py()) if len(files) else Trie.empty(len(ngrams.ranks))
-        counts, backoffs, directs = trie.look_up(ngrams)
-
-        # A shard holds only its own part of a hot context, so the crown answers for those.
-        layout, smoothing = self.layout, self.settings.smoothing
-        crowned = layout.climb(ngrams)[0]
-        for depth, codes in enumerate(backoffs):
-            hot = np.flatnonzero(crowned[depth] >= 0)
-            totals = layout.hot_counts[crowned[depth][hot]]
-            codes[hot] = smoothing.backoff(totals, layout.hot_successors[crowned[depth][hot]])
-            if depth:
-                above = layout.hot_counts[crowned[depth - 1][hot]]
-                directs[depth - 1][hot] = smoothing.direct(totals, above)
-            else:
-                counts[hot] = totals
-        packed = pack_messages([it[places] for it in (counts, *backoffs, *directs)], offsets)
-        return questions.select(["block", "shard"]).append_column("message", [packed])
-
-    def add_up(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        order = self.settings.order
-        tokens = unpack_messages(block["tokens"].to_pylist(), 1)[0][0]
-        places = self._route(tokens)[2]
-        answered, _ = unpack_messages(answers.sort_by("shard")["message"].to_pylist(), 2 * order - 1)
-        offsets = np.append(np.flatnonzero(tokens == END), len(tokens))
-        _, words_before = enumerate_runs(np.diff(offsets))
-
-        # Entry i concerns the token after token i, whose context of k words starts at i - k + 1.
-        counts = answered[0][np.roll(places, -1)]
-        base = probabilities = (counts + 1) / (self.settings.tokens + self.settings.words + 1)
-        for extra, (backoffs, directs) in enumerate(zip(answered[1:order], answered[order:])):
-            window = np.roll(places, extra)
-            mixed = CODEBOOK[directs[window]] + CODEBOOK[backoffs[window]] * probabilities
-            probabilities = np.where(words_before >= extra, mixed, probabilities)
-        return pa.table(
-            {
-                "doc_id": pc.list_flatten(block["doc_ids"]),
-                "n_tokens": np.diff(offsets),
-                "n_known": run_sums(counts > 0, offsets),
-                "base_score": run_sums(np.log10(base), offsets, np.float64),
-                "score": run_sums(np.log10(probabilities), offsets, np.float64),
-            }
-        )
-
-    def _route(self, tokens: np.ndarray) -> tuple[Ngrams, np.ndarray, np.ndarray]:
-        """A block's distinct n-grams sorted by shard, their shards, and each token's n-gram."""
-        ngrams, places = Ngrams.windows(tokens, self.settings.order).distinct()
-        count = self.settings.shards
-        # NumPy sorts narrow integers by radix.
-        shards = (self.layout.climb(ngrams)[1] % count).astype(np.min_scalar_type(count))
-        order = np.argsort(shards, kind="stable")
-        moved = np.empty_like(order)
-        moved[order] = np.arange(len(order))
-        return ngrams.take(order), shards[order], moved[places]
-
-
-def _messages(ngrams: Ngrams, shards: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    """One message per shard. Its n-grams are sorted, so first words are sent as differences."""
-    (starts,) = prefix_starts(shards[None])
-    first, *later = (ngrams.vocabulary[ranks] for ranks in ngrams.ranks)
-    steps = np.diff(first, prepend=0)
-    steps[starts] = first[starts]
-    packed = pack_messages([steps, *later, *more], np.append(starts, len(shards)))
-    return pa.record_batch({"shard": shards[starts].astype(np.int64), "message": packed})
-
-
-def _receive(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    table, offsets = unpack_messages(messages["message"].to_pylist(), width)
-    # The running sum may wrap around, but differences of it are still right.
-    sums = offsets_of(table[0])
-    table[0] = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
-    return table, offsets

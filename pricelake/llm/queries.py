@@ -11,7 +11,7 @@ from pricelake.llm.exact_dedup import find_exact_duplicates
 from pricelake.llm.hamming_search import nearest_codes, sign_code
 from pricelake.llm.language_id import identify_languages, train_language_model
 from pricelake.llm.mixing import Mixture, Recipe, cycling_weights
-from pricelake.llm.ngram_model import score_documents, train_ngram_model
+from pricelake.llm.ngram_model import train_and_score
 from pricelake.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack
 from pricelake.llm.quality import co_train, document_views, score_quality
 from pricelake.llm.secret_scan import scan_secrets
@@ -32,8 +32,8 @@ def training_recipe() -> Recipe:
 def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a trigram model of six sevenths of the corpus."""
     docs, held_out = _read(spark, folder, "documents"), in_fold(2, 7)
-    model = train_ngram_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(docs, learn_from=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -13,7 +13,7 @@ from pricelake.llm import ngram_model, queries
 from pricelake.llm.array_files import map_arrays, pack_messages, unpack_messages, write_arrays
 from pricelake.llm.elias_fano import EliasFano
 from pricelake.llm.ngram_layout import Ngrams
-from pricelake.llm.ngram_model import NgramModel, score_documents, train_ngram_model
+from pricelake.llm.ngram_model import NgramModel, Training, score_documents, train_ngram_model
 from pricelake.llm.ngram_trie import CODEBOOK, Smoothing
 from tests.comparison import data_folder
 from tests.llm.samples import documents, in_order, odd_rows, prose, with_clashing_columns, words_of
@@ -104,21 +104,23 @@ def test_a_context_s_quantised_probabilities_add_up_to_about_one():
 def test_scores_do_not_depend_on_the_layout(spark, tmp_path, monkeypatch, order, shard_tokens):
     monkeypatch.setattr(ngram_model, "MAX_SHORT_ID", 50)
     monkeypatch.setattr(ngram_model, "SHARD_TOKENS", 5000)
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 2000)
     texts = [prose(n, 30).replace(" ", " Of the ", 10) for n in range(100)] + [None, "one"] * 60
-    train_ngram_model(documents(spark, enumerate(texts)), str(tmp_path), order, Smoothing(), shard_tokens)
+    training = Training(str(tmp_path), order, shard_tokens=shard_tokens)
+    train_ngram_model(documents(spark, enumerate(texts)), training)
     model = NgramModel.load(spark, str(tmp_path))
     rows = [*odd_rows(), (1, texts[1]), (2, "of the unknown of of the the one")]
-    scored = score_documents(with_clashing_columns(documents(spark, rows)), model, block_bytes=100)
+    scored = score_documents(with_clashing_columns(documents(spark, rows)), model)
     assert_scores(scored, brute_force(texts, rows, order))
 
 
 def test_a_hot_context_is_spread_over_the_shards(spark, tmp_path):
     rows = [(n, " ".join(f"of the w{n}x{m}" for m in range(50))) for n in range(200)]
-    train_ngram_model(documents(spark, rows), str(tmp_path), shard_tokens=3000)
+    train_ngram_model(documents(spark, rows), Training(str(tmp_path), shard_tokens=3000))
     sizes = [file.stat().st_size for file in (tmp_path / "tries").iterdir()]
     assert len(sizes) == 11 and max(sizes) < 1.3 * min(sizes)
     with pytest.raises(FileExistsError):
-        train_ngram_model(documents(spark, rows), str(tmp_path))
+        train_ngram_model(documents(spark, rows), Training(str(tmp_path)))
 
 
 def test_empty_tables(spark):
