@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import is_storable
 from pricelake.functions.times import on_days, time_literal
-from pricelake.operators.grouping import greatest_row
+from pricelake.operators.grouping import distinct_days, greatest_row
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_VALUES, Reason
 
 EXPORTED_DAYS = 400
@@ -25,17 +25,23 @@ def unstorable(writes: DataFrame) -> DataFrame:
     return rejected.withColumn("error", F.lit(Reason.BAD_NUMBER))
 
 
+def last_writes(writes: DataFrame, precedence: Sequence[str] = ("seq",)) -> DataFrame:
+    """For each key, the write that is greatest by ``precedence``, as a row of the price series."""
+    ranked = writes.select(*dict.fromkeys([*PRICE_COLUMNS, *precedence]))
+    return greatest_row(ranked, PRICE_KEY, precedence).select(*PRICE_COLUMNS)
+
+
 def upsert_prices(
     prices: DataFrame, writes: DataFrame, precedence: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Insert new keys and overwrite stored ones, nulls included.
 
-    Among writes to one key the greatest by ``precedence`` wins. Stored rows and writes meet in one
-    aggregate, which takes one shuffle and collapses a much-written key before it.
+    Only the writes are reduced, which collapses a much-written key before the shuffle. As long as
+    their keys fit a broadcast, the stored rows are neither shuffled nor sorted.
     """
-    ranked = writes.select(*PRICE_COLUMNS, F.struct(*precedence).alias("precedence"))
-    both = prices.select(*PRICE_COLUMNS).unionByName(ranked, allowMissingColumns=True)
-    return greatest_row(both, PRICE_KEY, ["precedence"]).drop("precedence")
+    winners = last_writes(writes, precedence)
+    kept = prices.join(winners, PRICE_KEY, "left_anti")
+    return kept.select(*PRICE_COLUMNS).unionByName(winners)
 
 
 def day_slice(prices: DataFrame, day: date) -> DataFrame:
@@ -59,8 +65,11 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     return greatest_row(published, ["security_id"], ["value_date"])
 
 
-def price_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys that were added, removed or changed between two versions of the series."""
+def price_differences(old: DataFrame, new: DataFrame, how: str = "full") -> DataFrame:
+    """The keys that were added, removed or changed between two versions of the series.
+
+    With ``how="right"``, a key that ``new`` lacks counts as unchanged.
+    """
 
     def packed(prices: DataFrame, name: str) -> DataFrame:
         return prices.select(*PRICE_KEY, price_values().alias(name))
@@ -69,7 +78,7 @@ def price_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     return (
         packed(old, "before")
-        .join(packed(new, "after"), PRICE_KEY, "full")
+        .join(packed(new, "after"), PRICE_KEY, how)
         .where(~before.eqNullSafe(after))
         .select(
             *PRICE_KEY, kind.alias("change_kind"), "after.*", before["price_lc"].alias("old_price")
@@ -77,6 +86,19 @@ def price_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def export_changes(prices: DataFrame, writes: DataFrame, as_of: datetime) -> DataFrame:
+    """How ``writes`` and one day of ageing change the export of ``prices`` made a day earlier.
+
+    Only the days that the writes touch are read, and the one that has aged out.
+    """
+    published = trailing_prices(writes, as_of)
+    touched = prices.where(on_days("value_date", distinct_days(published, "value_date")))
+    cutoff = time_literal(as_of - timedelta(days=EXPORTED_DAYS))
+    aged = trailing_prices(prices, as_of - timedelta(days=1)).where(F.col("value_date") < cutoff)
+    removed = price_differences(aged, aged.limit(0))
+    return price_differences(touched, last_writes(published), "right").unionByName(removed)
+
+
 def price_values() -> Column:
     """The non-key columns as one struct, which compares with null equal to null."""
     return F.struct(*PRICE_VALUES)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -139,15 +139,14 @@ def describe_snapshot(
 
 
 def export_price_changes(
-    before: DataFrame, after: DataFrame, folder: str, as_of: datetime
+    before: DataFrame, writes: DataFrame, folder: str, as_of: datetime
 ) -> DataFrame:
     """Publish what turns yesterday's price export, made from ``before``, into today's.
 
-    Rows that have aged out of the 400 days count as removed. Return the published changes.
+    Today's has ``writes`` applied, and rows that have aged out of the 400 days count as removed.
+    Return the published changes.
     """
-    old = prices.trailing_prices(before, as_of - timedelta(days=1))
-    new = prices.trailing_prices(after, as_of)
-    changes = Dataset("price_changes", prices.price_differences(old, new))
+    changes = Dataset("price_changes", prices.export_changes(before, writes, as_of))
     changes.write(folder)
     published = changes.read(folder)
     logger.info("price changes: %s", dict(published.groupBy("change_kind").count().collect()))

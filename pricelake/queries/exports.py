@@ -51,9 +51,8 @@ def export_parameter_log(spark: SparkSession, folder: str) -> DataFrame:
 def export_price_changes(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """What the backlog of price writes, and one more day of ageing, change in the price export."""
     work = Workspace(spark, folder)
-    before = work.tables.prices
-    after = prices.upsert_prices(before, prices.storable(work.tables.observations))
-    return export.export_price_changes(before, after, work.export, as_of)
+    writes = prices.storable(work.tables.observations)
+    return export.export_price_changes(work.tables.prices, writes, work.export, as_of)
 
 
 def _published(dataset: export.Dataset) -> DataFrame:

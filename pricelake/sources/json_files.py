@@ -1,6 +1,7 @@
 """Writing datasets as JSON and reading them back.
 
-A dataset is a folder of part files whose names give their order. Values are encoded the same way
+A dataset is a folder of files ``part-<number>-...``. Read them in the order of that number and not
+of their names, in which part 100000 comes before part 10001. Values are encoded the same way
 everywhere: nulls are kept, non-ASCII text is not escaped, dates and times are ISO text, and
 decimals are strings, so that no consumer loses digits.
 """
@@ -105,8 +106,9 @@ def read_json_in_order(
     splits = (
         located.groupBy(*split)
         .agg(F.max("line").alias("last_line"), F.count("*").alias("lines"))
+        .withColumn("part", F.regexp_extract("file_name", r"^part-(\d+)", 1).try_cast("bigint"))
         .toArrow()
-        .sort_by([(name, "ascending") for name in split])
+        .sort_by([(name, "ascending") for name in ("part", *split)])
     )
     shifts = pc.subtract(pc.cumulative_sum(splits["lines"]), splits["last_line"])
     offsets = spark.createDataFrame(splits.select(split).append_column("shift", shifts))

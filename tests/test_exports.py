@@ -10,7 +10,7 @@ import pytest
 from pricelake.plans import archives, export
 from pricelake.session import session_settings
 from pricelake.sources.day_table import price_store
-from pricelake.sources.json_files import JsonFormat
+from pricelake.sources.json_files import JsonFormat, read_json_in_order
 from tests.builders import TODAY, at, day, price_frame, rows_of, tables
 
 
@@ -92,8 +92,9 @@ def test_order_and_positions_hold_across_files_and_splits(spark, tmp_path):
 def test_changes_turn_the_old_export_into_the_new_one(spark, tmp_path):
     ageing, same = (1, at(-1, -400), 1.0), (2, at(), None, None, None)
     before = price_frame(spark, [ageing, same, (3, at(), 3.0, "chf"), (5, at(0, -500), 5.0)])
-    after = price_frame(spark, [ageing, same, (3, at(), 3.0, "CHF"), (4, at())])
-    assert rows_of(export.export_price_changes(before, after, str(tmp_path), at())) == [
+    written = [ageing, same, (3, at(), 3.0, "CHF"), (4, at())]
+    writes = price_frame(spark, written).selectExpr("*", "1 AS seq")
+    assert rows_of(export.export_price_changes(before, writes, str(tmp_path), at())) == [
         (1, ageing[1], "removed", None, None, None, 1.0),
         (3, at(), "changed", 3.0, "CHF", None, 3.0),
         (4, at(), "added", None, None, None, None),
@@ -117,3 +118,11 @@ def test_array_files_with_database_names_can_be_restored(spark, tmp_path):
     store = price_store(spark, str(tmp_path / "store"))
     archives.restore_prices({TODAY: str(tmp_path / "prices")}, store, layout)
     assert rows_of(store.read()) == stored
+
+
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    parts = [9, 10_001, 99_999, 100_000]
+    for part in parts:
+        (tmp_path / f"part-{part:05}-abc-c000.json").write_text(json.dumps({"id": part}))
+    numbered = read_json_in_order(spark, str(tmp_path), spark.range(0).schema)
+    assert rows_of(numbered, "export_position", "id") == list(enumerate(parts, 1))

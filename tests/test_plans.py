@@ -38,9 +38,24 @@ def test_only_the_needed_columns_are_read(spark):
     assert "ReadSchema: struct<currency:string>" in plan_of(scanned)
 
 
-def test_upsert_thinning_and_ranks_take_one_shuffle_each(inputs):
+def test_an_upsert_shuffles_the_writes_and_their_keys_but_not_the_store(inputs):
     upserted = prices.upsert_prices(inputs.prices, inputs.observations)
-    for reduced in (upserted, compaction.compact_prices(inputs.prices)):
+    upserted.collect()
+    as_run = plan_of(upserted).partition("== Initial Plan ==")[0]
+    assert as_run.count("+- Exchange") == 2 and "BroadcastHashJoin LeftAnti" in as_run
+
+
+def test_the_change_export_reads_only_touched_and_aged_days(inputs):
+    writes = prices.day_slice(inputs.observations, TODAY)
+    plan = plan_of(prices.export_changes(inputs.prices, writes, at()))
+    scans = re.findall(r"security_prices.parquet\]\nPushedFilters: (.*)", plan)
+    bounds = [sorted(re.findall(r"\(value_date,([0-9-]{10})", scan))[-2:] for scan in scans]
+    assert bounds == [["2025-03-14", "2025-03-15"], ["2024-02-07", "2024-02-08"]]
+
+
+def test_last_writes_thinning_and_ranks_take_one_shuffle_each(inputs):
+    winners = prices.last_writes(inputs.observations)
+    for reduced in (winners, compaction.compact_prices(inputs.prices)):
         assert len(shuffles(reduced)) == 1
         assert "partial_max" in plan_of(reduced)
     assert len(shuffles(compaction.rank_high_low_last(inputs.prices))) == 1
