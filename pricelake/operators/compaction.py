@@ -40,23 +40,34 @@ def high_low_last(prices: DataFrame) -> DataFrame:
     This is an aggregate and not a window, so each task sends at most three rows of a security's
     day into the shuffle.
     """
-    holders = prices.groupBy("security_id", F.to_date("value_date")).agg(
-        *role_holders(F.struct("value_date", *PRICE_VALUES))
-    )
-    survivors = holders.select("security_id", *ROLES, F.inline(F.array_distinct(F.array(*ROLES))))
     flags = [
         (F.col("value_date") == F.col(role)["value_date"]).alias(f"is_{role}") for role in ROLES
     ]
-    return survivors.select(*PRICE_COLUMNS, *flags)
+    return _survivors(prices).select(*PRICE_COLUMNS, *flags)
 
 
 def compact_prices(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """Thin the given days, or all of them, and leave the rows of other days as they are."""
-    if days is None:
-        return high_low_last(prices).select(*PRICE_COLUMNS)
-    chosen = on_days("value_date", days)
-    others = prices.where(~chosen).select(*PRICE_COLUMNS)
-    return compact_prices(prices.where(chosen)).unionByName(others)
+    return compact_and_count(prices, days).drop("removed")
+
+
+def compact_and_count(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """Like ``compact_prices``. The last row of a thinned day tells how many were ``removed``."""
+    if days is not None:
+        chosen = on_days("value_date", days)
+        others = prices.where(~chosen).select(*PRICE_COLUMNS)
+        return compact_and_count(prices.where(chosen)).unionByName(others, allowMissingColumns=True)
+    lost = F.col("rows") - F.size(F.array_distinct(F.array(*ROLES)))
+    removed = F.when(F.col("value_date") == F.col("last.value_date"), lost)
+    return _survivors(prices).select(*PRICE_COLUMNS, removed.alias("removed"))
+
+
+def _survivors(prices: DataFrame) -> DataFrame:
+    holders = prices.groupBy("security_id", F.to_date("value_date")).agg(
+        *role_holders(F.struct("value_date", *PRICE_VALUES)), F.count("*").alias("rows")
+    )
+    distinct_rows = F.inline(F.array_distinct(F.array(*ROLES)))
+    return holders.select("security_id", "rows", *ROLES, distinct_rows)
 
 
 def rank_high_low_last(prices: DataFrame) -> DataFrame:

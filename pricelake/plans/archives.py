@@ -73,7 +73,7 @@ def archive_bars(saved: DataFrame, archive: DayTable) -> int:
     entries = bars.archive_entries(saved)
     days = distinct_days(entries, "bar_ts")
     merged = bars.merge_entries(archive.read(days).unionByName(entries))
-    return sum(archive.replace_days(days, merged).values())
+    return archive.replace_days(days, merged)
 
 
 def restore_prices(

@@ -9,11 +9,13 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.functions.times import naive_utc, time_literal
 from pricelake.operators import candidates, documents, tickers
 from pricelake.operators.bars import of_run
 from pricelake.operators.grouping import distinct_days
+from pricelake.operators.joins import lookup
 from pricelake.plans.maintenance import write_prices
 from pricelake.schemas import FeedKind
 from pricelake.sources.day_table import DayTable
@@ -101,7 +103,9 @@ def _price_documents(
     run_days: Collection[date],
 ) -> RunReport:
     record.write(documents.document_candidates(payloads, tables.feeds, tables.terms, tables.master))
-    tried = documents.responses(payloads, tables.feeds, *FeedKind.ALL)
+    # A response can be tried and give no candidate, if it lists none of the wanted terms.
+    known_feeds = tables.feeds.where(F.col("kind").isin(*FeedKind.ALL))
+    tried = lookup(payloads, known_feeds, "feed_id", "left_semi")
     units = candidates.document_units(tried, record.all())
     return _store(record, units, PRECEDENCE[candidates.DOCUMENTS], store, run_days)
 

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import on_days
 from pricelake.operators import compaction, prices
 from pricelake.operators.candidates import validate_observations
 from pricelake.operators.grouping import distinct_days
@@ -61,9 +60,8 @@ def write_prices(
     """Upsert ``writes`` and thin the days in ``thin`` in one rewrite. Return the rows removed."""
     days = {*distinct_days(writes, "value_date"), *thin}
     merged = prices.upsert_prices(store.read(days), writes, precedence)
-    unthinned = merged.where(on_days("value_date", thin)).count()
-    written = store.replace_days(days, compaction.compact_prices(merged, thin))
-    return unthinned - sum(written[day] for day in set(thin))
+    thinned = compaction.compact_and_count(merged, None if days == set(thin) else thin)
+    return store.replace_days(days, thinned, tally="removed")
 
 
 def apply_observations(observations: DataFrame, store: DayTable, audit: str) -> dict[str, int]:
@@ -88,9 +86,8 @@ def compact_store(store: DayTable, days: Collection[date] | None = None) -> int:
     """Thin the given days, or the whole history, and return the number of rows removed."""
     if days is None:
         days = distinct_days(store.read(), "value_date")
-    stored = store.read(days)
-    unthinned = stored.count()
-    removed = unthinned - sum(store.replace_days(days, compaction.compact_prices(stored)).values())
+    thinned = compaction.compact_and_count(store.read(days))
+    removed = store.replace_days(days, thinned, tally="removed")
     logger.info("compaction of %d days removed %d rows", len(days), removed)
     return removed
 

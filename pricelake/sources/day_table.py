@@ -5,38 +5,53 @@ by Spark's dynamic partition overwrite. That is not atomic, and the new rows are
 from the very files that it removes, so they are first staged under ``<path>/staged/``. If a run
 stops half-way, readers use the staged rows and the next write finishes the overwrite.
 
+A stream that changes a few keys at a time adds patches below ``day=<date>/_patches/`` instead. This
+class applies them on reading; other readers see them once the day is next replaced.
+
 One writer at a time is assumed.
 """
 
 import json
 import math
+import os
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake import schemas
 from pricelake.functions.times import on_days
+from pricelake.operators.grouping import greatest_row
 from pricelake.session import few_listing_tasks, task_slots
 from pricelake.sources.files import Location, OwnFolder, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
 DAY = "day"
+# A day is rewritten in one piece once it has had this many small writes.
+MAX_SMALL_WRITES = 24
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+_HISTORY = "_HISTORY"
+_PATCHED = "_PATCHED"
+
+
+class HistoryError(ValueError):
+    """A table that is layered over a history was opened without it, or with another one."""
 
 
 @dataclass(frozen=True)
 class _Staged:
-    """Completely staged rows, and how many of them each replaced day has."""
+    """Completely staged rows, their number, and whether each replaced day has any."""
 
     folder: Location
-    rows_by_day: dict[date, int]
+    row_count: int
+    filled: dict[date, bool]
 
 
 class DayFolders:
@@ -71,7 +86,8 @@ class DayTable:
     """A table whose rows are filed under the date of ``time_column`` and sorted by ``sort_by``.
 
     ``history`` is an optional read-only table that supplies the days never written here. It lets a
-    job start on years of existing data without copying them first.
+    job start on years of existing data without copying them first. The first write records where it
+    lies, and from then on the table is refused without it, until ``load`` replaces everything.
     """
 
     def __init__(
@@ -87,25 +103,28 @@ class DayTable:
         self.spark = spark
         self.columns = StructType.fromDDL(schema).names
         self._schema = schema
-        self._time = time_column
+        self.time_column = time_column
         self._sort_by = sort_by
         self._history = history
         self._rows_per_file = rows_per_file
-        self._data = DayFolders(Location(spark, path) / "data", schema)
-        self._staging = Location(spark, path) / "staged"
+        self._root = Location(spark, path)
+        self._data = DayFolders(self._root / "data", schema)
+        self._staging = self._root / "staged"
+        self._history_note = self._root / "data" / _HISTORY
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all rows."""
-        wanted = F.lit(True) if days is None else on_days(self._time, days)
+        self._check_history()
+        wanted = F.lit(True) if days is None else on_days(self.time_column, days)
         stored = self._data.days(among=days)
         parts, covered = [], set()
         for staged in self._unfinished():
             parts.append(self._scan(staged.folder).where(wanted))
-            covered |= staged.rows_by_day.keys()
+            covered |= staged.filled.keys()
         if self._history is not None:
             parts.append(self._from_history(days, stored | covered))
         if stored - covered:
-            parts.append(self._data.scan(stored - covered))
+            parts.append(self._patched(stored - covered))
         return reduce(DataFrame.unionByName, parts or [empty_table(self.spark, self._schema)])
 
     def load(self, rows: DataFrame) -> int:
@@ -114,54 +133,110 @@ class DayTable:
         The rows are not staged. They are read more than once and must not come from this table.
         """
         self._finish_stopped_write()
-        rows_by_day = self._count_by_day(rows)
-        self._write(rows, rows_by_day, "static")
-        return sum(rows_by_day.values())
+        row_count = rows.count()
+        self._write(rows, row_count, task_slots(self.spark), "static")
+        self._note_history()
+        return row_count
 
-    def replace_days(self, days: Collection[date], rows: DataFrame) -> dict[date, int]:
-        """Make ``rows`` the whole content of ``days`` and return how many each day now has."""
+    def replace_days(
+        self, days: Collection[date], rows: DataFrame, tally: str | None = None
+    ) -> int:
+        """Make ``rows`` the whole content of ``days``, computing them only once.
+
+        Return their number, or the sum of their further column ``tally``.
+        """
+        self._check_history()
         self._finish_stopped_write()
         if not days:
-            return {}
+            return 0
+        self._note_history()
         folder = OwnFolder(self._staging, "write")
         try:
-            staged = self._stage(folder, days, rows)
+            staged, total = self._stage(folder, days, rows, tally)
         except Exception:
             folder.remove(first=_READY)
             raise
         self._apply(staged)
         folder.remove(first=_READY)
-        return staged.rows_by_day
-
-    def _stage(self, folder: Location, days: Collection[date], rows: DataFrame) -> _Staged:
-        rows.select(*self.columns).write.parquet(folder.path)
-        rows_by_day = dict.fromkeys(days, 0) | self._count_by_day(self._scan(folder))
-        strays = rows_by_day.keys() - set(days)
-        if strays:
-            raise ValueError(
-                f"rows fall outside the days being replaced: {sorted(map(str, strays))}"
-            )
-        (folder / _READY).create(json.dumps({str(day): n for day, n in rows_by_day.items()}))
-        return _Staged(folder, rows_by_day)
+        return total
+
+    def patch(self, day: date, rows: DataFrame, removed: DataFrame) -> None:
+        """Insert or overwrite ``rows`` and drop the keys in ``removed``, all of which lie on ``day``.
+
+        The key is ``sort_by``. Only the changes are written, except now and then the whole day.
+        """
+        self._check_history()
+        self._finish_stopped_write()
+        changes = rows.select(*self.columns, F.lit(True).alias("stays")).unionByName(
+            removed.select(*self._sort_by), allowMissingColumns=True
+        )
+        number = len(self._patches(day))
+        if number >= MAX_SMALL_WRITES or not self._data.days([day]):
+            self.replace_days([day], self._changed(self.read([day]), changes))
+            return
+        if not (self._root / _PATCHED).exists():
+            (self._root / _PATCHED).create()
+        folder = OwnFolder(self._patch_folder(day), "patch")
+        changes.withColumn("patch", F.lit(number)).hint("rebalance").write.parquet(folder.path)
+        (folder / _READY).create()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` beside the stored ones. This is for tables without history or patches."""
+        self._finish_stopped_write()
+        arranged = self._filed(rows).hint("rebalance", DAY).sortWithinPartitions(DAY, *self._sort_by)
+        arranged.write.mode("append").partitionBy(DAY).parquet(self._data.path)
+
+    def fragmented(self, days: Collection[date]) -> list[date]:
+        """Those of ``days`` whose files come from too many writes, which Spark names in each."""
+
+        def writes(day: date) -> set[str]:
+            names = "\n".join(Location(self.spark, self._data.path_of(day)).names())
+            return set(re.findall(r"(?m)^part-\d+-(.{36})", names))
+
+        return [day for day in days if len(writes(day)) > MAX_SMALL_WRITES]
+
+    def _stage(
+        self, folder: Location, days: Collection[date], rows: DataFrame, tally: str | None
+    ) -> tuple[_Staged, int]:
+        written, day_name = Observation(), F.to_date(self.time_column).cast("string")
+        rows.observe(
+            written,
+            F.count("*").alias("rows"),
+            F.sum(tally or F.lit(1)).alias("total"),
+            F.concat_ws(" ", F.collect_set(F.coalesce(day_name, F.lit("null")))).alias("days"),
+        ).select(*self.columns).write.parquet(folder.path)
+        counted = written.get
+        found = set(counted["days"].split())
+        if strays := found - set(map(str, days)):
+            raise ValueError(f"rows fall outside the days being replaced: {sorted(strays)}")
+        filled = {day: str(day) in found for day in days}
+        note = {"rows": counted["rows"], "filled": {str(day): it for day, it in filled.items()}}
+        (folder / _READY).create(json.dumps(note))
+        return _Staged(folder, counted["rows"], filled), counted["total"] or 0
 
     def _apply(self, staged: _Staged) -> None:
-        self._write(self._scan(staged.folder), staged.rows_by_day, "dynamic")
+        self._write(self._scan(staged.folder), staged.row_count, len(staged.filled), "dynamic")
         # A dynamic overwrite skips the days that it has no rows for.
-        for day, row_count in staged.rows_by_day.items():
-            if row_count == 0:
+        for day, is_filled in staged.filled.items():
+            if not is_filled:
                 nothing = empty_table(self.spark, self._schema)
                 replacing_writer(nothing, self._data.path_of(day)).save()
 
-    def _write(self, rows: DataFrame, rows_by_day: dict[date, int], overwrite_mode: str) -> None:
-        """Write by ranges of the sort order: a heavy day is split, light days share a task."""
-        for_size = math.ceil(sum(rows_by_day.values()) / self._rows_per_file)
-        tasks = max(for_size, min(len(rows_by_day), task_slots(self.spark)), 1)
-        order = [DAY, *self._sort_by]
-        filed = rows.select(*self.columns, F.to_date(self._time).alias(DAY))
-        arranged = filed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        writer = replacing_writer(arranged, self._data.path)
+    def _write(self, rows: DataFrame, row_count: int, day_count: int, overwrite_mode: str) -> None:
+        """Deal whole days to tasks, or ranges of the sort order if one might exceed a file."""
+        tasks, order = min(day_count, task_slots(self.spark)), [DAY, *self._sort_by]
+        filed = self._filed(rows)
+        if row_count > self._rows_per_file:
+            tasks = max(tasks, math.ceil(row_count / self._rows_per_file))
+            dealt = filed.repartitionByRange(tasks, *order)
+        else:
+            dealt = filed.repartition(tasks, DAY) if tasks > 1 else filed.coalesce(1)
+        writer = replacing_writer(dealt.sortWithinPartitions(*order), self._data.path)
         writer.partitionBy(DAY).save(partitionOverwriteMode=overwrite_mode)
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.to_date(self.time_column).alias(DAY))
+
     def _finish_stopped_write(self) -> None:
         # The staged rows stay in place, since the caller's DataFrame may already be reading them.
         for staged in self._unfinished():
@@ -172,23 +247,56 @@ class DayTable:
         found = []
         for folder in (self._staging / name for name in self._staging.names()):
             if (folder / _READY).exists() and not (folder / _APPLIED).exists():
-                counts = json.loads((folder / _READY).read_text())
-                found.append(_Staged(folder, {date.fromisoformat(d): n for d, n in counts.items()}))
+                note = json.loads((folder / _READY).read_text())
+                filled = {date.fromisoformat(day): it for day, it in note["filled"].items()}
+                found.append(_Staged(folder, note["rows"], filled))
         return found
 
-    def _count_by_day(self, rows: DataFrame) -> dict[date, int]:
-        return dict(rows.groupBy(F.to_date(self._time)).count().collect())
+    def _patch_folder(self, day: date) -> Location:
+        return Location(self.spark, self._data.path_of(day)) / "_patches"
+
+    def _patches(self, day: date) -> list[str]:
+        folder = self._patch_folder(day)
+        return [(folder / it).path for it in folder.names() if (folder / it / _READY).exists()]
+
+    def _patched(self, days: Collection[date]) -> DataFrame:
+        rows, suspects = self._data.scan(days), days if (self._root / _PATCHED).exists() else ()
+        paths = [path for day in suspects for path in self._patches(day)]
+        if not paths:
+            return rows
+        reader = self.spark.read.schema(f"{self._schema}, stays BOOLEAN, patch INT")
+        return self._changed(rows, greatest_row(reader.parquet(*paths), self._sort_by, ["patch"]))
+
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        kept = rows.join(changes, list(self._sort_by), "left_anti").select(*self.columns)
+        return kept.unionByName(changes.where("stays").select(*self.columns))
+
+    def _check_history(self) -> None:
+        if self._history_note.exists():
+            noted = self._history_note.read_text()
+            if self._history is None or _whereabouts(self._history) != noted:
+                raise HistoryError(f"{self._root.path} is incomplete without its history, {noted}")
+
+    def _note_history(self) -> None:
+        if self._history is not None and not self._history_note.exists():
+            self._history_note.create(_whereabouts(self._history))
 
     def _from_history(self, days: Collection[date] | None, written: set[date]) -> DataFrame:
         history = self._history.select(*self.columns)
         if days is None:
-            return history.where(~on_days(self._time, written))
-        return history.where(on_days(self._time, set(days) - written))
+            return history.where(~on_days(self.time_column, written))
+        return history.where(on_days(self.time_column, set(days) - written))
 
     def _scan(self, folder: Location) -> DataFrame:
         return scan_table(self.spark, folder.path, self._schema)
 
 
+def _whereabouts(table: DataFrame) -> str:
+    """The file or folder that a table is read from, whichever part files that holds just now."""
+    roots = {re.sub(r"(/[^/]+=[^/]*)*/part-[^/]*$", "", path) for path in table.inputFiles()}
+    return os.path.commonpath(roots) if roots else "a table without files"
+
+
 def price_store(spark: SparkSession, path: str, history: DataFrame | None = None) -> DayTable:
     """The price series as a day table."""
     return DayTable(spark, path, schemas.SECURITY_PRICES, "value_date", schemas.PRICE_KEY, history)

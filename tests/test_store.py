@@ -6,8 +6,8 @@ import pytest
 
 from pricelake import schemas
 from pricelake.plans import maintenance
-from pricelake.sources import scratch
-from pricelake.sources.day_table import DayTable, price_store
+from pricelake.sources import day_table, scratch
+from pricelake.sources.day_table import DayTable, HistoryError, price_store
 from pricelake.sources.outcomes import Outcomes
 from pricelake.sources.tables import SchemaError, Tables
 from tests.builders import (
@@ -82,6 +82,35 @@ def test_a_written_day_hides_the_history_even_when_empty(spark, tmp_path):
     assert rows_of(layered.read()) == EARLIER
 
 
+def test_a_layered_store_is_refused_without_its_history(spark, tmp_path):
+    def history(name):
+        price_frame(spark, EARLIER + CURRENT).write.mode("ignore").parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    path = str(tmp_path / "store")
+    maintenance.compact_store(price_store(spark, path, history("own")), [TODAY])
+    assert rows_of(price_store(spark, path, history("own")).read()) == EARLIER + THINNED
+    for wrong in (price_store(spark, path), price_store(spark, path, history("other"))):
+        with pytest.raises(HistoryError, match="own"):
+            wrong.read()
+        with pytest.raises(HistoryError):
+            wrong.replace_days([TODAY], price_frame(spark, []))
+    price_store(spark, path).load(price_frame(spark, CURRENT))
+    assert rows_of(price_store(spark, path).read()) == CURRENT
+
+
+def test_patches_apply_in_order_until_the_day_is_rewritten(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_table, "MAX_SMALL_WRITES", 2)
+    before, corrected = data_files(tmp_path), (1, at(0), None, None, "page")
+    store.patch(TODAY, price_frame(spark, []), price_frame(spark, CURRENT[:2]))
+    store.patch(TODAY, price_frame(spark, [corrected]), price_frame(spark, []))
+    assert before.items() <= data_files(tmp_path).items()
+    assert rows_of(store.read()) == [*EARLIER, corrected, *CURRENT[2:]]
+    store.patch(TODAY, price_frame(spark, []), price_frame(spark, CURRENT[4:]))
+    plain = spark.read.parquet(str(tmp_path / "store" / "data")).drop("day")
+    assert rows_of(store.read()) == rows_of(plain) == [*EARLIER, corrected, *CURRENT[2:4]]
+
+
 def test_loading_again_replaces_and_spares_neighbouring_files(spark, store, tmp_path):
     (tmp_path / "store" / "notes.txt").write_text("kept")
     summary = maintenance.load_prices(
