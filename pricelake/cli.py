@@ -216,8 +216,7 @@ def push_run(run: Context) -> dict:
 
 def push_backlog(run: Context) -> dict:
     """Merge price writes and their cleanup into the SQL database."""
-    stored = run.database.read("security_prices")
-    return database_sync.push_observations(run.tables.observations, stored, run.database)
+    return database_sync.push_observations(run.tables.observations, None, run.database)
 
 
 _STREAMS: dict[str, Callable[[Context, str], StreamJob]] = {
@@ -225,7 +224,9 @@ _STREAMS: dict[str, Callable[[Context, str], StreamJob]] = {
     "latest": lambda run, folder: prices.LatestPrices(run.store.read(), folder),
     "high-low-last": lambda run, folder: prices.HighLowLast(run.spark, folder, run.lateness),
     "documents": lambda run, folder: collectors.DocumentPrices(run.tables, folder),
-    "tickers": lambda run, folder: collectors.TickerPrices(run.tables, run.store, folder),
+    "tickers": lambda run, folder: collectors.TickerPrices(
+        run.tables, run.store, folder, run.options.source
+    ),
     "jumps": lambda run, folder: alerts.JumpAlerts(run.spark, folder),
     "silences": lambda run, folder: alerts.SilenceAlerts(run.spark, folder),
     "health": lambda run, folder: alerts.SourceHealth(run.tables.feeds, folder, run.lateness),
@@ -235,9 +236,9 @@ _STREAMS: dict[str, Callable[[Context, str], StreamJob]] = {
 def stream(run: Context) -> dict:
     """Start or resume a streaming job on a folder of arriving Parquet files."""
     it = run.options
-    running = _STREAMS[it.job](run, it.out).start(it.landing, it.every)
-    running.awaitTermination()
-    return {"batches": sum(1 for progress in running.recentProgress if progress.numInputRows)}
+    job = _STREAMS[it.job](run, it.out)
+    job.start(it.landing, it.every).awaitTermination()
+    return {"batches": job.batches_applied}
 
 
 def query(run: Context) -> dict:
@@ -299,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
     streams, reports = commands.choices["stream"], commands.choices["query"]
     streams.add_argument("job", choices=_STREAMS)
     streams.add_argument("--store", help="price store, for the jobs prices, latest and tickers")
+    streams.add_argument("--source", **_OPTIONS["--source"])
     reports.add_argument("name", choices=sorted(named_queries()), metavar="name")
     reports.add_argument("--tables", required=True, **_OPTIONS["--tables"])
     reports.add_argument("--as-of", type=_time, default="now", help="ISO time; default: now")

@@ -1,30 +1,31 @@
 """The two collectors as continuous jobs. Their configuration is read again for every batch."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.functions.times import floor_minutes
+from pricelake.functions.times import floor_minutes, time_literal
 from pricelake.operators import tickers
 from pricelake.operators.bars import pricing_bars
 from pricelake.operators.candidates import split_rejects
 from pricelake.operators.documents import DOCUMENT_PRECEDENCE, document_candidates
-from pricelake.operators.grouping import distinct_days, greatest_row
-from pricelake.operators.joins import sized_lookup
-from pricelake.operators.prices import upsert_prices
+from pricelake.operators.grouping import greatest_row
+from pricelake.operators.prices import last_writes
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
 from pricelake.sources.scratch import materialized
 from pricelake.sources.tables import Tables, spread
 from pricelake.streaming.job import StreamJob
-from pricelake.streaming.tables import Ledger
+from pricelake.streaming.tables import Ledger, MergeLog
 
 
 class DocumentPrices(StreamJob):
     """Extract prices from responses as they land, and upsert them into a table in ``folder``.
 
-    Each stored price remembers the response that it came from, so one that arrives out of order
-    cannot overwrite a newer one.
+    A batch only appends its own winners. Each price remembers the response that it came from, so
+    one that arrives out of order cannot overwrite a newer one.
     """
 
     input_schema = schemas.PAYLOADS
@@ -33,7 +34,10 @@ class DocumentPrices(StreamJob):
         super().__init__(tables.spark, folder)
         self._tables = tables
         schema = f"{schemas.SECURITY_PRICES}, run_ts TIMESTAMP_NTZ, payload_id BIGINT, months INT"
-        self.store = DayTable(self.spark, f"{folder}/prices", schema, "value_date", PRICE_KEY)
+        self.store = MergeLog(
+            DayTable(self.spark, f"{folder}/prices", schema, "value_date", PRICE_KEY),
+            lambda rows: greatest_row(rows, PRICE_KEY, DOCUMENT_PRECEDENCE),
+        )
         self.rejects = Ledger(self.spark, f"{folder}/rejects", f"{schema}, error STRING", "run_ts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,9 +47,7 @@ class DocumentPrices(StreamJob):
         with materialized(extracted) as candidates:
             accepted, rejected = split_rejects(candidates)
             self.rejects.append_new(rejected)
-            days = distinct_days(accepted, "value_date")
-            both = self.store.read(days).unionByName(accepted)
-            self.store.replace_days(days, greatest_row(both, PRICE_KEY, DOCUMENT_PRECEDENCE))
+            self.store.append(accepted)
 
     def result(self) -> DataFrame:
         return self.store.read().select(*PRICE_COLUMNS, "payload_id")
@@ -55,8 +57,9 @@ class TickerPrices(StreamJob):
     """Turn arriving bars into security prices in ``store``.
 
     A run's bars may be spread over batches, and a later bar without a close takes back the price
-    that an earlier one gave. The job therefore keeps each run's pricing bars, and prices every
-    minute that a batch touches anew from them.
+    that an earlier one gave. The job therefore keeps each run's pricing bars, prices every minute
+    that a batch touches anew from them, and patches only those minutes of the store. It takes back
+    no row but one that it wrote itself and that nobody has changed since.
     """
 
     input_schema = schemas.BARS
@@ -68,27 +71,41 @@ class TickerPrices(StreamJob):
         self.store = store
         self._tables = tables
         self._source = source
-        self._bars = DayTable(
-            self.spark, f"{folder}/bars", schemas.BARS, "run_ts", ["run_ts", "symbol"]
+        self._bars = MergeLog(
+            DayTable(self.spark, f"{folder}/bars", schemas.BARS, "run_ts", ["run_ts", "symbol"]),
+            pricing_bars,
+        )
+        by_time = ["value_date", "security_id"]
+        self._written = MergeLog(
+            DayTable(self.spark, f"{folder}/written", schemas.SECURITY_PRICES, by_time[0], by_time),
+            lambda rows: rows.distinct(),
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tables, days = self._tables, distinct_days(batch, "run_ts")
-        self._bars.replace_days(days, pricing_bars(self._bars.read(days).unionByName(batch)))
+        # The calendar bounds the number of minutes.
+        touched = batch.groupBy(F.to_date("run_ts")).agg(F.collect_set(floor_minutes("run_ts")))
+        minutes_by_day = dict(touched.collect())
+        self._bars.append(batch, minutes_by_day)
+        for minutes in minutes_by_day.values():
+            self._reprice(sorted(minutes))
 
-        minute = floor_minutes("run_ts").alias("value_date")
-        touched = batch.select(minute, F.lit(self._source).alias("source")).distinct()
-        bars = sized_lookup(
-            self._bars.read(days).select("*", minute), touched, "value_date", "left_semi"
-        )
+    def result(self) -> DataFrame:
+        return self.store.read()
+
+    def _reprice(self, minutes: list[datetime]) -> None:
+        tables, day = self._tables, minutes[0].date()
+        first, end = time_literal(minutes[0]), time_literal(minutes[-1] + timedelta(minutes=1))
+        of_day = [60 * it.hour + it.minute for it in minutes]
+
+        def touched(table: DayTable | MergeLog, time: str) -> DataFrame:
+            in_range = table.read([day]).where((F.col(time) >= first) & (F.col(time) < end))
+            return in_range.where((60 * F.hour(time) + F.minute(time)).isin(of_day))
+
+        bars = touched(self._bars, "run_ts")
         candidates = tickers.ticker_candidates(
             tickers.saved_runs(bars), tables.log, tables.master, bars, tables.symbols, self._source
         )
-        accepted, _ = split_rejects(candidates)
-        untouched = sized_lookup(
-            self.store.read(days), touched, ["value_date", "source"], "left_anti"
-        )
-        self.store.replace_days(days, upsert_prices(untouched, accepted, ["run_ts"]))
-
-    def result(self) -> DataFrame:
-        return self.store.read()
+        with materialized(last_writes(split_rejects(candidates)[0], ["run_ts"])) as priced:
+            self._written.append(priced, [day])
+            own = touched(self.store, "value_date").intersect(touched(self._written, "value_date"))
+            self.store.patch(day, priced, own.join(priced, PRICE_KEY, "left_anti"))

@@ -24,6 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.batches_applied = 0
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         """The part of the job that runs in Spark's streaming operators; by default none."""
@@ -52,10 +53,14 @@ class StreamJob(ABC):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .trigger(**trigger)
-                .foreachBatch(self.apply_batch)
+                .foreachBatch(self._apply_and_count)
                 .start()
             )
 
+    def _apply_and_count(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply_batch(batch, batch_id)
+        self.batches_applied += 1
+
 
 def replay(job: StreamJob, table: DataFrame, position: Column, batches: int = 3) -> DataFrame:
     """Feed a stored table to a new job in ``batches`` deliveries, and return the job's result.

@@ -12,16 +12,19 @@ from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
 from pricelake.sources.scratch import materialized
 from pricelake.streaming.job import StreamJob
-from pricelake.streaming.tables import BatchLog, BatchState, Ledger
+from pricelake.streaming.tables import BatchLog, BatchState, Ledger, MergeLog
+
+_MAX_LISTED_SECURITIES = 1000
 
 
 class CollectPrices(StreamJob):
     """Upsert arriving writes into the price store and keep the days that they touch thinned.
 
-    No row is too late. The outcome does not depend on batch boundaries or arrival order, because
-    the job keeps a ledger of the unthinned rows of those days: when a high is corrected downwards,
-    the runner-up returns from there. The ledger has the last word on a key that it holds, so other
-    jobs should not correct such keys in the store.
+    No row is too late, and the outcome does not depend on batch boundaries or arrival order. A
+    batch is merged with the few rows that the store keeps of each security's day. Every row also
+    goes to a ledger, which is read only for a security's day on which a write replaces a stored
+    row or arrives out of order: when a high is corrected downwards, the runner-up returns from
+    there. The ledger has the last word on its keys, so other jobs should not correct those.
     """
 
     input_schema = schemas.OBSERVATIONS
@@ -32,29 +35,52 @@ class CollectPrices(StreamJob):
         self.rejects = Ledger(
             self.spark, f"{folder}/rejects", f"{self.input_schema}, error STRING", "run_ts"
         )
-        self._unthinned = Ledger(
-            self.spark, f"{folder}/ledger", f"{schemas.SECURITY_PRICES}, seq BIGINT", "value_date"
+        schema = f"{schemas.SECURITY_PRICES}, seq BIGINT"
+        self._unthinned = MergeLog(
+            DayTable(self.spark, f"{folder}/ledger", schema, "value_date", PRICE_KEY), _last_by_seq
         )
+        self._progress = BatchState(self.spark, f"{folder}/progress", "seq BIGINT")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.rejects.append_new(unstorable(batch))
         writes = storable(batch).select(*PRICE_COLUMNS, "seq")
-        days = distinct_days(writes, "value_date")
+        days, newest = writes.agg(F.collect_set(F.to_date("value_date")), F.max("seq")).first()
         if not days:
             return
-        listed = self._unthinned.read(days).withColumn("listed", F.lit(True))
+        (seen,) = self._progress.read(before=batch_id).first() or [None]
         # A stored row has no seq, so every write to its key beats it.
-        known = listed.unionByName(writes, allowMissingColumns=True).unionByName(
-            self.store.read(days), allowMissingColumns=True
+        stored = self.store.read(days).withColumn("seq", F.lit(None).cast("bigint"))
+        doubtful = writes.join(stored, PRICE_KEY, "left_semi").unionByName(
+            writes.where(F.col("seq") <= F.lit(seen))
         )
-        with materialized(greatest_row(known, PRICE_KEY, ["seq", "listed"])) as current:
+        known = stored.unionByName(writes).unionByName(self._recall(doubtful))
+        with materialized(compact_prices(_last_by_seq(known))) as thinned:
             # The ledger takes a row before thinning can remove it from the store.
-            self._unthinned.append(current.where(F.isnull("listed")))
-            self.store.replace_days(days, compact_prices(current))
+            displaced = stored.join(thinned, PRICE_KEY, "left_anti")
+            self._unthinned.append(writes.unionByName(displaced), days)
+            self.store.replace_days(days, thinned)
+        reached = F.greatest(F.lit(seen), F.lit(newest)).cast("bigint").alias("seq")
+        self._progress.write(batch_id, self.spark.range(1, numPartitions=1).select(reached))
 
     def result(self) -> DataFrame:
         return self.store.read()
 
+    def _recall(self, doubtful: DataFrame) -> DataFrame:
+        """The ledger's rows of the securities' days on which the given writes lie."""
+        day = F.to_date("value_date").alias("day")
+        groups = doubtful.select("security_id", day).distinct()
+        listed = groups.limit(_MAX_LISTED_SECURITIES + 1).collect()
+        if len(listed) <= _MAX_LISTED_SECURITIES:
+            # The ledger is sorted by security, so Parquet skips the pages of all others.
+            rows = self._unthinned.read({it.day for it in listed})
+            return rows.where(F.col("security_id").isin({it.security_id for it in listed}))
+        rows = self._unthinned.read(distinct_days(groups, "day")).select("*", day)
+        return rows.join(groups, ["security_id", "day"], "left_semi").drop("day")
+
+
+def _last_by_seq(rows: DataFrame) -> DataFrame:
+    return greatest_row(rows, PRICE_KEY, ["seq"])
+
 
 class LatestPrices(StreamJob):
     """Keep each security's newest price current, starting from the stored series ``prices``.

@@ -1,14 +1,15 @@
 """Parquet tables that a batch can be written to twice with the same outcome."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelake.functions.times import time_literal
 from pricelake.operators.grouping import distinct_days, greatest_row
-from pricelake.sources.day_table import DAY, DayFolders
+from pricelake.sources.day_table import DAY, DayFolders, DayTable
 from pricelake.sources.files import Location, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
@@ -51,17 +52,39 @@ class Ledger:
         """The rows of the given days, or all rows."""
         return self._folders.scan(self._folders.days(among=days))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        filed = rows.select(*self._columns, F.to_date(self._time).alias(DAY))
-        writer = filed.hint("rebalance", DAY).write.mode("append").partitionBy(DAY)
-        writer.parquet(self._folders.path)
-
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows that are not yet here, so that a repeated row or batch is kept once."""
-        days = distinct_days(rows, self._time)
+        day = F.to_date(self._time).alias(DAY)
+        days, *span = rows.agg(F.collect_set(day), F.min(self._time), F.max(self._time)).first()
+        if days:
+            known = self.read(days).where(F.col(self._time).between(*map(time_literal, span)))
+            filed = rows.select(*self._columns).subtract(known).select("*", day)
+            writer = filed.hint("rebalance", DAY).write.mode("append").partitionBy(DAY)
+            writer.parquet(self._folders.path)
+
+
+class MergeLog:
+    """A table to which batches only append, and whose rows ``resolve`` reduces when it is read.
+
+    Resolving twice, or with repeated rows, must change nothing. A day is rewritten in its resolved
+    form once it has grown into many pieces.
+    """
+
+    def __init__(self, table: DayTable, resolve: Callable[[DataFrame], DataFrame]):
+        self._table = table
+        self._resolve = resolve
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The resolved rows of the given days, or of all days."""
+        return self._resolve(self._table.read(days))
+
+    def append(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Add rows. Pass their ``days`` if they are known already."""
+        days = distinct_days(rows, self._table.time_column) if days is None else days
         if days:
-            self.append(rows.select(*self._columns).subtract(self.read(days)))
+            self._table.append(self._resolve(rows))
+        if fragmented := self._table.fragmented(days):
+            self._table.replace_days(fragmented, self.read(fragmented))
 
 
 class BatchState:

@@ -73,3 +73,15 @@ def test_a_stream_catches_up_and_then_has_nothing_to_do(run, tmp_path):
     pq.write_table(writes, tmp_path / "in" / "1.parquet")
     command = ["stream", "jumps", "--landing", tmp_path / "in", "--out", tmp_path / "job"]
     assert [run(*command), run(*command)] == [{"batches": 1}, {"batches": 0}]
+
+
+def test_the_ticker_stream_takes_a_source(spark, run, tmp_path):
+    rows = {"security_master": [(1,)], "security_parameter_log": [(1, 20, "desk"), (1, 21, "S")]}
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, ())), tmp_path / f"{name}.parquet")
+    (tmp_path / "in").mkdir()
+    bars = arrow_table(schemas.BARS, [(1, at(), "S", "1m", at(), 1.0)])
+    pq.write_table(bars, tmp_path / "in" / "1.parquet")
+    folders = ["--landing", tmp_path / "in", "--out", tmp_path / "job", "--store", tmp_path / "s"]
+    run("stream", "tickers", "--tables", tmp_path, *folders, "--source", "desk")
+    assert rows_of(price_store(spark, str(tmp_path / "s")).read()) == [(1, at(), 1.0, None, "desk")]

@@ -1,5 +1,6 @@
 """The streaming jobs across batches, restarts and repeated batches."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,6 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricelake import schemas
+from pricelake.operators.compaction import compact_prices
+from pricelake.operators.prices import upsert_prices
+from pricelake.sources import day_table
 from pricelake.sources.day_table import price_store
 from pricelake.streaming.alerts import JumpAlerts, SilenceAlerts, SourceHealth
 from pricelake.streaming.collectors import DocumentPrices, TickerPrices
@@ -117,6 +121,67 @@ def test_a_later_bar_without_a_close_takes_a_price_back(spark, tmp_path):
     assert rows_of(job.result()) == []
 
 
+def test_the_ticker_stream_spares_prices_that_it_did_not_write(spark, tmp_path):
+    log = [(n, *it) for n in (1, 2) for it in ((20, "desk"), (21, f"S{n}"))]
+    inputs = tables(spark, security_master=[(1,), (2,)], security_parameter_log=log)
+    store, others = price_store(spark, str(tmp_path / "store")), series([7.0], 2) + series([8.0], 3)
+    store.load(price_frame(spark, series([6.0]) + others))
+    job = TickerPrices(inputs, store, str(tmp_path / "job"), source="desk")
+    deliver(job, [(1, at(0.5), "S1", "1m", at(), 1.0)])
+    assert rows_of(job.result()) == [(1, at(), 1.0, None, "desk"), *others]
+
+
+def test_a_batch_in_order_reads_no_ledger(spark, tmp_path):
+    job = CollectPrices(price_store(spark, str(tmp_path / "store")), str(tmp_path / "job"))
+    deliver(job, [write(n, at(n), price) for n, price in enumerate([5.0, 9.0, 1.0, 4.0])])
+    for path in data_files(tmp_path / "job" / "ledger"):
+        path.write_text("deliberately damaged, so that reading it would fail")
+    deliver(job, [write(4, at(0), 10.0), write(5, at(5), 2.0)])
+    assert [row[2] for row in rows_of(job.result())] == [10.0, 1.0, 2.0]
+
+
+def test_shuffled_writes_leave_the_store_of_one_upsert(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_table, "MAX_SMALL_WRITES", 2)
+    monkeypatch.setattr("pricelake.streaming.prices._MAX_LISTED_SECURITIES", 12)
+    chance = random.Random(20)
+    writes = [
+        write(seq, at(chance.randrange(8)), float(chance.randrange(9)), security=chance.randrange(20))
+        for seq in range(300)
+    ]
+    stored = price_frame(spark, series([3.0, 20.0, 19.0, 4.0, 5.0]))
+    job = CollectPrices(price_store(spark, str(tmp_path / "store"), stored), str(tmp_path / "job"))
+    for number, part in enumerate([(0, 90), (200, 280), (90, 200), (280, 290), (290, 300)]):
+        job.apply_batch(frame(spark, job.input_schema, writes[slice(*part)]), number)
+    at_once = compact_prices(upsert_prices(stored, frame(spark, job.input_schema, writes)))
+    assert rows_of(job.result()) == rows_of(at_once)
+
+
+@pytest.mark.parametrize("collector", ["tickers", "documents"])
+def test_equal_batches_write_equally_much(spark, tmp_path, monkeypatch, collector):
+    monkeypatch.setattr(day_table, "MAX_SMALL_WRITES", 3)
+    inputs = tables(
+        spark,
+        security_master=[(1, None, "Index")],
+        security_parameter_log=[(1, 20, "bar_feed"), (1, 21, "S")],
+        feeds=[(1, "quote", None, "Index", "EUR", "a")],
+    )
+    store = price_store(spark, str(tmp_path / "store"))
+    job, row = {
+        "tickers": (
+            TickerPrices(inputs, store, str(tmp_path)),
+            lambda n: (n, at(n), "S", "1m", at(n), 1.0),
+        ),
+        "documents": (DocumentPrices(inputs, str(tmp_path)), lambda n: (n, 1, at(n), '{"last": 1}')),
+    }[collector]
+    written = []
+    for number in range(5):
+        before = data_files(tmp_path).keys()
+        job.apply_batch(frame(spark, job.input_schema, [row(number)]), number)
+        written.append(sum(pq.read_metadata(it).num_rows for it in data_files(tmp_path) - before))
+    assert written[0] == written[1] == written[2] < written[3]
+    assert rows_of(job.result(), "value_date") == [(at(n),) for n in range(5)]
+
+
 def test_jumps_are_raised_once_and_never_by_late_rows(spark, tmp_path):
     job = JumpAlerts(spark, str(tmp_path))
     first = [write(1, at(0), 100.0), write(2, at(5), 120.0), write(3, at(1), 1.0)]
