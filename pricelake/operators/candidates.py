@@ -4,6 +4,9 @@ A *candidate* is one attempt to price one security in one run. It carries ``run_
 the price store and an ``error`` that is null if the attempt succeeded.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from pricelake.functions.control import first_reason
 from pricelake.functions.numbers import is_finite
 from pricelake.functions.times import floor_minutes
 from pricelake.operators.joins import sized_lookup
-from pricelake.schemas import FeedKind, Reason
+from pricelake.operators.ordered import GroupOrder, rank
+from pricelake.schemas import PRICE_COLUMNS, FeedKind, Reason
+from pricelake.sources.scratch import materialize
 
 TICKERS = "tickers"
 DOCUMENTS = "documents"
@@ -38,11 +43,25 @@ def split_rejects(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return candidates.where(succeeded).drop("error"), candidates.where(~succeeded)
 
 
-def by_collector(tickers: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rows of both collectors in one table, labelled ``collector``."""
-    first = tickers.select(F.lit(TICKERS).alias("collector"), "*")
-    second = documents.select(F.lit(DOCUMENTS).alias("collector"), "*")
-    return first.unionByName(second, allowMissingColumns=True)
+def by_collector(**frames: DataFrame) -> DataFrame:
+    """The rows of any number of collectors in one table, with their name as ``collector``."""
+    labelled = (rows.select(F.lit(name).alias("collector"), "*") for name, rows in frames.items())
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), labelled)
+
+
+def union_observations(within_run: Sequence[str] = (), **frames: DataFrame) -> DataFrame:
+    """The accepted prices of any number of collectors as one log of writes, numbered by ``seq``.
+
+    Runs follow each other in time. At one time the collectors write in the order given, each in
+    the order of those ``within_run`` columns that it has. Only equal rows share a number, so
+    upserting the log leaves what running the collectors in turn would. Large logs are numbered in
+    slices.
+    """
+    turn = F.array_position(F.lit(list(frames)), F.col("collector"))
+    rows = materialize(by_collector(**frames).withColumns({"turn": turn, "log": F.lit(0)}))
+    order = GroupOrder.of(rows, ["log"], ["run_ts", "turn", *within_run, *PRICE_COLUMNS])
+    numbered = order.running(rows, seq=rank())
+    return numbered.select("collector", F.col("seq").cast("bigint"), *PRICE_COLUMNS, "run_ts")
 
 
 def ticker_units(candidates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.operators import bars, candidates, documents, tickers
 from pricelake.plans import collect, cycle, export
 from pricelake.queries.workspace import AS_OF, Workspace
-from pricelake.schemas import PRICE_COLUMNS, FeedKind
+from pricelake.schemas import FeedKind
 from pricelake.sources.outcomes import Outcomes
 from pricelake.sources.tables import Tables
 
@@ -96,9 +96,13 @@ def document_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stamped price that the saved runs of both collectors hand to the store."""
-    accepted, _ = candidates.split_rejects(_all_candidates(Tables(spark, folder)))
-    return accepted.select("collector", "run_ts", *PRICE_COLUMNS)
+    """Every stamped price that the saved runs of both collectors hand to the store, in order."""
+    tables = Tables(spark, folder)
+    return candidates.union_observations(
+        ["payload_id", "months"],
+        tickers=candidates.split_rejects(_ticker_candidates(tables))[0],
+        documents=candidates.split_rejects(_document_candidates(tables))[0],
+    )
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
