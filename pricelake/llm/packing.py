@@ -8,7 +8,8 @@ Only bin numbers and loads climb that tree, and no task holds more than a window
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ WINDOW_ITEMS = 200_000
 
 _WINDOW_BYTES = 32 * 2**20
 _PLACE = "sequence_id long, offset long, load long"
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def cut_pieces(
@@ -39,17 +43,24 @@ def cut_pieces(
     unsigned 32-bit numbers. All pieces of a document but the first are full. A null or empty text
     is one piece that holds the end id, and a repeated row gives its pieces again.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    return _texts(docs).mapInArrow(_cutter(docs, tokenizer_path, capacity, end_id), _PIECE)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in by_bytes(batch["text"], ENCODING_BATCH_BYTES):
-                ids, lengths = encoder.get().encode(batch["text"][rows])
-                ended = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
-                yield _pieces(batch["doc_id"][rows], ended, lengths + 1, capacity)
 
-    texts = docs.select(document_id(), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
+    """``pack(cut_pieces(docs))`` for documents that are in random order already.
+
+    One Python worker per task both encodes and packs, and the ids are never shuffled.
+    """
+    cut = _cutter(docs, tokenizer_path, capacity, end_id)
+
+    def cut_and_pack(batches: _Batches) -> _Batches:
+        items = ({"item": it.to_struct_array(), "length": it["length"]} for it in cut(batches))
+        return _pack_partition(map(pa.record_batch, items), capacity, WINDOW_ITEMS)
+
+    placed = _texts(docs).mapInArrow(cut_and_pack, f"item struct<{_PIECE}>, length long, {_PLACE}")
+    return _settle(placed, capacity, NEARLY_FULL, WINDOW_ITEMS)
 
 
 def pack(
@@ -70,21 +81,9 @@ def pack(
     )
     if shuffle:
         rows = rows.repartition(F.xxhash64("item")).sortWithinPartitions(F.xxhash64("item"))
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << 33
-        for window in _windows(batches, window_items):
-            yield from _placed(window, first_id + np.arange(len(window)), capacity).to_batches()
-            first_id += len(window)
-
-    schema = StructType([*rows.schema, *StructType.fromDDL(_PLACE)])
-    placed = materialize(rows.mapInArrow(pack_partition, schema))
-    moves = _merge_residuals(placed, capacity, nearly_full, window_items)
-    if moves is not None:
-        # Longest first, a bin only ever joins one that is at least as full.
-        movable = 2 * F.col("load") <= capacity
-        placed = placed.where(~movable).unionByName(_follow(placed.where(movable), moves))
-    return placed.select("item.*", "sequence_id", "offset")
+    first_level = partial(_pack_partition, capacity=capacity, window_items=window_items)
+    placed = rows.mapInArrow(first_level, StructType([*rows.schema, *StructType.fromDDL(_PLACE)]))
+    return _settle(placed, capacity, nearly_full, window_items)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -120,7 +119,28 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return openers, offsets
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_id(), whole_text().alias("text"))
+
+
+def _cutter(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
+) -> Callable[[_Batches], _Batches]:
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+
+    def cut(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for rows in by_bytes(batch["text"], ENCODING_BATCH_BYTES):
+                ids, lengths = encoder.get().encode(batch["text"][rows])
+                ended = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
+                yield _pieces(batch["doc_id"][rows], ended, lengths + 1, capacity)
+
+    return cut
+
+
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     owner, piece = enumerate_runs(counts)
     end = totals[owner] - (counts[owner] - 1 - piece) * capacity
@@ -136,7 +156,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: in
     )
 
 
-def _windows(batches: Iterator[pa.RecordBatch], window_items: int) -> Iterator[pa.Table]:
+def _pack_partition(batches: _Batches, capacity: int, window_items: int) -> _Batches:
+    first_id = TaskContext.get().partitionId() << 33
+    for window in _windows(batches, window_items):
+        yield from _placed(window, first_id + np.arange(len(window)), capacity).to_batches()
+        first_id += len(window)
+        del window
+
+
+def _windows(batches: _Batches, window_items: int) -> Iterator[pa.Table]:
     held, items, size = [], 0, 0
     for batch in batches:
         held.append(batch)
@@ -157,6 +185,17 @@ def _placed(items: pa.Table, names: np.ndarray, capacity: int) -> pa.Table:
     return pa.table(columns, [*items.column_names, "sequence_id", "offset", "load"])
 
 
+def _settle(placed: DataFrame, capacity: int, nearly_full: float, window_items: int) -> DataFrame:
+    """Store the first level, so that no retry can renumber its bins, and apply the higher ones."""
+    placed = materialize(placed)
+    moves = _merge_residuals(placed, capacity, nearly_full, window_items)
+    if moves is not None:
+        # Longest first, a bin only ever joins one that is at least as full.
+        movable = 2 * F.col("load") <= capacity
+        placed = placed.where(~movable).unionByName(_follow(placed.where(movable), moves))
+    return placed.select("item.*", "sequence_id", "offset")
+
+
 def _merge_residuals(
     placed: DataFrame, capacity: int, nearly_full: float, window_items: int
 ) -> DataFrame | None:
