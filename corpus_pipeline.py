@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.llm.exact_dedup import drop_exact_duplicates
 from pricelake.llm.language_id import keep_identified, train_language_model
 from pricelake.llm.mixing import Mixture
-from pricelake.llm.packing import cut_pieces, pack
+from pricelake.llm.packing import pack_documents
 from pricelake.llm.queries import PACKING_TOKENIZER, training_recipe
 from pricelake.llm.simhash import drop_near_duplicates
 from pricelake.llm.tokenization import tokenizer_file
@@ -46,8 +46,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Mixing has already shuffled the documents, so they are packed where they lie.
     """
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return pack(pieces, shuffle=False).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
