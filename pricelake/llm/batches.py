@@ -22,7 +22,7 @@ class PerWorker:
         self._shared = spark.sparkContext.broadcast({"arguments": plain_arguments})
 
     def get(self) -> Any:
-        """This worker's instance. It lives in the worker's copy of the broadcast and goes with it."""
+        """This worker's instance. It lives and dies with the worker's copy of the broadcast."""
         held = self._shared.value
         if "instance" not in held:
             held["instance"] = self._build(*held["arguments"])

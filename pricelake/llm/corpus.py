@@ -26,6 +26,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def uniform(hashed: Column) -> Column:
+    """A number from 0 up to, but excluding, 1 from a 64-bit hash."""
+    return F.shiftrightunsigned(hashed, 11) / 2.0**53
+
+
 def wrapped(docs: DataFrame, *columns: Column) -> DataFrame:
-    """``columns`` beside a struct ``doc`` of the whole row, whose names can then clash with none."""
+    """``columns`` beside a struct ``doc`` of the whole row, whose names thus cannot clash."""
     return docs.select(F.struct("*").alias("doc"), *columns)

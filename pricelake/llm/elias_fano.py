@@ -1,8 +1,8 @@
 """Monotone sequences of integers in about 2 + log2(range / length) bits each.
 
 The low bits of the values are packed side by side. Their high parts are written in unary into a bit
-vector, where value i sets bit (high part + i). A small directory of set-bit counts finds the nth one
-or zero, so any value, and the successor of any number, is read without decoding the others.
+vector, where value i sets bit (high part + i). A small directory of set-bit counts finds the nth
+one or zero, so any value, and the successor of any number, is read without decoding the others.
 """
 
 from collections.abc import Iterator
@@ -93,11 +93,13 @@ def _chunks(numbers: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _select(words: np.ndarray, set_before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The positions of the set bits number ``ranks``: first the word, then the byte, then the bit."""
+    """The positions of the set bits number ``ranks``: by word, then byte, then bit."""
     word = np.searchsorted(set_before, ranks.astype(set_before.dtype), side="right") - 1
     bits, rest = words[word], (ranks - set_before[word]).view(np.uint64)
     # Byte j of this product counts the set bits of the bytes 0 to j.
     through = np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * _LOW_BYTES
-    passed = np.bitwise_count((rest * _LOW_BYTES | _HIGH_BITS) - through & _HIGH_BITS) * np.uint64(8)
+    # The top bit of a byte survives this subtraction if the wanted bit lies in a later byte.
+    earlier_bytes = ((rest * _LOW_BYTES | _HIGH_BITS) - through) & _HIGH_BITS
+    passed = np.bitwise_count(earlier_bytes) * np.uint64(8)
     in_byte = (bits >> passed & 255) * 8 + rest - (through << 8 >> passed & 255)
     return 64 * word + passed.view(np.int64) + _SET_BITS[in_byte.view(np.int64)]

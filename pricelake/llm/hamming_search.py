@@ -160,7 +160,8 @@ class MultiIndex:
 def _first_copies(codes: np.ndarray, k: int) -> np.ndarray:
     """The first ``k`` rows of each distinct code. A later copy loses the tie to all of them."""
     order = np.lexsort(codes.T)
-    return np.concatenate([order[:k], order[k:][(codes[order[k:]] != codes[order[:-k]]).any(axis=1)]])
+    is_early = (codes[order[k:]] != codes[order[:-k]]).any(axis=1)
+    return np.concatenate([order[:k], order[k:][is_early]])
 
 
 def _usable(table: DataFrame) -> tuple[DataFrame, int, int]:

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import word_count, wrapped
-from pricelake.llm.splitting_tree import split_quotas, uniform
+from pricelake.llm.corpus import uniform, word_count, wrapped
+from pricelake.llm.splitting_tree import split_quotas
 from pricelake.operators.joins import lookup, sized_lookup
 from pricelake.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ class Mixture:
         return self._sharded(wrapped(self._docs, *self._lots())).select("doc", "epoch", "shard")
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``shards``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``shards``."""
         placed = self._sharded(self._sizes.select("key", "lot").distinct())
         uses = placed.groupBy("key", "lot").agg(
             F.sort_array(F.collect_list("shard")).alias("shards")

@@ -28,7 +28,7 @@ class Ngrams(NamedTuple):
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "Ngrams":
-        """From columns of word ids. Short ids are ranked through a table; only the rest are sorted."""
+        """From columns of word ids. Short ids are ranked by a table; only the rest are sorted."""
         slots = np.minimum(ids, MAX_SHORT_ID + 1, out=np.empty(ids.shape, np.int32))
         seen = np.zeros(MAX_SHORT_ID + 2, bool)
         seen[slots] = True
@@ -42,7 +42,7 @@ class Ngrams(NamedTuple):
 
     @classmethod
     def windows(cls, tokens: np.ndarray, length: int) -> "Ngrams":
-        """The n-gram that starts at each token of a ring, filled up with ``END`` where a text ends."""
+        """The n-gram that starts at each token of a ring, padded with ``END`` past its text."""
         vocabulary, (ring,) = cls.of(tokens[None])
         ranks = np.array([np.roll(ring, -ahead) for ahead in range(length)])
         for ahead in range(2, length):
@@ -85,7 +85,7 @@ class Layout(NamedTuple):
         return ids
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a ring, each text after an ``END``, and each text's token count."""
+        """The ids of all texts in a ring, each text after an ``END``, and the texts' lengths."""
         words, counts = split_words(texts)
         hashes, places = hash_words(words)
         ids = self.word_ids((hashes >> 2 | 2**62).view(np.int64))[places]

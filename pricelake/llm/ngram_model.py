@@ -1,9 +1,9 @@
 """Training a word n-gram model on a whole corpus, and scoring documents with it.
 
 No n-gram is pruned, so the model grows with the corpus and is never broadcast. It is a folder of
-trie shards of bounded size. Texts are read in blocks, and a block sends each of its distinct n-grams
-once to the shard that owns it: with its count for training, or as a question for scoring. However
-frequent a phrase or a document is, it therefore costs its shard one entry per block.
+trie shards of bounded size. Texts are read in blocks, and a block sends each of its distinct
+n-grams once to the shard that owns it: with its count for training, or as a question for scoring.
+However frequent a phrase or a document is, it therefore costs its shard one entry per block.
 """
 
 import math
@@ -190,8 +190,8 @@ def _encode(docs: DataFrame, learn_from: Column, layout: Layout) -> DataFrame:
     texts = docs.select(
         document_id(), whole_text().alias("text"), learn_from.eqNullSafe(True).alias("learn")
     )
-    blocks = texts.mapInArrow(encode, "doc_ids array<long>, learn boolean, size long, tokens binary")
-    return numbered(blocks).withColumnRenamed("row", "block")
+    schema = "doc_ids array<long>, learn boolean, size long, tokens binary"
+    return numbered(texts.mapInArrow(encode, schema)).withColumnRenamed("row", "block")
 
 
 def _with_hot_contexts(blocks: DataFrame, layout: Layout, length: int, hot_count: int) -> Layout:
@@ -217,7 +217,7 @@ def _totals(rows: DataFrame, count: Callable) -> DataFrame:
 
 
 def _most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys, and their counts, from the lowest power of two that leaves at most ``most``."""
+    """Sorted keys and counts, from the lowest power of two on that leaves at most ``most``."""
     octaves = sorted(counted.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
     totals = np.cumsum([count for _, count in octaves])
     too_low = max((bits for (bits, _), total in zip(octaves, totals) if total > most), default=0)

@@ -23,14 +23,14 @@ CERTAIN, IMPOSSIBLE = 0, 255
 class Smoothing(NamedTuple):
     """Interpolated absolute discounting, with a prior ``strength`` in favour of shorter contexts.
 
-    P(word | context) = direct(count, total) + backoff(total, successors) * P(word | shorter context)
+    P(w | context) = direct(count, total) + backoff(total, successors) * P(w | shorter context)
     """
 
     discount: float = 0.9
     strength: float = 10.0
 
     def direct(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """The codes of the discounted probabilities of n-grams in contexts seen ``totals`` times."""
+        """The codes of the discounted probabilities of words in contexts seen ``totals`` times."""
         return _quantise((counts - self.discount) / (totals + self.strength))
 
     def backoff(self, totals: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -87,7 +87,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, ``ids`` and the pieces' ``doc_ids`` and ``lengths``."""
+    """Join packed pieces into ``sequence_id``, ``ids`` and their ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.corpus import uniform
 from pricelake.llm.groups import numbered
 from pricelake.llm.quality_views import describe_pages, metadata_view, text_view
-from pricelake.llm.splitting_tree import uniform
 from pricelake.operators.joins import sized_lookup
 from pricelake.sources.scratch import materialize
 
@@ -80,8 +80,8 @@ def co_train(
     """Fit both views on a table made by ``document_views``.
 
     A fit uses a random sample of at most ``max_labels`` labelled rows, and in the nth exchange at
-    most n times ``pseudo_labels_per_exchange`` rows from the other view, in the labels' class ratio.
-    Without any label, the model gives every document one half.
+    most n times ``pseudo_labels_per_exchange`` rows from the other view, in the labels' class
+    ratio. Without any label, the model gives every document one half.
     """
     labelled = views.where(F.isnotnull("label")).withColumn("stratum", F.lit(0))
     gold = _sample(labelled, {0: max_labels})
@@ -99,7 +99,7 @@ def co_train(
 
 
 def score_quality(views: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, the probabilities ``text_score``, ``metadata_score`` and ``score``, and ``keep``."""
+    """``doc_id``, probabilities ``text_score``, ``metadata_score`` and ``score``, and ``keep``."""
     opinions = views.select("doc_id", *(model.views[it].of(F.col(it)).alias(it) for it in VIEWS))
     combined = opinions.withColumn("both", model.combiner.of(F.array(*VIEWS)))
     return combined.select(
@@ -162,7 +162,9 @@ def _calibrate(gold: pa.Table, taught: dict[str, pa.Table]) -> QualityModel:
     return QualityModel(calibrated, combiner, {view: len(rows) for view, rows in taught.items()})
 
 
-def _fit_view(view: str, gold: pa.Table, taught: pa.Table, used: np.ndarray | bool = True) -> Linear:
+def _fit_view(
+    view: str, gold: pa.Table, taught: pa.Table, used: np.ndarray | bool = True
+) -> Linear:
     rows = pa.concat_tables(it.select([view, "label"]) for it in (gold, taught))
     weights = np.append(np.ones(len(gold)) * used, np.full(len(taught), _PSEUDO_LABEL_WEIGHT))
     return _fit(_matrix(rows, view), rows["label"].to_numpy(), weights, ridge=1.0)

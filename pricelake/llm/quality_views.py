@@ -82,7 +82,7 @@ def describe_pages(pages: DataFrame) -> DataFrame:
 
 
 def metadata_view(rows: DataFrame) -> Column:
-    """``source``, ``lang``, ``n_chars`` and ``page`` as a vector. Whatever is null counts as zero."""
+    """``source``, ``lang``, ``n_chars`` and ``page`` as a vector. Nulls count as zero."""
     measures = [F.col("page.measures")[name] for name in rows.select("page.measures.*").columns]
     numbers = F.array(*(F.nvl(it, F.lit(0.0)) for it in [F.log1p("n_chars"), *measures]))
     categories = [

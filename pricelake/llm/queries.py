@@ -97,7 +97,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each document's pieces lie in the training sequences, with a checksum of their ids."""
     pieces = cut_pieces(_read(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -7,7 +7,6 @@ class, of which each step changes two.
 """
 
 import math
-import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -135,7 +134,7 @@ def _character_set(alphabet: str) -> str:
     codes = set(map(ord, alphabet))
     firsts = sorted(code for code in codes if code - 1 not in codes)
     lasts = sorted(code for code in codes if code + 1 not in codes)
-    ranges = (f"{re.escape(chr(first))}-{re.escape(chr(last))}" for first, last in zip(firsts, lasts))
+    ranges = (rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in zip(firsts, lasts))
     return f"[{''.join(ranges)}]"
 
 
@@ -171,7 +170,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def double_reach(so_far: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
+            so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
         )
 
     def scan(items: Column) -> Column:
@@ -196,7 +195,8 @@ def _label(kind: str, spans: Column, rank: int) -> Column:
 def _without_covered(spans: Column, lasting_ranks: int) -> Column:
     def report(span: Column, covered_to: Column) -> Column:
         fields = (span[name].alias(name) for name in ("kind", "start", "end"))
-        return F.when((span["rank"] < lasting_ranks) | (span["end"] > covered_to), F.struct(*fields))
+        stays = (span["rank"] < lasting_ranks) | (span["end"] > covered_to)
+        return F.when(stays, F.struct(*fields))
 
     covered = _running(F.array_prepend(spans["end"], 0), F.greatest)
     return F.array_compact(F.zip_with(spans, covered, report))

@@ -9,17 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.control import let
+from pricelake.llm.corpus import uniform
 
 _LEVELS_PER_STAGE = 6
 # Further from the mean than this many standard deviations, no value shows in double precision.
 _TAIL_DEVIATIONS = 9
 
 
-def uniform(hashed: Column) -> Column:
-    """A number from 0 up to, but excluding, 1 from a 64-bit hash."""
-    return F.shiftrightunsigned(hashed, 11) / 2.0**53
-
-
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """From ``key`` and ``blocks``, give ``shard``, ``key``, ``first`` and ``blocks``.
 

@@ -30,7 +30,8 @@ def test_scores_are_those_of_naive_bayes_on_unhashed_ngrams(spark):
     for lang, own in counts.items():
         for ngram, times in ngrams("bc z").items():
             if ngram in seen:
-                joint[lang] += times * math.log((own[ngram] + 0.1) / (own.total() + 0.1 * len(seen)))
+                likelihood = (own[ngram] + 0.1) / (own.total() + 0.1 * len(seen))
+                joint[lang] += times * math.log(likelihood)
 
     training = documents(spark, [(1, "ABC, ab!", "aa"), (2, "ab", "aa"), (3, "bcd", "bb")], 1)
     learned = train_language_model(training, longest_ngram=2, bucket_bits=20)

@@ -33,7 +33,8 @@ def assert_meets_targets(report, docs, tolerance):
     for doc in docs:
         sizes[doc.source] += len(words_of(doc.text))
     targets = reshared_targets(sizes)
-    assert in_order(it[:2] for it in report) == in_order((it[0], len(words_of(it[1]))) for it in docs)
+    measured = [(doc.doc_id, len(words_of(doc.text))) for doc in docs]
+    assert in_order(row[:2] for row in report) == in_order(measured)
     for row in report:
         source = sources[row.doc_id]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
@@ -57,9 +58,9 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 @pytest.mark.parametrize("shards", [1, 75])
 def test_the_tree_deals_every_block_once_into_equal_shards(spark, shards):
     quotas = {"hot": 5000, "medium": 2500, "single": 1, "none": 0}
-    dealt = split_quotas(spark.createDataFrame(quotas.items(), "key string, blocks long"), shards, 1)
+    table = spark.createDataFrame(quotas.items(), "key string, blocks long")
     slots, loads = defaultdict(list), Counter()
-    for shard, key, first, blocks in dealt.collect():
+    for shard, key, first, blocks in split_quotas(table, shards, seed=1).collect():
         slots[key] += range(first, first + blocks)
         loads[shard] += blocks
         assert key == "single" or blocks == pytest.approx(quotas[key] / shards, abs=20)

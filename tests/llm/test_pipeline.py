@@ -31,8 +31,8 @@ def test_every_stage_acts_on_its_own_cases(spark):
     assert ids["exact_dedup"] == Counter([*range(60), 102])
     assert ids["near_dedup"] == Counter(range(60))
     assert ids["mix_sources"].keys() <= set(range(60)) and max(ids["mix_sources"].values()) == 2
-    mixed = [(row.doc_id, row.text) for row in kept["mix_sources"]]
-    assert in_order(it[:5] for it in kept["pack_sequences"]) == in_order(expected_pieces(mixed, 2048))
+    pieces = expected_pieces([(row.doc_id, row.text) for row in kept["mix_sources"]], 2048)
+    assert in_order(it[:5] for it in kept["pack_sequences"]) == in_order(pieces)
     checked_loads(kept["pack_sequences"], 2048)
 
 

@@ -18,7 +18,10 @@ from tests.comparison import data_folder, plan_of
 from tests.llm.samples import documents, in_order, odd_rows, with_clashing_columns
 
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        12,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]+)", 16),
 }

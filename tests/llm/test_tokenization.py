@@ -20,8 +20,8 @@ from tests.comparison import data_folder, plan_of
 from tests.llm.samples import documents, in_order, odd_rows, prose, with_clashing_columns
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*"   \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\u180e\u3000\u0301▁aeΣİ'7.!中\U0001f600", "'ll"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<s>", "word"])).map("".join)
+FRAGMENTS = [*"   \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\u180e\u3000\u0301▁aeΣİ'7.!中\U0001f600"]
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<s>", "'ll", "word"])).map("".join)
 
 
 @cache
