@@ -37,7 +37,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row as often as the training recipe says, from never to twice, in shuffled shards."""
+    """Take each row as often as the recipe says, from never to twice, in shuffled shards."""
     return Mixture(docs, training_recipe()).rows().select("doc.*")
 
 
