@@ -161,7 +161,7 @@ class DayTable:
         return total
 
     def patch(self, day: date, rows: DataFrame, removed: DataFrame) -> None:
-        """Insert or overwrite ``rows`` and drop the keys in ``removed``, all of which lie on ``day``.
+        """Within ``day``, insert or overwrite ``rows`` and drop the keys in ``removed``.
 
         The key is ``sort_by``. Only the changes are written, except now and then the whole day.
         """
@@ -183,7 +183,8 @@ class DayTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside the stored ones. This is for tables without history or patches."""
         self._finish_stopped_write()
-        arranged = self._filed(rows).hint("rebalance", DAY).sortWithinPartitions(DAY, *self._sort_by)
+        dealt = self._filed(rows).hint("rebalance", DAY)
+        arranged = dealt.sortWithinPartitions(DAY, *self._sort_by)
         arranged.write.mode("append").partitionBy(DAY).parquet(self._data.path)
 
     def fragmented(self, days: Collection[date]) -> list[date]:

@@ -18,7 +18,7 @@ _BATCH_BYTES = 16 * 2**20
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a location as Hadoop spells it. Local reads are memory-mapped."""
+    """The file system and path of a Hadoop location. Local reads are memory-mapped."""
     if uri.startswith(("file:", "/")):
         return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -16,7 +16,8 @@ from tests.test_documents import archive
 
 VALUES = ["12", "12.0", "60", "0", "-1.5e1", "1e999", "NaN", '"12"', '" .5"', '""', '"x"']
 VALUES += ["null", "true", "false", "[]", "[0]", "{}", '{"a": 1}', '"FIXED"', '"\\u0031"']
-VALUES += ['{"a":1,"a":2}', r'"[{\"durationInMonths\": 12, \"rate\": 9}]"', '": null"', '"_"', "[ ]"]
+VALUES += ['{"a":1,"a":2}', r'"[{\"durationInMonths\": 12, \"rate\": 9}]"']
+VALUES += ['": null"', '"_"', "[ ]"]
 
 FILLERS = [" ", "\n", "\xa0", "\t", "<td>", "<", "x", "é", "1", "'", ",5", ".25", "0.0", "-"]
 FRAGMENTS = {
@@ -85,8 +86,9 @@ def test_quotes_agree_with_the_standard_parser(spark):
 
 def test_repeated_keys_inside_a_value_harm_only_that_value(spark):
     twice, rate = '{"a":1,"a":2}', '{"durationInMonths": 12, "rate": 1.5}'
-    quotes = [f'"last": 5, "previousLast": {twice}', f'"last": {twice}, "last": 5', f'"last": {twice}']
-    found = documents.extract_quotes(*archive(spark, "quote", [(None, f"{{{it}}}") for it in quotes]))
+    endings = [f'5, "previousLast": {twice}', f'{twice}, "last": 5', twice]
+    cases = [(None, f'{{"last": {it}}}') for it in endings]
+    found = documents.extract_quotes(*archive(spark, "quote", cases))
     expected = [(0, 5.0, None), (1, 5.0, None), (2, None, "bad_number")]
     assert rows_of(found, "payload_id", "price_lc", "error") == expected
 

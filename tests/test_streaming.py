@@ -143,11 +143,8 @@ def test_a_batch_in_order_reads_no_ledger(spark, tmp_path):
 def test_shuffled_writes_leave_the_store_of_one_upsert(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(day_table, "MAX_SMALL_WRITES", 2)
     monkeypatch.setattr("pricelake.streaming.prices._MAX_LISTED_SECURITIES", 12)
-    chance = random.Random(20)
-    writes = [
-        write(seq, at(chance.randrange(8)), float(chance.randrange(9)), security=chance.randrange(20))
-        for seq in range(300)
-    ]
+    draw = random.Random(20).randrange
+    writes = [write(seq, at(draw(8)), float(draw(9)), security=draw(20)) for seq in range(300)]
     stored = price_frame(spark, series([3.0, 20.0, 19.0, 4.0, 5.0]))
     job = CollectPrices(price_store(spark, str(tmp_path / "store"), stored), str(tmp_path / "job"))
     for number, part in enumerate([(0, 90), (200, 280), (90, 200), (280, 290), (290, 300)]):
@@ -171,7 +168,10 @@ def test_equal_batches_write_equally_much(spark, tmp_path, monkeypatch, collecto
             TickerPrices(inputs, store, str(tmp_path)),
             lambda n: (n, at(n), "S", "1m", at(n), 1.0),
         ),
-        "documents": (DocumentPrices(inputs, str(tmp_path)), lambda n: (n, 1, at(n), '{"last": 1}')),
+        "documents": (
+            DocumentPrices(inputs, str(tmp_path)),
+            lambda n: (n, 1, at(n), '{"last": 1}'),
+        ),
     }[collector]
     written = []
     for number in range(5):

@@ -74,7 +74,7 @@ def test_averages_need_twenty_closes_and_volatility_twenty_returns(answer):
 
 
 def test_performance_is_measured_from_the_last_price_on_or_before_each_base_date(answer):
-    prices = {-365: 1.0, -364: 20.0, -73: 2.0, -72: 3.0, -29: 4.0, -7: 5.0, -6: 6.0, 0: 10.0, 1: 99.0}
+    prices = {-365: 1, -364: 20, -73: 2, -72: 3, -29: 4, -7: 5, -6: 6, 0: 10, 1: 99}
     stored = [(1, at(0, days), price) for days, price in prices.items()]
     stored += [(2, at(0, -400), 7.0), (3, at(), 7.0), (3, at(1), 0.0), (4, at(), None)]
     assert answer("period_performance", security_prices=stored) == [
@@ -168,7 +168,8 @@ def test_a_price_is_fresh_for_four_days(answer):
 
 def test_a_correction_is_not_known_before_its_run(answer):
     first_day = [write(1, at(0, -2), 1.0), write(2, at(0, -2), 5.0, security=2)]
-    later = [write(3, at(0, -1), NAN), write(4, at(0, -2), 2.0, at()), write(5, at(0, -9), 3.0, at())]
+    later = [write(3, at(0, -1), NAN), write(4, at(0, -2), 2.0, at())]
+    later.append(write(5, at(0, -9), 3.0, at()))
     assert answer("prices_as_known", observations=first_day * 2 + later) == [
         (day(-2), 1, at(0, -2), 1.0, 1),
         (day(-2), 2, at(0, -2), 5.0, 2),
@@ -210,7 +211,7 @@ def test_names_match_exactly_and_the_greatest_id_wins(answer):
 
 
 def test_the_first_reason_quarantines_a_write_and_only_pages_must_be_positive(answer):
-    cases = [(2, None, "page"), (2, -INF, "page"), (2, 0.0, "page"), (2, 1.0, "page"), (1, -1.0, "b")]
+    cases = [*((2, price, "page") for price in (None, -INF, 0.0, 1.0)), (1, -1.0, "b")]
     writes = [(seq, n, at(), it, None, source, at()) for seq, (n, it, source) in enumerate(cases)]
     rows = answer(
         "quarantine_observations",
