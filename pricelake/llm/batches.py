@@ -45,7 +45,9 @@ def map_texts(
 
 def by_bytes(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     """Runs of texts with about equally many bytes."""
-    return by_weight(pc.binary_length(texts).to_numpy() + 1, batch_bytes)
+    yield from by_weight(pc.binary_length(texts).to_numpy() + 1, batch_bytes)
+    # Arrow's allocator would keep the caller's freed buffers for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def by_weight(weights: np.ndarray, most: int) -> Iterator[slice]:

@@ -183,7 +183,8 @@ def _encode(docs: DataFrame, learn_from: Column, layout: Layout) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for alike in (batch.filter(batch["learn"]), batch.filter(pc.invert(batch["learn"]))):
+            for chosen in (batch["learn"], pc.invert(batch["learn"])):
+                alike = batch.filter(chosen)
                 for rows in by_bytes(alike["text"], BLOCK_BYTES):
                     yield encode_block(alike[rows], Layout(*shared.value))
 

@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from pricelake.llm.array_files import pack_messages, unpack_messages
-from pricelake.llm.batches import enumerate_runs, offsets_of, run_sums
+from pricelake.llm.batches import by_bytes, enumerate_runs, offsets_of, run_sums
 from pricelake.llm.ngram_layout import END, Layout, Ngrams
 from pricelake.llm.ngram_trie import CODEBOOK, Smoothing, Trie, prefix_starts
 
+_ANSWER_BYTES_AT_ONCE = 2**16
+
 
 class Settings(NamedTuple):
     """The numbers that describe a trained model. ``tokens`` and ``words`` count the ends too."""
@@ -126,15 +128,14 @@ class Tasks(NamedTuple):
         order = self.settings.order
         tokens = block_tokens(block["tokens"][0])
         places = self._route(tokens)[2]
-        messages = answers.sort_by("shard")["message"].to_pylist()
-        answered, _ = unpack_messages(messages, 2 * order - 1)
+        word_counts, codes = _read_answers(answers, order)
         offsets = np.append(np.flatnonzero(tokens == END), len(tokens))
         _, words_before = enumerate_runs(np.diff(offsets))
 
         # Entry i concerns the token after token i, whose context of k words starts at i - k + 1.
-        counts = answered[0][np.roll(places, -1)]
+        counts = word_counts[np.roll(places, -1)]
         base = probabilities = (counts + 1) / (self.settings.tokens + self.settings.words + 1)
-        for extra, (backoffs, directs) in enumerate(zip(answered[1:order], answered[order:])):
+        for extra, (backoffs, directs) in enumerate(zip(*np.split(codes, 2))):
             window = np.roll(places, extra)
             mixed = CODEBOOK[directs[window]] + CODEBOOK[backoffs[window]] * probabilities
             probabilities = np.where(words_before >= extra, mixed, probabilities)
@@ -155,8 +156,8 @@ class Tasks(NamedTuple):
         # NumPy sorts narrow integers by radix.
         shards = (self.layout.climb(ngrams)[1] % count).astype(np.min_scalar_type(count))
         order = np.argsort(shards, kind="stable")
-        moved = np.empty_like(order)
-        moved[order] = np.arange(len(order))
+        moved = np.empty(len(order), np.int32)
+        moved[order] = np.arange(len(order), dtype=np.int32)
         return ngrams.take(order), shards[order], moved[places]
 
 
@@ -170,6 +171,16 @@ def _messages(ngrams: Ngrams, shards: np.ndarray, *more: np.ndarray) -> pa.Recor
     return pa.record_batch({"shard": shards[starts].astype(np.int64), "message": packed})
 
 
+def _read_answers(answers: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and the rows of codes, in the order asked. Codes are narrowed as they arrive."""
+    messages, counts, codes = answers.sort_by("shard")["message"], [], []
+    for some in by_bytes(messages, _ANSWER_BYTES_AT_ONCE):
+        table, _ = unpack_messages(messages[some].to_pylist(), 2 * order - 1)
+        counts.append(table[0].copy())
+        codes.append(table[1:].astype(np.uint8))
+    return np.concatenate(counts), np.hstack(codes)
+
+
 def _receive(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     table, offsets = unpack_messages(messages["message"].to_pylist(), width)
     # The running sum may wrap around, but differences of it are still right.

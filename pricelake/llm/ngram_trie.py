@@ -19,6 +19,8 @@ from pricelake.llm.ngram_layout import MAX_SHORT_ID, Ngrams
 CODEBOOK = np.append(2 ** (-48 * np.linspace(0, 1, 255) ** 2), 0.0)
 CERTAIN, IMPOSSIBLE = 0, 255
 
+_NGRAMS_AT_ONCE = 2**17
+
 
 class Smoothing(NamedTuple):
     """Interpolated absolute discounting, with a prior ``strength`` in favour of shorter contexts.
@@ -116,9 +118,13 @@ class Trie(NamedTuple):
         short = _find(self.short_ids, vocabulary[vocabulary <= MAX_SHORT_ID])
         hashed = _find(self.hashed_ids, vocabulary[vocabulary > MAX_SHORT_ID])
         hashed[hashed >= 0] += self.short_ids.shape[0]
-        words = np.append(short, hashed).astype(np.int32)[ranks]
-        prefixes = prefix_starts(ranks)
-        widths = [np.diff(starts, append=ranks.shape[1]) for starts in prefixes]
+        own_ids = np.append(short, hashed)
+        parts = np.array_split(ranks, ranks.shape[1] // _NGRAMS_AT_ONCE + 1, axis=1)
+        return tuple(map(np.hstack, zip(*(self._walk(own_ids[part]) for part in parts))))
+
+    def _walk(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        prefixes = prefix_starts(words)
+        widths = [np.diff(starts, append=words.shape[1]) for starts in prefixes]
         nodes = _find(self.first_words, words[0][prefixes[0]])
         known = np.maximum(nodes, 0)
         counts = (self.count_sums.at(known + 1) - self.count_sums.at(known)) * (nodes >= 0)

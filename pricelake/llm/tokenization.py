@@ -129,7 +129,6 @@ class Encoder:
         encoded = (self._encode(unknown[rows]) for rows in by_bytes(unknown, _LIBRARY_BATCH_BYTES))
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._segments = pa.concat_arrays([self._segments, unknown])
-        # The allocator would keep every outgrown copy of the memo for as long as the worker lives.
         pa.default_memory_pool().release_unused()
         return entries
 
