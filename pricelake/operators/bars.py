@@ -1,5 +1,6 @@
 """Working with the price histories that each ticker run saves."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,14 +24,15 @@ def of_run(saved: DataFrame, run_ts: datetime) -> DataFrame:
     return saved.where(F.col("run_ts") == time_literal(run_ts))
 
 
-def pricing_bars(bars: DataFrame) -> DataFrame:
+def pricing_bars(bars: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """For each run and symbol, its last minute bar, or its last daily bar if it has no minute bar.
 
     Whole bars are returned, so the result can be reduced again together with further bars.
+    ``also_by`` names columns derived from the run, so that a later filter on them reaches the scan.
     """
     usable = bars.where(F.col("resolution").isin(MINUTE_BARS, DAILY_BARS))
     order = [F.col("resolution") == MINUTE_BARS, "bar_ts", "bar_id"]
-    return greatest_row(usable, ["run_ts", "symbol"], order)
+    return greatest_row(usable, ["run_ts", "symbol", *also_by], order)
 
 
 def last_bars(bars: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Selecting from and writing into the price series, which is keyed by security and time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import is_storable
-from pricelake.functions.times import on_days, time_literal
+from pricelake.functions.times import naive_utc, on_days, time_literal
 from pricelake.operators.grouping import distinct_days, greatest_row
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_VALUES, Reason
 
@@ -86,15 +86,19 @@ def price_differences(old: DataFrame, new: DataFrame, how: str = "full") -> Data
     )
 
 
-def export_changes(prices: DataFrame, writes: DataFrame, as_of: datetime) -> DataFrame:
-    """How ``writes`` and one day of ageing change the export of ``prices`` made a day earlier.
+def export_changes(
+    stored_on: Callable[[Collection[date]], DataFrame], writes: DataFrame, as_of: datetime
+) -> DataFrame:
+    """How ``writes`` and one day of ageing change the price export made a day earlier.
 
-    Only the days that the writes touch are read, and the one that has aged out.
+    ``stored_on`` reads days of the series. It is asked only for those that the writes touch, and
+    for those that the aged-out hours lie on.
     """
-    published = trailing_prices(writes, as_of)
-    touched = prices.where(on_days("value_date", distinct_days(published, "value_date")))
-    cutoff = time_literal(as_of - timedelta(days=EXPORTED_DAYS))
-    aged = trailing_prices(prices, as_of - timedelta(days=1)).where(F.col("value_date") < cutoff)
+    published, one_day = trailing_prices(writes, as_of), timedelta(days=1)
+    touched = stored_on(distinct_days(published, "value_date"))
+    cutoff = naive_utc(as_of) - timedelta(days=EXPORTED_DAYS)
+    ageing = trailing_prices(stored_on([cutoff.date() - one_day, cutoff.date()]), as_of - one_day)
+    aged = ageing.where(F.col("value_date") < time_literal(cutoff))
     removed = price_differences(aged, aged.limit(0))
     return price_differences(touched, last_writes(published), "right").unionByName(removed)
 

@@ -15,6 +15,7 @@ from pricelake.operators import prices
 from pricelake.operators.parameters import parameter_extract
 from pricelake.operators.securities import active_securities
 from pricelake.schemas import PRICE_KEY
+from pricelake.sources.day_table import DayTable
 from pricelake.sources.json_files import (
     JSON_LINES,
     JsonFormat,
@@ -139,14 +140,14 @@ def describe_snapshot(
 
 
 def export_price_changes(
-    before: DataFrame, writes: DataFrame, folder: str, as_of: datetime
+    store: DayTable, writes: DataFrame, folder: str, as_of: datetime
 ) -> DataFrame:
-    """Publish what turns yesterday's price export, made from ``before``, into today's.
+    """Publish what turns yesterday's price export, made from ``store``, into today's.
 
     Today's has ``writes`` applied, and rows that have aged out of the 400 days count as removed.
     Return the published changes.
     """
-    changes = Dataset("price_changes", prices.export_changes(before, writes, as_of))
+    changes = Dataset("price_changes", prices.export_changes(store.read, writes, as_of))
     changes.write(folder)
     published = changes.read(folder)
     logger.info("price changes: %s", dict(published.groupBy("change_kind").count().collect()))

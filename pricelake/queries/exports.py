@@ -52,7 +52,7 @@ def export_price_changes(spark: SparkSession, folder: str, as_of: datetime = AS_
     """What the backlog of price writes, and one more day of ageing, change in the price export."""
     work = Workspace(spark, folder)
     writes = prices.storable(work.tables.observations)
-    return export.export_price_changes(work.tables.prices, writes, work.export, as_of)
+    return export.export_price_changes(work.current_store(), writes, work.export, as_of)
 
 
 def _published(dataset: export.Dataset) -> DataFrame:

@@ -1,12 +1,11 @@
 """The two collectors as continuous jobs. Their configuration is read again for every batch."""
 
-from datetime import datetime, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.functions.times import floor_minutes, time_literal
 from pricelake.operators import tickers
 from pricelake.operators.bars import pricing_bars
 from pricelake.operators.candidates import split_rejects
@@ -18,7 +17,7 @@ from pricelake.sources.day_table import DayTable
 from pricelake.sources.scratch import materialized
 from pricelake.sources.tables import Tables, spread
 from pricelake.streaming.job import StreamJob
-from pricelake.streaming.tables import Ledger, MergeLog
+from pricelake.streaming.tables import Ledger, MergeLog, minute_number
 
 
 class DocumentPrices(StreamJob):
@@ -72,40 +71,39 @@ class TickerPrices(StreamJob):
         self._tables = tables
         self._source = source
         self._bars = MergeLog(
-            DayTable(self.spark, f"{folder}/bars", schemas.BARS, "run_ts", ["run_ts", "symbol"]),
-            pricing_bars,
+            self._by_minute("bars", schemas.BARS, "run_ts"),
+            lambda bars: pricing_bars(bars, also_by=["minute"]),
         )
-        by_time = ["value_date", "security_id"]
         self._written = MergeLog(
-            DayTable(self.spark, f"{folder}/written", schemas.SECURITY_PRICES, by_time[0], by_time),
-            lambda rows: rows.distinct(),
+            self._by_minute("written", schemas.SECURITY_PRICES, "value_date"),
+            lambda prices: prices.distinct(),
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        bars = batch.select("*", minute_number("run_ts"))
         # The calendar bounds the number of minutes.
-        touched = batch.groupBy(F.to_date("run_ts")).agg(F.collect_set(floor_minutes("run_ts")))
-        minutes_by_day = dict(touched.collect())
-        self._bars.append(batch, minutes_by_day)
-        for minutes in minutes_by_day.values():
-            self._reprice(sorted(minutes))
+        touched = dict(bars.groupBy(F.to_date("run_ts")).agg(F.collect_set("minute")).collect())
+        self._bars.append(bars, touched)
+        for day, minutes in touched.items():
+            self._reprice(day, F.col("minute").isin(minutes))
 
     def result(self) -> DataFrame:
         return self.store.read()
 
-    def _reprice(self, minutes: list[datetime]) -> None:
-        tables, day = self._tables, minutes[0].date()
-        first, end = time_literal(minutes[0]), time_literal(minutes[-1] + timedelta(minutes=1))
-        of_day = [60 * it.hour + it.minute for it in minutes]
+    def _by_minute(self, name: str, schema: str, time_column: str) -> DayTable:
+        path = f"{self.folder}/{name}"
+        return DayTable(self.spark, path, f"{schema}, minute BIGINT", time_column, ["minute"])
 
-        def touched(table: DayTable | MergeLog, time: str) -> DataFrame:
-            in_range = table.read([day]).where((F.col(time) >= first) & (F.col(time) < end))
-            return in_range.where((60 * F.hour(time) + F.minute(time)).isin(of_day))
-
-        bars = touched(self._bars, "run_ts")
+    def _reprice(self, day: date, touched: Column) -> None:
+        tables, bars = self._tables, self._bars.read([day]).where(touched)
         candidates = tickers.ticker_candidates(
             tickers.saved_runs(bars), tables.log, tables.master, bars, tables.symbols, self._source
         )
         with materialized(last_writes(split_rejects(candidates)[0], ["run_ts"])) as priced:
-            self._written.append(priced, [day])
-            own = touched(self.store, "value_date").intersect(touched(self._written, "value_date"))
-            self.store.patch(day, priced, own.join(priced, PRICE_KEY, "left_anti"))
+            self._written.append(priced.select("*", minute_number("value_date")), [day])
+            lapsed = self._written.read([day]).where(touched).join(priced, PRICE_KEY, "left_anti")
+            if lapsed.isEmpty():
+                taken_back = lapsed.limit(0)
+            else:
+                taken_back = self.store.read([day]).intersect(lapsed.drop("minute"))
+            self.store.patch(day, priced, taken_back)

@@ -1,13 +1,13 @@
 """Parquet tables that a batch can be written to twice with the same outcome."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.functions.times import time_literal
+from pricelake.functions.times import period_number
 from pricelake.operators.grouping import distinct_days, greatest_row
 from pricelake.sources.day_table import DAY, DayFolders, DayTable
 from pricelake.sources.files import Location, replacing_writer
@@ -16,6 +16,11 @@ from pricelake.sources.tables import empty_table, scan_table
 _BATCH_MARK = "_BATCH"
 
 
+def minute_number(time_column: str) -> Column:
+    """A time's ``minute`` as a number. Parquet skips data by that, but not by a zoneless time."""
+    return period_number(F.col(time_column), timedelta(minutes=1)).alias("minute")
+
+
 class BatchLog:
     """Rows published batch by batch, each batch in its own partition ``batch=<id>``."""
 
@@ -44,21 +49,22 @@ class Ledger:
     """An append-only table filed under the date of ``time_column``, so that reads stay small."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        self._folders = DayFolders(Location(spark, path), schema)
+        self._folders = DayFolders(Location(spark, path), f"{schema}, minute BIGINT")
         self._columns = StructType.fromDDL(schema).names
         self._time = time_column
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all rows."""
-        return self._folders.scan(self._folders.days(among=days))
+        return self._folders.scan(self._folders.days(among=days)).drop("minute")
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows that are not yet here, so that a repeated row or batch is kept once."""
-        day = F.to_date(self._time).alias(DAY)
-        days, *span = rows.agg(F.collect_set(day), F.min(self._time), F.max(self._time)).first()
+        day, minute = F.to_date(self._time).alias(DAY), minute_number(self._time)
+        days, *span = rows.agg(F.collect_set(day), F.min(minute), F.max(minute)).first()
         if days:
-            known = self.read(days).where(F.col(self._time).between(*map(time_literal, span)))
-            filed = rows.select(*self._columns).subtract(known).select("*", day)
+            stored = self._folders.scan(self._folders.days(among=days))
+            known = stored.where(F.col("minute").between(*span))
+            filed = rows.select(*self._columns, minute).subtract(known).select("*", day)
             writer = filed.hint("rebalance", DAY).write.mode("append").partitionBy(DAY)
             writer.parquet(self._folders.path)
 

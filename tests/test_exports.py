@@ -94,7 +94,8 @@ def test_changes_turn_the_old_export_into_the_new_one(spark, tmp_path):
     before = price_frame(spark, [ageing, same, (3, at(), 3.0, "chf"), (5, at(0, -500), 5.0)])
     written = [ageing, same, (3, at(), 3.0, "CHF"), (4, at())]
     writes = price_frame(spark, written).selectExpr("*", "1 AS seq")
-    assert rows_of(export.export_price_changes(before, writes, str(tmp_path), at())) == [
+    store = price_store(spark, str(tmp_path / "store"), history=before)
+    assert rows_of(export.export_price_changes(store, writes, str(tmp_path), at())) == [
         (1, ageing[1], "removed", None, None, None, 1.0),
         (3, at(), "changed", 3.0, "CHF", None, 3.0),
         (4, at(), "added", None, None, None, None),

@@ -6,8 +6,9 @@ import pytest
 
 from pricelake.operators import bars, compaction, documents, prices
 from pricelake.quality.series import frozen_prices
+from pricelake.sources.day_table import price_store
 from pricelake.sources.tables import Tables, scan_table
-from tests.builders import TODAY, at
+from tests.builders import TODAY, at, day, price_frame
 from tests.comparison import data_folder, plan_of
 
 
@@ -45,12 +46,12 @@ def test_an_upsert_shuffles_the_writes_and_their_keys_but_not_the_store(inputs):
     assert as_run.count("+- Exchange") == 2 and "BroadcastHashJoin LeftAnti" in as_run
 
 
-def test_the_change_export_reads_only_touched_and_aged_days(inputs):
-    writes = prices.day_slice(inputs.observations, TODAY)
-    plan = plan_of(prices.export_changes(inputs.prices, writes, at()))
-    scans = re.findall(r"security_prices.parquet\]\nPushedFilters: (.*)", plan)
-    bounds = [sorted(re.findall(r"\(value_date,([0-9-]{10})", scan))[-2:] for scan in scans]
-    assert bounds == [["2025-03-14", "2025-03-15"], ["2024-02-07", "2024-02-08"]]
+def test_the_change_export_reads_only_touched_and_aged_days(spark, inputs, tmp_path):
+    store = price_store(spark, str(tmp_path))
+    store.load(price_frame(spark, [(1, at(0, n), 1.0) for n in (-402, -401, -400, -399, -1, 0)]))
+    changes = prices.export_changes(store.read, prices.day_slice(inputs.observations, TODAY), at())
+    opened = set(re.findall(r"day=([0-9-]+)", " ".join(changes.inputFiles())))
+    assert opened == {str(day(n)) for n in (-401, -400, 0)}
 
 
 def test_last_writes_thinning_and_ranks_take_one_shuffle_each(inputs):
