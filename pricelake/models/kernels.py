@@ -71,17 +71,19 @@ def add_buckets(batches: Iterable[pa.RecordBatch], keys: np.ndarray) -> Iterator
     """Each signature once per row of ``keys``, with the ``bucket`` that those bits give it."""
     tables, bits = keys.shape
     for block in _blocks(batches):
-        buckets = _sides(block)[:, keys] @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        sides = np.unpackbits(_signatures(block), axis=1)
+        buckets = sides[:, keys] @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
         repeated = block.take(np.repeat(np.arange(len(block)), tables))
         yield repeated.append_column("bucket", pa.array(buckets.ravel()))
 
 
 def close_signatures(block: pa.Table, least_agreement: float, nearest_only: bool) -> pa.Table:
     """For each security that ``seeks``, those that ``hosts`` and agree with it in enough bits."""
-    signs, ids = 2 * _sides(block).astype(np.float32) - 1, block["security_id"].to_numpy()
-    seeks, hosts = block["seeks"].to_numpy(), block["hosts"].to_numpy()
-    agreement = (SIGNATURE_BITS + signs[seeks] @ signs[hosts].T) / 2
-    agreement[ids[seeks, None] == ids[hosts]] = -np.inf
+    ids, seeks, hosts = (block[name].to_numpy() for name in ("security_id", "seeks", "hosts"))
+    agreement = np.full((seeks.sum(), hosts.sum()), SIGNATURE_BITS, np.int16)
+    for words in _signatures(block).view(np.uint64).T:
+        agreement -= np.bitwise_count(words[seeks, None] ^ words[hosts])
+    agreement[ids[seeks, None] == ids[hosts]] = -1
     close = agreement >= least_agreement
     if nearest_only:
         close &= np.arange(hosts.sum()) == agreement.argmax(axis=1)[:, None]
@@ -117,9 +119,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, _DENSE_ROWS) for start in range(0, len(batch), _DENSE_ROWS))
 
 
-def _sides(signed: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _signatures(signed: pa.Table | pa.RecordBatch) -> np.ndarray:
     packed = np.frombuffer(b"".join(signed["signature"].to_pylist()), np.uint8)
-    return np.unpackbits(packed).reshape(-1, SIGNATURE_BITS)
+    return packed.reshape(-1, SIGNATURE_BITS // 8)
 
 
 def _dense(

@@ -43,14 +43,15 @@ def twin_series(
 
     # Whoever had no candidate at home need not look there again.
     first_step = F.isnull("similarity").cast("int")
-    alone = (
+    alone = materialize(
         members.join(tried, "security_id", "left")
         .where(~is_twin.eqNullSafe(True) & (first_step < F.col("blocks")))
         .select(*members.columns, first_step.alias("step"))
     )
-    others = _candidates(_visits(alone, members, block_size), threshold, nearest_only=False)
-    found = tried.unionByName(_measured(others.distinct(), vectors)).where(is_twin)
-    return greatest_row(found, ["security_id"], ["similarity", "twin_id"])
+    if not alone.isEmpty():
+        others = _candidates(_visits(alone, members, block_size), threshold, nearest_only=False)
+        tried = tried.unionByName(_measured(others.distinct(), vectors))
+    return greatest_row(tried.where(is_twin), ["security_id"], ["similarity", "twin_id"])
 
 
 def bucket_members(
@@ -66,10 +67,8 @@ def bucket_members(
     tables = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
     chance = np.random.default_rng(0)
     keys = np.array([chance.choice(SIGNATURE_BITS, bits, replace=False) for _ in range(tables)])
-    schema = "security_id BIGINT, signature BINARY"
-    bucketed = materialize(vectors.mapInArrow(sign, schema)).mapInArrow(
-        lambda batches: add_buckets(batches, keys), f"{schema}, bucket BIGINT"
-    )
+    schema = "security_id BIGINT, signature BINARY, bucket BIGINT"
+    bucketed = materialize(vectors.mapInArrow(lambda it: add_buckets(sign(it), keys), schema))
     shared = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
     return assign_blocks(bucketed, shared, "bucket", block_size)
 
@@ -104,7 +103,7 @@ def _candidates(blocks: DataFrame, threshold: float, nearest_only: bool) -> Data
     least = SIGNATURE_BITS * share - 3 * math.sqrt(SIGNATURE_BITS * share * (1 - share))
     return blocks.groupBy("bucket", "block", "party").applyInArrow(
         lambda block: close_signatures(block, least, nearest_only),
-        "security_id BIGINT, twin_id BIGINT, agreement FLOAT",
+        "security_id BIGINT, twin_id BIGINT, agreement SMALLINT",
     )
 
 

@@ -15,6 +15,7 @@ import json
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -72,14 +73,17 @@ class DayFolders:
         """The folder of one date."""
         return f"{self.path}/{DAY}={day}"
 
+    def pattern_of(self, days: Collection[date]) -> str:
+        """A glob pattern for the folders of one or more dates."""
+        return self.path_of("{" + ",".join(map(str, sorted(days))) + "}")
+
     def scan(self, days: Collection[date]) -> DataFrame:
         """The rows in the folders of ``days``, all of which must exist."""
         spark = self._folder.spark
         if not days:
             return empty_table(spark, self._schema)
-        any_of_them = "{" + ",".join(map(str, sorted(days))) + "}"
         with few_listing_tasks(spark):
-            return scan_table(spark, self.path_of(any_of_them), self._schema)
+            return scan_table(spark, self.pattern_of(days), self._schema)
 
 
 class DayTable:
@@ -189,12 +193,10 @@ class DayTable:
 
     def fragmented(self, days: Collection[date]) -> list[date]:
         """Those of ``days`` whose files come from too many writes, which Spark names in each."""
-
-        def writes(day: date) -> set[str]:
-            names = "\n".join(Location(self.spark, self._data.path_of(day)).names())
-            return set(re.findall(r"(?m)^part-\d+-(.{36})", names))
-
-        return [day for day in days if len(writes(day)) > MAX_SMALL_WRITES]
+        listing = Location(self.spark, f"{self._data.pattern_of(days)}/part-*").matches()
+        writes = set(re.findall(rf"/{DAY}=([0-9-]+)/part-\d+-(.{{36}})", "\n".join(listing)))
+        per_day = Counter(day for day, _ in writes)
+        return [day for day in days if per_day[str(day)] > MAX_SMALL_WRITES]
 
     def _stage(
         self, folder: Location, days: Collection[date], rows: DataFrame, tally: str | None

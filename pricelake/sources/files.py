@@ -43,11 +43,17 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._system.listStatus(self._handle)
+        return [it.rpartition("/")[2] for it in self._paths(self._system.listStatus(self._handle))]
+
+    def matches(self) -> list[str]:
+        """The sorted paths that this one matches as a glob pattern."""
+        return self._paths(self._system.globStatus(self._handle))
+
+    def _paths(self, entries: JavaObject) -> list[str]:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Joined in the JVM, a long listing comes back in one call.
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(path for path in listing.split("\0") if path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

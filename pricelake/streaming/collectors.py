@@ -23,7 +23,7 @@ from pricelake.streaming.tables import Ledger, MergeLog, minute_number
 class DocumentPrices(StreamJob):
     """Extract prices from responses as they land, and upsert them into a table in ``folder``.
 
-    A batch only appends its own winners. Each price remembers the response that it came from, so
+    A batch only appends its own prices. Each price remembers the response that it came from, so
     one that arrives out of order cannot overwrite a newer one.
     """
 
@@ -83,7 +83,7 @@ class TickerPrices(StreamJob):
         bars = batch.select("*", minute_number("run_ts"))
         # The calendar bounds the number of minutes.
         touched = dict(bars.groupBy(F.to_date("run_ts")).agg(F.collect_set("minute")).collect())
-        self._bars.append(bars, touched)
+        self._bars.append(pricing_bars(bars), touched)
         for day, minutes in touched.items():
             self._reprice(day, F.col("minute").isin(minutes))
 

@@ -87,8 +87,9 @@ class MergeLog:
     def append(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add rows. Pass their ``days`` if they are known already."""
         days = distinct_days(rows, self._table.time_column) if days is None else days
-        if days:
-            self._table.append(self._resolve(rows))
+        if not days:
+            return
+        self._table.append(rows)
         if fragmented := self._table.fragmented(days):
             self._table.replace_days(fragmented, self.read(fragmented))
 
