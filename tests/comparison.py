@@ -10,8 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricelake import schemas
-
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
@@ -24,7 +22,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a statement over the tables of ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in schemas.TABLES:
+            if path.stem in sql:
                 connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
