@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from pricelake.llm.batches import binary_array, by_bytes, enumerate_runs, offsets_of
 from pricelake.llm.corpus import document_id, whole_text
 from pricelake.llm.tokenization import ENCODING_BATCH_BYTES, shared_encoder
+from pricelake.session import session_settings
 from pricelake.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -187,7 +188,10 @@ def _placed(items: pa.Table, names: np.ndarray, capacity: int) -> pa.Table:
 
 def _settle(placed: DataFrame, capacity: int, nearly_full: float, window_items: int) -> DataFrame:
     """Store the first level, so that no retry can renumber its bins, and apply the higher ones."""
-    placed = materialize(placed)
+    # Spark's default Arrow batches, of which the JVM and Python each hold two, dwarf a window.
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_BATCH_BYTES)}
+    with session_settings(placed.sparkSession, small_batches):
+        placed = materialize(placed)
     moves = _merge_residuals(placed, capacity, nearly_full, window_items)
     if moves is not None:
         # Longest first, a bin only ever joins one that is at least as full.
