@@ -10,8 +10,9 @@ instead: two edits leave one of three parts intact and move it by at most two pl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.joins import sized_lookup
+from pricelake.operators.joins import lookup, sized_lookup
 from pricelake.session import shuffle_width
+from pricelake.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -21,8 +22,9 @@ _PARTS = MAX_EDITS + 1
 
 def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """All (``wanted``, ``known``, ``distance``) within reach, from two tables of one text each."""
-    wanted, known = _distinct_texts(wanted), _distinct_texts(known)
-    length = F.length("text")
+    wanted, known, length = _numbered_texts(wanted), _numbered_texts(known), F.col("length")
+    reach = F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)).alias("length")
+    known = sized_lookup(known, wanted.select(reach).distinct(), "length", "left_semi")
     wanted_keys = _deletion_keys(wanted.where(length < _LONG_TEXT)).unionByName(
         _part_keys(wanted.where(length >= _LONG_TEXT), slack=0)
     )
@@ -30,16 +32,20 @@ def near_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
         _part_keys(known.where(length >= _LONG_TEXT - MAX_EDITS), slack=MAX_EDITS)
     )
     sharing_a_key = sized_lookup(
-        known_keys.toDF("known", "key"), wanted_keys.toDF("wanted", "key"), "key", "inner"
+        known_keys.toDF("known_id", "key"), wanted_keys.toDF("wanted_id", "key"), "key", "inner"
     )
-    candidates = sharing_a_key.select("wanted", "known").distinct()
-    distance = F.levenshtein("wanted", "known", MAX_EDITS)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+    candidates = sharing_a_key.select("wanted_id", "known_id").distinct()
+    for side, texts in {"wanted": wanted, "known": known}.items():
+        named = texts.select("id", "text").toDF(f"{side}_id", side)
+        candidates = lookup(candidates, named, f"{side}_id", "inner")
+    distance = F.levenshtein("wanted", "known", MAX_EDITS).alias("distance")
+    return candidates.select("wanted", "known", distance).where(F.col("distance") >= 0)
 
 
-def _distinct_texts(texts: DataFrame) -> DataFrame:
-    """Spread over all partitions, however small: each text is about to become hundreds of keys."""
-    return texts.toDF("text").distinct().repartition(shuffle_width(texts.sparkSession))
+def _numbered_texts(texts: DataFrame) -> DataFrame:
+    """The distinct texts with a stored ``id``, which their keys carry in place of the text."""
+    added = {"id": F.monotonically_increasing_id(), "length": F.length("text")}
+    return materialize(texts.toDF("text").distinct().withColumns(added))
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
@@ -48,11 +54,13 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     def without(text: str, place: str) -> Column:
         return F.overlay(text, F.lit(""), F.col(place), F.lit(1))
 
+    # However few the texts are, each is about to become hundreds of keys.
     return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        texts.repartition(shuffle_width(texts.sparkSession), "id")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
         .withColumn("shorter", without("text", "first"))
         .withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))
-        .select("text", F.xxhash64(without("shorter", "second")).alias("key"))
+        .select("id", F.xxhash64(without("shorter", "second")).alias("key"))
     )
 
 
@@ -67,5 +75,5 @@ def _part_keys(texts: DataFrame, slack: int) -> DataFrame:
         .withColumn("offset", F.explode(nearby))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
         .where(start >= 1)
-        .select("text", F.xxhash64(length, "part", F.substr("text", start, width)).alias("key"))
+        .select("id", F.xxhash64(length, "part", F.substr("text", start, width)).alias("key"))
     )
