@@ -4,7 +4,7 @@ Price ties go to the later row, and a null price is lower than any number. One r
 roles, so one to three whole rows survive.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pricelake.operators.ordered import GroupOrder, rank
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_VALUES
 
 ROLES = ("high", "low", "last")
+ROLE_FLAGS = ", ".join(f"is_{role} BOOLEAN" for role in ROLES)
 
 
 def role_key(role: str, price: Column, time: Column) -> Column:
@@ -46,25 +47,33 @@ def high_low_last(prices: DataFrame) -> DataFrame:
     return _survivors(prices).select(*PRICE_COLUMNS, *flags)
 
 
-def compact_prices(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-    """Thin the given days, or all of them, and leave the rows of other days as they are."""
-    return compact_and_count(prices, days).drop("removed")
+def compact_prices(
+    prices: DataFrame, days: Collection[date] | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Thin the given days, or all of them, and leave the rows of other days as they are.
+
+    ``carried`` names further columns that stay with their rows.
+    """
+    return compact_and_count(prices, days, carried).drop("removed")
 
 
-def compact_and_count(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+def compact_and_count(
+    prices: DataFrame, days: Collection[date] | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Like ``compact_prices``. The last row of a thinned day tells how many were ``removed``."""
     if days is not None:
         chosen = on_days("value_date", days)
-        others = prices.where(~chosen).select(*PRICE_COLUMNS)
-        return compact_and_count(prices.where(chosen)).unionByName(others, allowMissingColumns=True)
+        others = prices.where(~chosen).select(*PRICE_COLUMNS, *carried)
+        thinned = compact_and_count(prices.where(chosen), carried=carried)
+        return thinned.unionByName(others, allowMissingColumns=True)
     lost = F.col("rows") - F.size(F.array_distinct(F.array(*ROLES)))
     removed = F.when(F.col("value_date") == F.col("last.value_date"), lost)
-    return _survivors(prices).select(*PRICE_COLUMNS, removed.alias("removed"))
+    return _survivors(prices, carried).select(*PRICE_COLUMNS, *carried, removed.alias("removed"))
 
 
-def _survivors(prices: DataFrame) -> DataFrame:
+def _survivors(prices: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     holders = prices.groupBy("security_id", F.to_date("value_date")).agg(
-        *role_holders(F.struct("value_date", *PRICE_VALUES)), F.count("*").alias("rows")
+        *role_holders(F.struct("value_date", *PRICE_VALUES, *carried)), F.count("*").alias("rows")
     )
     distinct_rows = F.inline(F.array_distinct(F.array(*ROLES)))
     return holders.select("security_id", "rows", *ROLES, distinct_rows)

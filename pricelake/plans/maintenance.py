@@ -93,8 +93,11 @@ def compact_store(store: DayTable, days: Collection[date] | None = None) -> int:
 
 
 def copy_compacted(history: DataFrame, store: DayTable) -> int:
-    """Fill ``store`` with a thinned copy of ``history`` and return the number of rows left out."""
-    removed = history.count() - store.load(materialize(compaction.compact_prices(history)))
+    """Fill ``store`` with a thinned copy of ``history`` and return the number of rows left out.
+
+    A store that is widened by the role flags receives those too.
+    """
+    removed = history.count() - store.load(materialize(compaction.high_low_last(history)))
     logger.info("compaction of the history removed %d rows", removed)
     return removed
 

@@ -116,6 +116,19 @@ class DayTable:
         self._staging = self._root / "staged"
         self._history_note = self._root / "data" / _HISTORY
 
+    def widened(self, further: str) -> "DayTable":
+        """The same files with the ``further`` columns, which are null where nobody wrote them."""
+        nulls = {it.name: F.lit(None).cast(it.dataType) for it in StructType.fromDDL(further)}
+        return DayTable(
+            self.spark,
+            self._root.path,
+            f"{self._schema}, {further}",
+            self.time_column,
+            self._sort_by,
+            None if self._history is None else self._history.withColumns(nulls),
+            self._rows_per_file,
+        )
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all rows."""
         self._check_history()
