@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import finite_or_null, is_finite
@@ -31,8 +31,12 @@ def pricing_bars(bars: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     ``also_by`` names columns derived from the run, so that a later filter on them reaches the scan.
     """
     usable = bars.where(F.col("resolution").isin(MINUTE_BARS, DAILY_BARS))
-    order = [F.col("resolution") == MINUTE_BARS, "bar_ts", "bar_id"]
-    return greatest_row(usable, ["run_ts", "symbol", *also_by], order)
+    return greatest_row(usable, ["run_ts", "symbol", *also_by], pricing_order())
+
+
+def pricing_order() -> list[Column | str]:
+    """The order by which the greatest of a symbol's bars in a run gives its price."""
+    return [F.col("resolution") == MINUTE_BARS, "bar_ts", "bar_id"]
 
 
 def last_bars(bars: DataFrame) -> DataFrame:
@@ -41,6 +45,17 @@ def last_bars(bars: DataFrame) -> DataFrame:
     return pricing_bars(bars).select("run_ts", "symbol", "resolution", "bar_ts", close)
 
 
+def closing_bars(bars: DataFrame) -> DataFrame:
+    """For each symbol and ``value_day``, the newest revision of its last bar with a finite close.
+
+    A daily bar counts only on a day without such a minute bar.
+    """
+    usable = bars.where(F.col("resolution").isin(MINUTE_BARS, DAILY_BARS) & is_finite("close"))
+    dated = usable.withColumn("value_day", F.to_date("bar_ts"))
+    order = [F.col("resolution") == MINUTE_BARS, "bar_ts", "run_ts", "bar_id"]
+    return greatest_row(dated, ["symbol", "value_day"], order)
+
+
 def archive_entries(bars: DataFrame) -> DataFrame:
     """Each bar with a finite close, as an archive row that has seen only this one delivery."""
     return bars.where(is_finite("close")).select(

@@ -1,5 +1,6 @@
 """Pricing securities from saved bars, by the ticker that the parameter log gives them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -42,19 +43,19 @@ def ticker_candidates(
     bars: DataFrame,
     symbols: DataFrame,
     source: str = BAR_SOURCE,
+    bar_columns: Sequence[str] = (),
 ) -> DataFrame:
     """A price or a reason for every run in ``runs`` and security configured on that run's date.
 
     The price is the close of the symbol's pricing bar, stamped with the run's minute even if the
     bar is days old. A missing currency is no error, and ``GBp`` becomes ``GBP`` without rescaling.
-    ``source_rows`` tells how many live log rows ask for the security.
+    ``source_rows`` tells how many live log rows ask for the security, and ``bar_columns`` are
+    copied from the pricing bar.
     """
     scheduled = runs.select("run_ts", F.to_date("run_ts").alias("run_day"))
     configured = _symbols_by_day(scheduled, log, master, source)
     wanted = sized_lookup(configured, scheduled, "run_day", "inner", salt_by="security_id")
-    closes = pricing_bars(bars).select("run_ts", "symbol", "bar_id", "close")
-    currencies = symbols.groupBy("symbol").agg(F.max("currency").alias("currency"))
-    quoted = lookup(wanted, lookup(closes, currencies, "symbol"), ["run_ts", "symbol"])
+    quoted = lookup(wanted, _with_currency(pricing_bars(bars), symbols), ["run_ts", "symbol"])
 
     error = first_reason(
         (F.isnull("bar_id"), Reason.NO_DATA),
@@ -67,13 +68,45 @@ def ticker_candidates(
         "symbol",
         "source_rows",
         F.col("close").alias("price_lc"),
-        F.when(error.isNull(), currency_code(F.col("currency"))).alias("currency"),
+        F.when(error.isNull(), F.col("currency")).alias("currency"),
         F.lit(source).alias("source"),
         error.alias("error"),
+        *bar_columns,
     )
     return stamp_observations(quotes)
 
 
+def missed_closes(
+    work_list: DataFrame,
+    closes: DataFrame,
+    symbols: DataFrame,
+    prices: DataFrame,
+    source: str = BAR_SOURCE,
+) -> DataFrame:
+    """A price for each listed security and day that has a closing bar but no stored price.
+
+    A stored null is no price. The rows carry the time and the ``resolution`` of their bar.
+    """
+    wanted = work_list.select("security_id", percent_decode(F.col("ticker")).alias("symbol"))
+    offered = lookup(wanted.distinct(), _with_currency(closes, symbols), "symbol", "inner")
+    priced = prices.where(F.isnotnull("price_lc")).select(
+        "security_id", F.to_date("value_date").alias("value_day")
+    )
+    return offered.join(priced.distinct(), priced.columns, "left_anti").select(
+        "security_id",
+        F.col("bar_ts").alias("value_date"),
+        F.col("close").alias("price_lc"),
+        "currency",
+        F.lit(source).alias("source"),
+        "resolution",
+    )
+
+
+def _with_currency(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    currencies = symbols.groupBy("symbol").agg(currency_code(F.max("currency")).alias("currency"))
+    return lookup(bars, currencies, "symbol")
+
+
 def _symbols_by_day(runs: DataFrame, log: DataFrame, master: DataFrame, source: str) -> DataFrame:
     """Each configured security's decoded symbol on every date that has a run.
 

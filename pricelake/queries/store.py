@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.times import time_literal
 from pricelake.operators import bars, compaction, prices, write_history
-from pricelake.plans import archives, maintenance
+from pricelake.plans import archives, maintenance, repairs
 from pricelake.queries.workspace import AS_OF, Workspace
 from pricelake.sources.tables import Tables
 
@@ -36,9 +36,9 @@ def compact_today(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 def compact_history(spark: SparkSession, folder: str) -> DataFrame:
     """A store with every day thinned, each row flagged with the roles that it fills."""
     work = Workspace(spark, folder)
-    store = work.empty_store()
+    store = work.empty_store().widened(compaction.ROLE_FLAGS)
     maintenance.copy_compacted(work.tables.prices, store)
-    return compaction.high_low_last(store.read())
+    return store.read()
 
 
 def rank_high_low_last(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +95,17 @@ def merge_bar_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 def resample_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter-hour candles from the saved minute bars."""
     return bars.resample_bars(Tables(spark, folder).bars)
+
+
+def fill_price_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The closing bars that were upserted for the days on which a security had no price."""
+    work = Workspace(spark, folder)
+    return repairs.fill_gaps(work.tables, work.current_store(), as_of.date())
+
+
+def merge_duplicate_securities(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The prices of a copy of the store in which every instrument has only one id."""
+    work = Workspace(spark, folder)
+    return repairs.consolidate(work.tables, work.path("consolidated"), as_of.date())
