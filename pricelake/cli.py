@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake import queries
 from pricelake.functions.times import naive_utc
 from pricelake.operators.tickers import BAR_SOURCE
-from pricelake.plans import archives, collect, cycle, database_sync, export, maintenance
+from pricelake.plans import archives, collect, cycle, database_sync, export, maintenance, repairs
 from pricelake.session import build_session, local_session
 from pricelake.sources.database import Database
 from pricelake.sources.day_table import DayTable, price_store
 from pricelake.sources.files import replacing_writer
 from pricelake.sources.json_files import JsonFormat
 from pricelake.sources.tables import Tables
-from pricelake.streaming import alerts, collectors, prices
+from pricelake.streaming import alerts, all_sources, collectors, prices
 from pricelake.streaming.job import StreamJob
 
 
@@ -179,6 +179,18 @@ def compact(run: Context) -> dict:
     return {"rows_removed": maintenance.compact_store(run.store, run.options.day)}
 
 
+def fill_gaps(run: Context) -> dict:
+    """Give days without a price the closing bar that the ticker runs saved for them."""
+    it = run.options
+    return {"filled": repairs.fill_gaps(run.tables, run.store, it.as_of.date(), it.source).count()}
+
+
+def consolidate(run: Context) -> dict:
+    """Copy the stored tables to a new folder, with one id for each instrument."""
+    it = run.options
+    return {"prices": repairs.consolidate(run.tables, it.out, it.as_of.date()).count()}
+
+
 def replay(run: Context) -> dict:
     """Rebuild the store as run-by-run collection would have left it."""
     return {"rows": maintenance.rebuild_from_runs(run.tables.observations, run.store)}
@@ -227,6 +239,9 @@ _STREAMS: dict[str, Callable[[Context, str], StreamJob]] = {
     "tickers": lambda run, folder: collectors.TickerPrices(
         run.tables, run.store, folder, run.options.source
     ),
+    "all": lambda run, folder: all_sources.AllSources(
+        run.tables, run.store, folder, run.options.source
+    ),
     "jumps": lambda run, folder: alerts.JumpAlerts(run.spark, folder),
     "silences": lambda run, folder: alerts.SilenceAlerts(run.spark, folder),
     "health": lambda run, folder: alerts.SourceHealth(run.tables.feeds, folder, run.lateness),
@@ -274,6 +289,8 @@ _COMMANDS = {
     "upsert": (upsert, *_COLLECT),
     "quarantine": (quarantine, *_INPUTS, "--audit"),
     "compact": (compact, *_STORE, "--day"),
+    "fill-gaps": (fill_gaps, *_INPUTS, *_STORE, "--as-of", "--source"),
+    "consolidate": (consolidate, *_INPUTS, "--out", "--as-of"),
     "replay": (replay, *_INPUTS, *_STORE),
     "restore": (restore, *_STORE, *_LAYOUT, "--export"),
     "load-responses": (load_responses, "--landing", "--out", "--audit", "--since"),
@@ -299,7 +316,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     streams, reports = commands.choices["stream"], commands.choices["query"]
     streams.add_argument("job", choices=_STREAMS)
-    streams.add_argument("--store", help="price store, for the jobs prices, latest and tickers")
+    streams.add_argument("--store", help="price store, for prices, latest, tickers and all")
     streams.add_argument("--source", **_OPTIONS["--source"])
     reports.add_argument("name", choices=sorted(named_queries()), metavar="name")
     reports.add_argument("--tables", required=True, **_OPTIONS["--tables"])

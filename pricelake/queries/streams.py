@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import period_number
+from pricelake.operators.tickers import BAR_SOURCE
 from pricelake.queries.workspace import Workspace
 from pricelake.streaming.alerts import JumpAlerts, SilenceAlerts, SourceHealth
+from pricelake.streaming.all_sources import AllSources
 from pricelake.streaming.collectors import DocumentPrices, TickerPrices
-from pricelake.streaming.job import replay
+from pricelake.streaming.job import replay, replay_together
 from pricelake.streaming.prices import CollectPrices, HighLowLast, LatestPrices
 
 
@@ -47,6 +49,15 @@ def stream_ticker_prices(spark: SparkSession, folder: str) -> DataFrame:
     return replay(job, work.tables.bars, F.col("bar_id"))
 
 
+def stream_all_sources(spark: SparkSession, folder: str, source: str = BAR_SOURCE) -> DataFrame:
+    """The price store after all bars, responses and price writes, with the origin of each row."""
+    work = Workspace(spark, folder)
+    job = AllSources(work.tables, work.current_store(), work.path("stream"), source)
+    positions = {"bars": "bar_id", "payloads": "payload_id", "observations": "seq"}
+    inputs = {name: (work.tables.read(name), F.col(it)) for name, it in positions.items()}
+    return replay_together(job, inputs)
+
+
 def stream_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The price writes that moved more than ten percent from their security's previous one."""
     work = Workspace(spark, folder)

@@ -1,7 +1,8 @@
 """What all streaming jobs share, and a way to feed one from a table."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ class StreamJob(ABC):
         self.folder = folder
         self.batches_applied = 0
 
+    def arrivals(self, source: str, max_files: int | None) -> DataFrame:
+        """The stream of rows that land in ``source``."""
+        return follow_folder(self.spark, source, self.input_schema, max_files)
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         """The part of the job that runs in Spark's streaming operators; by default none."""
         return arriving
@@ -42,14 +47,11 @@ class StreamJob(ABC):
         self, source: str, interval: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Follow ``source`` every ``interval``, or without one work off what is there and stop."""
-        reader = self.spark.readStream.schema(self.input_schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # Watermarks need zoned times. In UTC the conversion to them is lossless.
         with session_settings(self.spark, {"spark.sql.session.timeZone": "UTC"}):
             return (
-                self.transform(reader.parquet(source))
+                self.transform(self.arrivals(source, max_files))
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .trigger(**trigger)
@@ -62,22 +64,43 @@ class StreamJob(ABC):
         self.batches_applied += 1
 
 
+def follow_folder(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
+    """A stream of the Parquet files in ``path``, at most ``max_files`` to a batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
 def replay(job: StreamJob, table: DataFrame, position: Column, batches: int = 3) -> DataFrame:
     """Feed a stored table to a new job in ``batches`` deliveries, and return the job's result.
 
     The deliveries are successive ranges of the number ``position``. The job is stopped after each
     and resumed from its checkpoint for the next, so they are applied strictly in that order.
     """
+    return replay_together(job, {"": (table, position)}, batches)
+
+
+def replay_together(
+    job: StreamJob, inputs: Mapping[str, tuple[DataFrame, Column]], batches: int = 3
+) -> DataFrame:
+    """Like ``replay``, for a table and its position in each of several landing subfolders."""
     source = f"{job.folder}/arrivals"
-    # A stream cannot adapt the number of its partitions later, so it is fitted to the table.
-    width = max(table.rdd.getNumPartitions(), task_slots(job.spark))
-    shares = [step / batches for step in range(1, batches)]
-    cuts = table.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
-        delivery = table if low is None else table.where(position >= low)
-        delivery = delivery if high is None else delivery.where(position < high)
-        delivery.write.mode("append").parquet(source)
+    # A stream cannot adapt the number of its partitions later, so it is fitted to the tables.
+    width = max(task_slots(job.spark), *(it.rdd.getNumPartitions() for it, _ in inputs.values()))
+    for deliveries in zip_longest(*(_deliveries(*it, batches) for it in inputs.values())):
+        for name, delivery in zip(inputs, deliveries):
+            if delivery is not None:
+                delivery.write.mode("append").parquet(f"{source}/{name}")
         with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(width)}):
             running = job.start(source)
         running.awaitTermination()
     return job.result()
+
+
+def _deliveries(table: DataFrame, position: Column, batches: int) -> Iterator[DataFrame]:
+    shares = [step / batches for step in range(1, batches)]
+    cuts = table.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
+        delivery = table if low is None else table.where(position >= low)
+        yield delivery if high is None else delivery.where(position < high)

@@ -53,7 +53,7 @@ class CollectPrices(StreamJob):
         doubtful = writes.join(stored, PRICE_KEY, "left_semi").unionByName(
             writes.where(F.col("seq") <= F.lit(seen))
         )
-        known = stored.unionByName(writes).unionByName(self._recall(doubtful))
+        known = stored.unionByName(writes).unionByName(recall_days(self._unthinned, doubtful))
         with materialized(compact_prices(_last_by_seq(known))) as thinned:
             # The ledger takes a row before thinning can remove it from the store.
             displaced = stored.join(thinned, PRICE_KEY, "left_anti")
@@ -65,17 +65,18 @@ class CollectPrices(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read()
 
-    def _recall(self, doubtful: DataFrame) -> DataFrame:
-        """The ledger's rows of the securities' days on which the given writes lie."""
-        day = F.to_date("value_date").alias("day")
-        groups = doubtful.select("security_id", day).distinct()
-        listed = groups.limit(_MAX_LISTED_SECURITIES + 1).collect()
-        if len(listed) <= _MAX_LISTED_SECURITIES:
-            # The ledger is sorted by security, so Parquet skips the pages of all others.
-            rows = self._unthinned.read({it.day for it in listed})
-            return rows.where(F.col("security_id").isin({it.security_id for it in listed}))
-        rows = self._unthinned.read(distinct_days(groups, "day")).select("*", day)
-        return rows.join(groups, ["security_id", "day"], "left_semi").drop("day")
+
+def recall_days(ledger: MergeLog, doubtful: DataFrame) -> DataFrame:
+    """The ledger's rows of the securities' days on which the given writes lie."""
+    day = F.to_date("value_date").alias("day")
+    groups = doubtful.select("security_id", day).distinct()
+    listed = groups.limit(_MAX_LISTED_SECURITIES + 1).collect()
+    if len(listed) <= _MAX_LISTED_SECURITIES:
+        # The ledger is sorted by security, so Parquet skips the pages of all others.
+        rows = ledger.read({it.day for it in listed})
+        return rows.where(F.col("security_id").isin({it.security_id for it in listed}))
+    rows = ledger.read(distinct_days(groups, "day")).select("*", day)
+    return rows.join(groups, ["security_id", "day"], "left_semi").drop("day")
 
 
 def _last_by_seq(rows: DataFrame) -> DataFrame:
