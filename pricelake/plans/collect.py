@@ -103,9 +103,9 @@ def _price_documents(
     run_days: Collection[date],
 ) -> RunReport:
     record.write(documents.document_candidates(payloads, tables.feeds, tables.terms, tables.master))
-    # A response can be tried and give no candidate, if it lists none of the wanted terms.
-    known_feeds = tables.feeds.where(F.col("kind").isin(*FeedKind.ALL))
-    tried = lookup(payloads, known_feeds, "feed_id", "left_semi")
+    # Only a product list can be tried and give no candidate, if it has none of the wanted terms.
+    list_feeds = tables.feeds.where(F.col("kind") == FeedKind.TERM_RATES)
+    tried = lookup(payloads, list_feeds, "feed_id", "left_semi")
     units = candidates.document_units(tried, record.all())
     return _store(record, units, PRECEDENCE[candidates.DOCUMENTS], store, run_days)
 

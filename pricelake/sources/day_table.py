@@ -214,15 +214,18 @@ class DayTable:
     def _stage(
         self, folder: Location, days: Collection[date], rows: DataFrame, tally: str | None
     ) -> tuple[_Staged, int]:
-        written, day_name = Observation(), F.to_date(self.time_column).cast("string")
+        written, dates = Observation(), F.collect_set(F.to_date(self.time_column))
         rows.observe(
             written,
             F.count("*").alias("rows"),
             F.sum(tally or F.lit(1)).alias("total"),
-            F.concat_ws(" ", F.collect_set(F.coalesce(day_name, F.lit("null")))).alias("days"),
+            F.count(self.time_column).alias("dated"),
+            F.concat_ws(" ", dates.cast("array<string>")).alias("days"),
         ).select(*self.columns).write.parquet(folder.path)
         counted = written.get
         found = set(counted["days"].split())
+        if counted["dated"] < counted["rows"]:
+            found.add("null")
         if strays := found - set(map(str, days)):
             raise ValueError(f"rows fall outside the days being replaced: {sorted(strays)}")
         filled = {day: str(day) in found for day in days}
