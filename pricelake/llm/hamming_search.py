@@ -6,21 +6,24 @@ query stops as soon as that covers its kth best verified distance. See Norouzi,
 "Fast Exact Search in Hamming Space with Multi-Index Hashing" (2014).
 
 Rows are dealt to shards by id, which spreads the copies of one code evenly. Each block of queries
-meets each shard in one task, and the shards' answers are merged.
+meets each shard in one task. Shards are searched in waves of growing size, and a query brings along
+its kth best neighbour from the earlier waves. So a shard is probed no further than that distance
+and reports only what beats it, which is a few times k rows a wave instead of k rows a shard.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.control import let
 from pricelake.llm.batches import by_weight, enumerate_runs, flat_bytes, offsets_of
 from pricelake.session import task_slots
 from pricelake.sources.scratch import materialize
+from pricelake.sources.tables import empty_table
 
 SHARD_ROWS = 2**20
 BLOCK_QUERIES = 2**16
@@ -28,7 +31,9 @@ BLOCK_QUERIES = 2**16
 _SEGMENT_BITS = 16
 _PROBES_AT_ONCE = 2**18
 _ROW_BITS = 32
-_NOTHING = 2**62
+_ANY_DISTANCE = 2**30
+_WAVE_GROWTH = 8
+_CANDIDATE = "id long, code binary, neighbor_id long, distance int"
 
 
 def sign_code(vector: Column) -> Column:
@@ -69,34 +74,23 @@ def nearest_codes(
     least_side = math.ceil(math.sqrt(task_slots(rows.sparkSession)))
     shards = max(math.ceil(row_count / shard_rows), least_side)
     blocks = max(math.ceil(query_count / block_queries), least_side)
-
-    def search_tile(asking: pa.Table, indexed: pa.Table) -> pa.Table:
-        indexed = indexed.sort_by("id")
-        index = MultiIndex(_words(indexed, segments), segments, k)
-        query, row, distance = index.search(_words(asking, segments))
-        found = [*asking.select(["id", "code"]).take(query).columns, indexed["id"].take(row)]
-        return pa.table([*found, distance], ["query_id", "code", "neighbor_id", "distance"])
-
-    def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        return (
-            table.select(
-                "id",
-                F.rpad("code", 8 * math.ceil(segments / 4), F.lit(b"\0")).alias("code"),
-                F.pmod(F.hash("id"), F.lit(own_count)).alias(own),
-                F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-            )
-            .repartition(shards * blocks, "shard", "block")
-            .groupBy("shard", "block")
+    queries = _dealt(queries, segments, "block", blocks)
+    rows = _dealt(rows, segments, "shard", shards)
+
+    nearest_first = Window.partitionBy("id", "code").orderBy("distance", "neighbor_id")
+    best = empty_table(rows.sparkSession, f"{_CANDIDATE}, rank int")
+    for wave in _waves(shards):
+        asking = queries.join(best.where(F.col("rank") == k).drop("rank"), ["id", "code"], "left")
+        indexed, tiles = rows.where(F.col("shard").between(wave[0], wave[-1])), len(wave) * blocks
+        ranked = (
+            _tiled(asking, "shard", wave, tiles)
+            .cogroup(_tiled(indexed, "block", range(blocks), tiles))
+            .applyInArrow(_tile_search(segments, k), _CANDIDATE)
+            .unionByName(best.drop("rank"))
+            .withColumn("rank", F.row_number().over(nearest_first))
         )
-
-    candidates = (
-        tiled(queries, "block", blocks, "shard", shards)
-        .cogroup(tiled(rows, "shard", shards, "block", blocks))
-        .applyInArrow(search_tile, "query_id long, code binary, neighbor_id long, distance int")
-    )
-    nearest_first = Window.partitionBy("query_id", "code").orderBy("distance", "neighbor_id")
-    ranked = candidates.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "neighbor_id", "distance")
+        best = materialize(ranked.where(F.col("rank") <= k))
+    return best.select(F.col("id").alias("query_id"), "rank", "neighbor_id", "distance")
 
 
 class MultiIndex:
@@ -110,9 +104,18 @@ class MultiIndex:
         self._sizes = [np.bincount(it, minlength=2**_SEGMENT_BITS).astype(np.int32) for it in keys]
         self._starts = [offsets_of(it) for it in self._sizes]
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, row and distance of every query's ``k`` nearest rows."""
-        best = np.full((len(queries), self._k), _NOTHING)
+    def search(
+        self,
+        queries: np.ndarray,
+        reach: np.ndarray | int = _ANY_DISTANCE,
+        winning_rows: np.ndarray | int = 0,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, row and distance of every query's ``k`` nearest rows within its ``reach``.
+
+        At exactly that distance, only the first ``winning_rows`` rows count.
+        """
+        to_beat = (np.full(len(queries), reach, np.int64) << _ROW_BITS | winning_rows)[:, None]
+        best = np.repeat(to_beat, self._k, axis=1)
         weights = np.bitwise_count(np.arange(2**_SEGMENT_BITS))
         wanted = min(self._k, len(self._rows[0]))
         active, step = np.arange(len(queries) if wanted else 0), 0
@@ -124,9 +127,9 @@ class MultiIndex:
                     self._verify(queries, asking[query], row, step, best)
             active = active[best[active, wanted - 1] >> _ROW_BITS > step]
             step += 1
-        found = best[best < _NOTHING]
+        found = best[best < to_beat]
         distance = (found >> _ROW_BITS).astype(np.int32)
-        return np.nonzero(best < _NOTHING)[0], found & (2**_ROW_BITS - 1), distance
+        return np.nonzero(best < to_beat)[0], found & (2**_ROW_BITS - 1), distance
 
     def _probe(
         self, queries: np.ndarray, table: int, masks: np.ndarray
@@ -171,6 +174,39 @@ def _usable(table: DataFrame) -> tuple[DataFrame, int, int]:
     return rows, count, longest or 0
 
 
+def _waves(shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+
+
+def _dealt(table: DataFrame, segments: int, part: str, parts: int) -> DataFrame:
+    """Pad the codes to whole 64-bit words, and give each row its ``part`` by its id."""
+    padded = F.rpad("code", 8 * math.ceil(segments / 4), F.lit(b"\0"))
+    return table.withColumns({"code": padded, part: F.pmod(F.hash("id"), F.lit(parts))})
+
+
+def _tiled(table: DataFrame, other: str, numbers: range, tiles: int) -> GroupedData:
+    """Copy every row to the given parts of the ``other`` side, and group the copies by tile."""
+    copies = table.withColumn(other, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+    return copies.repartition(tiles, "shard", "block").groupBy("shard", "block")
+
+
+def _tile_search(segments: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search_tile(asking: pa.Table, indexed: pa.Table) -> pa.Table:
+        indexed = indexed.sort_by("id")
+        query, row, distance = MultiIndex(_words(indexed, segments), segments, k).search(
+            _words(asking, segments),
+            asking["distance"].fill_null(_ANY_DISTANCE).to_numpy(),
+            indexed["id"].to_numpy().searchsorted(asking["neighbor_id"].fill_null(0).to_numpy()),
+        )
+        found = [*asking.select(["id", "code"]).take(query).columns, indexed["id"].take(row)]
+        return pa.table([*found, distance], ["id", "code", "neighbor_id", "distance"])
+
+    return search_tile
+
+
 def _words(table: pa.Table, segments: int) -> np.ndarray:
     data, _ = flat_bytes(table["code"].combine_chunks())
     return data.view(np.uint64).reshape(len(table), math.ceil(segments / 4))

@@ -55,6 +55,24 @@ def test_the_search_stops_once_the_kth_distance_is_covered(monkeypatch):
     assert probed == [1, 1, 1, 1]
 
 
+def test_a_neighbour_from_an_earlier_wave_bounds_the_search(monkeypatch):
+    stored = np.random.default_rng(0).integers(0, 2**64, (5000, 1), np.uint64)
+    stored[1:3] = stored[0] ^ np.array([[0b011], [0b110]], np.uint64)
+    index, probed = MultiIndex(stored, segments=4, k=10), []
+    probe = index._probe
+    monkeypatch.setattr(index, "_probe", lambda *it: probed.append(len(it[2])) or probe(*it))
+    found = index.search(stored[:1], reach=2, winning_rows=2)
+    assert [it.tolist() for it in found] == [[0, 0], [0, 1], [0, 2]]
+    assert probed == [1, 1, 1]
+
+
+def test_ties_are_exact_over_many_waves_of_short_shards(spark):
+    chance = random.Random(0)
+    rows = [(n - 20, bytes([chance.randrange(16)])) for n in range(40)]
+    found = nearest_codes(codes(spark, rows), codes(spark, rows), 5, shard_rows=3)
+    assert in_order(found) == in_order(brute_force(rows, rows, 5))
+
+
 def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), 2.0, 0.1, -3.0, 5.0], [], None]
     table = spark.createDataFrame(zip(vectors), "vector array<float>")
