@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.corpus import whole_text, wrapped
-from pricelake.llm.groups import Sieve, numbered, with_group_totals
+from pricelake.llm.groups import numbered, with_group_totals
+from pricelake.llm.sieve import Sieve, origin
 
 PREFIX_CHARACTERS = 256
 
@@ -91,8 +92,9 @@ def _normalised(text: Column) -> Column:
 def _survivors(docs: DataFrame, prefix_characters: int) -> Sieve:
     """The documents that share both their length and their beginning with another."""
     outlines = numbered(
-        docs.select("doc_id", _normalised(whole_text()).alias("text")).select(
+        docs.select("doc_id", origin(docs), _normalised(whole_text()).alias("text")).select(
             "doc_id",
+            "origin",
             F.octet_length("text").alias("length"),
             F.xxhash64(F.substring("text", 1, prefix_characters)).alias("prefix"),
         )

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import document_id, wrapped
 from pricelake.sources.scratch import materialize
 
 _SALTS = 1024
-_SIEVE_WORDS = 2**20
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -33,34 +31,3 @@ def with_group_totals(
     spread = salted(rows, salt_by)
     groups = spread.groupBy(*keys).agg(*totals, F.collect_set("salt").alias("salt"))
     return spread.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
-
-
-class Sieve:
-    """A bitmap of hashed ``doc_id`` values that sorts documents out where they are read.
-
-    It catches every member, and other documents in proportion to how many of its 2**26 bits are
-    set. So it only saves work and never decides a result. At 2**20 pairs of longs at most, it can
-    be broadcast whatever the size of the corpus.
-    """
-
-    def __init__(self, members: DataFrame):
-        slots = members.select(*self._slot())
-        self._words = materialize(slots.groupBy("word").agg(F.bit_or("bit").alias("bits")))
-
-    def mark(self, docs: DataFrame) -> DataFrame:
-        """Each row as a struct ``doc``, and whether it is ``caught``."""
-        looked_up = wrapped(docs, *self._slot()).join(F.broadcast(self._words), "word", "left")
-        caught = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0
-        return looked_up.select("doc", caught.alias("caught"))
-
-    def split(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The documents that are certainly no members, and the others."""
-        marked = self.mark(docs)
-        return marked.where("NOT caught").select("doc.*"), marked.where("caught").select("doc.*")
-
-    @staticmethod
-    def _slot() -> tuple[Column, Column]:
-        hashed = F.xxhash64(document_id())
-        place = F.shiftrightunsigned(hashed, 58).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        return F.pmod(hashed, F.lit(_SIEVE_WORDS)).alias("word"), bit.alias("bit")

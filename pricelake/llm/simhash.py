@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pricelake.llm.batches import enumerate_runs, map_texts, offsets_of, split_words
 from pricelake.llm.corpus import whole_text, wrapped
 from pricelake.llm.golay import fuzzy_keys
-from pricelake.llm.groups import Sieve, numbered, salted, with_group_totals
+from pricelake.llm.groups import numbered, salted, with_group_totals
+from pricelake.llm.sieve import Sieve, origin
 from pricelake.operators.components import connected_components
 from pricelake.sources.scratch import materialize
 
@@ -66,11 +67,15 @@ def drop_near_duplicates(
     few that the sieve catches by chance, are not shuffled.
     """
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).alias("identity")
-    prints = docs.select(identity, fingerprint(whole_text(), shingle_words).alias("fingerprint"))
-    grouped = group_fingerprints(prints, max_distance, "identity")
-    rivals = materialize(grouped.where(F.col("component_size") > 1))
-    alone, contested = Sieve(rivals.select("identity.doc_id")).split(docs)
-    losers = rivals.where(F.col("identity") != F.col("component_id")).select("identity").distinct()
+    located = F.struct(identity, origin(docs)).alias("located")
+    prints = docs.select(located, fingerprint(whole_text(), shingle_words).alias("fingerprint"))
+    rivals = materialize(
+        group_fingerprints(prints, max_distance, "located")
+        .where(F.col("component_size") > 1)
+        .select("located.*", F.col("component_id.identity").alias("keeper"))
+    )
+    alone, contested = Sieve(rivals.select("identity.doc_id", "origin")).split(docs)
+    losers = rivals.where(F.col("identity") != F.col("keeper")).select("identity").distinct()
     winners = (
         wrapped(contested, identity)
         .groupBy("identity")
