@@ -16,7 +16,7 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -54,6 +54,11 @@ class _Staged:
     row_count: int
     filled: dict[date, bool]
 
+    def commit(self) -> None:
+        """From here on, these rows are the content of their days, even if the run stops."""
+        filled = {str(day): it for day, it in self.filled.items()}
+        (self.folder / _READY).create(json.dumps({"rows": self.row_count, "filled": filled}))
+
 
 class DayFolders:
     """The partition folders ``day=<date>`` of a table, read without listing those not asked for."""
@@ -156,11 +161,16 @@ class DayTable:
         return row_count
 
     def replace_days(
-        self, days: Collection[date], rows: DataFrame, tally: str | None = None
+        self,
+        days: Collection[date],
+        rows: DataFrame,
+        tally: str | None = None,
+        before_commit: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Make ``rows`` the whole content of ``days``, computing them only once.
 
-        Return their number, or the sum of their further column ``tally``.
+        Return their number, or the sum of their further column ``tally``. ``before_commit`` gets
+        the staged rows while readers still see the old ones. If it fails, nothing is replaced.
         """
         self._check_history()
         self._finish_stopped_write()
@@ -170,6 +180,9 @@ class DayTable:
         folder = OwnFolder(self._staging, "write")
         try:
             staged, total = self._stage(folder, days, rows, tally)
+            if before_commit:
+                before_commit(self._scan(folder))
+            staged.commit()
         except Exception:
             folder.remove(first=_READY)
             raise
@@ -229,8 +242,6 @@ class DayTable:
         if strays := found - set(map(str, days)):
             raise ValueError(f"rows fall outside the days being replaced: {sorted(strays)}")
         filled = {day: str(day) in found for day in days}
-        note = {"rows": counted["rows"], "filled": {str(day): it for day, it in filled.items()}}
-        (folder / _READY).create(json.dumps(note))
         return _Staged(folder, counted["rows"], filled), counted["total"] or 0
 
     def _apply(self, staged: _Staged) -> None:

@@ -118,14 +118,18 @@ class AllSources(StreamJob):
         dated = writes.join(F.broadcast(calendar), F.to_date("value_date") == F.col("day"))
         overtaken = dated.where(F.col("run_ts") <= F.col("newest_run")).select(*PRICE_KEY)
         rewritten = writes.select(*PRICE_KEY).join(stored, PRICE_KEY, "left_semi")
-        known = _stacked(stored, writes, recall_days(self._ledger, overtaken.union(rewritten)))
+        recalled = recall_days(self._ledger, overtaken.union(rewritten), len(days))
+        winners = _winners(_stacked(stored, writes, recalled))
         run_days = [day for day, has_run in days.items() if has_run]
-        with materialized(compact_prices(_winners(known), run_days, ["origin", "run_ts"])) as kept:
+
+        def record(kept: DataFrame) -> None:
             # The ledger takes a row before it leaves the store.
             originals = stored.where(F.col("origin") == STORED)
             displaced = originals.join(kept, [*PRICE_KEY, "origin"], "left_anti")
             self._ledger.append(_stacked(displaced, entries), days)
-            self.store.replace_days(days, kept)
+
+        thinned = compact_prices(winners, run_days, ["origin", "run_ts"])
+        self.store.replace_days(days, thinned, before_commit=record)
 
 
 def _stacked(*frames: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.functions.numbers import is_finite
 from pricelake.operators.compaction import ROLES, compact_prices, role_key
-from pricelake.operators.grouping import distinct_days, greatest_row
+from pricelake.operators.grouping import greatest_row
 from pricelake.operators.prices import latest_prices, storable, unstorable
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
-from pricelake.sources.scratch import materialized
 from pricelake.streaming.job import StreamJob
 from pricelake.streaming.tables import BatchLog, BatchState, Ledger, MergeLog
 
@@ -53,12 +52,15 @@ class CollectPrices(StreamJob):
         doubtful = writes.join(stored, PRICE_KEY, "left_semi").unionByName(
             writes.where(F.col("seq") <= F.lit(seen))
         )
-        known = stored.unionByName(writes).unionByName(recall_days(self._unthinned, doubtful))
-        with materialized(compact_prices(_last_by_seq(known))) as thinned:
+        recalled = recall_days(self._unthinned, doubtful, len(days))
+        known = _last_by_seq(stored.unionByName(writes).unionByName(recalled))
+
+        def record(thinned: DataFrame) -> None:
             # The ledger takes a row before thinning can remove it from the store.
             displaced = stored.join(thinned, PRICE_KEY, "left_anti")
             self._unthinned.append(writes.unionByName(displaced), days)
-            self.store.replace_days(days, thinned)
+
+        self.store.replace_days(days, compact_prices(known), before_commit=record)
         reached = F.greatest(F.lit(seen), F.lit(newest)).cast("bigint").alias("seq")
         self._progress.write(batch_id, self.spark.range(1, numPartitions=1).select(reached))
 
@@ -66,17 +68,22 @@ class CollectPrices(StreamJob):
         return self.store.read()
 
 
-def recall_days(ledger: MergeLog, doubtful: DataFrame) -> DataFrame:
-    """The ledger's rows of the securities' days on which the given writes lie."""
-    day = F.to_date("value_date").alias("day")
-    groups = doubtful.select("security_id", day).distinct()
-    listed = groups.limit(_MAX_LISTED_SECURITIES + 1).collect()
-    if len(listed) <= _MAX_LISTED_SECURITIES:
+def recall_days(ledger: MergeLog, doubtful: DataFrame, day_count: int) -> DataFrame:
+    """The ledger's unresolved rows of the securities' days on which the given writes lie.
+
+    The writes lie on at most ``day_count`` dates. One pass lists all of those dates, followed by
+    the securities if they are few. If they are many, they are joined instead.
+    """
+    day, keys = F.to_date("value_date").alias("day"), ["security_id", "day"]
+    groups = doubtful.select("security_id", day)
+    apart = groups.groupingSets([[key] for key in keys], *keys).count()
+    listed = apart.orderBy(F.desc_nulls_last("day")).take(day_count + _MAX_LISTED_SECURITIES + 1)
+    rows = ledger.entries({it.day for it in listed if it.day})
+    securities = {it.security_id for it in listed if not it.day}
+    if len(securities) <= _MAX_LISTED_SECURITIES:
         # The ledger is sorted by security, so Parquet skips the pages of all others.
-        rows = ledger.read({it.day for it in listed})
-        return rows.where(F.col("security_id").isin({it.security_id for it in listed}))
-    rows = ledger.read(distinct_days(groups, "day")).select("*", day)
-    return rows.join(groups, ["security_id", "day"], "left_semi").drop("day")
+        return rows.where(F.col("security_id").isin(securities))
+    return rows.select("*", day).join(groups.distinct(), keys, "left_semi").drop("day")
 
 
 def _last_by_seq(rows: DataFrame) -> DataFrame:

@@ -82,7 +82,11 @@ class MergeLog:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The resolved rows of the given days, or of all days."""
-        return self._resolve(self._table.read(days))
+        return self._resolve(self.entries(days))
+
+    def entries(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows as they were appended, for a reader that picks some and resolves them itself."""
+        return self._table.read(days)
 
     def append(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add rows. Pass their ``days`` if they are known already."""

@@ -69,6 +69,19 @@ def test_a_stop_while_a_day_is_replaced_loses_nothing(spark, store, tmp_path, mo
     assert rows_of(reopened.read()) == rows_of(plain) == [*EARLIER, *THINNED, added]
 
 
+def test_nothing_is_replaced_if_the_step_before_the_commit_fails(spark, store):
+    seen = []
+
+    def look_and_stop(staged):
+        seen.extend([rows_of(staged), rows_of(store.read([TODAY]))])
+        raise ConnectionError("simulated loss of the cluster")
+
+    with pytest.raises(ConnectionError):
+        store.replace_days([TODAY], price_frame(spark, THINNED), before_commit=look_and_stop)
+    assert seen == [THINNED, CURRENT]
+    assert rows_of(store.read()) == EARLIER + CURRENT
+
+
 def test_rows_of_other_days_are_refused(spark, store):
     with pytest.raises(ValueError, match="outside the days"):
         store.replace_days([TODAY], price_frame(spark, EARLIER[:1]))
