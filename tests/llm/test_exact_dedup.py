@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import duckdb
 
-from pricelake.llm import exact_dedup, groups, queries
+from pricelake.llm import exact_dedup, queries, sieve
 from pricelake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tests.comparison import assert_same_rows, data_folder
 from tests.llm.samples import documents, in_order, odd_rows, prose, with_clashing_columns
@@ -40,7 +40,7 @@ def test_groups_match_brute_force(spark):
 
 
 def test_dropping_keeps_one_whole_row_even_if_the_sieve_is_full(spark, monkeypatch):
-    monkeypatch.setattr(groups, "_SIEVE_WORDS", 1)
+    monkeypatch.setattr(sieve, "_BITMAP_WORDS", 1)
     docs = with_clashing_columns(documents(spark, ROWS))
     kept = drop_exact_duplicates(docs)
     rows = in_order(kept)
