@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from pricelake import schemas
 from pricelake.functions.times import on_days
 from pricelake.operators.grouping import greatest_row
-from pricelake.session import few_listing_tasks, task_slots
+from pricelake.session import few_listing_tasks, session_settings, task_slots
 from pricelake.sources.files import Location, OwnFolder, replacing_writer
 from pricelake.sources.tables import empty_table, scan_table
 
@@ -40,6 +40,8 @@ _READY = "_READY"
 _APPLIED = "_APPLIED"
 _HISTORY = "_HISTORY"
 _PATCHED = "_PATCHED"
+# Small enough that a task which copies a split can sort it in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 class HistoryError(ValueError):
@@ -149,6 +151,10 @@ class DayTable:
             parts.append(self._patched(stored - covered))
         return reduce(DataFrame.unionByName, parts or [empty_table(self.spark, self._schema)])
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever written here."""
+        return not self._root.exists()
+
     def load(self, rows: DataFrame) -> int:
         """Replace all stored days by ``rows`` and return their number.
 
@@ -166,11 +172,13 @@ class DayTable:
         rows: DataFrame,
         tally: str | None = None,
         before_commit: Callable[[DataFrame], None] | None = None,
+        by_day: bool = False,
     ) -> int:
         """Make ``rows`` the whole content of ``days``, computing them only once.
 
         Return their number, or the sum of their further column ``tally``. ``before_commit`` gets
         the staged rows while readers still see the old ones. If it fails, nothing is replaced.
+        Pass ``by_day`` if the rows of each day already lie together, which saves their shuffle.
         """
         self._check_history()
         self._finish_stopped_write()
@@ -186,7 +194,7 @@ class DayTable:
         except Exception:
             folder.remove(first=_READY)
             raise
-        self._apply(staged)
+        self._apply(staged, by_day)
         folder.remove(first=_READY)
         return total
 
@@ -244,8 +252,13 @@ class DayTable:
         filled = {day: str(day) in found for day in days}
         return _Staged(folder, counted["rows"], filled), counted["total"] or 0
 
-    def _apply(self, staged: _Staged) -> None:
-        self._write(self._scan(staged.folder), staged.row_count, len(staged.filled), "dynamic")
+    def _apply(self, staged: _Staged, by_day: bool = False) -> None:
+        rows = self._scan(staged.folder)
+        if by_day:
+            with session_settings(self.spark, _SMALL_SPLITS):
+                self._save(self._filed(rows), "dynamic")
+        else:
+            self._write(rows, staged.row_count, len(staged.filled), "dynamic")
         # A dynamic overwrite skips the days that it has no rows for.
         for day, is_filled in staged.filled.items():
             if not is_filled:
@@ -261,7 +274,10 @@ class DayTable:
             dealt = filed.repartitionByRange(tasks, *order)
         else:
             dealt = filed.repartition(tasks, DAY) if tasks > 1 else filed.coalesce(1)
-        writer = replacing_writer(dealt.sortWithinPartitions(*order), self._data.path)
+        self._save(dealt, overwrite_mode)
+
+    def _save(self, dealt: DataFrame, overwrite_mode: str) -> None:
+        writer = replacing_writer(dealt.sortWithinPartitions(DAY, *self._sort_by), self._data.path)
         writer.partitionBy(DAY).save(partitionOverwriteMode=overwrite_mode)
 
     def _filed(self, rows: DataFrame) -> DataFrame:

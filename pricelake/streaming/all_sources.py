@@ -12,14 +12,14 @@ from pricelake.functions.times import floor_minutes
 from pricelake.operators import tickers
 from pricelake.operators.bars import pricing_order
 from pricelake.operators.candidates import DOCUMENTS, TICKERS
-from pricelake.operators.compaction import compact_prices
 from pricelake.operators.documents import DOCUMENT_PRECEDENCE, document_candidates
 from pricelake.operators.grouping import greatest_row
-from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY, Reason
+from pricelake.schemas import PRICE_KEY, Reason
 from pricelake.sources.day_table import DayTable
 from pricelake.sources.scratch import materialized
 from pricelake.sources.tables import Tables
 from pricelake.streaming.job import StreamJob, follow_folder
+from pricelake.streaming.merging import merge_days
 from pricelake.streaming.prices import recall_days
 from pricelake.streaming.tables import BatchState, Ledger, MergeLog
 
@@ -33,6 +33,7 @@ _ATTEMPT = (
     f"{schemas.SECURITY_PRICES}, {_PROVENANCE}, resolution STRING, bar_ts TIMESTAMP_NTZ, "
     "bar_id BIGINT, payload_id BIGINT, months INT, seq BIGINT, error STRING"
 )
+_WRITE_ORDER = list(dict.fromkeys(["run_ts", "turn", *DOCUMENT_PRECEDENCE, "seq"]))
 _CALENDAR = "day DATE, newest_run TIMESTAMP_NTZ, has_run BOOLEAN, touched BOOLEAN"
 
 
@@ -116,20 +117,12 @@ class AllSources(StreamJob):
         # An attempt without a bar neither gives a price nor takes one back.
         writes = entries.where(~F.col("error").eqNullSafe(Reason.NO_DATA))
         dated = writes.join(F.broadcast(calendar), F.to_date("value_date") == F.col("day"))
-        overtaken = dated.where(F.col("run_ts") <= F.col("newest_run")).select(*PRICE_KEY)
-        rewritten = writes.select(*PRICE_KEY).join(stored, PRICE_KEY, "left_semi")
-        recalled = recall_days(self._ledger, overtaken.union(rewritten), len(days))
-        winners = _winners(_stacked(stored, writes, recalled))
+        overtaken = dated.where(F.col("run_ts") <= F.col("newest_run"))
         run_days = [day for day, has_run in days.items() if has_run]
-
-        def record(kept: DataFrame) -> None:
-            # The ledger takes a row before it leaves the store.
-            originals = stored.where(F.col("origin") == STORED)
-            displaced = originals.join(kept, [*PRICE_KEY, "origin"], "left_anti")
-            self._ledger.append(_stacked(displaced, entries), days)
-
-        thinned = compact_prices(winners, run_days, ["origin", "run_ts"])
-        self.store.replace_days(days, thinned, before_commit=record)
+        with recall_days(self._ledger, stored, writes, overtaken) as recalled:
+            held = stored.withColumn("unlogged", F.col("origin") == STORED)
+            rivals = _successful(_stacked(held, writes, recalled))
+            merge_days(self.store, self._ledger, days, run_days, rivals, _WRITE_ORDER, entries)
 
 
 def _stacked(*frames: DataFrame) -> DataFrame:
@@ -146,12 +139,15 @@ def _standing(entries: DataFrame) -> DataFrame:
     return greatest_row(runs, [*PRICE_KEY, "origin", "ticker_run"], order).drop("ticker_run")
 
 
-def _winners(entries: DataFrame) -> DataFrame:
-    """The last successful write to each key. An original row has no run, so any write beats it."""
+def _successful(entries: DataFrame) -> DataFrame:
+    """The entries that give a price, with the ``turn`` of their origin.
+
+    Only a ticker's can fail or be taken back. An original row has no run, so any write beats it.
+    """
+    is_quote = F.col("origin") == TICKERS
+    quotes = _standing(entries.where(is_quote)).where(F.isnull("error"))
     turn = F.array_position(F.lit(list(INPUTS)), F.col("origin"))
-    accepted = _standing(entries).where(F.isnull("error"))
-    rows = accepted.select(*PRICE_COLUMNS, "origin", "run_ts")
-    return greatest_row(rows, PRICE_KEY, ["run_ts", turn])
+    return entries.where(~is_quote).unionByName(quotes).withColumn("turn", turn)
 
 
 def _advanced(calendar: DataFrame, arrived: DataFrame, entries: DataFrame) -> DataFrame:

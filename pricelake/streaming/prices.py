@@ -1,16 +1,20 @@
 """Keeping price tables current from the stream of price writes."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions.numbers import is_finite
-from pricelake.operators.compaction import ROLES, compact_prices, role_key
+from pricelake.operators.compaction import ROLES, role_key
 from pricelake.operators.grouping import greatest_row
 from pricelake.operators.prices import latest_prices, storable, unstorable
+from pricelake.operators.sizing import deal, width_for
 from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY
 from pricelake.sources.day_table import DayTable
 from pricelake.streaming.job import StreamJob
+from pricelake.streaming.merging import merge_days, recalled_days
 from pricelake.streaming.tables import BatchLog, BatchState, Ledger, MergeLog
 
 _MAX_LISTED_SECURITIES = 1000
@@ -49,18 +53,12 @@ class CollectPrices(StreamJob):
         (seen,) = self._progress.read(before=batch_id).first() or [None]
         # A stored row has no seq, so every write to its key beats it.
         stored = self.store.read(days).withColumn("seq", F.lit(None).cast("bigint"))
-        doubtful = writes.join(stored, PRICE_KEY, "left_semi").unionByName(
-            writes.where(F.col("seq") <= F.lit(seen))
-        )
-        recalled = recall_days(self._unthinned, doubtful, len(days))
-        known = _last_by_seq(stored.unionByName(writes).unionByName(recalled))
-
-        def record(thinned: DataFrame) -> None:
-            # The ledger takes a row before thinning can remove it from the store.
-            displaced = stored.join(thinned, PRICE_KEY, "left_anti")
-            self._unthinned.append(writes.unionByName(displaced), days)
-
-        self.store.replace_days(days, compact_prices(known), before_commit=record)
+        overtaken = writes.where(F.col("seq") <= F.lit(seen))
+        with recall_days(self._unthinned, stored, writes, overtaken) as recalled:
+            rivals = stored.withColumn("unlogged", F.lit(True)).unionByName(
+                writes.unionByName(recalled), allowMissingColumns=True
+            )
+            merge_days(self.store, self._unthinned, days, days, rivals, ["seq"], writes)
         reached = F.greatest(F.lit(seen), F.lit(newest)).cast("bigint").alias("seq")
         self._progress.write(batch_id, self.spark.range(1, numPartitions=1).select(reached))
 
@@ -68,22 +66,16 @@ class CollectPrices(StreamJob):
         return self.store.read()
 
 
-def recall_days(ledger: MergeLog, doubtful: DataFrame, day_count: int) -> DataFrame:
-    """The ledger's unresolved rows of the securities' days on which the given writes lie.
-
-    The writes lie on at most ``day_count`` dates. One pass lists all of those dates, followed by
-    the securities if they are few. If they are many, they are joined instead.
-    """
-    day, keys = F.to_date("value_date").alias("day"), ["security_id", "day"]
-    groups = doubtful.select("security_id", day)
-    apart = groups.groupingSets([[key] for key in keys], *keys).count()
-    listed = apart.orderBy(F.desc_nulls_last("day")).take(day_count + _MAX_LISTED_SECURITIES + 1)
-    rows = ledger.entries({it.day for it in listed if it.day})
-    securities = {it.security_id for it in listed if not it.day}
-    if len(securities) <= _MAX_LISTED_SECURITIES:
-        # The ledger is sorted by security, so Parquet skips the pages of all others.
-        return rows.where(F.col("security_id").isin(securities))
-    return rows.select("*", day).join(groups.distinct(), keys, "left_semi").drop("day")
+def recall_days(
+    ledger: MergeLog, stored: DataFrame, writes: DataFrame, overtaken: DataFrame
+) -> AbstractContextManager[DataFrame]:
+    """The ledger's rows of each security's day with a write that is overtaken or meets a key."""
+    written, held = writes.select(*PRICE_KEY), stored.select(*PRICE_KEY)
+    width = None if ledger.is_new() else width_for(stored.sparkSession, held.union(written).count())
+    written, held = (deal(keys, width, *PRICE_KEY) for keys in (written, held))
+    rewritten = written.join(held.hint("shuffle_hash"), PRICE_KEY, "left_semi")
+    doubtful = rewritten.union(overtaken.select(*PRICE_KEY))
+    return recalled_days(ledger, doubtful, _MAX_LISTED_SECURITIES)
 
 
 def _last_by_seq(rows: DataFrame) -> DataFrame:

@@ -88,6 +88,10 @@ class MergeLog:
         """The rows as they were appended, for a reader that picks some and resolves them itself."""
         return self._table.read(days)
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever appended."""
+        return self._table.is_new()
+
     def append(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add rows. Pass their ``days`` if they are known already."""
         days = distinct_days(rows, self._table.time_column) if days is None else days

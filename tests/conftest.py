@@ -4,6 +4,7 @@ import pytest
 
 from pricelake.operators import joins
 from pricelake.operators.ordered import MIN_SLICE_ROWS_SETTING
+from pricelake.operators.sizing import TASK_ROWS_SETTING
 from pricelake.session import local_session, session_settings
 from pricelake.sources.scratch import CHECKPOINT_SETTING
 
@@ -35,3 +36,10 @@ def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def tiny_tasks(spark):
+    """Treat 100 rows as the most that a task should get."""
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        yield
