@@ -72,7 +72,8 @@ class AllSources(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A failed ticker is not final, since more bars of its run may follow.
         is_final = F.isnotnull("error") & (F.col("origin") != TICKERS)
-        with materialized(batch) as arrived, materialized(self._attempts(arrived)) as attempts:
+        with materialized(batch) as arrived, materialized(self._collected(arrived)) as collected:
+            attempts = _stacked(collected, self._backlog(arrived))
             self._rejects.append_new(attempts.where(is_final))
             entries, earlier = attempts.where(~is_final), self._calendar.read(before=batch_id)
             self._calendar.write(batch_id, _advanced(earlier, arrived, entries))
@@ -88,7 +89,12 @@ class AllSources(StreamJob):
         failed = self._ledger.read().where((F.col("origin") == TICKERS) & F.isnotnull("error"))
         return self._rejects.read().unionByName(failed)
 
-    def _attempts(self, arrived: DataFrame) -> DataFrame:
+    def _backlog(self, arrived: DataFrame) -> DataFrame:
+        batch = self._tables.replacing(observations=arrived.where(F.col("origin") == BACKLOG))
+        unusable = F.when(~is_storable("price_lc"), Reason.BAD_NUMBER)
+        return batch.observations.withColumns({"error": unusable, "origin": F.lit(BACKLOG)})
+
+    def _collected(self, arrived: DataFrame) -> DataFrame:
         batch = self._tables.replacing(
             **{name: arrived.where(F.col("origin") == origin) for origin, name in INPUTS.items()}
         )
@@ -101,13 +107,11 @@ class AllSources(StreamJob):
             self._source,
             bar_columns=["resolution", "bar_ts", "bar_id"],
         )
-        unusable = F.when(~is_storable("price_lc"), Reason.BAD_NUMBER)
         by_origin = {
             TICKERS: quotes.drop("symbol", "source_rows").withColumn(
                 "value_date", floor_minutes("run_ts")
             ),
             DOCUMENTS: document_candidates(batch.payloads, batch.feeds, batch.terms, batch.master),
-            BACKLOG: batch.observations.withColumn("error", unusable),
         }
         return _stacked(*(rows.withColumn("origin", F.lit(it)) for it, rows in by_origin.items()))
 

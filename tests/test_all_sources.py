@@ -89,3 +89,20 @@ def test_a_price_that_is_taken_back_uncovers_the_stored_row(job_on, tmp_path):
     assert rows_of(job.result())[-1] == (1, at(4), 3.0, None, "wire", "tickers", at(4))
     assert rows_of(job.rejects(), "run_ts", "error") == [(at(0.5), "no_price")]
     assert files.items() <= data_files(tmp_path / "store").items()
+
+
+def test_a_large_batch_is_merged_in_one_shuffle_and_thins_only_run_days(
+    job_on, tiny_tasks, monkeypatch
+):
+    job = job_on(series([500.0, 400.0]))
+    monkeypatch.setattr(job.store, "_write", lambda *_: pytest.fail("the days were dealt again"))
+    today = [write(n, at(n), float(n)) for n in range(2, 150)]
+    late = [write(200 + n, at(n, -1), float(n), run=at(200)) for n in range(20)]
+    deliver(job, observations=today + late)
+    deliver(job, observations=[write(300, at(0), 7.0, run=at(300)), *today])
+    assert rows_of(job.result(), "value_date", "price_lc", "origin") == [
+        *((at(n, -1), float(n), "backlog") for n in range(20)),
+        (at(1), 400.0, "stored"),
+        (at(2), 2.0, "backlog"),
+        (at(149), 149.0, "backlog"),
+    ]
