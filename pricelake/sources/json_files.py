@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from pricelake.functions.times import iso_text
+from pricelake.operators.sizing import deal, width_for
 from pricelake.schemas import database_name
 from pricelake.sources.files import replacing_writer
 from pricelake.sources.scratch import materialize
@@ -61,9 +62,10 @@ def export_json(
     """Replace the dataset at ``path`` by ``rows`` and return their number.
 
     Rows that tie on all of ``order_by`` go to one task, so it should end in a column that spreads
-    them.
+    them. An array can only be read whole, so a larger dataset gets more files and not larger ones.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
+    width = width_for(rows.sparkSession, rows.count()) if layout.arrays else None
+    ordered = _in_files(rows, order_by, width)
     fields = [_encoded(field).alias(layout.field_name(field.name)) for field in rows.schema]
     written = Observation()
     counted = ordered.select(*fields).observe(written, F.count("*").alias("rows"))
@@ -116,6 +118,14 @@ def read_json_in_order(
     return located.join(offsets, split).select(*schema.names, position)
 
 
+def _in_files(rows: DataFrame, order_by: Sequence[Column | str], width: int | None) -> DataFrame:
+    if not order_by:
+        return deal(rows, width)
+    if width is None:
+        return rows.orderBy(*order_by)
+    return rows.repartitionByRange(width, *order_by).sortWithinPartitions(*order_by)
+
+
 def _is_written_as_text(field: StructField) -> bool:
     return isinstance(field.dataType, TimestampNTZType | DateType | DecimalType)
 
