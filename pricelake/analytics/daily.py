@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.operators.prices import EXPORTED_DAYS
+from pricelake.operators.sizing import deal, width_for
 
 # A daily move beyond this share is taken for a data error by the models.
 MAX_PLAUSIBLE_RETURN = 0.5
@@ -20,17 +21,26 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("security_id").orderBy("value_day")
 
 
-def last_of_day(prices: DataFrame, **columns: str) -> DataFrame:
-    """For each security and ``value_day``, the named columns of its latest row."""
-    return prices.groupBy("security_id", F.to_date("value_date").alias("value_day")).agg(
+def last_of_day(prices: DataFrame, beside: DataFrame | None = None, **columns: str) -> DataFrame:
+    """For each security and ``value_day``, the named columns of its latest row.
+
+    A long series comes dealt by security, with any daily rows ``beside`` it, into so many tasks
+    that the windows over it stay small.
+    """
+    width, keys = width_for(prices.sparkSession, prices.count()), ["security_id", "value_day"]
+    dated = deal(prices.withColumn("value_day", F.to_date("value_date")), width, *keys)
+    daily = dated.groupBy(*keys).agg(
         *(F.max_by(source, "value_date").alias(name) for name, source in columns.items())
     )
+    if beside is not None:
+        daily = daily.unionByName(beside, allowMissingColumns=True)
+    return deal(daily, width, "security_id")
 
 
-def closes(prices: DataFrame) -> DataFrame:
+def closes(prices: DataFrame, beside: DataFrame | None = None) -> DataFrame:
     """Each security's latest positive price of each date, as ``close_price``, with its currency."""
     positive = prices.where(F.col("price_lc") > 0)
-    return last_of_day(positive, close_price="price_lc", currency="currency")
+    return last_of_day(positive, beside, close_price="price_lc", currency="currency")
 
 
 def returns(prices: DataFrame) -> DataFrame:

@@ -44,8 +44,7 @@ def total_return_index(prices: DataFrame, distributions: DataFrame) -> DataFrame
     close = F.when(is_close, F.struct("value_day", "close_price", "currency"))
     counted = F.when(F.col("currency") == F.col("close.currency"), F.col("amount"))
     daily = (
-        closes(prices)
-        .unionByName(paid, allowMissingColumns=True)
+        closes(prices, beside=paid)
         .withColumn("close", F.last(close, ignorenulls=True).over(backwards))
         .dropna(subset="close")
         .groupBy("security_id", "close.value_day", "close.close_price")

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -54,3 +55,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             row = next(n for n, pair in enumerate(zip(found, wanted)) if pair[0] != pair[1])
             rows = [table.slice(row, 1).to_pylist() for table in (actual, expected)]
             raise AssertionError(f"{field.name} differs: {rows[0]} != {rows[1]}")
+
+
+def fixed_widths(result: DataFrame) -> list[int]:
+    """The number of tasks of each hash shuffle that Spark may not merge into fewer."""
+    return [int(it) for it in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(result))]
