@@ -92,14 +92,17 @@ def close_signatures(block: pa.Table, least_agreement: float, nearest_only: bool
     return pa.table({**pairs, "agreement": agreement[close]})
 
 
-def cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``similarity`` of each row's own vector and that of its twin."""
-    for pairs in _blocks(batches):
-        twins = pairs.select(["twin_days", "twin_returns"]).rename_columns(["days", "returns"])
-        days = np.union1d(*(pc.list_flatten(side["days"]) for side in (pairs, twins)))
-        left, right = (_unit_rows(_dense(side, days=days)[0]) for side in (pairs, twins))
-        similarity = pa.array(np.minimum((left * right).sum(axis=1), 1.0))
-        yield pairs.select(["security_id", "twin_id"]).append_column("similarity", similarity)
+def cosines(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The ``similarity`` of each pair of a tile, given the vector of every security in it."""
+    vectors = vectors.sort_by("security_id")
+    ids, unit = vectors["security_id"].to_numpy(), _unit_rows(_dense(vectors)[0])
+    left, right = (np.searchsorted(ids, pairs[it].to_numpy()) for it in ("security_id", "twin_id"))
+    similarity = np.empty(len(pairs))
+    for start in range(0, len(pairs), _DENSE_ROWS):
+        some = slice(start, start + _DENSE_ROWS)
+        similarity[some] = (unit[left[some]] * unit[right[some]]).sum(axis=1)
+    measured = pa.array(np.minimum(similarity, 1.0))
+    return pairs.select(["security_id", "twin_id"]).append_column("similarity", measured)
 
 
 def partial_products(

@@ -2,7 +2,7 @@
 
 Each return vector gets a signature of its sides of random hyperplanes (Charikar, 2002). The search
 shuffles only ids and signatures: they meet in buckets keyed by some of their bits, and the vectors
-are fetched just for pairs whose whole signatures are close.
+are fetched just for pairs whose whole signatures are close, once for a whole tile of such pairs.
 """
 
 import math
@@ -15,11 +15,14 @@ from pricelake.models.kernels import SIGNATURE_BITS, add_buckets, close_signatur
 from pricelake.models.vectors import BLOCK_SIZE, assign_blocks, moving_vectors
 from pricelake.operators.grouping import greatest_row
 from pricelake.operators.joins import lookup
+from pricelake.session import task_slots
 from pricelake.sources.scratch import materialize
 
 # How often the bits of two securities agree that share only the market's moves.
 _USUAL_AGREEMENT = 0.62
 _MAX_KEY_BITS = 44
+# How many securities each side of a tile of pairs holds.
+_TILE_SIDE = 16_384
 
 
 def twin_series(
@@ -69,7 +72,7 @@ def bucket_members(
     keys = np.array([chance.choice(SIGNATURE_BITS, bits, replace=False) for _ in range(tables)])
     schema = "security_id BIGINT, signature BINARY, bucket BIGINT"
     bucketed = materialize(vectors.mapInArrow(lambda it: add_buckets(sign(it), keys), schema))
-    shared = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(bucketed.groupBy("bucket").count().where(F.col("count") > 1))
     return assign_blocks(bucketed, shared, "bucket", block_size)
 
 
@@ -81,6 +84,7 @@ def _agreement(cosine: float) -> float:
 def _visits(seekers: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
     """Bring each seeker to the blocks from ``step`` on, in parties of about ``block_size``."""
     parties = seekers.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("parties"))
+    parties = materialize(parties)
     guests = (
         lookup(seekers, parties, "bucket", "inner")
         .withColumn("party", F.pmod(F.hash("security_id"), F.col("parties")))
@@ -108,7 +112,20 @@ def _candidates(blocks: DataFrame, threshold: float, nearest_only: bool) -> Data
 
 
 def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    with_twins = lookup(pairs, vectors.toDF("twin_id", "twin_days", "twin_returns"), "twin_id")
-    return lookup(with_twins, vectors, "security_id").mapInArrow(
-        cosines, "security_id BIGINT, twin_id BIGINT, similarity DOUBLE"
+    """Every pair's exact ``similarity``. A vector travels once to each tile that needs it."""
+    sides, slots = ["security_id", "twin_id"], task_slots(pairs.sparkSession)
+    pairs = materialize(pairs.select(*sides))
+    counts = pairs.agg(*map(F.approx_count_distinct, sides)).first()
+    rows, columns = (max(math.ceil(it / _TILE_SIDE), math.isqrt(slots)) for it in counts)
+    row, column = (F.pmod(F.xxhash64(side), F.lit(n)) for side, n in zip(sides, (rows, columns)))
+    tile = (row * columns + column).alias("tile")
+    needed = pairs.select(tile, F.explode(F.array(*sides)).alias("security_id")).distinct()
+    fetched = lookup(needed, vectors, "security_id", "inner").withColumnRenamed("tile", "sent_to")
+    width = max(rows * columns, slots)
+    return (
+        pairs.select(*sides, tile)
+        .repartition(width, "tile")
+        .groupBy("tile")
+        .cogroup(fetched.repartition(width, "sent_to").groupBy("sent_to"))
+        .applyInArrow(cosines, "security_id BIGINT, twin_id BIGINT, similarity DOUBLE")
     )

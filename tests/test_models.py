@@ -216,3 +216,24 @@ def test_moves_are_learned_from_however_few_rows(spark, training_rows):
     cutoff = day(21 + training_rows)
     _, errors = moves.forecast_price_moves(prices_with(spark, alternating), cutoff)
     assert errors["model"] < errors["overall_mean"] / 4
+
+
+def test_a_vector_travels_once_per_tile_and_not_once_per_pair(spark, monkeypatch):
+    matrix = np.random.default_rng(3).normal(size=(60, 5))
+    vectors = frame(
+        spark,
+        "security_id BIGINT, days ARRAY<INT>, returns ARRAY<DOUBLE>",
+        [(n, list(range(5)), row.tolist()) for n, row in enumerate(matrix)],
+    )
+    pairs = [(a, b) for a in range(60) for b in range(60) if a != b]
+    fetched, lookup = [], twins.lookup
+
+    def noted(*arguments):
+        fetched.append(lookup(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(twins, "lookup", noted)
+    measured = twins._measured(frame(spark, "security_id BIGINT, twin_id BIGINT", pairs), vectors)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert rows_of(measured) == [(a, b, pytest.approx(unit[a] @ unit[b])) for a, b in pairs]
+    assert sum(rows.count() for rows in fetched) < len(pairs) / 2
