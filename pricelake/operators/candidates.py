@@ -15,6 +15,7 @@ from pricelake.functions.numbers import is_finite
 from pricelake.functions.times import floor_minutes
 from pricelake.operators.joins import sized_lookup
 from pricelake.operators.ordered import GroupOrder, rank
+from pricelake.operators.sizing import deal, width_for
 from pricelake.schemas import PRICE_COLUMNS, FeedKind, Reason
 from pricelake.sources.scratch import materialize
 
@@ -108,19 +109,30 @@ def validate_observations(
     """Each distinct price write with an ``error``, null if it may be stored.
 
     Only sources that are scraped from pages must be positive, because rates can be negative.
+    The writes are joined only to those securities and sources that reject any of them. While these
+    are few, whole writes are shuffled just once, however large the master is.
     """
-    known = master.select("security_id", F.lit(True).alias("known"))
+    unknown = (
+        observations.select("security_id")
+        .distinct()
+        .join(master, "security_id", "left_anti")
+        .withColumn("unknown", F.lit(True))
+    )
     scraped = (
-        feeds.where(F.col("kind").isin(*FeedKind.PAGES))
-        .select("source", F.lit(True).alias("scraped"))
+        observations.where(F.col("price_lc") <= 0)
+        .select("source")
         .distinct()
+        .join(feeds.where(F.col("kind").isin(*FeedKind.PAGES)), "source", "left_semi")
+        .withColumn("scraped", F.lit(True))
     )
     error = first_reason(
         (F.isnull("price_lc"), Reason.NO_PRICE),
         (~is_finite("price_lc"), Reason.BAD_NUMBER),
         (F.col("scraped") & (F.col("price_lc") <= 0), Reason.NON_POSITIVE),
-        (F.isnull("known"), Reason.UNKNOWN_SECURITY),
+        (F.col("unknown") | F.isnull("security_id"), Reason.UNKNOWN_SECURITY),
     )
-    checked = sized_lookup(observations.distinct(), known, "security_id", salt_by="seq")
-    checked = sized_lookup(checked, scraped, "source", salt_by="seq")
-    return checked.select(*observations.columns, error.alias("error"))
+    checked = sized_lookup(observations, materialize(unknown), "security_id", salt_by="seq")
+    checked = sized_lookup(checked, materialize(scraped), "source", salt_by="seq")
+    width = width_for(observations.sparkSession, observations.count())
+    judged = checked.select(*observations.columns, error.alias("error"))
+    return deal(judged, width, "seq").distinct()
