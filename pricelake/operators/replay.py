@@ -6,6 +6,7 @@ order of the runs, but only within one security's day.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pricelake.operators.grouping import greatest_row
 from pricelake.operators.joins import lookup
 from pricelake.operators.ordered import GroupOrder, rank
 from pricelake.operators.prices import storable, upsert_prices
-from pricelake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_VALUES
+from pricelake.schemas import PRICE_VALUES
+from pricelake.session import task_slots
 from pricelake.sources.scratch import materialize
 
 _WRITE_ORDER = ["run_ts", "seq"]
+_DAY = ["security_id", "value_day"]
 
 
 def replay_runs(observations: DataFrame, runs_per_leg: int = 20_000) -> DataFrame:
@@ -40,7 +43,14 @@ def replay_runs(observations: DataFrame, runs_per_leg: int = 20_000) -> DataFram
     is_thinned = F.col("first_run").isNotNull() & (F.to_date("run_ts") <= F.col("value_day"))
     # A row written ahead of its date is first thinned by the first run of that date.
     thinned = dated.where(is_thinned).withColumn("step", F.greatest("run_ts", "first_run"))
-    survivors = _fold_in_legs(_contenders(thinned), runs, runs_per_leg).select(
+    by_time = GroupOrder.of(thinned, _DAY, ["value_date", "seq"])
+    # All steps of an ordinary day share one shuffle. A very busy day is spread anew for each.
+    ordinary, busy = by_time.split(thinned)
+    parts = [ordinary.repartition(by_time.width or task_slots(writes.sparkSession), *_DAY)]
+    if by_time.cuts is not None:
+        parts.append(busy)
+    folded = (_fold_in_legs(_contenders(part), runs, runs_per_leg) for part in parts)
+    survivors = reduce(DataFrame.unionByName, folded).select(
         "security_id", F.inline(F.array_distinct(F.array(*ROLES)))
     )
     return upsert_prices(survivors, dated.where(~is_thinned), _WRITE_ORDER)
@@ -52,12 +62,13 @@ def _contenders(writes: DataFrame) -> DataFrame:
     The run's other rows matter only because they overwrite earlier ones, which each contender
     records as ``replaced_at``.
     """
-    needed = writes.select(*PRICE_COLUMNS, *_WRITE_ORDER, "step")
-    per_run = greatest_row(needed, [*PRICE_KEY, "step"], _WRITE_ORDER)
-    replaced_at = F.lead("step").over(Window.partitionBy(*PRICE_KEY).orderBy("step"))
+    key = [*_DAY, "value_date"]
+    needed = writes.select(*key, *PRICE_VALUES, *_WRITE_ORDER, "step")
+    per_run = greatest_row(needed, [*key, "step"], _WRITE_ORDER)
+    replaced_at = F.lead("step").over(Window.partitionBy(*key).orderBy("step"))
     return (
         per_run.withColumn("replaced_at", replaced_at)
-        .groupBy("security_id", "step")
+        .groupBy(*_DAY, "step")
         .agg(*role_holders(F.struct("value_date", *PRICE_VALUES, "replaced_at")))
     )
 
@@ -91,14 +102,14 @@ def _fold(contenders: DataFrame) -> DataFrame:
         return F.max_by(role, F.struct(key, "step")).alias(role)
 
     run = F.struct("step", F.array_distinct(F.array(*ROLES)).alias("rows"))
-    days = contenders.groupBy("security_id", F.to_date("step")).agg(
+    days = contenders.groupBy(*_DAY).agg(
         F.max("step").alias("step"), F.collect_list(run).alias("runs"), *map(overall, ROLES)
     )
     holders = F.array(*ROLES)
     is_settled = F.isnull("high.replaced_at") & F.isnull("low.replaced_at")
     folded = F.aggregate(F.sort_array("runs"), F.slice(holders, 1, 0), _apply_run)
     return days.withColumn("final", F.when(is_settled, holders).otherwise(folded)).select(
-        "security_id", "step", *(F.col("final")[n].alias(role) for n, role in enumerate(ROLES))
+        *_DAY, "step", *(F.col("final")[n].alias(role) for n, role in enumerate(ROLES))
     )
 
 
