@@ -4,7 +4,7 @@ A plain window sorts each group in one task, and one index or currency can hold
 ticks. ``GroupOrder`` salts such groups by ranges of their sort order: a sample picks cut points,
 each slice between two cuts is windowed alone, and what a slice needs from the others is handed to
 it. The sample decides only where the cuts fall; the results are exact wherever they do. When no
-group is large, the plan is the plain window.
+group is large, the plan is the plain window. The sample also tells how many tasks the rows need.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricelake.operators.sizing import deal, width_for
 from pricelake.session import shuffle_width
 
 MIN_SLICE_ROWS_SETTING = "spark.pricelake.minSliceRows"
@@ -85,6 +86,7 @@ class GroupOrder:
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    width: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "GroupOrder":
@@ -103,8 +105,10 @@ class GroupOrder:
         sample = positions.sample(fraction=step / least_rows, seed=0).persist()
         try:
             sampled = sample.count()
+            width = width_for(spark, sampled * least_rows / step)
             if sampled <= step:
-                return cls(keys, order)
+                return cls(keys, order, width=width)
+            slices = min(max(slices, width or 0), _MAX_SLICES)
             step = min(max(sampled // slices, step), _SAMPLES_PER_SLICE)
             # All groups together get about ``slices`` cuts at most, whatever the size of the data.
             thinned = sample.sample(fraction=min(1.0, step * slices / sampled), seed=slices)
@@ -112,13 +116,13 @@ class GroupOrder:
         finally:
             sample.unpersist()
         if fetched.num_rows == 0:
-            return cls(keys, order)
-        return cls(keys, order, cuts, pc.max(pc.list_value_length(fetched["_cuts"])).as_py())
+            return cls(keys, order, width=width)
+        return cls(keys, order, cuts, pc.max(pc.list_value_length(fetched["_cuts"])).as_py(), width)
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
         if self.cuts is None:
-            window = self._window()
+            window, rows = self._window(), self._dealt(rows)
             return rows.withColumns({name: it.within(window) for name, it in measures.items()})
 
         window = self._window("_slice")
@@ -128,7 +132,9 @@ class GroupOrder:
         }
         # Fetched now, so that a later step which reads this result twice does not repeat the pass.
         carried, _ = _fetch(self._carried(rows, measures))
-        joined = _attach(self._with_slice(rows).drop("_cuts"), carried, [*self.keys, "_slice"])
+        if "_slice" not in rows.columns:
+            rows = self._dealt(self._with_slice(rows).drop("_cuts"), "_slice")
+        joined = _attach(rows, carried, [*self.keys, "_slice"])
         return joined.withColumns(merged).drop("_slice", "_carried")
 
     def neighbours(self, rows: DataFrame, **columns: Callable[[WindowSpec], Column]) -> DataFrame:
@@ -140,6 +146,7 @@ class GroupOrder:
         needs no second shuffle.
         """
         if self.cuts is None:
+            rows = self._dealt(rows)
             return rows.withColumns({name: over(self._window()) for name, over in columns.items()})
 
         own, position = F.col("_slice"), F.struct(*self.order)
@@ -149,11 +156,14 @@ class GroupOrder:
             F.when(position >= upper["before"], own + 1).otherwise(own),
         )
         window = self._window("_visited")
-        return (
+        visitors = (
             self._with_slice(rows)
             .withColumn("_visited", visited)
             .drop("_cuts")
             .withColumn("_visited", F.explode_outer("_visited"))
+        )
+        return (
+            self._dealt(visitors, "_visited")
             .withColumns({name: over(window) for name, over in columns.items()})
             .where(own.eqNullSafe(F.col("_visited")))
             .drop("_slice")
@@ -167,6 +177,9 @@ class GroupOrder:
         large = self.cuts.select(*self.keys)
         return _attach(rows, large, self.keys, "anti"), _attach(rows, large, self.keys, "semi")
 
+    def _dealt(self, rows: DataFrame, *slice_column: str) -> DataFrame:
+        return deal(rows, self.width, *self.keys, *slice_column)
+
     def _window(self, *slice_column: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *slice_column).orderBy(*self.order)
 

@@ -59,8 +59,12 @@ def frozen_prices(prices: DataFrame, min_days: int = 5) -> DataFrame:
     They are the trace of a stale fallback close being stored again under fresh times.
     """
     ticks, order = _ticks(prices, F.col("price_lc").isNotNull())
-    compared = order.neighbours(ticks, previous=F.lag(F.struct("value_date", "price_lc")).over)
+    previous, following = F.lag(F.struct("value_date", "price_lc")), F.lead("price_lc")
+    compared = order.neighbours(ticks, previous=previous.over, following=following.over)
     starts = ~F.col("price_lc").eqNullSafe(F.col("previous.price_lc"))
+    if min_days > 1:
+        # A price that differs from both its neighbours is a stretch of a single date.
+        compared = compared.where(~starts | (F.col("price_lc") == F.col("following")))
     adds_a_day = starts | (F.to_date("value_date") != F.to_date("previous.value_date"))
     return (
         order.running(compared, first_time=running_max(F.when(starts, F.col("value_date"))))

@@ -8,8 +8,8 @@ from pricelake.operators import bars, compaction, documents, prices
 from pricelake.quality.series import frozen_prices
 from pricelake.sources.day_table import price_store
 from pricelake.sources.tables import Tables, scan_table
-from tests.builders import TODAY, at, day, price_frame
-from tests.comparison import data_folder, plan_of
+from tests.builders import TODAY, at, daily_series, day, price_frame, rows_of
+from tests.comparison import data_folder, fixed_widths, plan_of
 
 
 @pytest.fixture
@@ -72,3 +72,10 @@ def test_all_kinds_of_response_are_read_in_one_scan(inputs):
 def test_a_running_measure_reuses_the_slices_of_a_neighbour_window(inputs, tiny_slices):
     found = shuffles(frozen_prices(inputs.prices))
     assert found == ["security_id, _visited", "security_id, first_time"]
+
+
+def test_neighbour_windows_get_more_tasks_as_the_series_grows(spark, tiny_tasks):
+    moving = [row for n in range(1, 200) for row in daily_series(map(float, range(100)), n)]
+    frozen = frozen_prices(price_frame(spark, moving + daily_series([1.0, *[2.0] * 5, 3.0], 0)))
+    assert [width >= 100 for width in fixed_widths(frozen)] == [True]
+    assert rows_of(frozen) == [(0, at(0, 1), at(0, 5), 2.0, 5, 5)]
