@@ -28,6 +28,17 @@ class PerWorker:
             held["instance"] = self._build(*held["arguments"])
         return held["instance"]
 
+    def release(self) -> None:
+        """Drop this worker's instance, so that the worker does not hold it while it is idle."""
+        self._shared.value.pop("instance", None)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give the system back what was freed, by Arrow and by the C allocator behind NumPy."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def map_texts(
     texts: Column,

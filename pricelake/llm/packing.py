@@ -8,7 +8,7 @@ Only bin numbers and loads climb that tree, and no task holds more than a window
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.llm.batches import binary_array, by_bytes, enumerate_runs, offsets_of
+from pricelake.llm.batches import (
+    BATCH_BYTES,
+    PerWorker,
+    binary_array,
+    by_bytes,
+    enumerate_runs,
+    offsets_of,
+    release_memory,
+)
 from pricelake.llm.corpus import document_id, whole_text
 from pricelake.llm.tokenization import ENCODING_BATCH_BYTES, shared_encoder
 from pricelake.session import session_settings
@@ -44,7 +52,10 @@ def cut_pieces(
     unsigned 32-bit numbers. All pieces of a document but the first are full. A null or empty text
     is one piece that holds the end id, and a repeated row gives its pieces again.
     """
-    return _texts(docs).mapInArrow(_cutter(docs, tokenizer_path, capacity, end_id), _PIECE)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    return _texts(docs).mapInArrow(
+        lambda batches: _cut(batches, encoder, capacity, end_id, ENCODING_BATCH_BYTES), _PIECE
+    )
 
 
 def pack_documents(
@@ -52,13 +63,17 @@ def pack_documents(
 ) -> DataFrame:
     """``pack(cut_pieces(docs))`` for documents that are in random order already.
 
-    One Python worker per task both encodes and packs, and the ids are never shuffled.
+    One Python worker per task both encodes and packs, and the ids are never shuffled. Since it
+    also holds a window, it encodes in small batches and keeps nothing once its task has ended.
     """
-    cut = _cutter(docs, tokenizer_path, capacity, end_id)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut_and_pack(batches: _Batches) -> _Batches:
-        items = ({"item": it.to_struct_array(), "length": it["length"]} for it in cut(batches))
-        return _pack_partition(map(pa.record_batch, items), capacity, WINDOW_ITEMS)
+        release_memory()
+        pieces = _cut(batches, encoder, capacity, end_id, BATCH_BYTES)
+        items = ({"item": it.to_struct_array(), "length": it["length"]} for it in pieces)
+        yield from _pack_partition(map(pa.record_batch, items), capacity, WINDOW_ITEMS)
+        encoder.release()
 
     placed = _texts(docs).mapInArrow(cut_and_pack, f"item struct<{_PIECE}>, length long, {_PLACE}")
     return _settle(placed, capacity, NEARLY_FULL, WINDOW_ITEMS)
@@ -124,19 +139,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_id(), whole_text().alias("text"))
 
 
-def _cutter(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
-) -> Callable[[_Batches], _Batches]:
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
-
-    def cut(batches: _Batches) -> _Batches:
-        for batch in batches:
-            for rows in by_bytes(batch["text"], ENCODING_BATCH_BYTES):
-                ids, lengths = encoder.get().encode(batch["text"][rows])
-                ended = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
-                yield _pieces(batch["doc_id"][rows], ended, lengths + 1, capacity)
-
-    return cut
+def _cut(
+    batches: _Batches, encoder: PerWorker, capacity: int, end_id: int, batch_bytes: int
+) -> _Batches:
+    for batch in batches:
+        for rows in by_bytes(batch["text"], batch_bytes):
+            ids, lengths = encoder.get().encode(batch["text"][rows])
+            ended = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
+            yield _pieces(batch["doc_id"][rows], ended, lengths + 1, capacity)
 
 
 def _pieces(

@@ -1,6 +1,7 @@
 """Packing must lose no token, leave no gap, and need hardly more sequences than the least."""
 
 import random
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 
 from pricelake.llm import queries
 from pricelake.llm.packing import assemble_sequences, best_fit, cut_pieces, pack
-from pricelake.llm.tokenization import tokenizer_file
+from pricelake.llm.tokenization import shared_encoder, tokenizer_file
 from tests.comparison import data_folder
 from tests.llm.samples import documents, in_order, odd_rows, with_clashing_columns
 from tests.llm.test_tokenization import whole_text_encoder
@@ -90,3 +91,12 @@ def test_the_query_packs_all_documents_tightly(spark):
     assert in_order(row[:5] for row in packed) == in_order(expected)
     loads = checked_loads(packed, 2048)
     assert len(loads) < sum(loads) / 2048 + 2
+
+
+def test_a_released_encoder_is_freed_and_built_anew(spark):
+    encoder = shared_encoder(spark, tokenizer_file(queries.PACKING_TOKENIZER))
+    first = weakref.ref(encoder.get())
+    assert encoder.get() is first()
+    encoder.release()
+    assert first() is None
+    assert encoder.get() is not None
